@@ -11,25 +11,26 @@ from pyspark.sql import functions as F
 
 from tillstock.functions.aggregates import total
 from tillstock.functions.numbers import QUANTITY
-from tillstock.models.regression import fit_amount
+from tillstock.models.regression import fit_least_squares
 from tillstock.reports.outflow import SELLS_GOODS
 from tillstock.runtime.scratch import materialise
 
 REPLAYS = 4
 
-
-def _weekly_rate(units: str, days: str) -> str:
-    """Half a unit and a week are added, so that young and quiet products have a rate too."""
-    return f"(double({units}) + 0.5) * 7 / ({days} + 7)"
-
-
-_RECENT_RATE = _weekly_rate("last_4_weeks", "least(age, 28)")
+# Half a unit and a week are added to each rate, so that young and quiet products have one too.
+_RATES = (
+    "(double(last_4_weeks) + 0.5) * 7 / (least(age, 28) + 7) as month_rate",
+    "(double(last_13_weeks) + 0.5) * 7 / (least(age, 91) + 7) as quarter_rate",
+    "(double(lifetime) + 0.5) * 7 / (age + 7) as lifetime_rate",
+    "28 / (age + 28) as novelty",
+)
 _FEATURES = (
-    f"ln({_RECENT_RATE})",
-    f"ln({_weekly_rate('last_13_weeks', 'least(age, 91)')})",
-    f"ln({_weekly_rate('lifetime', 'age')})",
-    "ln(age + 7)",
-    "weeks_ahead",
+    "month_rate",
+    "quarter_rate",
+    "lifetime_rate",
+    "sqrt(quarter_rate)",
+    "quarter_rate * novelty",
+    "quarter_rate * novelty * weeks_ahead",
 )
 
 
@@ -39,12 +40,14 @@ def product_demand_forecast(outflows: DataFrame, first_day: date, weeks: int = 4
     ``actual`` is what the ledger holds for that week, and ``baseline`` the lifetime weekly mean.
     """
     outlooks = materialise(_outlooks(outflows, first_day, weeks)).selectExpr(
-        "*", "posexplode(sold_next) as (weeks_ahead, actual)"
+        "*", *_RATES, "posexplode(sold_next) as (weeks_ahead, actual)"
     )
-    forecast = fit_amount(outlooks.where("origin < 0"), _FEATURES, "actual")
+    # Sales vary in proportion to their level, so the weights keep best sellers from dominating.
+    fitted = fit_least_squares(outlooks.where("origin < 0"), _FEATURES, "actual", "1 / quarter_rate")
+    forecast = F.col("month_rate") if fitted is None else F.greatest(fitted, F.lit(0.0))
     return (
         outlooks.where("origin = 0")
-        .withColumn("forecast", F.expr(_RECENT_RATE) if forecast is None else forecast)
+        .withColumn("forecast", forecast)
         .selectExpr(
             "product",
             f"date_add(date'{first_day}', 7 * weeks_ahead) as week_start",

@@ -1,52 +1,57 @@
-"""Generalised linear models over SQL features, whose predictions are plain column expressions."""
+"""Linear models over SQL features, whose predictions are plain column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.runtime.scratch import materialise_measured, passing_folder
-
-# From the linear score to the prediction. The cap keeps amounts finite for any features.
-_PREDICTIONS = {
-    "poisson": "exp(least({score}, 40))",
-    "binomial": "1 / (1 + exp(-({score})))",
-}
+# A slight penalty, which settles the weights of features that say the same thing.
+_RIDGE = 1e-4
 
 # Sums differ in their last bits with the partitioning. Rounded coefficients do not.
 _COEFFICIENT_PLACES = 6
 
 
-def fit_amount(training: DataFrame, features: Sequence[str], label: str) -> Column | None:
-    """Poisson regression, whose effects multiply; None without training rows."""
-    return _fit(training, features, f"greatest({label}, 0)", "poisson")
+def fit_least_squares(
+    training: DataFrame, features: Sequence[str], label: str, weight: str = "1"
+) -> Column | None:
+    """Weighted least squares, solved in one pass; None without training rows."""
+    estimator = GeneralizedLinearRegression(regParam=_RIDGE, weightCol="weight")
+    return _fit(estimator, training, features, label, weight, lambda score: score)
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column | None:
     """Logistic regression on a boolean label; None without training rows."""
-    return _fit(training, features, label, "binomial")
-
-
-def _fit(training: DataFrame, features: Sequence[str], label: str, family: str) -> Column | None:
+    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-3)
+    return _fit(estimator, training, features, label, "1", lambda score: 1 / (1 + F.exp(-score)))
+
+
+def _fit(
+    estimator: Estimator,
+    training: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weight: str,
+    from_score: Callable[[Column], Column],
+) -> Column | None:
+    """Fit on the features that vary. If they or the label do not, predict the label's mean."""
     named = {f"x{at}": f"double({feature})" for at, feature in enumerate(features)}
-    columns = {**named, "label": f"double({label})"}
-    with passing_folder(training.sparkSession, "examples") as folder:
-        examples, seen = materialise_measured(
-            training.selectExpr(*[f"{sql} as {name}" for name, sql in columns.items()]),
-            F.expr("avg(label) as mean"),
-            *[F.expr(f"min({name}) < max({name}) as {name}_varies") for name in columns],
-            folder=folder,
-        )
-        if seen["mean"] is None:
-            return None
-        useful = [name for name in named if seen[f"{name}_varies"]]
-        if not (useful and seen["label_varies"]):
-            return F.lit(seen["mean"])
-        vectors = examples.withColumn("features", array_to_vector(F.array(*useful)))
-        model = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-2).fit(vectors)
-
+    columns = {**named, "label": f"double({label})", "weight": f"double({weight})"}
+    examples = training.selectExpr(*[f"{sql} as {name}" for name, sql in columns.items()])
+    seen = examples.selectExpr(
+        "avg(label) as mean", *[f"min({name}) < max({name}) as {name}_varies" for name in columns]
+    ).first()
+    if seen["mean"] is None:
+        return None
+    useful = [name for name in named if seen[f"{name}_varies"]]
+    if not (useful and seen["label_varies"]):
+        return F.lit(seen["mean"])
+
+    model = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*useful))))
     terms = zip([model.intercept, *model.coefficients], ["1", *[named[name] for name in useful]])
-    score = " + ".join(f"{weight:.{_COEFFICIENT_PLACES}f}d * {sql}" for weight, sql in terms)
-    return F.expr(_PREDICTIONS[family].format(score=score))
+    score = " + ".join(f"{factor:.{_COEFFICIENT_PLACES}f}d * {sql}" for factor, sql in terms)
+    return from_score(F.expr(score))

@@ -5,13 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstock.functions.aggregates import first_known
 from tillstock.functions.numbers import QUANTITY, to_cents
 from tillstock.models.demand_forecast import product_demand_forecast
 from tillstock.operators.filters import filter_period
 from tillstock.operators.joins import join_on
 from tillstock.reports.catalogue import enrich_with_product, first_registered, named_products
 from tillstock.reports.outflow import SELLS_GOODS
-from tillstock.reports.stock import stock_balance
+from tillstock.reports.stock import IS_PLACEHOLDER, floored_balance
 from tillstock.runtime.scratch import materialise
 from tillstock.runtime.threads import run_together
 
@@ -61,10 +62,22 @@ def replenishment_plan(
 def _variants(
     movements: DataFrame, outflows: DataFrame, products: DataFrame, as_of: date
 ) -> DataFrame:
-    """Each variant with its stock, its recent sales and its product's group and cost."""
+    """Each variant that can be bought, with its stock, recent sales, group and cost.
+
+    A placeholder that was never received only collects sales keyed without their variant, and
+    takes no share of any demand.
+    """
     recent = filter_period(outflows, "day", as_of - timedelta(days=MIX_DAYS - 1), as_of)
     sold = recent.where(SELLS_GOODS).groupBy("variant").agg(F.expr("double(sum(quantity)) as sold"))
-    stocked = stock_balance(movements).selectExpr("variant", "product", "colour", "size", "balance")
+    stocked = (
+        movements.groupBy("variant")
+        .agg(
+            floored_balance(),
+            *map(first_known, ["product", "colour", "size"]),
+            F.expr("bool_or(delta > 0 and not is_return and not is_cancellation) as was_received"),
+        )
+        .where(f"was_received or not {IS_PLACEHOLDER}")
+    )
     catalogue = first_registered(named_products(products), "grupo", "unit_cost")
     return enrich_with_product(stocked.join(sold, "variant", "left"), catalogue).fillna({"sold": 0})
 

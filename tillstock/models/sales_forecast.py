@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.functions.aggregates import total
-from tillstock.functions.numbers import MONEY
-from tillstock.models.regression import fit_amount
+from tillstock.models.regression import fit_least_squares
 from tillstock.operators.joins import stack
 from tillstock.reports.sales_trends import YEAR_DAYS, daily_net
 from tillstock.runtime.literals import literal_table
@@ -17,40 +16,49 @@ from tillstock.runtime.scratch import materialise_measured
 _SEASON = "if(month(day) = 12 and day(day) >= 25, 13, month(day))"
 _TREND_YEARS = 3
 
+_FEATURES = (
+    *[f"weekday(day) = {weekday}" for weekday in range(7)],
+    *[f"{_SEASON} = {season}" for season in range(1, 14)],
+    # The trend sets the level at the end of history and is not carried beyond it.
+    f"greatest(least(elapsed / 365, 0), -{_TREND_YEARS})",
+    "closed_last_year",
+)
+
 
 def daily_sales_forecast(measures: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """For each day of a period, what was sold and what the days before the period foretold.
 
-    ``baseline`` is the flat mean of the preceding 52 weeks, for comparison.
+    Effects multiply, so the fit is on logarithms and gives a typical day rather than a mean
+    swollen by rare large orders. ``baseline`` is the flat mean of the preceding 52 weeks.
     """
-    start = f"date'{first_day}'"
-    period = literal_table(
-        measures.sparkSession, [(first_day, 1), (last_day, 1)], "day date, headers int"
-    )
-    same_date = "over (partition by month(day), day(day) order by day)"
-    days = daily_net(stack(measures.where(f"day <= date'{last_day}'"), period)).selectExpr(
-        "*", f"lag(net = 0 and day < {start}, 1, false) {same_date} as closed_last_year"
+    days, measured = materialise_measured(
+        _calendar_days(measures, first_day, last_day),
+        total("net", "double", "last_year", where=f"elapsed between -{YEAR_DAYS} and -1"),
+        F.expr("double(avg(if(teaches, greatest(net, 0), null))) as mean"),
     )
-    is_recent = f"datediff({start}, day) between 1 and {YEAR_DAYS}"
-    days, measured = materialise_measured(days, total("net", MONEY, "recent", where=is_recent))
-
-    features = [
-        *[f"weekday(day) = {weekday}" for weekday in range(7)],
-        *[f"{_SEASON} = {season}" for season in range(1, 14)],
-        # The trend sets the level at the end of history and is not carried beyond it.
-        f"greatest(least(datediff(day, {start}) / 365, 0), -{_TREND_YEARS})",
-        "closed_last_year",
-    ]
-    # A whole month without sales is a gap in the records, not a quiet season.
-    history = (
-        days.where(f"day < {start}")
-        .selectExpr("*", "max(net) over (partition by trunc(day, 'month')) > 0 as is_recorded")
-        .where("is_recorded")
+    forecast = F.lit(0.0)
+    if measured["mean"]:
+        # The offset keeps closed and very quiet days from dominating the fit.
+        offset = measured["mean"] / 2
+        label = f"ln(greatest(net, 0) + {offset}d)"
+        fitted = fit_least_squares(days.where("teaches"), _FEATURES, label)
+        forecast = F.greatest(F.exp(fitted) - offset, forecast)
+    return (
+        days.where("elapsed >= 0")
+        .withColumns({"baseline": F.lit(measured["last_year"] / YEAR_DAYS), "forecast": forecast})
+        .selectExpr("day", "net as actual", "baseline", "forecast")
     )
-    forecast = fit_amount(history, features, "net")
-    return days.where(f"day >= {start}").select(
-        "day",
-        F.col("net").alias("actual"),
-        F.lit(float(measured["recent"]) / YEAR_DAYS).alias("baseline"),
-        (F.lit(0.0) if forecast is None else forecast).alias("forecast"),
+
+
+def _calendar_days(measures: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Every day up to the period's end, with the days ``elapsed`` since the period began."""
+    ends = literal_table(measures.sparkSession, [(first_day, 1), (last_day, 1)], "day date, headers int")
+    days = daily_net(stack(measures.where(f"day <= date'{last_day}'"), ends))
+    same_date = "over (partition by month(day), day(day) order by day)"
+    same_month = "over (partition by trunc(day, 'month'))"
+    return days.withColumn("elapsed", F.datediff("day", F.lit(first_day))).selectExpr(
+        "*",
+        f"lag(elapsed < 0 and net = 0, 1, false) {same_date} as closed_last_year",
+        # A whole month without sales is a gap in the records, not a quiet season.
+        f"elapsed < 0 and bool_or(elapsed < 0 and net > 0) {same_month} as teaches",
     )

@@ -111,5 +111,6 @@ def export_matched_tables(
     dest: str | None = None,
 ) -> DataFrame:
     """A trial dump: copy up to ``limit`` rows of each table that a term matches."""
-    folder = output_folder(spark, dest)
-    return dumps.export_matched_tables(Erp(spark, data_dir), folder, search, limit).drop("size_bytes")
+    erp = Erp(spark, data_dir)
+    tables = dumps.matching_tables(erp, search)
+    return dumps.export_tables(erp, output_folder(spark, dest), tables, limit).drop("size_bytes")

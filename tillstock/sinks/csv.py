@@ -68,11 +68,19 @@ def export_report(rows: DataFrame, path: str, layout: Layout) -> None:
 
 
 def read_csv_fact(spark: SparkSession, path: str, layout: Layout, schema: str) -> DataFrame:
-    """Undo :func:`export_report` for a table of ``schema``. A missing export has no rows."""
+    """Undo :func:`export_report`, for those columns of ``schema`` that the export has.
+
+    A missing export has no rows. A heading that the layout does not know is an error.
+    """
     if not files.exists(spark, path):
         return no_rows(spark, schema)
     declared = StructType.fromDDL(schema)
-    exported = [column for column in layout.labels if column in declared.names]
-    headed = StructType([StructField(layout.labels[c], declared[c].dataType) for c in exported])
-    rows = read_csv(spark, path, headed).toDF(*exported).selectExpr(*declared.names)
-    return rows.withColumns({c: unguard_text(c) for c in layout.guarded if c in exported})
+    fields = {layout.labels[field.name]: field for field in declared}
+    headings = read_csv(spark, path).columns
+    if not headings or not fields.keys() >= set(headings):
+        raise ValueError(f"the export at {path} has unexpected headings: {headings}")
+    typed = StructType([StructField(heading, fields[heading].dataType) for heading in headings])
+    present = [fields[heading].name for heading in headings]
+    unguarded = {column: unguard_text(column) for column in layout.guarded if column in present}
+    rows = read_csv(spark, path, typed).toDF(*present).withColumns(unguarded)
+    return rows.selectExpr(*[column for column in declared.names if column in present])
