@@ -59,8 +59,10 @@ def test_seller_label_trims_spaces_only(spark):
 
 
 def test_reasons_ignore_case_but_not_accents(spark):
-    cases = {"a devolução": True, "DEVOLUCAO": False, "": False, None: False}
-    assert_maps(spark, text.reason_has("v", "DEVOLUÇÃO"), "string", cases)
+    typed = literal_table(spark, [("a devolução",), ("DEVOLUCAO",), ("",), (None,)], "v string")
+    reasons = typed.withColumn("reason", text.reason_text("v"))
+    found = listed(reasons.select(text.reason_has("reason", "DEVOLUÇÃO")))
+    assert found == [(True,), (False,), (False,), (False,)]
 
 
 def test_blank_variants_become_placeholders(spark):

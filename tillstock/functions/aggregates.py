@@ -3,11 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstock.functions.numbers import MONEY, QUANTITY
+
+# The smallest step of each decimal type. Counting steps is about twice as fast as adding wide
+# decimals, and any total that the type can hold also fits a 64-bit count.
+_STEPS = {MONEY: 100, QUANTITY: 1000}
+
 
 def total(value: str, data_type: str, name: str | None = None, where: str | None = None) -> Column:
-    """The sum of a SQL expression over the rows that pass ``where``; 0 if there are none."""
-    counted = f"if({where}, {value}, null)" if where else value
-    return F.expr(f"cast(zeroifnull(sum({counted})) as {data_type}) as `{name or value}`")
+    """The sum of a SQL expression over the rows that pass ``where``; 0 if there are none.
+
+    ``value`` must have no more decimal places than ``data_type``.
+    """
+    counted = f"if({where}, {value}, null)" if where else f"({value})"
+    return F.expr(f"{total_sql(counted, data_type)} as `{name or value}`")
+
+
+def total_sql(value: str, data_type: str) -> str:
+    """:func:`total` as SQL, for use inside a larger expression."""
+    steps = _STEPS.get(data_type)
+    summed = f"sum(bigint({value} * {steps})) * {1 / steps}" if steps else f"sum({value})"
+    return f"cast(zeroifnull({summed}) as {data_type})"
 
 
 def first_known(column: str, name: str | None = None, order: str = "seq") -> Column:

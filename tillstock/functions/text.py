@@ -1,13 +1,13 @@
 """Codes, names and keys as the ERP's users type them."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstock.vocabulary import NO_SELLER, PLACEHOLDER
 
+# Most keys begin with a visible ASCII character, which settles it without the pattern.
+_IS_BLANK = r"({0} is null or {0} not between '!' and '~' and {0} not rlike r'(?U)\S')"
+
 
 def code_text(column: str) -> Column:
     """A typed code in comparable form: upper-cased and trimmed of spaces, but not of tabs."""
@@ -19,21 +19,25 @@ def seller_label(column: str) -> Column:
     return F.expr(f"coalesce(nullif(trim({column}), ''), '{NO_SELLER}')")
 
 
-def reason_has(column: str, *keywords: str) -> Column:
-    """Whether free text holds any of the upper-case keywords. Null text holds none."""
-    reason = F.expr(f"upper(coalesce({column}, ''))")
-    return reduce(or_, [F.contains(reason, F.lit(keyword)) for keyword in keywords])
+def reason_text(column: str) -> Column:
+    """Free text in the form in which it is searched: upper-cased, accents kept, null as empty."""
+    return F.expr(f"upper(coalesce({column}, ''))")
+
+
+def reason_has(reason: str, *keywords: str) -> Column:
+    """Whether a column of :func:`reason_text` holds any of the keywords."""
+    return F.expr(" or ".join(f"contains({reason}, '{keyword}')" for keyword in keywords))
 
 
 def is_blank(column: str) -> Column:
     """Whether text is null, empty or nothing but Unicode white space."""
-    return F.expr(rf"{column} is null or {column} not rlike r'(?U)\S'")
+    return F.expr(_IS_BLANK.format(column))
 
 
 def variant_key(variant: str, product: str) -> Column:
     """The variant as posted, or one placeholder per product for goods without variants."""
-    placeholder = F.expr(f"concat(coalesce({product}, ''), '{PLACEHOLDER}')")
-    return F.when(is_blank(variant), placeholder).otherwise(F.col(variant))
+    placeholder = f"concat(coalesce({product}, ''), '{PLACEHOLDER}')"
+    return F.expr(f"if({_IS_BLANK.format(variant)}, {placeholder}, {variant})")
 
 
 def guard_text(column: str) -> Column:

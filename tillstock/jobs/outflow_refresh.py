@@ -16,6 +16,7 @@ from tillstock.jobs.run_log import Run, RunLog
 from tillstock.reports.catalogue import read_dimension
 from tillstock.reports.outflow import OUTFLOW_KEY, OUTFLOW_SCHEMA, outflow_by_variant
 from tillstock.runtime.literals import no_rows
+from tillstock.runtime.threads import run_together
 from tillstock.sinks import layouts
 from tillstock.sinks.csv import export_report, read_csv_fact
 from tillstock.sinks.partitioned import PartitionedTable, by_period
@@ -101,18 +102,24 @@ def load_outflow(
     """Compute and store the outflow for a run that starts at ``now``, without logging it.
 
     ``full`` replaces the table with the whole ledger, and ``days`` with that many days only.
-    With neither the run is incremental, unless the table or the log is missing.
+    With neither the run is incremental, unless the log, the table or a part of it is missing.
     """
     if full and days:
         raise ValueError("a run loads either everything or the last days, not both")
     began = time.monotonic()
     table = store.table
-    mark = store.runs.last_start() if not (full or days) and table.exists() else None
+    can_continue = not (full or days) and table.exists() and not table.lost_partitions()
+    mark = store.runs.last_start() if can_continue else None
     mode = INCREMENTAL if mark else DAYS if days else FULL
 
-    source.check(LEDGER)
+    _, catalogue = run_together(
+        source.spark,
+        [
+            lambda: source.check(LEDGER),
+            lambda: catalogue_snapshot(source, store.catalogue_folder, reuse=mode == INCREMENTAL),
+        ],
+    )
     ledger = scan_table(source, LEDGER, cutoff=mark and mark - OVERLAP, days=days, today=now)
-    catalogue = catalogue_snapshot(source, store.catalogue_folder, reuse=mode == INCREMENTAL)
     outflow = outflow_by_variant(ledger, read_dimension(catalogue))
 
     if mode == INCREMENTAL:

@@ -1,9 +1,10 @@
 """The stock ledger in the reports' terms."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstock import vocabulary as words
-from tillstock.functions.text import is_blank, reason_has, variant_key
+from tillstock.functions.text import is_blank, reason_has, reason_text, variant_key
 
 _NAMES = {
     "loja": "store",
@@ -37,7 +38,10 @@ def postings(ledger: DataFrame) -> DataFrame:
 
     Flags are never null, and those that a report does not use cost nothing.
     """
-    derived = {flag: reason_has("historico", *keywords) for flag, keywords in _REASONS.items()}
+    # As a generated column the reason is upper-cased once per row. As a plain one it would be
+    # copied into every condition that uses it.
+    searchable = ledger.withColumn("reason", F.explode(F.array(reason_text("historico"))))
+    derived = {flag: reason_has("reason", *keywords) for flag, keywords in _REASONS.items()}
     derived["variant"] = variant_key("cod_grade", "codigo_produto")
     derived["lacks_variant"] = is_blank("cod_grade")
-    return ledger.withColumns(derived).withColumnsRenamed(_NAMES)
+    return searchable.withColumns(derived).withColumnsRenamed(_NAMES)

@@ -36,28 +36,28 @@ _CARRIED = (
 ).split()
 
 
-def till_sales(ledger: DataFrame) -> DataFrame:
-    """Sales over the counter, which stand even if their order is cancelled."""
-    rows = postings(ledger).where("is_till_sale")
-    return rows.selectExpr(*_CARRIED, f"'{SALE}' as kind", "zeroifnull(units_out) as quantity")
+def till_sales(rows: DataFrame) -> DataFrame:
+    """The sales over the counter among postings, which stand even if their order is cancelled."""
+    sold = rows.where("is_till_sale")
+    return sold.selectExpr(*_CARRIED, f"'{SALE}' as kind", "zeroifnull(units_out) as quantity")
 
 
-def voidable_movements(ledger: DataFrame) -> DataFrame:
-    """Credit withdrawals and returns, cancelled or not. A posting that is both appears twice."""
+def voidable_movements(rows: DataFrame) -> DataFrame:
+    """The credit withdrawals and returns among postings. One that is both appears twice."""
     on_credit = "is_withdrawal and not is_till_sale"
     kinds = f"array(if({on_credit}, '{SALE}', null), if(is_return, '{RETURN}', null))"
+    quantity = f"zeroifnull(if({IS_SALE}, units_out, units_in)) as quantity"
     return (
-        postings(ledger)
-        .where(f"{on_credit} or is_return")
-        .withColumn("kind", F.expr(f"explode({kinds})"))
+        rows.where(f"{on_credit} or is_return")
+        .selectExpr("*", f"explode({kinds}) as kind")
         .where("kind is not null")
-        .selectExpr(*_CARRIED, "kind", f"zeroifnull(if({IS_SALE}, units_out, units_in)) quantity")
+        .selectExpr(*_CARRIED, "kind", quantity)
     )
 
 
-def cancelled_numbers(ledger: DataFrame) -> DataFrame:
-    """The distinct order numbers that have a cancellation. Null counts as one number."""
-    return postings(ledger).where("is_cancellation").select("order_number").distinct()
+def cancelled_numbers(rows: DataFrame) -> DataFrame:
+    """The distinct order numbers that postings cancel. Null counts as one number."""
+    return rows.where("is_cancellation").selectExpr("order_number").distinct()
 
 
 def exclude_cancelled(movements: DataFrame, cancelled: DataFrame) -> DataFrame:
@@ -67,8 +67,9 @@ def exclude_cancelled(movements: DataFrame, cancelled: DataFrame) -> DataFrame:
 
 def outflow_movements(ledger: DataFrame) -> DataFrame:
     """Every effective sale and return. Till sales, most of the ledger, bypass the join."""
-    standing = exclude_cancelled(voidable_movements(ledger), cancelled_numbers(ledger))
-    return till_sales(ledger).unionByName(standing)
+    rows = postings(ledger)
+    standing = exclude_cancelled(voidable_movements(rows), cancelled_numbers(rows))
+    return till_sales(rows).unionByName(standing)
 
 
 def cancelled_orders(ledger: DataFrame) -> DataFrame:

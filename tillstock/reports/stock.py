@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.aggregates import first_known, last_known, total
+from tillstock.functions.aggregates import first_known, last_known, total, total_sql
 from tillstock.functions.numbers import QUANTITY
 from tillstock.operators.joins import join_on
 from tillstock.reports.catalogue import enrich_with_product, price_or_zero
@@ -57,15 +57,18 @@ def stock_movements(ledger: DataFrame) -> DataFrame:
 
 def floored_balance() -> Column:
     """The sum of ``delta`` as ``balance``, with a deficit shown as 0."""
-    return F.expr(f"cast(greatest(sum(delta), 0) as {QUANTITY}) as balance")
+    return F.expr(f"greatest({total_sql('delta', QUANTITY)}, 0) as balance")
 
 
-def stock_balance(movements: DataFrame) -> DataFrame:
-    """Each variant's balance, with the first and last known values in ledger order."""
+def stock_balance(movements: DataFrame, order: str = "seq") -> DataFrame:
+    """Each variant's balance, with the first and last known values in ledger order.
+
+    Movements that are partly summed already have an ``order`` per column, like ``{column}_seq``.
+    """
     return movements.groupBy("variant").agg(
         floored_balance(),
-        *[first_known(column) for column in FIRST_VALUES],
-        *[last_known(column, name) for column, name in LAST_VALUES.items()],
+        *[first_known(c, order=order.format(column=c)) for c in FIRST_VALUES],
+        *[last_known(c, name, order.format(column=c)) for c, name in LAST_VALUES.items()],
         F.expr("max(day) as last_day"),
     )
 

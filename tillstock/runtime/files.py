@@ -1,13 +1,16 @@
 """Folder listings and small notes, on any file system that the session can reach."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,13 +20,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def listing(spark: SparkSession, folder: str) -> dict[str, int]:
-    """Names and sizes of the entries that Spark would read; empty for a missing folder."""
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder that Spark would read, in order; none if the folder is missing."""
+    return sorted(_visible_entries(spark, folder))
+
+
+def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes in each of a folder's :func:`names`."""
+    return {name: entry.getLen() for name, entry in _visible_entries(spark, folder).items()}
+
+
+def _visible_entries(spark: SparkSession, folder: str) -> dict:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return {}
-    entries = {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(location)}
-    return {name: size for name, size in entries.items() if not name.startswith(("_", "."))}
+    entries = {entry.getPath().getName(): entry for entry in system.listStatus(location)}
+    return {name: entry for name, entry in entries.items() if not name.startswith(("_", "."))}
+
+
+def mean_file_size(spark: SparkSession, folders: Iterable[str]) -> float:
+    """The mean number of bytes in the files below some folders."""
+    located = [locate(spark, folder) for folder in folders]
+    contents = [system.getContentSummary(location) for system, location in located]
+    count = sum(content.getFileCount() for content in contents)
+    return sum(content.getLength() for content in contents) / max(count, 1)
 
 
 def same_place(spark: SparkSession, first: str, second: str) -> bool:

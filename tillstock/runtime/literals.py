@@ -18,3 +18,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimiser removes from any join or union."""
     return literal_table(spark, [], schema)
+
+
+def schema_of(rows: DataFrame) -> str:
+    """A table's columns and types as DDL text, all nullable as they are once stored."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

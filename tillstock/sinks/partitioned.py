@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstock.operators.joins import stack
 from tillstock.operators.merge import without_keys
 from tillstock.runtime import files
-from tillstock.runtime.literals import no_rows
+from tillstock.runtime.literals import no_rows, schema_of
 from tillstock.runtime.scratch import passing_folder
 from tillstock.runtime.threads import run_together
 from tillstock.sinks.tables import write_table
@@ -23,6 +23,12 @@ GRAINS = {
     "day": "year({day}) * 10000 + month({day}) * 100 + day({day})",
 }
 
+# Partitions whose files average less than this are compacted when they are rewritten.
+SMALL_FILE_BYTES = 16 << 20
+
+# Lists the partitions that are being rewritten, so that it shows if one of them is lost.
+_REWRITING = "_rewriting.json"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -32,6 +38,14 @@ class Partitioning:
     column: str
     sql: str
 
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column."""
+        return rows.withColumn(self.name, F.expr(self.sql))
+
+    def among(self, partitions: Collection[int]) -> str:
+        """A condition on the partition column."""
+        return f"{self.name} in ({', '.join(map(str, sorted(partitions))) or 'null'})"
+
 
 def by_period(grain: str = "month", column: str = "day") -> Partitioning:
     """One partition per year, month or day. Null days go to partition 0."""
@@ -47,11 +61,11 @@ def by_bucket(column: str, buckets: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class Change:
-    """Rows that have been computed once, and the partitions of a table that they fall into."""
+    """Rows on their way into a table, and the partitions that they fall into."""
 
     rows: DataFrame
-    row_count: int
-    partitions: list[int]
+    partitions: Collection[int]
+    row_count: int | None = None
 
 
 @dataclass(frozen=True)
@@ -69,7 +83,12 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether anything is stored, readable or not."""
-        return bool(files.listing(self.spark, self.path))
+        return bool(files.names(self.spark, self.path))
+
+    def lost_partitions(self) -> set[int]:
+        """The partitions missing because an application died in the instant of swapping them."""
+        rewriting = files.read_note(self.spark, f"{self.path}/{_REWRITING}")
+        return set(rewriting["partitions"]) - self._stored_partitions() if rewriting else set()
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of some. With a schema, no table means no rows."""
@@ -81,7 +100,7 @@ class PartitionedTable:
         else:
             return no_rows(self.spark, self.schema)
         if partitions is not None:
-            rows = rows.where(f"{name} in ({', '.join(map(str, partitions)) or 'null'})")
+            rows = rows.where(self.partitioning.among(partitions))
         return rows.drop(name)
 
     def count(self) -> int:
@@ -92,15 +111,19 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return their number."""
-        self._stored_partitions()
-        return self._write(rows, "append")["row_count"]
+        self._intact_partitions()
+        row_count = self._write(self._gathered(rows), "append")["row_count"]
+        if not row_count:
+            self._add_columns(like=rows)
+        return row_count
 
     def replace_unless_empty(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table if there are any, and return their number."""
         before = self._stored_partitions()
-        written = self._write(rows, "overwrite")
+        written = self._write(self._gathered(rows), "overwrite")
         if written["row_count"]:
             self._empty(before.difference(written["partitions"]), like=rows)
+            self._note_rewriting(())
         return written["row_count"]
 
     def upsert(self, new: DataFrame, keys: Sequence[str]) -> int:
@@ -111,49 +134,85 @@ class PartitionedTable:
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[Change]:
-        """``rows`` as a :class:`Change` that can be read until the ``with`` block ends."""
+        """``rows`` computed once, as a :class:`Change` that lasts for the ``with`` block."""
         with passing_folder(self.spark, "change") as folder:
             census = write_table(rows, f"{folder}/rows", *self._census())
             yield Change(self.spark.read.schema(rows.schema).parquet(f"{folder}/rows"), **census)
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that ``rows`` would fall into."""
+        return rows.agg(*self._census()).first().partitions
+
     def replace_keys(self, change: Change, keys: Sequence[str], rows: DataFrame) -> None:
         """Make ``rows`` all that is stored under the keys found in ``change``."""
         if self.partitioning.column not in keys:
             raise ValueError(f"the key must include {self.partitioning.column}, which places a row")
-        if not change.row_count:
-            return
-        touched = self._stored_partitions().intersection(change.partitions)
-        if touched:
-            rows = stack(without_keys(self.read(touched), change.rows, keys), rows)
-        written = self._write(rows, "overwrite")
-        self._empty(touched.difference(written["partitions"]), like=rows)
+        touched = self._intact_partitions().intersection(change.partitions)
+        if not change.partitions:
+            self._add_columns(like=rows)
+        elif not touched:
+            self._write(self._gathered(rows), "overwrite")
+        else:
+            kept = without_keys(self.read(touched), change.rows, keys)
+            self._rewrite(touched, kept, rows)
+
+    def _rewrite(self, partitions: set[int], kept: DataFrame, added: DataFrame) -> None:
+        if files.mean_file_size(self.spark, map(self._folder, partitions)) < SMALL_FILE_BYTES:
+            placed = self._gathered(stack(kept, added))
+        else:
+            placed = stack(self.partitioning.place(kept), self._gathered(added))
+        self._note_rewriting(partitions)
+        written = self._write(placed, "overwrite")
+        self._empty(partitions.difference(written["partitions"]), like=kept)
+        self._note_rewriting(())
+
+    def _folder(self, partition: int) -> str:
+        return f"{self.path}/{self.partitioning.name}={partition}"
 
     def _stored_partitions(self) -> set[int]:
         """The partitions that exist. Anything else at the path is refused, not written over."""
         prefix = f"{self.partitioning.name}="
-        names = files.listing(self.spark, self.path)
+        names = files.names(self.spark, self.path)
         if not all(name.startswith(prefix) for name in names):
             raise ValueError(f"{self.path} is not a table partitioned as {prefix}...")
         return {int(name.removeprefix(prefix)) for name in names}
 
+    def _intact_partitions(self) -> set[int]:
+        if lost := self.lost_partitions():
+            raise RuntimeError(f"{self.path} lost partitions {sorted(lost)} and must be rebuilt")
+        return self._stored_partitions()
+
+    def _note_rewriting(self, partitions: Collection[int]) -> None:
+        note = {"partitions": sorted(partitions)} if partitions else {}
+        files.write_note(self.spark, f"{self.path}/{_REWRITING}", note)
+
     def _census(self) -> list[Column]:
         return [
             F.expr("count(*) as row_count"),
             F.expr(f"collect_set({self.partitioning.sql}) as partitions"),
         ]
 
-    def _write(self, rows: DataFrame, mode: str) -> dict:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        name = self.partitioning.name
-        placed = rows.withColumn(name, F.expr(self.partitioning.sql)).hint("rebalance", name)
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        return self.partitioning.place(rows).hint("rebalance", self.partitioning.name)
+
+    def _write(self, placed: DataFrame, mode: str) -> dict:
         observation = Observation()
-        writer = placed.observe(observation, *self._census()).write.partitionBy(name)
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = placed.observe(observation, *self._census()).write.mode(mode)
+        writer = writer.partitionBy(self.partitioning.name)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         return observation.get
 
     def _empty(self, partitions: Collection[int], like: DataFrame) -> None:
         """Dynamic overwrite passes over a partition that gets no rows, so each is written alone."""
         if partitions:
-            nothing = no_rows(self.spark, like.schema.toDDL())
-            paths = [f"{self.path}/{self.partitioning.name}={number}" for number in partitions]
-            run_together(self.spark, [partial(write_table, nothing, path) for path in paths])
+            nothing = no_rows(self.spark, schema_of(like))
+            folders = map(self._folder, partitions)
+            run_together(self.spark, [partial(write_table, nothing, folder) for folder in folders])
+
+    def _add_columns(self, like: DataFrame) -> None:
+        """Have columns that came without any row appear in a table that declares no schema."""
+        if self.schema is None:
+            known = self.read().columns if self.exists() else []
+            if not set(like.columns).issubset(known):
+                no_rows(self.spark, schema_of(like)).write.mode("append").parquet(self._folder(0))

@@ -21,7 +21,7 @@ class ParquetSource(Source):
         return f"{self.folder}/{table}{_SUFFIX}"
 
     def table_names(self) -> list[str]:
-        entries = files.listing(self.spark, self.folder)
+        entries = files.names(self.spark, self.folder)
         return sorted(name.removesuffix(_SUFFIX) for name in entries if name.endswith(_SUFFIX))
 
     def has(self, table: str) -> bool:

@@ -14,14 +14,12 @@ def cancelled_withdrawals(ledger: DataFrame, salts: int = 8) -> DataFrame:
     ``salts`` join keys and its cancellation is sent to each. Null order numbers match each other.
     """
     order = ["order_number is null as unnumbered", "zeroifnull(order_number) as number"]
-    withdrawals = (
-        postings(ledger)
-        .where("is_withdrawal and not is_cancellation")
-        .selectExpr("*", *order, f"int(pmod(xxhash64(seq), {salts})) as salt")
-    )
-    cancelled = cancelled_numbers(ledger).selectExpr(
-        *order, f"explode(sequence(0, {salts - 1})) as salt"
+    rows = postings(ledger)
+    withdrawals = rows.where("is_withdrawal and not is_cancellation").selectExpr(
+        "*", *order, f"int(pmod(xxhash64(seq), {salts})) as salt"
     )
+    every_salt = f"explode(sequence(0, {salts - 1})) as salt"
+    cancelled = cancelled_numbers(rows).selectExpr(*order, every_salt)
     return withdrawals.join(cancelled, ["unnumbered", "number", "salt"]).selectExpr(
         "seq", "order_number", "product", "day", "units_out as quantity"
     )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstock.runtime.literals import schema_of
 from tillstock.sinks.partitioned import PartitionedTable, Partitioning
 from tillstock.sources.schemas import SCHEMAS
 
@@ -52,7 +53,7 @@ def keep_upserted(
     The state store holds the sums and each batch carries their new values, not differences, so
     a replayed batch writes the same rows again.
     """
-    spark, schema = aggregate.sparkSession, aggregate.schema.toNullable().toDDL()
+    spark, schema = aggregate.sparkSession, schema_of(aggregate)
     table = PartitionedTable(spark, f"{folder}/table", partitioning, schema)
 
     def upsert_batch(changed: DataFrame, _batch_id: int) -> None:

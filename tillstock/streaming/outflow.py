@@ -1,18 +1,21 @@
 """The outflow table fed by arriving ledger files.
 
 A cancellation can void a movement of any age, and with it a group's first values, so sums are
-not enough state. The movements themselves are kept in Parquet, by period, and each batch
-recomputes just the groups that it adds to or voids a part of.
+not enough state. The movements themselves are kept in Parquet under the number of their batch,
+and each batch recomputes just the groups that it adds to or voids a part of.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.operators.joins import join_on, stack
 from tillstock.reports import outflow
+from tillstock.reports.ledger import postings
 from tillstock.reports.outflow import OUTFLOW_KEY
+from tillstock.runtime import files
+from tillstock.runtime.literals import no_rows, schema_of
 from tillstock.runtime.threads import run_together
 from tillstock.sinks.partitioned import PartitionedTable, by_period
 from tillstock.sinks.tables import write_table
@@ -27,11 +30,11 @@ def stream_outflow(
     every: str | None = None,
 ) -> LiveTable:
     """Keep ``folder/table`` equal to the outflow report of all ledger rows that have arrived."""
-    spark = ledger.sparkSession
-    schema = outflow.value_outflow(outflow.till_sales(ledger), dimension).schema
-    table = PartitionedTable(spark, f"{folder}/table", by_period(grain), schema.toNullable().toDDL())
+    spark, rows = ledger.sparkSession, postings(ledger)
+    schema = schema_of(outflow.value_outflow(outflow.till_sales(rows), dimension))
+    table = PartitionedTable(spark, f"{folder}/table", by_period(grain), schema)
     keeper = _OutflowKeeper(spark, folder, table, dimension)
-    return LiveTable(start(ledger.writeStream.foreachBatch(keeper.apply), folder, every), table.read)
+    return LiveTable(start(rows.writeStream.foreachBatch(keeper.apply), folder, every), table.read)
 
 
 @dataclass(frozen=True)
@@ -43,29 +46,58 @@ class _OutflowKeeper:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with a batch. Applying it again changes nothing."""
-        firm, voidable, cancelled = run_together(
+        movements, (cancelled, within_reach) = run_together(
             self.spark,
             [
-                lambda: self._record("till_sales", outflow.till_sales(batch), batch_id),
-                lambda: self._record("voidable", outflow.voidable_movements(batch), batch_id),
-                lambda: self._record("cancelled", outflow.cancelled_numbers(batch), batch_id),
+                lambda: self._record_movements(batch, batch_id),
+                lambda: self._record_cancellations(batch, batch_id),
             ],
         )
-        is_new = f"batch = {batch_id}"
-        newly_cancelled = outflow.exclude_cancelled(
-            cancelled.where(is_new), cancelled.where(f"not {is_new}")
-        )
-        voided = join_on(voidable, newly_cancelled, ["order_number"], "left_semi")
-        touched = stack(firm.where(is_new), voidable.where(is_new), voided)
+        is_new, voids = f"batch = {batch_id}", ["order_number", "is_voidable"]
+        voided = join_on(movements.where(within_reach), cancelled.where(is_new), voids, "left_semi")
+        touched = stack(movements.where(is_new), voided).selectExpr(*OUTFLOW_KEY).dropna()
 
-        with self.table.staged(touched.selectExpr(*OUTFLOW_KEY).dropna().distinct()) as change:
-            movements = stack(firm, outflow.exclude_cancelled(voidable, cancelled))
-            affected = join_on(movements, change.rows, OUTFLOW_KEY, "left_semi")
-            recomputed = outflow.value_outflow(affected, self.dimension)
+        with self.table.staged(touched.distinct()) as change:
+            nearby = movements.where(self.table.partitioning.among(change.partitions))
+            affected = join_on(nearby, change.rows, OUTFLOW_KEY, "left_semi")
+            standing = join_on(affected, cancelled, voids, "left_anti")
+            recomputed = outflow.value_outflow(standing, self.dimension)
             self.table.replace_keys(change, OUTFLOW_KEY, recomputed)
 
-    def _record(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store rows under their batch's number, and return those of all batches so far."""
-        path = f"{self.folder}/{name}"
-        write_table(rows, f"{path}/batch={batch_id}")
-        return self.spark.read.schema(f"{rows.schema.toDDL()}, batch bigint").parquet(path)
+    def _record_movements(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's sales and returns, and give those of all batches so far."""
+        partitioning = self.table.partitioning
+        movements = partitioning.place(
+            stack(
+                outflow.till_sales(batch).selectExpr("*", "false as is_voidable"),
+                outflow.voidable_movements(batch).selectExpr("*", "true as is_voidable"),
+            )
+        )
+        # Sorted by period, so that Parquet can skip the periods that a later batch leaves alone.
+        path = f"{self.folder}/movements/batch={batch_id}"
+        write_table(movements.sortWithinPartitions(partitioning.name), path)
+        return self._recorded("movements", schema_of(movements))
+
+    def _record_cancellations(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Column]:
+        """Store the orders that a batch is the first to cancel.
+
+        Gives the cancelled orders of all batches, and a condition that the new ones meet and
+        by which Parquet can skip older orders.
+        """
+        schema = "order_number bigint"
+        earlier = self._recorded("cancelled", schema).where(f"batch < {batch_id}")
+        found = write_table(
+            outflow.exclude_cancelled(outflow.cancelled_numbers(batch), earlier),
+            f"{self.folder}/cancelled/batch={batch_id}",
+            F.expr("min(order_number) as lowest"),
+            F.expr("count_if(order_number is null) > 0 as has_null"),
+        )
+        within_reach = (F.col("order_number") >= found["lowest"]) | F.lit(found["has_null"])
+        cancelled = self._recorded("cancelled", schema).selectExpr("*", "true as is_voidable")
+        return cancelled, within_reach
+
+    def _recorded(self, name: str, schema: str) -> DataFrame:
+        path, numbered = f"{self.folder}/{name}", f"{schema}, batch bigint"
+        if not files.exists(self.spark, path):
+            return no_rows(self.spark, numbered)
+        return self.spark.read.schema(numbered).parquet(path)

@@ -1,22 +1,26 @@
 """The stock table fed by arriving ledger files.
 
-A variant's movements are summed in Spark's state store as a few *parts*: one for its ordinary
-movements, and others for each product's opening entries, which may yet be superseded. A variant
-is put together again from its parts when one of them changes or falls away.
+Movements are summed in Spark's state store as *parts* of a variant: one per product code that
+it was posted under, with that product's opening entries apart because they may yet be
+superseded. A variant is put together again when one of its parts changes or falls away.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.aggregates import total
+from tillstock.functions.aggregates import first_known, last_known, total
 from tillstock.functions.numbers import QUANTITY
 from tillstock.operators.joins import join_on
 from tillstock.reports import stock
 from tillstock.reports.stock import FIRST_VALUES, LAST_VALUES
-from tillstock.sinks.partitioned import PartitionedTable, by_bucket
+from tillstock.runtime.literals import schema_of
+from tillstock.sinks.partitioned import Change, PartitionedTable, by_bucket
 from tillstock.streaming.feeds import LiveTable, start
 
-_PART_KEY = ("variant", "opened_product", "can_be_superseded")
+_OPENING = ("posted_under", "can_be_superseded")
+_PART_KEY = ("variant", *_OPENING)
 
 
 def stream_stock_by_variant(
@@ -30,62 +34,66 @@ def stream_stock_by_variant(
 
     A batch rewrites the ``buckets`` that hold its variants. Their number is fixed for a folder.
     """
+    spark, bucketed = ledger.sparkSession, by_bucket("variant", buckets)
     summed = _sum_parts(stock.real_movements(ledger))
-    parts, table = (
-        PartitionedTable(
-            ledger.sparkSession,
-            f"{folder}/{name}",
-            by_bucket("variant", buckets),
-            rows.schema.toNullable().toDDL(),
-        )
-        for name, rows in [("parts", summed), ("table", _assemble(summed, dimension))]
-    )
-
-    def apply_batch(changed_parts: DataFrame, _batch_id: int) -> None:
-        with parts.staged(changed_parts) as change:
-            parts.replace_keys(change, _PART_KEY, change.rows)
-            fallen = _openings_against(parts.read(), change.rows, "left_semi")
-            variants = change.rows.unionByName(fallen).select("variant").distinct()
-            with table.staged(variants) as touched:
-                theirs = parts.read(touched.partitions).join(touched.rows, "variant", "left_semi")
-                standing = theirs.where("not can_be_superseded").unionByName(
-                    _openings_against(theirs, parts.read(), "left_anti")
-                )
-                table.replace_keys(touched, ["variant"], _assemble(standing, dimension))
-
-    writer = summed.writeStream.outputMode("update").foreachBatch(apply_batch)
+    report = _assemble(summed, dimension)
+    parts = PartitionedTable(spark, f"{folder}/parts", bucketed, schema_of(summed))
+    table = PartitionedTable(spark, f"{folder}/table", bucketed, schema_of(report))
+    keeper = _StockKeeper(parts, table, buckets, dimension)
+    writer = summed.writeStream.outputMode("update").foreachBatch(keeper.apply)
     return LiveTable(start(writer, folder, every), table.read)
 
 
+@dataclass(frozen=True)
+class _StockKeeper:
+    parts: PartitionedTable
+    table: PartitionedTable
+    buckets: int
+    dimension: DataFrame | None
+
+    def apply(self, changed_parts: DataFrame, _batch_id: int) -> None:
+        """Store the parts' new values and redo their variants. A replay changes nothing."""
+        with self.parts.staged(changed_parts) as change:
+            self.parts.replace_keys(change, _PART_KEY, change.rows)
+            all_parts = self.parts.read()
+            touched = self._touched_variants(change, all_parts)
+            nearby = self.parts.read(touched.partitions)
+            theirs = join_on(nearby, touched.rows, ["variant"], "left_semi")
+            standing = join_on(theirs, _superseded_by(all_parts), _OPENING, "left_anti")
+            self.table.replace_keys(touched, ["variant"], _assemble(standing, self.dimension))
+
+    def _touched_variants(self, change: Change, all_parts: DataFrame) -> Change:
+        """The variants with a part that has changed, or that a changed part supersedes."""
+        fallen = join_on(all_parts, _superseded_by(change.rows), _OPENING, "left_semi")
+        buckets = set(change.partitions)
+        if len(buckets) < self.buckets:
+            buckets.update(self.table.partitions_of(fallen))
+        return Change(change.rows.unionByName(fallen).selectExpr("variant").distinct(), buckets)
+
+
 def _sum_parts(movements: DataFrame) -> DataFrame:
     """Each part's total, and its first and last values together with their place in the ledger."""
     keyed = movements.selectExpr(
-        "*",
-        "if(opens_product or opens_variant, product, null) as opened_product",
-        f"{stock.CAN_BE_SUPERSEDED} as can_be_superseded",
+        "*", "product as posted_under", f"{stock.CAN_BE_SUPERSEDED} as can_be_superseded"
     )
-    placed = "{pick}(nvl2({column}, struct(seq, {column} as value), null)) as {column}"
     return keyed.groupBy(*_PART_KEY).agg(
         total("delta", QUANTITY),
         F.expr("max(day) as day"),
         F.expr("bool_or(opens_variant) as opens_variant"),
-        *[F.expr(placed.format(pick="min", column=column)) for column in FIRST_VALUES],
-        *[F.expr(placed.format(pick="max", column=column)) for column in LAST_VALUES],
+        *map(first_known, FIRST_VALUES),
+        *map(last_known, LAST_VALUES),
+        *[F.expr(f"min(nvl2({column}, seq, null)) as {column}_seq") for column in FIRST_VALUES],
+        *[F.expr(f"max(nvl2({column}, seq, null)) as {column}_seq") for column in LAST_VALUES],
     )
 
 
-def _openings_against(parts: DataFrame, witnesses: DataFrame, how: str) -> DataFrame:
-    """The product openings that ``witnesses`` supersede (semi join) or leave standing (anti)."""
-    opened_by_variant = witnesses.where("opens_variant").select("opened_product").distinct()
-    return join_on(parts.where("can_be_superseded"), opened_by_variant, ["opened_product"], how)
+def _superseded_by(parts: DataFrame) -> DataFrame:
+    """The keys of the product openings that these parts supersede."""
+    opened = parts.where("opens_variant")
+    return opened.selectExpr("posted_under", "true as can_be_superseded").distinct()
 
 
 def _assemble(parts: DataFrame, dimension: DataFrame | None) -> DataFrame:
     """The stock report of the variants whose parts are given."""
-    balances = parts.groupBy("variant").agg(
-        stock.floored_balance(),
-        F.expr("max(day) as last_day"),
-        *[F.expr(f"min({column}).value as {column}") for column in FIRST_VALUES],
-        *[F.expr(f"max({column}).value as {name}") for column, name in LAST_VALUES.items()],
-    )
+    balances = stock.stock_balance(parts, order="{column}_seq")
     return stock.value_stock(stock.drop_empty_placeholders(balances), dimension)
