@@ -2,7 +2,7 @@
 
 import random
 import unicodedata
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 from decimal import Decimal
 from pathlib import Path
 
@@ -23,7 +23,7 @@ _EDGE_DAYS = (
     "2025-06-30 2025-07-01 2025-07-04 2025-10-01 2025-10-02 2025-10-03 2025-11-30 2025-12-01 "
     "2025-12-31 2026-01-02"
 ).split()
-_DAYS = [*map(date.fromisoformat, _EDGE_DAYS), *[date(2025, 11, 1) + timedelta(n) for n in range(14)]]
+_DAYS = [*map(date.fromisoformat, _EDGE_DAYS), *[date(2025, 11, day) for day in range(1, 15)]]
 _CLOCK = [time.min, time(2, 30), time(15), time.max]
 _MOMENTS = [None] * 4 + [datetime.combine(day, clock) for day in _DAYS for clock in _CLOCK]
 _PRODUCTS = [None, "", "007", "7", "7 ", "A", "a", "B", "C", "D", "É", "\U0001f381", "Ａ"]
@@ -54,6 +54,12 @@ _REASONS = [
 ] * 8 + ["CANC. RETIRADA", "CANC. VENDA PDV", "fora de alcance", "INCLUSAO DE GRADE"]
 _REASONS.append("INCLUSÃO DE PRODUTO / INCLUSÃO DE GRADE")
 _VARIANTS = [None, "", " ", "\t", "\N{NO-BREAK SPACE}", "A_UNICO", "X_UNICO_2", " V1", "v1"]
+_TYPED_TIMES = [None, "", "09:00:00", "23:59:59", "24:00:00", "9:00:00", "09:00:00\n"]
+_NAMES = [None, "", "estoque", "Meia Estoque ", "REESTOQUE", "Saia 24xx", "2401\n", "X12"]
+_TYPED_DAYS = [None, "", "2024-01-01", " 2024-02-29T18:30:00 ", "2023-02-29", "01/02/2024"]
+_TYPED_AMOUNTS = [None, "", "1.005", "-1.015", " 2e2 ", "1,5", "NaN", "12d", ".5", "1e400"]
+_TABLE_NAMES = [None, "KARDEX  ", "KARDEX", "kardex", "KARDEX_LOG", "CATALOGO", "PRODUTOS"]
+_RAW_TEXTS = [None, b"\xef\xbb\xbfmarked", b"nul\x00", b"a", b"b", b"\x81", b"\xed\xa0\x80"]
 
 # Per table: its number of rows, and the pool of each column. Other columns number the rows.
 _TABLES = {
@@ -72,7 +78,7 @@ _TABLES = {
             "cod_grade_tamanho": [None, "", "02", "2", "3-6", "''P"],
             "nome_usuario": [None, "", "u1", "U1", "u1 "],
             "data_movimento": [None, None, *_DAYS],
-            "hora_movimento": [None, "", "09:00:00", "23:59:59", "24:00:00", "9:00:00", "09:00:00\n"],
+            "hora_movimento": _TYPED_TIMES,
             "numero_pedido": [None] * 5 + list(range(60)),
             "gravado_em": _MOMENTS[4:],
         },
@@ -84,7 +90,10 @@ _TABLES = {
             "data_venda": _MOMENTS,
             "situacao": [None, "VENDA SEPD\t", "CANCELADO", " troca_merc"]
             + ["VENDA SEPD", " pedido de venda ", "VDA HOMOLOG"] * 3,
-            **dict.fromkeys(["valor_final", "vl_bruto", "desconto_total", "outras_despesas"], _MONEY),
+            "valor_final": _MONEY,
+            "vl_bruto": _MONEY,
+            "desconto_total": _MONEY,
+            "outras_despesas": _MONEY,
             "quant_transp": _UNITS,
             "pseq_item": [None, 0, 1, 3],
             "nome_vendedor": _SELLERS,
@@ -102,7 +111,7 @@ _TABLES = {
         16,
         {
             "referencia": _PRODUCTS,
-            "nome": [None, "", "estoque", "Meia Estoque ", "REESTOQUE", "Saia 24xx", "2401\n", "X12"],
+            "nome": _NAMES,
             "unidade": [None, "UN"],
             "preco_cust": _PRICES,
             "preco_vend": _PRICES,
@@ -126,9 +135,9 @@ _TABLES = {
     "planilha_vendedor": (
         150,
         {
-            "data_texto": [None, "", "2024-01-01", " 2024-02-29T18:30:00 ", "2023-02-29", "01/02/2024"],
+            "data_texto": _TYPED_DAYS,
             "vendedor": _SELLERS,
-            "valor_texto": [None, "", "1.005", "-1.015", " 2e2 ", "1,5", "NaN", "12d", ".5", "1e400"],
+            "valor_texto": _TYPED_AMOUNTS,
         },
     ),
     "kardex_legado": (
@@ -137,14 +146,14 @@ _TABLES = {
             "extracao": [None, *map(str, range(25))],
             "charset_preferido": [None, "UTF8", "WIN1252", "ISO8859_1", "DOS850", "utf8"],
             "descricao": [None, b"", b"plain", "ação".encode(), "ação €".encode("cp1252")],
-            "historico": [None, b"\xef\xbb\xbfmarked", b"nul\x00", b"a", b"b", b"\x81", b"\xed\xa0\x80"],
+            "historico": _RAW_TEXTS,
             "nome_usuario": [None, b"u", "Í".encode()],
         },
     ),
     "schema_columns": (
         60,
         {
-            "table_name": [None, "KARDEX  ", "KARDEX", "kardex", "KARDEX_LOG", "CATALOGO", "PRODUTOS"],
+            "table_name": _TABLE_NAMES,
             "column_name": [None, "C"],
             "is_view": [None, False, False, True],
             "system_flag": [None, 0, 0, 1],

@@ -83,5 +83,7 @@ def test_best_sellers(spark, data_dir):
 def test_best_sellers_among_more_products_than_the_sketch_tracks(spark):
     total = 400_000
     product = "case when id % 200 = 0 then 'in' when id % 256 = 1 then 'out' else string(id) end"
-    sales = spark.range(total).selectExpr("1 store", "'VENDA' kind", "1 quantity", f"{product} product")
+    sales = spark.range(total).selectExpr(
+        "1 as store", "'VENDA' as kind", "1 as quantity", f"{product} as product"
+    )
     assert_best_sellers(best_sellers(sales), [(1, "in", 2000, total), (1, "out", 1563, total)])

@@ -50,7 +50,8 @@ def test_only_real_iso_days_are_parsed(spark):
 
 
 def test_weekday_names_start_on_monday(spark):
-    assert_maps(spark, dates.weekday_name("v"), "int", {0: "Segunda-feira", 6: "Domingo", None: None})
+    cases = {0: "Segunda-feira", 6: "Domingo", None: None}
+    assert_maps(spark, dates.weekday_name("v"), "int", cases)
 
 
 def test_seller_label_trims_spaces_only(spark):
@@ -84,8 +85,8 @@ def test_text_guard_leaves_nulls_alone(spark):
 )
 def test_charsets_agree_with_python(spark, charset, codec):
     # Made-up byte strings: every single byte, then overlong, surrogate and truncated UTF-8.
-    samples = [bytes([byte]) for byte in range(256)]
-    samples += [b"", "ação".encode(), b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xe2\x82"]
+    samples = [bytes([byte]) for byte in range(256)] + [b"", "ação".encode()]
+    samples += [b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xe2\x82"]
 
     def decoded(raw):
         try:
@@ -112,7 +113,8 @@ def cleaned(spark, values, data_type="string"):
 
 
 def test_amounts_are_rounded_exactly(spark):
-    typed = [None, "", ".", "-", "e5", "1e", "NaN", "inf", "1,5", "R$ 3", "12d", "1.2.3", "\t1", "١"]
+    typed = [None, "", ".", "-", "e5", "1e", "NaN", "inf", "1,5", "R$ 3", "12d"]
+    typed += ["1.2.3", "\t1", "\N{ARABIC-INDIC DIGIT ONE}"]
     typed += ["5.", "-.5", "+1E2", " 007 ", "0.005", "0.015", "-0.025", "5e-3", "15e-3", "0e400"]
     typed += ["0.005" + "0" * 60 + "1", "0.014" + "9" * 60, "1" + "0" * 60 + "e-60", "1e400"]
     typed += ["9999999999999999.994", "9999999999999999.995", "1e16", "1e15", "0.0006", "0.0000"]

@@ -37,7 +37,9 @@ def shop(spark):
     return samples.shop(spark)
 
 
-@pytest.mark.parametrize("period", [("2025-02-30", None), (None, "soon"), ("2025-02-01", "2025-01-01")])
+@pytest.mark.parametrize(
+    "period", [("2025-02-30", None), (None, "soon"), ("2025-02-01", "2025-01-01")]
+)
 def test_an_invalid_period_writes_nothing(shop, dest, period):
     with pytest.raises(ValueError):
         run_period_report(shop, dest, *period)

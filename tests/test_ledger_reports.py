@@ -1,5 +1,7 @@
 """Stock, outflow and valuation on a ledger that can be followed by hand."""
 
+from datetime import date
+
 import pytest
 
 from tests import samples
@@ -10,7 +12,8 @@ from tillstock.reports.audit import ledger_audit
 from tillstock.reports.catalogue import product_dimension, product_valuation
 from tillstock.reports.outflow import outflow_by_variant, outflow_movements
 from tillstock.reports.returns import return_to_sale_match
-from tillstock.reports.stock import stock_by_variant
+from tillstock.reports.stock import stock_by_variant, stock_movements
+from tillstock.reports.stock_health import store_transfer_plan
 
 
 @pytest.fixture
@@ -113,11 +116,11 @@ def test_each_extract_gets_the_first_charset_that_fits_all_of_it(spark, request,
         extracts.setdefault(row["extracao"], []).append(list(row.values()))
 
     def decoded(rows, charset):
+        def text(raw):
+            return None if raw is None else raw.decode(codecs[charset])
+
         try:
-            return [
-                (*row[:2], charset, *[None if raw is None else raw.decode(codecs[charset]) for raw in row[3:]])
-                for row in rows
-            ]
+            return [(*row[:2], charset, *map(text, row[3:])) for row in rows]
         except UnicodeDecodeError:
             return None
 
@@ -126,3 +129,16 @@ def test_each_extract_gets_the_first_charset_that_fits_all_of_it(spark, request,
         candidates = [name for name in [rows[0][2], *codecs] if name in codecs]
         expected += next(filter(None, [decoded(rows, charset) for charset in candidates]))
     assert_rows(decode_legacy_text(spark, data_dir), None, expected)
+
+
+def test_transfers_fill_the_largest_shortfalls_from_the_largest_surpluses(spark):
+    received = [(store, "ENTRADA NF", units, 0) for store, units in {1: 5, 2: 3.5, 3: 1}.items()]
+    sold = [(store, "VENDA PDV", 0, units) for store, units in {4: 4, 5: 4, 6: 2.5}.items()]
+    ledger = erp_table(
+        spark,
+        "kardex",
+        "seq data_movimento loja historico qtde_entrada qtde_saida",
+        *[(seq, "2025-01-05", *row) for seq, row in enumerate(received + sold)],
+    )
+    plan = store_transfer_plan(stock_movements(ledger), outflow_movements(ledger), date(2025, 1, 9))
+    assert_rows(plan, "from_store to_store units", [(1, 4, 4), (1, 5, 1), (2, 5, 3), (3, 6, 1)])

@@ -157,7 +157,8 @@ def test_expansion_reaches_leaves_at_any_depth_and_leaves_out_cycles(spark, dept
             totals[node, leaf] += weight
             depths[node, leaf] = max(depths[node, leaf], length)
 
-    table = literal_table(spark, [(*e, w) for e, w in weights.items()], "src int, dst int, weight double")
+    weighted = [(*edge, weight) for edge, weight in weights.items()]
+    table = literal_table(spark, weighted, "src int, dst int, weight double")
     expanded, left_out = graph.expand_to_leaves(table)
     rows = expanded.collect()
     assert {(row.src, row.dst): row.weight for row in rows} == pytest.approx(totals)

@@ -1,5 +1,6 @@
 """Full, last-days and incremental loads of the outflow."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.support import assert_rows, assert_same, data_files, export_lines, listed
 from tillstock.jobs.outflow_refresh import OutflowStore, load_outflow, refresh_outflow
-from tillstock.reports.outflow import outflow_by_variant
+from tillstock.reports.outflow import OUTFLOW_KEY, outflow_by_variant
 from tillstock.reports.reconciliation import incremental_drift
+from tillstock.sinks.partitioned import PartitionedTable
 
 FIRST, SECOND, THIRD = datetime(2025, 1, 8, 1), datetime(2025, 1, 10, 8), datetime(2025, 1, 11, 8)
 LOGGED = "started_at mode records_processed total_records"
@@ -76,6 +78,22 @@ def test_a_run_that_stops_before_it_is_logged_is_covered_by_the_next(shop, store
     assert (recovered.records_processed, recovered.total_records) == (3, 5)
 
 
+def test_a_partition_lost_in_the_swap_is_noticed_and_reloaded(shop, store, monkeypatch):
+    def die_while_swapping(table, *_):
+        shutil.rmtree(f"{table.path}/in_day=20250107")
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(PartitionedTable, "_write", die_while_swapping)
+        refresh_outflow(shop, store, SECOND)
+    with pytest.raises(RuntimeError, match="20250107"):
+        store.table.upsert(store.read(), OUTFLOW_KEY)
+
+    assert refresh_outflow(shop, store, SECOND).mode == "full"
+    assert refresh_outflow(shop, store, THIRD).mode == "incremental"
+    assert store.read().count() == 4
+
+
 def test_a_table_without_a_log_is_loaded_in_full(spark, shop, dest):
     store = OutflowStore(spark, dest)
     assert store.read().isEmpty()

@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, assert_same, data_files, export_bytes, export_lines, listed
 from tillstock.runtime.literals import literal_table
+from tillstock.sinks import partitioned
 from tillstock.sinks.csv import export_report, read_csv, read_csv_fact, write_csv
 from tillstock.sinks.layouts import Layout
 from tillstock.sinks.partitioned import PartitionedTable, by_bucket, by_period
@@ -31,7 +32,8 @@ def facts(spark, *rows):
 @pytest.fixture
 def table(spark, dest):
     stored = PartitionedTable(spark, dest, by_period())
-    stored.append(facts(spark, (JANUARY, "a", 1), (JANUARY, "b", 2), (FEBRUARY, "a", 3), (None, "a", 4)))
+    rows = [(JANUARY, "a", 1), (JANUARY, "b", 2), (FEBRUARY, "a", 3), (None, "a", 4)]
+    stored.append(facts(spark, *rows))
     return stored
 
 
@@ -44,10 +46,25 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
 
 
 def test_an_upsert_widens_the_table(spark, table):
-    table.upsert(literal_table(spark, [(FEBRUARY, "a", "new")], "day date, k string, w string"), KEY)
+    wider = literal_table(spark, [(FEBRUARY, "a", "new")], "day date, k string, w string")
+    table.upsert(wider, KEY)
     assert_rows(table.read(), "v w", [(1, None), (2, None), (4, None), (None, "new")])
 
 
+def test_columns_that_come_without_rows_still_widen_the_table(spark, dest):
+    table = PartitionedTable(spark, dest, by_period())
+    table.append(facts(spark))
+    table.upsert(literal_table(spark, [], "day date, k string, w string"), KEY)
+    assert (set(table.read().columns), table.count()) == ({"day", "k", "v", "w"}, 0)
+
+
+def test_partitions_of_large_files_are_rewritten_without_compaction(spark, table, monkeypatch):
+    monkeypatch.setattr(partitioned, "SMALL_FILE_BYTES", 0)
+    table.upsert(facts(spark, (JANUARY, "a", 5)), KEY)
+    assert_rows(table.read(), "v", [(2,), (3,), (4,), (5,)])
+    assert len(data_files(f"{table.path}/in_month=202501")) == 2
+
+
 def test_replacing_leaves_no_older_row_unless_there_are_no_new_ones(spark, table):
     assert table.replace_unless_empty(facts(spark)) == 0
     assert table.count() == 4
@@ -127,7 +144,8 @@ def serving(spark, sizes):
 
 
 def test_publishing_replaces_one_table_whole(spark, serving, dest):
-    write_csv(literal_table(spark, [("007", "a,\nb")], "`Tot. ($)` string, note string"), dest, bom=True)
+    rows = literal_table(spark, [("007", "a,\nb")], "`Tot. ($)` string, note string")
+    write_csv(rows, dest, bom=True)
     served = publish_export(spark, dest, serving)
     assert (served.columns, listed(served)) == (["Tot. ($)", "note"], [("007", "a,\nb")])
     assert spark.table(f"{serving}_other").count() == 2

@@ -23,12 +23,13 @@ def folder_with(spark, folder, **tables) -> ParquetSource:
 
 def test_check_names_every_missing_and_mistyped_column(spark, dest):
     ledger = samples.ledger(spark).drop("historico", "loja").selectExpr("*", "'one' as loja")
-    with pytest.raises(SourceError, match="kardex: loja is string, not bigint; historico is missing"):
+    faults = "kardex: loja is string, not bigint; historico is missing"
+    with pytest.raises(SourceError, match=faults):
         folder_with(spark, dest, kardex=ledger).check("kardex")
 
 
 def test_narrower_stored_types_are_widened(spark, dest):
-    lines = spark.sql("select 1 as CODIGO_KIT, 2 as codigo_componente, 1.5 as quantidade, 'x' extra")
+    lines = spark.sql("select 1 CODIGO_KIT, 2 codigo_componente, 1.5 quantidade, 'x' extra")
     source = folder_with(spark, dest, produtos_composicao=lines)
     source.check("produtos_composicao", optional=["grupos"])
     assert listed(source.read("produtos_composicao")) == [(1, 2, 1.5)]
@@ -65,7 +66,8 @@ def test_scan_query_sees_tables_under_their_own_names(spark):
 
 def test_search_terms_are_literal_and_idle_ones_are_reported(spark, messy_dir):
     tables = table_inventory(ParquetSource(spark, messy_dir).read("schema_columns"))
-    assert listed(match_tables(tables, " _log ,,_LOG"), "term table_name") == [("_LOG", "KARDEX_LOG")]
+    matched = match_tables(tables, " _log ,,_LOG")
+    assert listed(matched, "term table_name") == [("_LOG", "KARDEX_LOG")]
     assert unmatched_terms(tables, "kardex, nowhere, %") == ["NOWHERE", "%"]
     assert match_tables(tables, "").isEmpty()
 

@@ -30,7 +30,10 @@ class Feed:
         return self.run()
 
     def run(self):
-        feeds = [arriving(self.spark, f"{self.folder}/{t}", t, files_per_batch=1) for t in self.tables]
+        feeds = [
+            arriving(self.spark, f"{self.folder}/{table}", table, files_per_batch=1)
+            for table in self.tables
+        ]
         return self.start(*feeds, folder=f"{self.folder}/kept").drained()
 
     def replay_last_batch(self):
@@ -62,7 +65,8 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(
     feed = Feed(spark, dest, start, *tables)
     assert feed.deliver(*[source.read(table).limit(0) for table in tables]).isEmpty()
     for third in range(3):
-        result = feed.deliver(*[source.read(t).where(f"pmod(hash(*), 3) = {third}") for t in tables])
+        in_batch = f"pmod(hash(*), 3) = {third}"
+        result = feed.deliver(*[source.read(table).where(in_batch) for table in tables])
         if third == 1:
             feed.replay_last_batch()
     assert_matches_sql(result, messy_dir, statement(sql))

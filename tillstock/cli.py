@@ -27,7 +27,7 @@ from tillstock.sinks.serving import publish_export
 from tillstock.sinks.tables import write_table
 from tillstock.sources import JdbcSource, ParquetSource, Source
 from tillstock.sources.scans import scan_query
-from tillstock.sources.schemas import CASH, LEDGER, ORDERS
+from tillstock.sources.schemas import CASH, LEDGER, ORDERS, SCHEMAS
 from tillstock.streaming import archive, cancellations, outflow, sales, stock
 from tillstock.streaming.feeds import arriving
 from tillstock.vocabulary import CHARSETS
@@ -138,7 +138,9 @@ def _query(spark, args):
     """Run a ready-made query over a Parquet folder."""
     plan = all_plans()[args.name]
     defaults = {name: p.default for name, p in inspect.signature(plan).parameters.items()}
-    return plan(spark, args.source, **{key: _like(defaults.get(key), text) for key, text in args.set})
+    parameters = {key: _like(defaults.get(key), text) for key, text in args.set}
+    ParquetSource(spark, args.source).check(optional=list(SCHEMAS))
+    return plan(spark, args.source, **parameters)
 
 
 def _publish(spark, args):

@@ -62,7 +62,9 @@ def run_period_report(
             partial(update_daily_sales_fact, tables["daily_detail"], dest, export=export),
             partial(update_seller_daily_fact, sellers.seller_daily(summary), dest, export=export),
         ]
-        sections = [partial(_store_section, rows, name, dest, export) for name, rows in tables.items()]
+        sections = [
+            partial(_store_section, rows, name, dest, export) for name, rows in tables.items()
+        ]
         stored = run_together(spark, histories + sections)
     return dict(zip(tables, stored[len(histories) :]))
 

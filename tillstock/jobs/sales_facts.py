@@ -36,7 +36,8 @@ def update_daily_sales_fact(detail: DataFrame, dest: str, export: bool = True) -
     """Store a run's daily detail in place of the same days, and return the whole history."""
     table = daily_sales_table(detail.sparkSession, dest)
     log.info("the daily sales history holds %d rows", table.count())
-    table.upsert(detail.drop("avg_item", "avg_order").withColumn("items", to_cents("items")), ["day"])
+    days = detail.drop("avg_item", "avg_order").withColumn("items", to_cents("items"))
+    table.upsert(days, ["day"])
     if export:
         export_report(table.read(), f"{dest}/exports/daily_sales_fact", layouts.DAILY_SALES)
     return table.read()

@@ -59,7 +59,7 @@ def withdrawal_cancel_risk(ledger: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _with_user_effect(orders: DataFrame, rate: float) -> DataFrame:
-    """Add the log of how much more than ``rate`` the user's other training orders were cancelled."""
+    """Add the log of the user's cancel rate in their other training orders, over ``rate``."""
     records = (
         orders.where("teaches")
         .groupBy("user_code")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.aggregates import total
+from tillstock.functions.aggregates import total, total_sql
 from tillstock.functions.numbers import QUANTITY
 from tillstock.models.regression import fit_least_squares
 from tillstock.reports.outflow import SELLS_GOODS
@@ -43,7 +43,8 @@ def product_demand_forecast(outflows: DataFrame, first_day: date, weeks: int = 4
         "*", *_RATES, "posexplode(sold_next) as (weeks_ahead, actual)"
     )
     # Sales vary in proportion to their level, so the weights keep best sellers from dominating.
-    fitted = fit_least_squares(outlooks.where("origin < 0"), _FEATURES, "actual", "1 / quarter_rate")
+    replays = outlooks.where("origin < 0")
+    fitted = fit_least_squares(replays, _FEATURES, "actual", weight="1 / quarter_rate")
     forecast = F.col("month_rate") if fitted is None else F.greatest(fitted, F.lit(0.0))
     return (
         outlooks.where("origin = 0")
@@ -67,7 +68,7 @@ def _outlooks(outflows: DataFrame, first_day: date, weeks: int) -> DataFrame:
         .agg(total("quantity", QUANTITY), F.expr("min(elapsed) as earliest"))
     )
     sold_next = ", ".join(
-        f"cast(sum(if(week = origin + {ahead}, quantity, 0)) as {QUANTITY})" for ahead in range(weeks)
+        total_sql(f"if(week = origin + {ahead}, quantity, 0)", QUANTITY) for ahead in range(weeks)
     )
     return (
         weekly.selectExpr("*", f"explode(sequence({-weeks * REPLAYS}, 0, {weeks})) as origin")

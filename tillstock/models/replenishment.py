@@ -22,6 +22,8 @@ MIX_DAYS = 182
 # The group's size curve weighs as much as this many units of a product's own sales.
 CURVE_UNITS = 10
 
+_COLUMNS = "variant product colour size balance demand target purchase_units purchase_cost".split()
+
 
 def replenishment_plan(
     movements: DataFrame,
@@ -46,16 +48,15 @@ def replenishment_plan(
     )
     demand = forecast.groupBy("product").agg(F.expr("sum(forecast) as product_demand"))
     target = f"round(demand + {safety_factor} * sqrt(demand))"
+    cost = to_cents("purchase_units * unit_cost")
     return (
         join_on(_with_shares(variants), demand, ["product"], "inner")
         .selectExpr("*", "round(product_demand * share, 3) as demand")
         .selectExpr("*", f"cast({target} as {QUANTITY}) as target")
         .selectExpr("*", "bigint(ceil(target - balance)) as purchase_units")
         .where("purchase_units > 0")
-        .withColumn("purchase_cost", to_cents("purchase_units * if(unit_cost > 0, unit_cost, null)"))
-        .selectExpr(
-            *"variant product colour size balance demand target purchase_units purchase_cost".split()
-        )
+        .withColumn("purchase_cost", F.when(F.col("unit_cost") > 0, cost))
+        .selectExpr(*_COLUMNS)
     )
 
 
@@ -84,7 +85,8 @@ def _variants(
 
 def _with_shares(variants: DataFrame) -> DataFrame:
     """Add each variant's ``share`` of its product's demand. A product's shares add up to 1."""
-    curve = variants.groupBy("grupo", "size").agg(F.expr("(sum(sold) + 1) / (count(*) + 1) as pull"))
+    mean_sales = F.expr("(sum(sold) + 1) / (count(*) + 1)")
+    curve = variants.groupBy("grupo", "size").agg(mean_sales.alias("pull"))
     pulled = join_on(variants, curve, ["grupo", "size"], "inner")
     sums = pulled.groupBy("product").agg(
         F.expr("sum(sold) as product_sold"), F.expr("sum(pull) as product_pull")

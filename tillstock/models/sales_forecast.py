@@ -52,7 +52,8 @@ def daily_sales_forecast(measures: DataFrame, first_day: date, last_day: date) -
 
 def _calendar_days(measures: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Every day up to the period's end, with the days ``elapsed`` since the period began."""
-    ends = literal_table(measures.sparkSession, [(first_day, 1), (last_day, 1)], "day date, headers int")
+    spark = measures.sparkSession
+    ends = literal_table(spark, [(first_day, 1), (last_day, 1)], "day date, headers int")
     days = daily_net(stack(measures.where(f"day <= date'{last_day}'"), ends))
     same_date = "over (partition by month(day), day(day) order by day)"
     same_month = "over (partition by trunc(day, 'month'))"

@@ -29,11 +29,13 @@ def product_profiles(outflows: DataFrame, as_of: date) -> DataFrame:
 
 def product_segments(outflows: DataFrame, as_of: date, segments: int = 5) -> DataFrame:
     """K-means on the standardised features. Segments are numbered from the best-selling down."""
-    profiles, measured = materialise_measured(
-        product_profiles(outflows, as_of),
-        *[F.expr(f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), null) {x}") for x in FEATURES],
-    )
-    scaled = [(F.col(x) - scale[0]) / scale[1] for x in FEATURES if (scale := measured[x])]
+    spreads = [
+        F.when(F.min(name) < F.max(name), F.array(F.avg(name), F.stddev_pop(name))).alias(name)
+        for name in FEATURES
+    ]
+    profiles, measured = materialise_measured(product_profiles(outflows, as_of), *spreads)
+    varying = {name: measured[name] for name in FEATURES if measured[name]}
+    scaled = [(F.col(name) - mean) / deviation for name, (mean, deviation) in varying.items()]
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))
 

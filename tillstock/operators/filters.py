@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstock.functions.dates import as_date, day_key
 
@@ -42,7 +43,12 @@ def filter_since(
 
 def preview_rows(rows: DataFrame, n: int | None = None, order_by: str | None = None) -> DataFrame:
     """The first ``n`` rows; by default ten of a small table and five of any other."""
+    # Only the ordering column is read in full. Its bound then lets the scan skip the rest.
+    leading = rows.select(order_by).orderBy(order_by) if order_by else rows.select()
+    first = leading.take(SMALL_TABLE_ROWS + 1 if n is None else n)
     if n is None:
-        is_small = rows.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
-        n = SMALL_TABLE_PREVIEW if is_small else LARGE_TABLE_PREVIEW
-    return (rows.orderBy(order_by) if order_by else rows).limit(n)
+        n = SMALL_TABLE_PREVIEW if len(first) <= SMALL_TABLE_ROWS else LARGE_TABLE_PREVIEW
+    if not (order_by and first):
+        return rows.limit(n)
+    key, bound = F.col(order_by), first[-1][0]
+    return rows.where(key.isNull() | (key <= bound)).orderBy(key).limit(n)

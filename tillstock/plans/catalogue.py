@@ -31,7 +31,7 @@ def kit_explosion(spark: SparkSession, data_dir: str, dest: str | None = None) -
     path = f"{output_folder(spark, dest)}/circular_kits"
     left_out = write_table(explosion.circular_kits, path, F.expr("count(*) as kits"))["kits"]
     if left_out:
-        log.warning("%d kits are left out because of a cycle; they are listed in %s", left_out, path)
+        log.warning("%d kits are left out because of a cycle; see %s", left_out, path)
     return explosion.parts
 
 

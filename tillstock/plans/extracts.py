@@ -14,7 +14,13 @@ from tillstock.vocabulary import RETURN_STATUS, SALE_STATUSES
 
 log = logging.getLogger(__name__)
 
-DUMPED_TABLES = (schemas.LEDGER, schemas.ORDERS, schemas.CASH, schemas.KIT_LINES, *schemas.CATALOGUE)
+DUMPED_TABLES = (
+    schemas.LEDGER,
+    schemas.ORDERS,
+    schemas.CASH,
+    schemas.KIT_LINES,
+    *schemas.CATALOGUE,
+)
 
 LOAD_COLUMNS = (
     "seq loja codigo_produto cod_grade historico qtde_entrada qtde_saida nome_usuario "

@@ -49,7 +49,9 @@ def product_group_suggestion(
     return group_suggestion.product_group_suggestion(erp.read(PRODUCTS), erp.read(GROUPS), cutoff)
 
 
-def withdrawal_cancel_risk(spark: SparkSession, data_dir: str, cutoff: date = MID_YEAR) -> DataFrame:
+def withdrawal_cancel_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = MID_YEAR
+) -> DataFrame:
     """The risk that each recent credit withdrawal is cancelled."""
     return cancel_risk.withdrawal_cancel_risk(Erp(spark, data_dir).read(LEDGER), cutoff)
 

@@ -24,6 +24,11 @@ def late_posting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_posting_profile(Erp(spark, data_dir).read(LEDGER))
 
 
+def misread_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, returns and cancellations that the outflow misreads because of their spelling."""
+    return quality.misread_reasons(Erp(spark, data_dir).read(LEDGER))
+
+
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows that look posted twice."""
     return quality.duplicate_postings(Erp(spark, data_dir).read(LEDGER))

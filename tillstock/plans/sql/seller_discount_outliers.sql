@@ -1,5 +1,6 @@
 with cents as (
-    select seller, day, (sum(discount) * 1000000)::hugeint as top, (sum(gross) * 100)::hugeint as bottom
+    select seller, day, (sum(discount) * 1000000)::hugeint as top, (sum(gross) * 100)::hugeint
+        as bottom
     from classified_orders
     where is_sale and day is not null
     group by all

@@ -1,7 +1,8 @@
 with sizes as (
     select group_name, size, sum(sold)::decimal(18, 3) as sold, sum(held)::decimal(18, 3) as on_hand
     from (
-        select group_name, size, case when kind = 'VENDA' then quantity else 0 end as sold, 0 as held
+        select group_name, size, case when kind = 'VENDA' then quantity else 0 end as sold, 0
+            as held
         from outflow_by_variant
         union all
         select group_name, size, 0, balance from stock_by_variant

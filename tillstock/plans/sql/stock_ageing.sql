@@ -4,7 +4,8 @@ with receipts as (
         date '2025-12-31' - day as age,
         sum(delta) over (partition by variant) as balance,
         greatest(delta, 0) as received,
-        sum(greatest(delta, 0)) over (partition by variant order by day desc nulls last, seq) as so_far
+        sum(greatest(delta, 0)) over (partition by variant order by day desc nulls last, seq)
+            as so_far
     from stock_movements
 ),
 assigned as (

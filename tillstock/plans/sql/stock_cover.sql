@@ -1,5 +1,6 @@
 with balances as (
-    select variant, greatest(sum(delta), 0)::decimal(18, 3) as balance from stock_movements group by all
+    select variant, greatest(sum(delta), 0)::decimal(18, 3) as balance
+    from stock_movements group by all
 ),
 sales as (
     select variant, sum(case when kind = 'VENDA' then quantity else -quantity end) as units

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstock.jobs.stock_report import run_stock_report
 from tillstock.plans.erp import MID_YEAR, YEAR_END, Erp, output_folder
 from tillstock.reports import reconciliation, stock, stock_health, stock_history
+from tillstock.reports.catalogue import read_dimension
 
 
 def stock_by_variant(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
@@ -83,3 +84,19 @@ def purchase_batch_sell_through(spark: SparkSession, data_dir: str) -> DataFrame
     return stock_health.purchase_batch_sell_through(
         erp.valuation(), erp.variants_on_hand(), erp.outflow_movements()
     )
+
+
+def stock_turnover(spark: SparkSession, data_dir: str, year: int = YEAR_END.year) -> DataFrame:
+    """A year's stock turns and profit on stock, by product group and brand."""
+    erp = Erp(spark, data_dir)
+    movements, dimension = erp.stock_movements(), read_dimension(erp)
+    return stock_health.stock_turnover(movements, erp.outflow(), dimension, year)
+
+
+def store_transfer_plan(
+    spark: SparkSession, data_dir: str, as_of: date = YEAR_END, days: int = 28
+) -> DataFrame:
+    """Units to move from stores that hold too many of a variant to stores that are selling it."""
+    erp = Erp(spark, data_dir)
+    movements, outflows = erp.stock_movements(), erp.outflow_movements()
+    return stock_health.store_transfer_plan(movements, outflows, as_of, days)

@@ -25,8 +25,8 @@ def monthly_outflow_sketches(outflows: DataFrame) -> DataFrame:
     """Per month, the number of movements and a mergeable sketch of each kind of distinct value."""
     # Sketches skip empty text, which is a value here, so they are given hashes.
     sketches = [
-        F.expr(f"hll_sketch_agg(nvl2({value}, xxhash64({value}), null), {_REGISTER_BITS}) {name}")
-        for name, value in _DISTINCTS.items()
+        F.hll_sketch_agg(F.expr(f"nvl2({of}, xxhash64({of}), null)"), _REGISTER_BITS).alias(name)
+        for name, of in _DISTINCTS.items()
     ]
     dated = outflows.where("day is not null")
     return dated.groupBy(month_start()).agg(F.expr("count(*) as movements"), *sketches)
@@ -51,8 +51,8 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
         classify_orders(orders)
         .where("is_sale and day is not null and valor_final is not null")
         .groupBy(month_start(), "status")
-        .agg(F.expr("count(*) as orders"), F.expr(f"{quantiles} as at"))
-        .selectExpr("month_start", "status", "orders", "at[0] p50", "at[1] p90", "at[2] p99")
+        .agg(F.expr("count(*) as orders"), F.expr(f"{quantiles} as found"))
+        .selectExpr("* except (found)", "found[0] as p50", "found[1] as p90", "found[2] as p99")
     )
 
 
@@ -73,5 +73,6 @@ def best_sellers(outflows: DataFrame, share: float = 0.005, slack: float = 0.001
             F.expr("count(*) as store_movements"),
         )
     )
-    leaders = stores.selectExpr("store", "inline(leaders) (product, movements)", "store_movements")
-    return leaders.where(f"movements >= {share - slack / 2} * store_movements")
+    return stores.selectExpr(
+        "store", "inline(leaders) as (product, movements)", "store_movements"
+    ).where(f"movements >= {share - slack / 2} * store_movements")

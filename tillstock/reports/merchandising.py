@@ -105,7 +105,8 @@ def size_curve(outflow: DataFrame, stock: DataFrame) -> DataFrame:
 def basket_pairs(outflows: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Products sold in the same order at least ``min_baskets`` times, with confidence and lift."""
     sold = outflows.where(f"{SELLS_GOODS} and order_number is not null and product is not null")
-    pairs = frequent_pairs(sold.selectExpr("order_number basket", "product item"), min_baskets)
+    memberships = sold.selectExpr("order_number as basket", "product as item")
+    pairs = frequent_pairs(memberships, min_baskets)
     return pairs.selectExpr(
         "item_a as product_a",
         "item_b as product_b",

@@ -6,7 +6,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.dates import is_time_of_day
+from tillstock.functions.aggregates import total
+from tillstock.functions.dates import is_time_of_day, month_start
+from tillstock.functions.numbers import QUANTITY
 from tillstock.operators.graph import connected_components
 from tillstock.operators.joins import join_on, stack
 from tillstock.operators.running import running_min, running_rank, with_running
@@ -22,11 +24,19 @@ _DELAYS = {
     "later": "delay > 7",
 }
 
+# Reasons that a person reads one way and the outflow's exact keywords read another.
+_MISREADINGS = {
+    "missed_return": r"not is_return and reason rlike r'DEVOLU[CÇ]\p{M}?[AÃ]\p{M}?O'",
+    "missed_sale": r"not is_till_sale and reason rlike r'VENDA[^\p{L}]*PDV'",
+    "false_cancellation": r"is_cancellation and reason not rlike r'(^|\P{L})CANC'",
+}
+
 
 def unknown_products(ledger: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct product codes in the ledger that the catalogue does not have."""
     used = ledger.select("codigo_produto").dropna().distinct()
-    return used.join(products.selectExpr("referencia codigo_produto"), "codigo_produto", "left_anti")
+    known = products.selectExpr("referencia as codigo_produto").distinct()
+    return used.join(known, "codigo_produto", "left_anti")
 
 
 def flag_problems(ledger: DataFrame, unknown: DataFrame) -> DataFrame:
@@ -55,6 +65,27 @@ def late_posting_profile(ledger: DataFrame) -> DataFrame:
     )
 
 
+def misread_reasons(ledger: DataFrame) -> DataFrame:
+    """Per month, the rows that the outflow misreads because of how their reason is spelled.
+
+    Returns typed without accents and oddly spaced till sales are missed, and a word such as
+    ALCANCE cancels an order. ``first_seq`` points to an example.
+    """
+    findings = ", ".join(f"if({rule}, '{name}', null)" for name, rule in _MISREADINGS.items())
+    return (
+        postings(ledger)
+        .selectExpr("*", f"explode(array({findings})) as finding")
+        .where("finding is not null")
+        .groupBy("finding", month_start())
+        .agg(
+            F.expr("count(*) as row_count"),
+            total("units_in", QUANTITY),
+            total("units_out", QUANTITY),
+            F.expr("min(seq) as first_seq"),
+        )
+    )
+
+
 def duplicate_postings(ledger: DataFrame) -> DataFrame:
     """Rows equal to an earlier one in everything but their number and their time of posting.
 
@@ -80,8 +111,8 @@ def catalogue_key_check(
 ) -> DataFrame:
     """Keys defined more than once, which repeat report rows, and codes that are never defined."""
     defined = [
-        lookup.selectExpr(f"'{subject}' as subject", "string(codigo) as key_value", "true defines")
-        for subject, lookup in [("group", groups), ("brand", brands), ("subgroup", subgroups)]
+        lookup.selectExpr(f"'{name}' as subject", "string(codigo) as key_value", "true as defines")
+        for name, lookup in [("group", groups), ("brand", brands), ("subgroup", subgroups)]
     ]
     of_products = products.selectExpr(
         """stack(4, 'reference', referencia, true,

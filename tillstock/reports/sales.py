@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstock import vocabulary as words
 from tillstock.functions.aggregates import total
 from tillstock.functions.dates import day_key, weekday_name
-from tillstock.functions.numbers import COUNT, MONEY, QUANTITY, safe_ratio
+from tillstock.functions.numbers import COUNT, MONEY, QUANTITY, safe_ratio, to_cents
 from tillstock.functions.text import code_text, seller_label
 from tillstock.operators.filters import filter_period
 from tillstock.operators.joins import stack
@@ -62,6 +62,7 @@ def order_measures(orders: DataFrame, surcharge_status: str = words.SALES_ORDER)
     Discounts and surcharges count whatever the status. The surcharge shown against returns is,
     by the report's convention, that of the orders with ``surcharge_status``.
     """
+    items = f"if(status = '{words.PICKED_SALE}', quant_transp, pseq_item)"
     carries_surcharge = F.col("status") == surcharge_status
     return (
         classify_orders(orders)
@@ -72,7 +73,7 @@ def order_measures(orders: DataFrame, surcharge_status: str = words.SALES_ORDER)
             "1 as headers",
             "if(is_sale, 1, 0) as orders",
             "if(is_sale, valor_final, null) as net",
-            f"if(is_sale, if(status = '{words.PICKED_SALE}', quant_transp, pseq_item), null) items",
+            f"if(is_sale, {items}, null) as items",
             "desconto_total as discount",
             "outras_despesas as surcharge",
             "if(is_return, 1, 0) as return_orders",
@@ -182,9 +183,9 @@ def payment_split(measures: DataFrame) -> DataFrame:
 def order_counters(measures: DataFrame) -> DataFrame:
     """Two rows: the number of sales and the number of returns."""
     sales, returns = words.COUNTER_LINES
-    return sum_measures(measures.select("orders", "return_orders")).selectExpr(
-        f"stack(2, 0, '{sales}', orders, 1, '{returns}', return_orders) (position, metric, total)"
-    )
+    counts = sum_measures(measures.select("orders", "return_orders"))
+    cells = f"0, '{sales}', orders, 1, '{returns}', return_orders"
+    return counts.selectExpr(f"stack(2, {cells}) as (position, metric, total)")
 
 
 def _statement(
@@ -195,5 +196,5 @@ def _statement(
         f"{position}, '{line}', cast({sales} as {MONEY}), cast({returns} as {MONEY})"
         for position, (line, (sales, returns)) in enumerate(zip(lines, amounts, strict=True))
     )
-    unfolded = totals.selectExpr(f"stack({len(lines)}, {cells}) (position, line, sales, returns)")
-    return unfolded.selectExpr("*", f"cast(sales - returns as {MONEY}) as net_sales")
+    unfold = f"stack({len(lines)}, {cells}) as (position, line, sales, returns)"
+    return totals.selectExpr(unfold).withColumn("net_sales", to_cents("sales - returns"))

@@ -31,7 +31,8 @@ def sales_by_week_and_month(measures: DataFrame) -> DataFrame:
 
 def daily_net(measures: DataFrame) -> DataFrame:
     """``(day, net)`` for every calendar day from the first order to the last, without gaps."""
-    days = sum_measures(measures.where("day is not null and headers > 0").select("day", "net"), "day")
+    dated_orders = measures.where("day is not null and headers > 0")
+    days = sum_measures(dated_orders.select("day", "net"), "day")
     calendar = days.selectExpr("explode(sequence(min(day), max(day))) as day")
     return sum_measures(stack(days, calendar), "day")
 

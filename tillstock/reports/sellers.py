@@ -17,7 +17,8 @@ def net_of_returns(measures: DataFrame, *keys: str) -> DataFrame:
     Returns under a key without sales drop out, so finer keys need not add up to coarser ones.
     """
     totals = sum_measures(measures.selectExpr(*keys, "orders", "net", "returns"), *keys)
-    return totals.where("orders > 0").selectExpr(*keys, f"cast(net - returns as {MONEY}) net_sales")
+    net_sales = f"cast(net - returns as {MONEY}) as net_sales"
+    return totals.where("orders > 0").selectExpr(*keys, net_sales)
 
 
 def seller_ranking(measures: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def seller_monthly_rank(measures: DataFrame) -> DataFrame:
     ranked = with_running(months, ["month_start"], [F.desc("net_sales")], place=running_rank())
     in_order = "over (partition by seller order by month_start)"
     follows_on = f"lag(month_start) {in_order} = add_months(month_start, -1)"
-    return ranked.selectExpr("*", f"if({follows_on}, lag(place) {in_order}, null) previous_place")
+    previous = f"if({follows_on}, lag(place) {in_order}, null)"
+    return ranked.withColumn("previous_place", F.expr(previous))
 
 
 def seller_discount_outliers(
@@ -57,7 +59,8 @@ def seller_discount_outliers(
         .where("gross > 0")
     )
     floored = "(discount * 10000 - pmod(discount * 10000, gross)) div gross"
-    rates = _with_median(days.selectExpr("seller", "day", f"{floored} rate_bp"), "rate_bp", "median_bp")
+    rates = days.selectExpr("seller", "day", f"{floored} as rate_bp")
+    rates = _with_median(rates, "rate_bp", "median_bp")
     rates = _with_median(rates, "abs(rate_bp - median_bp)", "deviation_bp")
     is_far = f"rate_bp - median_bp > {spreads} * greatest(deviation_bp, {least_spread_bp})"
     return rates.where(f"days >= {min_days} and {is_far}").drop("days")

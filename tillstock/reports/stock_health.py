@@ -9,9 +9,10 @@ from tillstock.functions.aggregates import total
 from tillstock.functions.numbers import COUNT, MONEY, QUANTITY, ratio, ratio_if_positive
 from tillstock.operators.filters import filter_period
 from tillstock.operators.joins import stack
-from tillstock.reports.catalogue import first_registered
+from tillstock.reports.catalogue import enrich_with_product, first_registered
 from tillstock.reports.outflow import SELLS_GOODS, net_total
-from tillstock.reports.stock import floored_balance
+from tillstock.reports.stock import floored_balance, stock_balance
+from tillstock.reports.stock_history import month_end_stock
 
 AGE_LIMITS = (30, 90, 180)
 
@@ -25,7 +26,9 @@ def _last_days(outflows: DataFrame, as_of: date, days: int) -> DataFrame:
     return filter_period(outflows, "day", as_of - timedelta(days=days - 1), as_of)
 
 
-def stock_cover(movements: DataFrame, outflows: DataFrame, as_of: date, days: int = 90) -> DataFrame:
+def stock_cover(
+    movements: DataFrame, outflows: DataFrame, as_of: date, days: int = 90
+) -> DataFrame:
     """How long each variant's stock lasts at the net sales rate of the last ``days``."""
     recent = _last_days(outflows, as_of, days).select("variant", "kind", "quantity")
     variants = (
@@ -130,3 +133,68 @@ def purchase_batch_sell_through(
         )
         .withColumn("sell_through", _sell_through("on_hand"))
     )
+
+
+def stock_turnover(
+    movements: DataFrame, outflow: DataFrame, dimension: DataFrame, year: int
+) -> DataFrame:
+    """How hard each group and brand works its stock in a year.
+
+    ``turns`` is the cost of the goods sold over the mean month-end stock at cost, and
+    ``profit_per_stock`` is their profit over it. Both are net of returns.
+    """
+    first, last = date(year, 1, 1), date(year, 12, 31)
+    month_ends = month_end_stock(movements, first, last)
+    held = month_ends.groupBy("variant").agg(total("balance", QUANTITY, "unit_months"))
+    products = stock_balance(movements).select("variant", "product")
+    stocked = enrich_with_product(held.join(products, "variant"), dimension).selectExpr(
+        "group_name", "brand", "unit_months * unit_cost as value_months"
+    )
+    sold = filter_period(outflow, "day", first, last)
+    return (
+        stack(stocked, sold.select("group_name", "brand", "kind", "cost", "profit"))
+        .groupBy("group_name", "brand")
+        .agg(
+            F.expr("double(zeroifnull(sum(value_months))) / 12 as mean_stock_cost"),
+            net_total("cost", MONEY, "cost_of_sales"),
+            net_total("profit", MONEY),
+        )
+        .withColumns(
+            {
+                "turns": ratio_if_positive("cost_of_sales", "mean_stock_cost"),
+                "profit_per_stock": ratio_if_positive("profit", "mean_stock_cost"),
+            }
+        )
+    )
+
+
+def store_transfer_plan(
+    movements: DataFrame, outflows: DataFrame, as_of: date, days: int = 28
+) -> DataFrame:
+    """Whole units to move between stores, so that each holds what it sold in the last ``days``.
+
+    A variant's surpluses and its shortfalls are each laid end to end, largest first, and every
+    stretch where the two lines overlap is one transfer. So there are fewer transfers than stores
+    and no pairs of stores are formed. A variant's window holds one row per store.
+    """
+    recent = _last_days(outflows, as_of, days).select("variant", "store", "kind", "quantity")
+    stores = (
+        stack(movements.select("variant", "store", "delta"), recent)
+        .where("store is not null")
+        .groupBy("variant", "store")
+        .agg(floored_balance(), net_total("quantity", QUANTITY, "net_sold"))
+        .selectExpr("variant", "store", "bigint(floor(balance - greatest(net_sold, 0))) as spare")
+        .where("spare <> 0")
+    )
+    largest_first = "over (partition by variant order by abs(spare) desc, store)"
+    given, taken = (f"sum(greatest({units}, 0)) {largest_first}" for units in ("spare", "-spare"))
+    lined_up = stores.selectExpr("*", f"if(spare > 0, {given}, {taken}) as reach")
+
+    backwards = "over (partition by variant order by reach desc)"
+    stretches = lined_up.selectExpr(
+        "variant",
+        f"last(if(spare > 0, store, null), true) {backwards} as from_store",
+        f"last(if(spare < 0, store, null), true) {backwards} as to_store",
+        f"reach - lead(reach, 1, 0) {backwards} as units",
+    )
+    return stretches.where("units > 0").dropna()

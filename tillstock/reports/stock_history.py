@@ -52,7 +52,8 @@ def stockout_spells(movements: DataFrame) -> DataFrame:
 
     A spell that has not ended has no ``end_day``. A variant's window holds one row per day.
     """
-    days = movements.where("day is not null").groupBy("variant", "day").agg(total("delta", QUANTITY))
+    dated = movements.where("day is not null")
+    days = dated.groupBy("variant", "day").agg(total("delta", QUANTITY))
     in_order = "over (partition by variant order by day)"
     turns = days.selectExpr("*", f"sum(delta) {in_order} as closing").where(
         "(closing > 0) <> (closing - delta > 0)"

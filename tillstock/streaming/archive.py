@@ -1,6 +1,6 @@
 """A full copy of the ledger, by month, from deliveries that may overlap."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstock.functions.aggregates import total
@@ -17,21 +17,27 @@ def stream_ledger_archive(ledger: DataFrame, folder: str, every: str | None = No
     The archive itself is the record of what has been seen, so a replayed batch adds nothing
     and the stream holds no state that grows with the ledger.
     """
-    partitioning = by_period("month", DAY_COLUMNS[LEDGER])
-    archive = PartitionedTable(ledger.sparkSession, f"{folder}/table", partitioning, SCHEMAS[LEDGER])
+    by_month = by_period("month", DAY_COLUMNS[LEDGER])
+    archive = PartitionedTable(ledger.sparkSession, f"{folder}/table", by_month, SCHEMAS[LEDGER])
 
     def archive_batch(batch: DataFrame, _batch_id: int) -> None:
-        fresh = batch
-        if archive.exists():
-            # The bounds let Parquet skip the parts of the archive that cannot hold these rows.
-            lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-            archived = archive.read().select("seq").where(F.col("seq").between(lowest, highest))
-            fresh = batch.join(archived, "seq", "left_anti")
-        # With a limit of one, Spark drops a row's repeats before the shuffle as well as after.
-        numbered = fresh.selectExpr("*", "row_number() over (partition by seq order by seq) as copy")
-        archive.append(numbered.where("copy = 1").drop("copy"))
-
-    return LiveTable(start(ledger.writeStream.foreachBatch(archive_batch), folder, every), archive.read)
+        unseen = _not_archived(batch, archive.read()) if archive.exists() else batch
+        archive.append(_once_each(unseen))
+
+    writer = ledger.writeStream.foreachBatch(archive_batch)
+    return LiveTable(start(writer, folder, every), archive.read)
+
+
+def _not_archived(batch: DataFrame, archive: DataFrame) -> DataFrame:
+    # The bounds let Parquet skip the parts of the archive that cannot hold these rows.
+    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+    return batch.join(archive.where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+
+
+def _once_each(rows: DataFrame) -> DataFrame:
+    # With a limit of one, Spark drops a row's repeats before the shuffle as well as after it.
+    copy = F.row_number().over(Window.partitionBy("seq").orderBy("gravado_em"))
+    return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
 def archive_summary(archive: DataFrame) -> DataFrame:
