@@ -19,6 +19,7 @@ from tillstock.sinks.csv import export_report, read_csv, read_csv_fact, write_cs
 from tillstock.sinks.layouts import Layout
 from tillstock.sinks.partitioned import PartitionedTable, by_bucket, by_period
 from tillstock.sinks.serving import publish_export, publish_tables
+from tillstock.sinks.tables import write_table
 
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
 JANUARY, FEBRUARY = date(2025, 1, 5), date(2025, 2, 5)
@@ -37,6 +38,15 @@ def table(spark, dest):
     return stored
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    write(facts(spark), str(tmp_path / "output"))
+    write(facts(spark), str(tmp_path / "output"))
+    with pytest.raises(FileExistsError, match="holds output"):
+        write(facts(spark), str(tmp_path))
+    assert (tmp_path / "output").exists()
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     february = data_files(f"{table.path}/in_month=202502")
     assert table.upsert(facts(spark, (JANUARY, "a", 5), (None, "a", 6)), KEY) == 2

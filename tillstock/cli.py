@@ -24,7 +24,6 @@ from tillstock.reports.reconciliation import incremental_drift
 from tillstock.runtime.session import start_session
 from tillstock.sinks.partitioned import GRAINS
 from tillstock.sinks.serving import publish_export
-from tillstock.sinks.tables import write_table
 from tillstock.sources import JdbcSource, ParquetSource, Source
 from tillstock.sources.scans import scan_query
 from tillstock.sources.schemas import CASH, LEDGER, ORDERS, SCHEMAS
@@ -56,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillstock").setLevel(logging.INFO)
     result = args.handler(start_session(f"tillstock {args.command}"), args)
     if result is not None and args.output:
-        write_table(result, args.output)
+        result.write.parquet(args.output)
     elif result is not None:
         result.show(truncate=40)
 
@@ -186,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     keeps = argparse.ArgumentParser(add_help=False)
     keeps.add_argument("--dest", required=True, help="the folder that holds the job's tables")
     answers = argparse.ArgumentParser(add_help=False)
-    answers.add_argument("--output", help="store the whole result here as Parquet")
+    answers.add_argument("--output", help="a new folder for the whole result, as Parquet")
     grained = argparse.ArgumentParser(add_help=False)
     grained.add_argument("--grain", choices=GRAINS, default="month", help="period per partition")
 

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from tillstock.jobs.valuation_report import run_valuation_report
 from tillstock.plans.erp import Erp, output_folder
-from tillstock.reports import kits
-from tillstock.reports.catalogue import read_dimension
+from tillstock.reports import catalogue, kits
 from tillstock.sinks.tables import write_table
-from tillstock.sources.schemas import KIT_LINES, PRODUCTS
+from tillstock.sources.schemas import CATALOGUE, KIT_LINES, PRODUCTS
 
 log = logging.getLogger(__name__)
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with its group, subgroup and brand names."""
-    return read_dimension(Erp(spark, data_dir))
+    return catalogue.product_dimension(*map(Erp(spark, data_dir).read, CATALOGUE))
 
 
 def product_valuation(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:

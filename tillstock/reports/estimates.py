@@ -17,6 +17,10 @@ _DISTINCTS = {"variants": "variant", "orders": "order_number", "users": "user_na
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# Every task sends a sketch for each of its groups. These are merged in two steps, through
+# shards, so that a group found in all tasks does not have all its sketches meet in one.
+_SHARD = "pmod(spark_partition_id(), 256) as shard"
+
 # Quantiles are off by at most one in this many ranks.
 _RANK_ACCURACY = 2000
 
@@ -28,8 +32,14 @@ def monthly_outflow_sketches(outflows: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.expr(f"nvl2({of}, xxhash64({of}), null)"), _REGISTER_BITS).alias(name)
         for name, of in _DISTINCTS.items()
     ]
-    dated = outflows.where("day is not null")
-    return dated.groupBy(month_start()).agg(F.expr("count(*) as movements"), *sketches)
+    return (
+        outflows.where("day is not null")
+        .select(month_start(), *_DISTINCTS.values(), F.expr(_SHARD))
+        .groupBy("month_start", "shard")
+        .agg(F.expr("count(*) as movements"), *sketches)
+        .groupBy("month_start")
+        .agg(total("movements", COUNT), *[F.hll_union_agg(name).alias(name) for name in _DISTINCTS])
+    )
 
 
 def outflow_distincts(sketches: DataFrame) -> DataFrame:
@@ -67,12 +77,19 @@ def best_sellers(outflows: DataFrame, share: float = 0.005, slack: float = 0.001
     at_most = math.ceil(1 / (share - slack))
     stores = (
         outflows.where(f"{SELLS_GOODS} and store is not null and product is not null")
-        .groupBy("store")
+        .selectExpr("store", "product", _SHARD)
+        .groupBy("store", "shard")
         .agg(
-            F.expr(f"approx_top_k(product, {at_most}, {tracked}) as leaders"),
+            F.expr(f"approx_top_k_accumulate(product, {tracked}) as sketch"),
             F.expr("count(*) as store_movements"),
         )
+        .groupBy("store")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"),
+            total("store_movements", COUNT),
+        )
+    )
+    leaders = f"inline(approx_top_k_estimate(sketch, {at_most})) as (product, movements)"
+    return stores.selectExpr("store", leaders, "store_movements").where(
+        f"movements >= {share - slack / 2} * store_movements"
     )
-    return stores.selectExpr(
-        "store", "inline(leaders) as (product, movements)", "store_movements"
-    ).where(f"movements >= {share - slack / 2} * store_movements")

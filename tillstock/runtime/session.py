@@ -1,6 +1,6 @@
 """The Spark session that the command line runs in."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings; anything given to spark-submit takes precedence.
@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
 
 def start_session(app_name: str = "tillstock") -> SparkSession:
     """The running session, or a new one with the library's defaults."""
+    # Until Python is connected to the JVM, SparkConf does not see what spark-submit was given.
+    SparkContext._ensure_initialized()
     conf = SparkConf()
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)

@@ -14,6 +14,7 @@ from tillstock.functions.text import guard_text, unguard_text
 from tillstock.runtime import files
 from tillstock.runtime.literals import no_rows
 from tillstock.sinks.layouts import Layout, apply_layout, order_report
+from tillstock.sinks.tables import replacing
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -39,7 +40,7 @@ def write_csv(rows: DataFrame, path: str, decimals: int | None = None, bom: bool
     if bom:
         headings = [BYTE_ORDER_MARK + headings[0], *headings[1:]]
     cells = rows.select([_cell(field, decimals) for field in rows.schema]).toDF(*headings)
-    cells.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(path)
+    replacing(cells, path).options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(path)
 
 
 def _cell(field: StructField, decimals: int | None) -> Column:

@@ -1,15 +1,27 @@
 """Parquet tables that are written whole."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+
+from tillstock.runtime import files
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier Spark output at ``path``, and refuses anything else."""
+    spark = rows.sparkSession
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        foreign = [name for name in files.names(spark, path) if not name.startswith("part-")]
+        if foreign:
+            raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an output")
+    return rows.write.mode("overwrite")
 
 
 def write_table(rows: DataFrame, path: str, *measures: Column) -> dict:
     """Make ``rows`` the whole table at ``path``, taking named aggregates in the same pass."""
     if not measures:
-        rows.write.mode("overwrite").parquet(path)
+        replacing(rows, path).parquet(path)
         return {}
     observation = Observation()
-    rows.observe(observation, *measures).write.mode("overwrite").parquet(path)
+    replacing(rows.observe(observation, *measures), path).parquet(path)
     return observation.get
 
 

@@ -76,7 +76,7 @@ class _OutflowKeeper:
         # Sorted by period, so that Parquet can skip the periods that a later batch leaves alone.
         path = f"{self.folder}/movements/batch={batch_id}"
         write_table(movements.sortWithinPartitions(partitioning.name), path)
-        return self._recorded("movements", schema_of(movements))
+        return self._recorded("movements", schema_of(movements), up_to=batch_id)
 
     def _record_cancellations(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Column]:
         """Store the orders that a batch is the first to cancel.
@@ -85,7 +85,7 @@ class _OutflowKeeper:
         by which Parquet can skip older orders.
         """
         schema = "order_number bigint"
-        earlier = self._recorded("cancelled", schema).where(f"batch < {batch_id}")
+        earlier = self._recorded("cancelled", schema, up_to=batch_id - 1)
         found = write_table(
             outflow.exclude_cancelled(outflow.cancelled_numbers(batch), earlier),
             f"{self.folder}/cancelled/batch={batch_id}",
@@ -93,11 +93,11 @@ class _OutflowKeeper:
             F.expr("count_if(order_number is null) > 0 as has_null"),
         )
         within_reach = (F.col("order_number") >= found["lowest"]) | F.lit(found["has_null"])
-        cancelled = self._recorded("cancelled", schema).selectExpr("*", "true as is_voidable")
-        return cancelled, within_reach
+        cancelled = self._recorded("cancelled", schema, up_to=batch_id)
+        return cancelled.selectExpr("*", "true as is_voidable"), within_reach
 
-    def _recorded(self, name: str, schema: str) -> DataFrame:
+    def _recorded(self, name: str, schema: str, up_to: int) -> DataFrame:
         path, numbered = f"{self.folder}/{name}", f"{schema}, batch bigint"
         if not files.exists(self.spark, path):
             return no_rows(self.spark, numbered)
-        return self.spark.read.schema(numbered).parquet(path)
+        return self.spark.read.schema(numbered).parquet(path).where(f"batch <= {up_to}")
