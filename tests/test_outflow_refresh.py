@@ -78,14 +78,15 @@ def test_a_run_that_stops_before_it_is_logged_is_covered_by_the_next(shop, store
     assert (recovered.records_processed, recovered.total_records) == (3, 5)
 
 
-def test_a_partition_lost_in_the_swap_is_noticed_and_reloaded(shop, store, monkeypatch):
+@pytest.mark.parametrize("full", [False, True])
+def test_a_partition_lost_in_the_swap_is_noticed_and_reloaded(shop, store, monkeypatch, full):
     def die_while_swapping(table, *_):
         shutil.rmtree(f"{table.path}/in_day=20250107")
         raise SystemExit
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
         patch.setattr(PartitionedTable, "_write", die_while_swapping)
-        refresh_outflow(shop, store, SECOND)
+        refresh_outflow(shop, store, SECOND, full)
     with pytest.raises(RuntimeError, match="20250107"):
         store.table.upsert(store.read(), OUTFLOW_KEY)
 

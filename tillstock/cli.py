@@ -24,7 +24,8 @@ from tillstock.reports.reconciliation import incremental_drift
 from tillstock.runtime.session import start_session
 from tillstock.sinks.partitioned import GRAINS
 from tillstock.sinks.serving import publish_export
-from tillstock.sources import JdbcSource, ParquetSource, Source
+from tillstock.sources import JdbcSource, ParquetSource, Source, SourceError
+from tillstock.sources.inventory import column_listing, table_inventory
 from tillstock.sources.scans import scan_query
 from tillstock.sources.schemas import CASH, LEDGER, ORDERS, SCHEMAS
 from tillstock.streaming import archive, cancellations, outflow, sales, stock
@@ -53,7 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstock").setLevel(logging.INFO)
-    result = args.handler(start_session(f"tillstock {args.command}"), args)
+    try:
+        result = args.handler(start_session(f"tillstock {args.command}"), args)
+    except (SourceError, FileExistsError, FileNotFoundError) as mistake:
+        raise SystemExit(f"tillstock {args.command}: {mistake}") from None
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -119,8 +123,10 @@ def _dump(spark, args):
 
 
 def _tables(spark, args):
-    """List the source's tables."""
-    print(*_source(spark, args).table_names(), sep="\n")
+    """List the source's tables with their numbers of columns."""
+    inventory = table_inventory(column_listing(_source(spark, args)))
+    for name, columns in inventory.orderBy("table_name").collect():
+        print(f"{name}\t{columns}")
 
 
 def _preview(spark, args):
@@ -136,8 +142,7 @@ def _sql(spark, args):
 def _query(spark, args):
     """Run a ready-made query over a Parquet folder."""
     plan = all_plans()[args.name]
-    defaults = {name: p.default for name, p in inspect.signature(plan).parameters.items()}
-    parameters = {key: _like(defaults.get(key), text) for key, text in args.set}
+    parameters = _parameters(plan, args.set)
     ParquetSource(spark, args.source).check(optional=list(SCHEMAS))
     return plan(spark, args.source, **parameters)
 
@@ -153,8 +158,18 @@ def _stream(spark, args):
     inputs = [arriving(spark, f"{args.inbox}/{t}", t, args.files_per_batch) for t in tables]
     if needs_catalogue:
         inputs.append(args.catalogue and read_dimension(ParquetSource(spark, args.catalogue)))
-    sizing = {key: int(text) if text.isdigit() else text for key, text in args.set}
-    begin(*inputs, folder=args.dest, every=args.every, **sizing).query.awaitTermination()
+    options = {"every": args.every, **_parameters(begin, args.set)}
+    begin(*inputs, folder=args.dest, **options).query.awaitTermination()
+
+
+def _parameters(function: Callable, settings: Sequence[tuple[str, str]]) -> dict:
+    """Keyword arguments for those parameters of ``function`` that have a default."""
+    declared = inspect.signature(function).parameters.values()
+    defaults = {each.name: each.default for each in declared if each.default is not each.empty}
+    for key, _ in settings:
+        if key not in defaults:
+            raise SystemExit(f"no parameter {key}; there are: {', '.join(defaults) or 'none'}")
+    return {key: _like(defaults[key], text) for key, text in settings}
 
 
 def _like(default: object, text: str) -> object:

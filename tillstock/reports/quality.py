@@ -13,6 +13,7 @@ from tillstock.operators.graph import connected_components
 from tillstock.operators.joins import join_on, stack
 from tillstock.operators.running import running_min, running_rank, with_running
 from tillstock.reports.ledger import postings
+from tillstock.runtime.scratch import materialise
 
 # Classes of the days from a movement to its posting.
 _DELAYS = {
@@ -24,6 +25,9 @@ _DELAYS = {
     "later": "delay > 7",
 }
 
+# Short columns that tell nearly all postings apart, so that copies are found without the texts.
+_TELLING = "loja, codigo_produto, cod_grade, data_movimento, hora_movimento, numero_pedido"
+
 # Reasons that a person reads one way and the outflow's exact keywords read another.
 _MISREADINGS = {
     "missed_return": r"not is_return and reason rlike r'DEVOLU[CÇ]\p{M}?[AÃ]\p{M}?O'",
@@ -92,10 +96,10 @@ def duplicate_postings(ledger: DataFrame) -> DataFrame:
     A hash picks out the few rows that may have copies, and only those are compared in full.
     """
     content = [column for column in ledger.columns if column not in ("seq", "gravado_em")]
-    hashed = ledger.selectExpr("seq", *content, f"xxhash64({', '.join(content)}) as digest")
+    hashed = ledger.selectExpr("seq", *content, f"xxhash64({_TELLING}) as digest")
     repeated = hashed.groupBy("digest").count().where("count > 1").drop("count")
     numbered = with_running(
-        join_on(hashed, repeated, ["digest"], "left_semi"),
+        materialise(join_on(hashed, repeated, ["digest"], "left_semi")),
         keys=["digest", *content],
         order_by=["seq"],
         original_seq=running_min("seq"),

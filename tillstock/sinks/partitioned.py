@@ -119,11 +119,14 @@ class PartitionedTable:
 
     def replace_unless_empty(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table if there are any, and return their number."""
-        before = self._stored_partitions()
+        before, lost = self._stored_partitions(), self.lost_partitions()
+        if before:
+            self._note_rewriting(before | lost)
         written = self._write(self._gathered(rows), "overwrite")
         if written["row_count"]:
             self._empty(before.difference(written["partitions"]), like=rows)
-            self._note_rewriting(())
+        if before or lost:
+            self._note_rewriting(() if written["row_count"] else lost)
         return written["row_count"]
 
     def upsert(self, new: DataFrame, keys: Sequence[str]) -> int:

@@ -31,6 +31,10 @@ class Source(ABC):
     def read_stored(self, table: str) -> DataFrame:
         """A table with whatever columns and types it has at the source."""
 
+    def stored_schema(self, table: str) -> StructType:
+        """The columns and types of :meth:`read_stored`, without reading any rows."""
+        return self.read_stored(table).schema
+
     def has(self, table: str) -> bool:
         """Whether the table exists. One that exists but cannot be read is an error later."""
         return table in self.table_names()
@@ -68,7 +72,7 @@ class Source(ABC):
 
     def _check_table(self, table: str) -> None:
         self._require(table)
-        stored = {field.name.lower(): field.dataType for field in self.read_stored(table).schema}
+        stored = {field.name.lower(): field.dataType for field in self.stored_schema(table)}
         faults = []
         for field in StructType.fromDDL(SCHEMAS[table]):
             found = stored.get(field.name)

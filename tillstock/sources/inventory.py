@@ -1,10 +1,24 @@
 """Finding tables in a listing of the database's columns."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstock.runtime.literals import literal_table
+from tillstock.runtime.threads import run_together
+from tillstock.sources.base import Source
+from tillstock.sources.schemas import COLUMN_LISTING, SCHEMAS
+
+
+def column_listing(source: Source) -> DataFrame:
+    """A listing of a source's own tables, with one row per column."""
+    tables = source.table_names()
+    schemas = run_together(source.spark, [partial(source.stored_schema, name) for name in tables])
+    rows = [(t, column, False, 0) for t, schema in zip(tables, schemas) for column in schema.names]
+    return literal_table(source.spark, rows, SCHEMAS[COLUMN_LISTING])
+
 
 def table_inventory(columns: DataFrame) -> DataFrame:
     """User tables with their column counts. Views and system tables are left out."""

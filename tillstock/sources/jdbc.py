@@ -63,10 +63,14 @@ class JdbcSource(Source):
         return _lower_case(self.spark.read.format("jdbc").load(query=sql, **self._options))
 
     def read_stored(self, table: str) -> DataFrame:
-        url, ranges = self._options["url"], self._ranges(table)
-        return _lower_case(
-            self.spark.read.jdbc(url, table, predicates=ranges, properties=self._options)
-        )
+        return self._open(table, self._ranges(table))
+
+    def stored_schema(self, table: str) -> StructType:
+        return self._open(table, ranges=None).schema
+
+    def _open(self, table: str, ranges: list[str] | None) -> DataFrame:
+        reader, url = self.spark.read, self._options["url"]
+        return _lower_case(reader.jdbc(url, table, predicates=ranges, properties=self._options))
 
     def _ranges(self, table: str) -> list[str] | None:
         """One condition per connection. Together they take every row once, nulls included."""
