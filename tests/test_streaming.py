@@ -12,7 +12,7 @@ from tillstock.reports.catalogue import read_dimension
 from tillstock.sources import ParquetSource
 from tillstock.streaming.archive import archive_summary, stream_ledger_archive
 from tillstock.streaming.cancellations import stream_cancelled_withdrawals
-from tillstock.streaming.feeds import arriving
+from tillstock.streaming.feeds import arriving, state_partitions
 from tillstock.streaming.outflow import stream_outflow
 from tillstock.streaming.sales import stream_daily_detail, stream_sales_pace, stream_seller_daily
 from tillstock.streaming.stock import stream_stock_by_variant
@@ -121,12 +121,16 @@ def test_a_notice_comes_with_the_batch_that_completes_its_match(spark, dest):
     assert_rows(feed.deliver(ledger.where("seq not in (6, 14, 15)")), "seq", [(6,), (14,)])
 
 
-def test_a_stream_can_run_on_an_interval(spark, dest):
+def test_a_stream_can_run_on_an_interval_with_its_own_number_of_partitions(spark, dest):
     samples.orders(spark).coalesce(1).write.parquet(f"{dest}/inbox")
-    live = stream_seller_daily(arriving(spark, f"{dest}/inbox", "pedidos"), dest, every="1 second")
+    orders = arriving(spark, f"{dest}/inbox", "pedidos")
+    with state_partitions(spark, 3):
+        live = stream_seller_daily(orders, dest, every="1 second")
     try:
         live.query.processAllAvailable()
         assert live.query.isActive
         assert live.read().count() == 3
+        assert live.query.recentProgress[0].stateOperators[0].numShufflePartitions == 3
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     finally:
         live.query.stop()

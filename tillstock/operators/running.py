@@ -86,7 +86,10 @@ def with_running(
 def _carried_figures(
     sliced: DataFrame, keys: Sequence[str], figures: dict[str, Running]
 ) -> DataFrame:
-    """For each slice that continues a group, the figures of the group's earlier slices."""
+    """For each slice that continues a group, the figures of the group's earlier slices.
+
+    A group's window holds one row per slice here, however many rows the group has.
+    """
     per_slice = sliced.groupBy(_SLICE, *keys).agg(
         *[figure.of_slice.alias(name) for name, figure in figures.items()]
     )

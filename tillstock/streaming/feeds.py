@@ -1,6 +1,7 @@
 """Reading arriving files, and starting the queries that consume them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,25 @@ def arriving(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Have the streams started in this block keep their state in ``count`` partitions.
+
+    A stream takes that number for good from the session's shuffle partitions when it first
+    starts. Every batch commits every partition, so a number that suits batch jobs is too high.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query that runs at the interval ``every``, or else stops once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
