@@ -64,6 +64,13 @@ def test_scan_query_sees_tables_under_their_own_names(spark):
     assert listed(scan_query(samples.shop(spark), sql)) == [("E",)]
 
 
+def test_scan_query_keeps_order_and_braces_and_leaves_no_views(spark):
+    sql = "select codigo, '{x}' from produtos as p where codigo < 3 order by 1 desc -- newest first"
+    assert listed(scan_query(samples.shop(spark), sql)) == [(2, "{x}"), (1, "{x}")]
+    assert listed(scan_query(samples.shop(spark), "select count(*) from produtos;")) == [(4,)]
+    assert not spark.catalog.tableExists("produtos")
+
+
 def test_search_terms_are_literal_and_idle_ones_are_reported(spark, messy_dir):
     tables = table_inventory(ParquetSource(spark, messy_dir).read("schema_columns"))
     matched = match_tables(tables, " _log ,,_LOG")
