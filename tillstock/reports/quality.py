@@ -25,9 +25,6 @@ _DELAYS = {
     "later": "delay > 7",
 }
 
-# Short columns that tell nearly all postings apart, so that copies are found without the texts.
-_TELLING = "loja, codigo_produto, cod_grade, data_movimento, hora_movimento, numero_pedido"
-
 # Reasons that a person reads one way and the outflow's exact keywords read another.
 _MISREADINGS = {
     "missed_return": r"not is_return and reason rlike r'DEVOLU[CÇ]\p{M}?[AÃ]\p{M}?O'",
@@ -93,10 +90,12 @@ def misread_reasons(ledger: DataFrame) -> DataFrame:
 def duplicate_postings(ledger: DataFrame) -> DataFrame:
     """Rows equal to an earlier one in everything but their number and their time of posting.
 
-    A hash picks out the few rows that may have copies, and only those are compared in full.
+    A hash of all but the long texts picks out the few rows that may have copies, and only those
+    are compared in full.
     """
     content = [column for column in ledger.columns if column not in ("seq", "gravado_em")]
-    hashed = ledger.selectExpr("seq", *content, f"xxhash64({_TELLING}) as digest")
+    short = ", ".join(column for column in content if column not in ("descricao", "historico"))
+    hashed = ledger.selectExpr("seq", *content, f"xxhash64({short}) as digest")
     repeated = hashed.groupBy("digest").count().where("count > 1").drop("count")
     numbered = with_running(
         materialise(join_on(hashed, repeated, ["digest"], "left_semi")),

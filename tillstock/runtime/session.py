@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Judged by measured size. A catalogue that fits spares the facts a shuffle.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Jobs repeat the same stages many times over, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
