@@ -20,7 +20,9 @@ DEFAULT_SETTINGS = {
 
 
 def start_session(app_name: str = "tillstock") -> SparkSession:
-    """The running session, or a new one with the library's defaults."""
+    """The running session as it is, or a new one with the library's defaults."""
+    if running := SparkSession.getActiveSession():
+        return running
     # Until Python is connected to the JVM, SparkConf does not see what spark-submit was given.
     SparkContext._ensure_initialized()
     conf = SparkConf()
