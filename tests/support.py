@@ -59,12 +59,11 @@ def assert_same(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def query_tables(data_dir: str, sql: str):
-    """The Arrow result of DuckDB SQL over a folder's ERP tables."""
+    """The Arrow result of DuckDB SQL over a folder's tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"create view {table} as select * from '{pattern}'")
+            connection.execute(f"create view {path.stem} as select * from '{pattern}'")
         return connection.sql(sql).to_arrow_table()
 
 
