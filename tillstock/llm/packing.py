@@ -44,7 +44,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
 
 def _cut(batches: Batches, definition: Broadcast, capacity: int, end_id: int) -> Iterator[dict]:
-    tokenizer = StretchTokenizer(definition.value)
+    tokenizer = StretchTokenizer.of(definition.value)
     for batch in sliced(batches, limit=TEXT_BYTES_AT_ONCE):
         ids, bounds = tokenizer.ids(batch["text"])
         n_ids = np.diff(bounds) + 1

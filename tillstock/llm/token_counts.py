@@ -79,24 +79,24 @@ def pre_token_frequencies(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
 
 def _tally(batches: Batches, definition: Broadcast) -> Iterator[dict]:
-    tokenizer = StretchTokenizer(definition.value)
+    tokenizer = StretchTokenizer.of(definition.value)
     for batch in sliced(batches, limit=TEXT_BYTES_AT_ONCE):
         distinct, running, _ = tokenizer.pre_tokens(batch["text"])
         yield {"pre_token": distinct, "count": np.bincount(running, minlength=len(distinct))}
 
 
 def _count_pieces(batches: Batches, definition: Broadcast) -> Iterator[dict]:
-    tokenizer = StretchTokenizer(definition.value)
+    tokenizer = StretchTokenizer.of(definition.value)
     for batch in batches:
         yield {
             "pre_token": batch["pre_token"],
             "occurrences": batch["occurrences"],
-            "n_pieces": [len(tokenizer.pieces(text)) for text in batch["pre_token"].to_pylist()],
+            "n_pieces": tokenizer.pieces(batch["pre_token"]).value_lengths(),
         }
 
 
 def _frequencies(batches: Batches, definition: Broadcast) -> Iterator[dict]:
-    tokenizer = StretchTokenizer(definition.value)
+    tokenizer = StretchTokenizer.of(definition.value)
     for batch in sliced(batches, limit=TEXT_BYTES_AT_ONCE):
         distinct, running, bounds = tokenizer.pre_tokens(batch["text"])
         pairs, frequency = np.unique(owners(bounds) << 32 | running, return_counts=True)

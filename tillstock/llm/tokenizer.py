@@ -2,7 +2,7 @@
 
 import os
 import re
-import struct
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -14,17 +14,20 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillstock.llm.ragged import from_binary
+from tillstock.llm.ragged import bounds_of, to_lists
 
 TEXT_BYTES_AT_ONCE = 1 << 22
 
-_REMEMBERED_STRETCHES = 1 << 18
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_BYTES = 1 << 23
+_WORDS_PER_CALL = 512
 
-# Most stretches of prose are a word of these letters, and perhaps one of these marks after it.
-_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
+# Most stretches of prose are a word of these Latin letters, and perhaps one of these marks.
+_LETTERS = "".join(
+    letter
+    for letter in map(chr, range(0x180))
+    if letter.isalpha() and len(letter.lower()) == 1 and unicodedata.is_normalized("NFKC", letter)
+)
 _MARKS = ".,;:!?"
-_PLAIN = re.compile(f"([{_LATIN_LETTERS}]+)([{_MARKS}]?)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,89 +48,134 @@ class StretchTokenizer:
     """Gives the library's own tokens, without special tokens added, truncation or padding.
 
     Where the tokenizer drops white space, no token spans it, so texts are cut there and each
-    distinct stretch goes through the library once. For other tokenizers a stretch is a whole text.
+    distinct stretch goes through the library once. A plain word is known to be one pre-token, and
+    needs only the subword model. For other tokenizers a stretch is a whole text.
     """
 
     def __init__(self, definition: str):
-        library = Tokenizer.from_str(definition)
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
-        self._model = library.model
-        added = library.get_added_tokens_decoder()
+        self._library = Tokenizer.from_str(definition)
+        self._model_alone = Tokenizer(self._library.model)
+        added = self._library.get_added_tokens_decoder()
         self._special_ids = {token.content: number for number, token in added.items()}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._spelling = self._spelling_of_plain_words()
-        self._pre_tokens_of = _remembering(self._pre_tokens)
-        self._packed_ids_of = _remembering(self._packed_ids)
+        self._ignores_case = self._split(_LETTERS) == self._split(_LETTERS.lower())
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    def pieces(self, pre_token: str) -> list[int]:
-        """The ids that one pre-token becomes."""
-        if pre_token in self._special_ids:
-            return [self._special_ids[pre_token]]
-        return [piece.id for piece in self._model.tokenize(pre_token)]
+    @classmethod
+    @lru_cache(maxsize=1)
+    def of(cls, definition: str) -> "StretchTokenizer":
+        """The worker's tokenizer for a definition, which serves one task after another."""
+        return cls(definition)
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The distinct pre-tokens; each text as numbers of those; and the bounds of the texts."""
-        stretches, bounds = self._stretches(texts)
-        split = [*map(self._pre_tokens_of, stretches.dictionary.to_pylist())]
-        split = pa.array(split, pa.large_list(pa.string()))
-        distinct = split.values.dictionary_encode()
-        numbered = pa.LargeListArray.from_arrays(split.offsets, distinct.indices)
-        running = numbered.take(stretches.indices)
-        return distinct.dictionary, running.values.to_numpy(), running.offsets.to_numpy()[bounds]
+        """The distinct pre-tokens; all texts as numbers of those; and the bounds of the texts."""
+        stretches, running, bounds = self._stretches(texts)
+        return _expand(self._pre_tokens_of(stretches), running, bounds)
+
+    def pieces(self, pre_tokens: pa.Array) -> pa.ListArray:
+        """The ids that each pre-token becomes."""
+        is_special = pc.is_in(pre_tokens, pa.array(self._special_ids, pa.string()))
+        return _either(pre_tokens, pc.invert(is_special), self._subwords, lambda it: [self._special_ids[it]])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the bounds of the texts."""
-        stretches, bounds = self._stretches(texts)
-        packed = [*map(self._packed_ids_of, stretches.dictionary.to_pylist())]
-        running = pa.array(packed, pa.large_binary()).take(stretches.indices)
-        ids, stretch_bounds = from_binary(running, np.dtype("<u4"))
-        return ids, stretch_bounds[bounds]
-
-    def _stretches(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The ids of all texts in a row, and the bounds of the texts.
+
+        The first stretches met, which include the frequent ones, are remembered up to a fixed size.
+        """
+        stretches, running, bounds = self._stretches(texts)
+        met = pc.index_in(self._known, stretches).fill_null(-1).to_numpy()
+        place = np.full(len(stretches), -1)
+        place[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = stretches.filter(place < 0)
+        place[place < 0] = len(self._known) + np.arange(len(new))
+
+        split = self._pre_tokens_of(new)
+        pieces = self.pieces(split.values)
+        new_ids = pa.ListArray.from_arrays(pieces.offsets.take(split.offsets), pieces.values)
+        all_ids = pa.concat_arrays([self._known_ids, new_ids])
+        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), all_ids
+        ids = all_ids.take(place[running])
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
+
+    def _stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """As :meth:`pre_tokens`, for stretches. Plain words come in one case, without their mark."""
+        texts = texts.cast(pa.string())
         if self._spelling is None:
-            return texts.dictionary_encode(), np.arange(len(texts) + 1)
+            return texts, np.arange(len(texts)), np.arange(len(texts) + 1)
         split = pc.ascii_split_whitespace(texts)
-        return split.flatten().dictionary_encode(), split.offsets.to_numpy()
-
-    def _packed_ids(self, stretch: str) -> bytes:
-        ids = [piece for pre_token in self._pre_tokens(stretch) for piece in self.pieces(pre_token)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _pre_tokens(self, stretch: str) -> tuple[str, ...]:
-        if self._spelling and (plain := _PLAIN.fullmatch(stretch)):
-            word, mark = plain[1].translate(self._spelling), plain[2]
-            return (word, mark) if mark else (word,)
-        return self._library_pre_tokens(stretch)
-
-    def _library_pre_tokens(self, text: str) -> tuple[str, ...]:
-        found = []
+        spaced = split.values.dictionary_encode()
+        found = spaced.dictionary
+        word = pc.utf8_rtrim(found, _MARKS)
+        mark = pc.if_else(pc.equal(word, found), None, pc.utf8_slice_codeunits(found, -1))
+        word = pc.utf8_lower(word) if self._ignores_case else word
+        apart = pc.binary_join_element_wise(word, mark, " ", null_handling="skip")
+        is_plain = pc.match_substring_regex(found, f"^[{_LETTERS}]+[{_MARKS}]?$")
+        parts = pc.ascii_split_whitespace(pc.if_else(is_plain, apart, found))
+        return _expand(parts, spaced.indices, split.offsets.to_numpy())
+
+    def _pre_tokens_of(self, stretches: pa.Array) -> pa.ListArray:
+        def spell(words: list[str]) -> pa.ListArray:
+            spelled = " ".join(words).translate(self._spelling).split(" ") if words else []
+            return to_lists(pa.array(spelled, pa.string()), np.arange(len(words) + 1))
+
+        is_plain = pc.match_substring_regex(stretches, f"^[{_LETTERS}]+$")
+        return _either(stretches, pc.and_(is_plain, bool(self._spelling)), spell, self._split)
+
+    def _subwords(self, words: list[str]) -> pa.ListArray:
+        ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            encoded = self._model_alone.encode(some, is_pretokenized=True)
+            ids.append(np.array(encoded.ids, np.uint32))
+            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        return to_lists(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
+
+    def _split(self, text: str) -> list[str]:
+        """The library's pre-tokens of any text. A special string is one of its own."""
+        normalizer, splitter, found = self._library.normalizer, self._library.pre_tokenizer, []
         for part in filter(None, self._special.split(text)):
             if part in self._special_ids:
                 found.append(part)
                 continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer else part
-            split = self._splitter.pre_tokenize_str(normal) if self._splitter else [(normal, None)]
+            normal = normalizer.normalize_str(part) if normalizer else part
+            split = splitter.pre_tokenize_str(normal) if splitter else [(normal, None)]
             found.extend(pre_token for pre_token, _ in split)
-        return tuple(found)
+        return found
 
     def _spelling_of_plain_words(self) -> dict[int, str] | None:
         """How the library spells each Latin letter in a pre-token.
 
         None unless it drops white space, keeps words whole and sets the marks after them apart.
         """
-        ordinary = set(_LATIN_LETTERS + _MARKS)
+        ordinary = set(_LETTERS + _MARKS)
         if any(set(token) <= ordinary or re.search(r"\s", token) for token in self._special_ids):
             return None
-        spelling = {ord(char): "".join(self._library_pre_tokens(char)) for char in _LATIN_LETTERS}
-        word = _LATIN_LETTERS + _LATIN_LETTERS[::-1]
-        spaces = " \t\n\v\f\r"
+        spelling = {ord(letter): "".join(self._split(letter)) for letter in _LETTERS}
+        word, spaces = _LETTERS + _LETTERS[::-1], " \t\n\v\f\r"
         trial = "".join(f"{space}{word}{mark}" for mark in _MARKS for space in spaces)
         expected = [part for mark in _MARKS for part in [word.translate(spelling), mark] * 6]
-        return spelling if list(self._library_pre_tokens(trial)) == expected else None
-
-
-def _remembering(compute: Callable) -> Callable:
-    """Cache the results for short stretches, so that the cache is bounded in bytes too."""
-    cached = lru_cache(_REMEMBERED_STRETCHES)(compute)
-    return lambda text: cached(text) if len(text) <= _LONGEST_REMEMBERED else compute(text)
+        return spelling if self._split(trial) == expected else None
+
+
+def _either(
+    strings: pa.Array, usual: pa.Array, together: Callable[[list], pa.Array], singly: Callable
+) -> pa.Array:
+    """A result per string: from one call for all the ``usual`` ones, and one each for the rest."""
+    groups = [strings.filter(chosen) for chosen in (usual, pc.invert(usual))]
+    many, few = (group.to_numpy(zero_copy_only=False).tolist() for group in groups)
+    results = together(many)
+    results = pa.concat_arrays([results, pa.array([*map(singly, few)], results.type)])
+    usual = usual.to_numpy(zero_copy_only=False)
+    return results.take(np.where(usual, np.cumsum(usual), len(many) + np.cumsum(~usual)) - 1)
+
+
+def _expand(
+    parts: pa.ListArray, running: np.ndarray | pa.Array, bounds: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Replace each number in some runs by the numbers of its parts, among the distinct parts."""
+    distinct = parts.values.dictionary_encode()
+    expanded = pa.ListArray.from_arrays(parts.offsets, distinct.indices).take(running)
+    return distinct.dictionary, expanded.values.to_numpy(), expanded.offsets.to_numpy()[bounds]
