@@ -117,10 +117,9 @@ def _forward(layers: list[np.ndarray], neighbours: np.ndarray, sorted_tokens: np
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    """In place and by column. The floor keeps every probability above zero."""
-    logits -= logits.max(axis=0)
-    np.exp(np.maximum(logits, -40, out=logits), out=logits)
-    logits *= 1 / logits.sum(axis=0)
+    """In place and by column. The limits keep every probability finite and above zero."""
+    np.exp(logits.clip(-40, 40, out=logits), out=logits)
+    logits *= 1 / (np.ones(len(logits), logits.dtype) @ logits)
     return logits
 
 
