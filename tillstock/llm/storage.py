@@ -10,18 +10,27 @@ from tillstock.runtime.scratch import materialise, passing_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # These tables hold hashes and texts, which a dictionary cannot shorten.
+    "parquet.enable.dictionary": "false",
+}
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """A written copy of ``rows``. The shuffle files behind it are released once it is complete."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {key: settings.get(key, None) for key in _WHILE_WRITING}
+    for key, value in _WHILE_WRITING.items():
+        settings.set(key, value)
     try:
         return materialise(rows, folder)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            if value is None:
+                settings.unset(key)
+            else:
+                settings.set(key, value)
 
 
 @contextmanager
