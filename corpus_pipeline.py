@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus tables, and works on
-all that the stage before it kept. The four filters return the rows that stay with all their columns,
-whatever those are called. Null texts count as empty, repeated rows leave the second stage once, and
-an empty table passes through every stage; see :mod:`tillstock.llm.documents`.
+all that the stage before it kept. The four filters return the rows that stay with all their
+columns, whatever those are called. Null texts count as empty, repeated rows leave the second stage
+once, and an empty table passes through every stage; see :mod:`tillstock.llm.documents`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
