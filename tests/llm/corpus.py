@@ -45,7 +45,7 @@ ODD_ROWS = [
 
 
 def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
-    """A table of ``(doc_id, text)`` rows, with extra columns whose names clash with the library's."""
+    """A table of ``(doc_id, text)`` rows, with extra columns named like the library's own."""
     table = literal_table(spark, rows, "doc_id long, text string").repartition(partitions)
     extras = {name: F.lit(name) for name in CLASHING_NAMES}
     return table.withColumns({**extras, "lang": F.lit(None).cast("string")})

@@ -45,7 +45,9 @@ def test_attachments_become_ordered_placeholders(spark):
         {"type": "document", "uri": "c.pdf", "pages": 2},
     ]
     answer = [{"type": "text", "text": "A"}, {"type": "image", "width": -1}, {"text": "<b"}, None]
-    row = format_conversations(typed_messages(spark, ("user", question), ("assistant", answer))).first()
+    row = format_conversations(
+        typed_messages(spark, ("user", question), ("assistant", answer))
+    ).first()
 
     assert row.text == (
         "<turn user>\n<image/>é?<audio/><document/></turn>\n"
@@ -98,7 +100,9 @@ def test_nulls_ties_and_repeats(spark):
 
 def test_an_endless_conversation_is_formatted_in_segments(spark):
     turns = [(("user", "assistant")[number % 2], f"é<{number}") for number in range(1000)]
-    formatted = format_conversations(plain_messages(spark, [(1, n, *t) for n, t in enumerate(turns)]))
+    formatted = format_conversations(
+        plain_messages(spark, [(1, n, *t) for n, t in enumerate(turns)])
+    )
     assert_rows(formatted, "segment n_turns", [(0, 256), (1, 256), (2, 256), (3, 232)])
     length = sum(len(row.text) for row in formatted.collect())
     assert_rows(transcript_digests(formatted), None, [(*digests(1, turns), length)])

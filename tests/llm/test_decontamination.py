@@ -35,11 +35,22 @@ def test_hits_agree_with_trying_every_window(spark, broadcast_shingles):
     items += [(20, ITEM), (20, ITEM), (21, ITEM.upper()), (None, "no id"), (22, None), (23, "?")]
     items += [(24, "Ünïcödé"), (25, "ünïcödé"), (26, "said twice")]
     rows = [*ODD_ROWS, *[(100 + n, prose(100 + n, 3 * n, vocabulary=4)) for n in range(40)]]
-    rows += [(200, ITEM.replace(" ", "_\n")), (201, ITEM[:44]), (202, ITEM[:48]), (203, f"x{ITEM}x")]
-
-    report = find_contamination(documents(spark, rows), benchmark(spark, items), 10, broadcast_shingles)
-    found = report.selectExpr("doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated")
-    assert_rows(found, None, [(key, *by_trying_every_window(text, items)) for key, text in set(rows)])
+    rows += [
+        (200, ITEM.replace(" ", "_\n")),
+        (201, ITEM[:44]),
+        (202, ITEM[:48]),
+        (203, f"x{ITEM}x"),
+    ]
+
+    report = find_contamination(
+        documents(spark, rows), benchmark(spark, items), 10, broadcast_shingles
+    )
+    found = report.selectExpr(
+        "doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated"
+    )
+    assert_rows(
+        found, None, [(key, *by_trying_every_window(text, items)) for key, text in set(rows)]
+    )
 
 
 def test_spans_merge_where_occurrences_overlap_or_touch(spark):
@@ -63,4 +74,6 @@ def test_empty_tables(spark):
 
 
 def test_the_whole_table(spark, small_dir):
-    assert_matches_sql(queries.benchmark_overlap(spark, small_dir), small_dir, sql.BENCHMARK_OVERLAP)
+    assert_matches_sql(
+        queries.benchmark_overlap(spark, small_dir), small_dir, sql.BENCHMARK_OVERLAP
+    )

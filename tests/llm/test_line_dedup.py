@@ -13,7 +13,9 @@ SMALL_BLOCKS = {"ranked_words": 5, "block_postings": 3, "block_items": 2}
 def by_comparing_all_pairs(texts: dict[int, str], threshold: Fraction) -> list[tuple[int, int]]:
     def match(one: set, other: set) -> bool:
         shared = len(one & other)
-        return shared * threshold.denominator >= (len(one) + len(other) - shared) * threshold.numerator
+        return shared * threshold.denominator >= (
+            len(one) + len(other) - shared
+        ) * threshold.numerator
 
     earlier, repeated = [], []
     for key in sorted(texts):
@@ -25,7 +27,9 @@ def by_comparing_all_pairs(texts: dict[int, str], threshold: Fraction) -> list[t
     return repeated
 
 
-@pytest.mark.parametrize(("threshold", "settings"), [("0.8", {}), ("0.8", SMALL_BLOCKS), ("0.45", {})])
+@pytest.mark.parametrize(
+    ("threshold", "settings"), [("0.8", {}), ("0.8", SMALL_BLOCKS), ("0.45", {})]
+)
 def test_repeats_are_those_of_comparing_all_pairs(spark, threshold, settings):
     def lines(seed: int) -> list[str]:
         return [
@@ -52,7 +56,11 @@ def test_the_first_line_stays_and_a_tie_with_the_threshold_goes(spark):
 
 
 def test_odd_rows(spark):
-    later = [(9, edited(ODD_ROWS[-2][1], 1, 100)), (10, "said twice over: one row"), (11, "z\n" * 30_000)]
+    later = [
+        (9, edited(ODD_ROWS[-2][1], 1, 100)),
+        (10, "said twice over: one row"),
+        (11, "z\n" * 30_000),
+    ]
     expected = [*[(key, text or "") for key, text in ODD_ROWS], (9, ""), (10, ""), (11, "z\n")]
     assert_rows(dedup_lines(documents(spark, [*ODD_ROWS, *later])), "doc_id text", expected)
 
@@ -62,6 +70,10 @@ def test_no_documents(spark):
 
 
 def test_the_whole_table(spark, small_dir):
-    texts = dict(queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
-    found = queries.deduplicated_lines(spark, small_dir).selectExpr("doc_id", "explode(removed_lines)")
+    texts = dict(
+        queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    )
+    found = queries.deduplicated_lines(spark, small_dir).selectExpr(
+        "doc_id", "explode(removed_lines)"
+    )
     assert_rows(found, None, by_comparing_all_pairs(texts, Fraction(4, 5)))

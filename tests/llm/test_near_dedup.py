@@ -23,7 +23,9 @@ def signed(*bags: dict[int, int], n_slots: int) -> np.ndarray:
 
 
 def by_comparing_all_pairs(texts: dict[int, str]) -> list[tuple]:
-    bags, first = {key: shingle_bag(text) for key, text in texts.items()}, {key: key for key in texts}
+    bags, first = {
+        key: shingle_bag(text) for key, text in texts.items()
+    }, {key: key for key in texts}
     for one, other in combinations(texts, 2):
         low, high = sorted((first[one], first[other]))
         if low != high and weighted_jaccard(bags[one], bags[other]) >= Fraction(4, 5):
@@ -72,7 +74,9 @@ def test_groups_are_those_of_comparing_all_pairs(spark, block_items):
 
 
 def test_open_rows_meet_their_whole_group_in_bounded_tiles(spark):
-    rows = spark.range(90).selectExpr("id as item", "id % 3 as crowd", "id % 3 > 0 and id < 40 as open")
+    rows = spark.range(90).selectExpr(
+        "id as item", "id % 3 as crowd", "id % 3 > 0 and id < 40 as open"
+    )
     tiled = cross_tiles(rows, "crowd", F.lit(1), 4).groupBy("tile").agg(F.collect_list("item"))
     tiles = [items for _, items in tiled.collect()]
     met = {pair for items in tiles for pair in combinations(sorted(items), 2)}
@@ -81,7 +85,9 @@ def test_open_rows_meet_their_whole_group_in_bounded_tiles(spark):
 
 
 def test_odd_rows(spark):
-    docs = documents(spark, [*ODD_ROWS, (9, edited(ODD_ROWS[-2][1], 1, 500)), (10, "?!"), (11, "!?")])
+    docs = documents(
+        spark, [*ODD_ROWS, (9, edited(ODD_ROWS[-2][1], 1, 500)), (10, "?!"), (11, "!?")]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept, "doc_id text", [*(set(ODD_ROWS) - {(2, "")}), (11, "!?")])
@@ -92,5 +98,7 @@ def test_no_documents(spark):
 
 
 def test_the_whole_table(spark, small_dir):
-    texts = dict(queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(
+        queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    )
     assert_rows(queries.near_duplicates(spark, small_dir), None, by_comparing_all_pairs(texts))

@@ -33,7 +33,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, medium_dir, en
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_passes_through(spark, small_dir, name):
-    assert stored(dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), small_dir)).isEmpty()
+    assert stored(
+        dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), small_dir)
+    ).isEmpty()
 
 
 def test_the_run_packs_most_documents_and_no_two_copies(spark, small_dir):

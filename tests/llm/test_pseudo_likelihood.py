@@ -31,7 +31,9 @@ def test_a_token_sees_both_sides_but_neither_itself_nor_other_texts():
 
 def test_probabilities_sum_to_one():
     context, tokens = np.tile([5, 9, BEYOND_TEXT, 70], (N_TOKENS, 1)), np.arange(N_TOKENS)[::-1]
-    assert np.exp(NETWORK.log_probabilities(random_weights(), context, tokens)).sum() == pytest.approx(1)
+    assert np.exp(
+        NETWORK.log_probabilities(random_weights(), context, tokens)
+    ).sum() == pytest.approx(1)
 
 
 def test_the_gradient_is_that_of_the_loss():
@@ -39,8 +41,12 @@ def test_the_gradient_is_that_of_the_loss():
     tokens = chance.integers(N_TOKENS, size=300).astype(np.uint16)
     examples = NETWORK.neighbours(tokens, np.array([0, 100, 300])), tokens
     for nudge in chance.normal(0, 1e-6, (3, len(weights))):
-        down, up = (NETWORK.log_probabilities(weights + it, *examples).mean() for it in (-nudge, nudge))
-        assert NETWORK.gradient(weights, *examples) @ nudge == pytest.approx((down - up) / 2, rel=1e-4)
+        down, up = (
+            NETWORK.log_probabilities(weights + it, *examples).mean() for it in (-nudge, nudge)
+        )
+        assert NETWORK.gradient(weights, *examples) @ nudge == pytest.approx(
+            (down - up) / 2, rel=1e-4
+        )
 
 
 def test_text_in_order_scores_above_the_same_words_shuffled(spark):

@@ -39,7 +39,13 @@ def test_stretches_give_the_ids_of_whole_texts(name, texts):
 
 @pytest.mark.parametrize("broadcast_rows", [2, 1000])
 def test_counts_are_the_librarys(spark, tokenizer_path, encode, broadcast_rows):
-    rows = [*ODD_ROWS, (20, "".join(TRICKY)), (21, " ".join(TRICKY)), (22, "a " * 5), (23, "a " * 6)]
+    rows = [
+        *ODD_ROWS,
+        (20, "".join(TRICKY)),
+        (21, " ".join(TRICKY)),
+        (22, "a " * 5),
+        (23, "a " * 6),
+    ]
     counted = count_tokens(documents(spark, rows), tokenizer_path, 5, broadcast_rows)
     sizes = [(key, len((text or "").encode()), len(encode(text))) for key, text in set(rows)]
     assert_rows(counted, None, [(*size, size[2] > 5) for size in sizes])

@@ -54,7 +54,9 @@ def test_forward_backward_sums_over_all_taggings(coupling):
 def test_spans_point_at_the_offending_words(spark, model):
     texts = {1: "é🙂 w1 BLORP, w2 w3 znarfling w4", 2: "blorp", 3: "文 w5 w1 blorp"}
     scored = score_toxicity(documents(spark, texts.items(), 1), model).collect()
-    found = {row.doc_id: [texts[row.doc_id][it.start : it.end] for it in row.spans] for row in scored}
+    found = {
+        row.doc_id: [texts[row.doc_id][it.start : it.end] for it in row.spans] for row in scored
+    }
     assert found == {1: ["BLORP", "znarfling"], 2: ["blorp"], 3: ["blorp"]}
 
 

@@ -54,7 +54,9 @@ def test_shards_and_colliding_digests_agree_with_trying_every_rule(spark, digest
     rules = {place(): chance.choice(["allow", "block"]) for _ in range(60)}
     expected = []
     for host, path in (place() for _ in range(400)):
-        fitting = [it for it in rules if f".{host}".endswith(f".{it[0]}") and path.startswith(it[1])]
+        fitting = [
+            it for it in rules if f".{host}".endswith(f".{it[0]}") and path.startswith(it[1])
+        ]
         best = max(fitting, key=lambda it: (len("".join(it)), len(it[0])), default=None)
         expected.append((f"s://{host}{path}", best and "".join(best), rules.get(best, "block")))
 
@@ -67,7 +69,9 @@ def test_shards_and_colliding_digests_agree_with_trying_every_rule(spark, digest
 
 def test_untidy_rules(spark):
     rules = [("A", None, "allow"), ("a", "", "block"), (None, "/", "block"), ("b", "c/", "block")]
-    judged = judge_urls(pages(spark, ["s://a", "s://bc/", "s:///"]), build_index(rule_table(spark, rules)))
+    judged = judge_urls(
+        pages(spark, ["s://a", "s://bc/", "s:///"]), build_index(rule_table(spark, rules))
+    )
     assert_rows(judged, "rule verdict", [("a", "block"), (None, "allow"), (None, "allow")])
     with pytest.raises(ValueError, match="neither allow nor block"):
         build_index(rule_table(spark, [("a", "/", "deny")]))

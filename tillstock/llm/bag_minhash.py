@@ -1,9 +1,10 @@
 """Bags of word shingles, and their BagMinHash signatures (Ertl, 2018).
 
 A shingle's weight is the number of times it occurs. Each of its weight levels 1, 2, 3, ... has a
-Poisson process of rate 1, whose points fall into random slots of the signature, and a slot keeps the
-earliest point from the levels that the bag reaches. Two bags agree in a slot exactly when that point
-comes from a level that both reach, which has the probability of their weighted Jaccard similarity.
+Poisson process of rate 1, whose points fall into random slots of the signature, and a slot keeps
+the earliest point from the levels that the bag reaches. Two bags agree in a slot exactly when that
+point comes from a level that both reach, which has the probability of their weighted Jaccard
+similarity.
 
 Levels are not visited one by one. A range of levels is one process of their summed rate, and it is
 split in two only if its first point is early enough to matter.

@@ -75,7 +75,9 @@ class PartVisitor:
 
     def visit_image(self, part: Column) -> Column:
         """One token for each patch that the image touches."""
-        across, down = (F.ceil(_size(part[side]) / self.patch_pixels) for side in ("width", "height"))
+        across, down = (
+            F.ceil(_size(part[side]) / self.patch_pixels) for side in ("width", "height")
+        )
         return self._placeholder("image", part, across * down)
 
     def visit_audio(self, part: Column) -> Column:
@@ -203,7 +205,9 @@ def transcript_digests(formatted: DataFrame) -> DataFrame:
         "conv_id",
         F.size("turns").alias("n_turns"),
         F.length("text").alias("n_chars"),
-        F.struct("segment", F.concat_ws("", lines).alias("turns"), trained.alias("loss")).alias("it"),
+        F.struct(
+            "segment", F.concat_ws("", lines).alias("turns"), trained.alias("loss")
+        ).alias("it"),
     )
     return (
         segments.groupBy("conv_id")

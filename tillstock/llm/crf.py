@@ -57,7 +57,9 @@ class SpanTagger:
         def loss(theta: np.ndarray) -> tuple[float, np.ndarray]:
             bias, coupling = theta[-2:]
             emissions = np.bincount(holder, theta[column], len(table)) + bias
-            marginals, expected_pairs, log_sum = forward_backward(emissions[rows], coupling, follows)
+            marginals, expected_pairs, log_sum = forward_backward(
+                emissions[rows], coupling, follows
+            )
             surplus = np.bincount(rows, marginals, len(table)) - seen_marks
             by_feature = np.bincount(column, surplus[holder], len(features))
             gradient = np.r_[by_feature, surplus.sum(), expected_pairs - seen_pairs]

@@ -43,8 +43,12 @@ def find_contamination(
         sightings = store(_sightings(docs, shingles, broadcast_shingles))
         occurrences = store(_verify(_candidates(sightings, shingles), docs, windows, store))
 
-        owned = join_on(occurrences.select("document", "window").distinct(), windows, ["window"], "inner")
-        items = owned.groupBy("document").agg(F.expr("sort_array(collect_set(item_id)) as item_ids"))
+        owned = join_on(
+            occurrences.select("document", "window").distinct(), windows, ["window"], "inner"
+        )
+        items = owned.groupBy("document").agg(
+            F.expr("sort_array(collect_set(item_id)) as item_ids")
+        )
         lengths = sightings.where("position = 0").select("document", "n_words").distinct()
         report = lengths.join(_hit_spans(occurrences), "document", "left")
         return stored(
@@ -156,7 +160,9 @@ def _verify(candidates: DataFrame, docs: DataFrame, windows: DataFrame, store: S
             "array_join(slice(words, start + 1, width), ' ') as window",
         )
     )
-    return join_on(excerpts, windows.select("window").distinct(), ["window"], "left_semi").distinct()
+    return join_on(
+        excerpts, windows.select("window").distinct(), ["window"], "left_semi"
+    ).distinct()
 
 
 def _hit_spans(occurrences: DataFrame) -> DataFrame:

@@ -98,7 +98,9 @@ def _compare_with_keepers(suspects: DataFrame, chunks: DataFrame) -> DataFrame:
     originals = keepers.join(chunks, "document").selectExpr(
         "fingerprint", "offset", "document as keeper", "chunk as original"
     )
-    pairs = join_on(suspects.join(chunks, "document"), originals, ["fingerprint", "offset"], "inner")
+    pairs = join_on(
+        suspects.join(chunks, "document"), originals, ["fingerprint", "offset"], "inner"
+    )
     return pairs.groupBy("document", "fingerprint", "keeper").agg(
         F.expr("bool_and(chunk = original) as same")
     )
@@ -145,7 +147,9 @@ def _hash_chunks(batches: Batches, chunk_bytes: int, primes: Sequence[int]) -> I
 def _share(chunk: bytes, offset: int, powers: np.ndarray, primes: Sequence[int]) -> list[int]:
     """The chunk's own hash, shifted by the length of what comes before it."""
     hashes = (powers[:, : len(chunk)] @ np.frombuffer(chunk, np.uint8).astype(np.int64)).tolist()
-    return [own * pow(BASE, offset, prime) % prime for own, prime in zip(hashes, primes, strict=True)]
+    return [
+        own * pow(BASE, offset, prime) % prime for own, prime in zip(hashes, primes, strict=True)
+    ]
 
 
 def _powers(count: int, primes: Sequence[int]) -> np.ndarray:

@@ -50,7 +50,9 @@ def near_duplicates(
     """
     with workspace(docs.sparkSession, "near-dedup") as store:
         schema = f"document {DOCUMENT}, bag {SET_DIGEST}, size long, buckets array<long>"
-        signed = store(map_batches(keyed_texts(docs), _sign, schema, shingle_words, bands, band_slots))
+        signed = store(
+            map_batches(keyed_texts(docs), _sign, schema, shingle_words, bands, band_slots)
+        )
         # Documents with the same bag are one item from here on, named after the first of them.
         bags = store(
             signed.groupBy("bag", "size").agg(
@@ -88,7 +90,9 @@ def _group(
     def links_in(tiled: DataFrame) -> DataFrame:
         return tiles.link_in_tiles(tiled, sets, threshold, _first_of_component).toDF("src", "dst")
 
-    groups = connected_components(store(links_in(tiles.leader_tiles(members)))).toDF("item", "first")
+    groups = connected_components(
+        store(links_in(tiles.leader_tiles(members)))
+    ).toDF("item", "first")
     crowds = tiles.crowd_members(members, sets, threshold).join(groups, "item", "left")
     crowds = store(crowds.withColumn("first", F.coalesce("first", "item")))
     # Links within a crowd's largest group would change nothing, so only its other members are open.

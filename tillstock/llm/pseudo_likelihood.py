@@ -171,7 +171,9 @@ def _average(batches: Batches) -> Iterator[dict]:
     sums, totals = {}, {}
     for batch in batches:
         for block, n_words, weights in zip(*batch.to_pydict().values(), strict=True):
-            sums[block] = sums.get(block, 0) + np.frombuffer(weights, np.float32) * np.float64(n_words)
+            sums[block] = sums.get(block, 0) + np.frombuffer(
+                weights, np.float32
+            ) * np.float64(n_words)
             totals[block] = totals.get(block, 0) + n_words
     means = [(sums[block] / totals[block]).astype(np.float32).tobytes() for block in totals]
     yield {"block": list(totals), "n_words": list(totals.values()), "weights": means}
@@ -186,7 +188,9 @@ def _score(batches: Batches, shared: Broadcast) -> Iterator[dict]:
         words = Words.of(batch["text"])
         keys = _word_keys(words)
         tokens, rank = lexicon.look_up(keys)
-        of_tokens = network.log_probabilities(weights, network.neighbours(tokens, words.bounds), tokens)
+        of_tokens = network.log_probabilities(
+            weights, network.neighbours(tokens, words.bounds), tokens
+        )
         of_words = of_tokens + log_counts[rank] - log_totals[tokens]
         rare = np.flatnonzero(rank < 0)
         yield {

@@ -1,7 +1,8 @@
 """Exact comparison of candidate sets in tiles of bounded size, without ever listing their pairs.
 
 Candidates arrive as buckets of items. Buckets with the same first item, their leader, are merged
-into one group, so near copies that share many buckets travel once. A group is compared in two steps:
+into one group, so near copies that share many buckets travel once. A group is compared in two
+steps:
 
 1. It is dealt into blocks, each of which also gets the leader. Most groups are one block and are
    then done. In a crowd of near copies, nearly all members are settled by the leader.
@@ -86,7 +87,7 @@ def cross_tiles(rows: DataFrame, group: str, load: Column, block_load: int) -> D
 
 
 def remaining_tiles(members: DataFrame, block_items: int) -> DataFrame:
-    """``tile, item`` for the second step, from stored members of crowds that are marked ``open``."""
+    """``tile, item`` for the second step, from stored crowd members with an ``open`` flag."""
     tiled = cross_tiles(members, "leader", _load(), _CROSS_BLOCK_FACTOR * block_items)
     return tiled.select("tile", "item")
 
@@ -111,7 +112,9 @@ def crowd_members(members: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     )
     holders = crowded.select("item", "size").distinct().groupBy(F.xxhash64("item").alias("holder"))
     loners = (
-        holders.agg(F.max("item").alias("item"), F.max("size").alias("size"), F.count("*").alias("n"))
+        holders.agg(
+            F.max("item").alias("item"), F.max("size").alias("size"), F.count("*").alias("n")
+        )
         .where("n = 1")
         .join(unshared, "holder")
         .where(f"(size - n_unshared) * {threshold.denominator} < size * {threshold.numerator}L")
@@ -121,10 +124,15 @@ def crowd_members(members: DataFrame, sets: DataFrame, threshold: Fraction) -> D
 
 def _list_elements(batches: Batches) -> Iterator[dict]:
     for batch in sliced(batches, "elements"):
-        yield {"item": batch["item"], "elements": to_lists(*from_binary(batch["elements"], np.int64))}
+        yield {
+            "item": batch["item"],
+            "elements": to_lists(*from_binary(batch["elements"], np.int64)),
+        }
 
 
-def link_in_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction, link: Linking) -> DataFrame:
+def link_in_tiles(
+    tiles: DataFrame, sets: DataFrame, threshold: Fraction, link: Linking
+) -> DataFrame:
     """``item, partner``: at most one link for each item of each tile.
 
     ``sets`` holds each item's ``elements`` as packed 64-bit integers. ``link`` gets a tile's matrix

@@ -61,7 +61,9 @@ class StretchTokenizer:
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._spelling = self._spelling_of_plain_words()
         self._ignores_case = self._split(_LETTERS) == self._split(_LETTERS.lower())
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array(
+            [], pa.list_(pa.uint32())
+        )
 
     @classmethod
     @lru_cache(maxsize=1)
@@ -77,7 +79,9 @@ class StretchTokenizer:
     def pieces(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids that each pre-token becomes."""
         is_special = pc.is_in(pre_tokens, pa.array(self._special_ids, pa.string()))
-        return _either(pre_tokens, pc.invert(is_special), self._subwords, lambda it: [self._special_ids[it]])
+        return _either(
+            pre_tokens, pc.invert(is_special), self._subwords, lambda it: [self._special_ids[it]]
+        )
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of the texts.
@@ -101,7 +105,7 @@ class StretchTokenizer:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
 
     def _stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """As :meth:`pre_tokens`, for stretches. Plain words come in one case, without their mark."""
+        """As :meth:`pre_tokens`, for stretches. Plain words lose their case and their mark."""
         texts = texts.cast(pa.string())
         if self._spelling is None:
             return texts, np.arange(len(texts)), np.arange(len(texts) + 1)

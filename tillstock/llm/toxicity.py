@@ -52,7 +52,9 @@ def train_toxicity(
         tagger = SpanTagger.fit(Words.of(passages["text"].combine_chunks()), tags)
 
         shared = spark.sparkContext.broadcast(tagger)
-        summaries = map_batches(examples, _summarise, "toxic boolean, summary array<double>", shared)
+        summaries = map_batches(
+            examples, _summarise, "toxic boolean, summary array<double>", shared
+        )
         population = dict(known.groupBy("toxic").count().collect())
         return ToxicityModel(tagger, _fit_pooling(sorted(summaries.collect()), population))
 
@@ -76,7 +78,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _sample(docs: DataFrame, known: DataFrame, store: Store, per_label: int) -> DataFrame:
     """``text, toxic`` of the sample, thinned so that a much-copied text is not taken for many."""
     toxic, clean = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+        known.where(F.col("toxic") == label).orderBy(
+            F.xxhash64("doc_id"), "doc_id"
+        ).limit(per_label)
         for label in (True, False)
     )
     texts = docs.select("doc_id", whole_text().alias("text"))

@@ -49,7 +49,9 @@ def _digest(rule: Column, bits: int) -> Column:
     return F.shiftright(F.xxhash64(rule), 64 - bits)
 
 
-def build_index(rules: DataFrame, rules_per_shard: int = 1 << 20, digest_bits: int = 64) -> RuleIndex:
+def build_index(
+    rules: DataFrame, rules_per_shard: int = 1 << 20, digest_bits: int = 64
+) -> RuleIndex:
     """Index rows of ``host, path, verdict``, for the life of the application.
 
     Executors sort and write the shards, and Spark hands the files to every machine. A null path is

@@ -1,7 +1,8 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
 Tokens are numbers below :data:`N_TOKENS`. The embeddings of the neighbours feed one ``tanh`` layer.
-The softmax over tokens is factored, exactly, into one over classes and one within the token's class.
+The softmax over tokens is factored, exactly, into one over classes and one within the token's
+class.
 """
 
 from dataclasses import dataclass
@@ -39,7 +40,9 @@ class WindowNetwork:
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         shapes = self._shapes()
         spans = pairwise(bounds_of([np.prod(shape) for shape in shapes]))
-        return [weights[slice(*span)].reshape(shape) for span, shape in zip(spans, shapes, strict=True)]
+        return [
+            weights[slice(*span)].reshape(shape) for span, shape in zip(spans, shapes, strict=True)
+        ]
 
     def initial_weights(self, counts: np.ndarray) -> np.ndarray:
         """Weights with which every token is as likely as its share of ``counts``, plus one each."""
@@ -73,7 +76,9 @@ class WindowNetwork:
             result[rows] = np.log(of_class[group, each]) + np.log(of_member[member, each])
         return result
 
-    def gradient(self, weights: np.ndarray, neighbours: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, neighbours: np.ndarray, tokens: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the mean negative log-probability of some tokens."""
         rows = tokens.argsort(kind="stable")
         neighbours, tokens = neighbours[rows], tokens[rows]
