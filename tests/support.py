@@ -104,7 +104,8 @@ def export_lines(folder: str) -> list[list[str]]:
 
 def data_files(folder: str) -> set[Path]:
     """The Parquet files below a folder. A rewritten file has a new name."""
-    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+    found = Path(folder).rglob("*.parquet")
+    return {path for path in found if path.is_file() and ".standby" not in str(path)}
 
 
 def executed_plan(frame: DataFrame) -> str:
@@ -125,3 +126,17 @@ def settings(spark: SparkSession, **values: object):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@contextmanager
+def unreadable(paths: set[Path]):
+    """Blank some files for one block, keeping their sizes, so that opening any of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    try:
+        for path, content in contents.items():
+            path.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

@@ -1,14 +1,18 @@
 """The database source, against the Derby engine that is embedded in Spark's own JVM."""
 
 import uuid
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, assert_same, listed
 from tillstock.jobs.dumps import DumpError, extract_database
+from tillstock.jobs.stock_report import run_stock_report
 from tillstock.reports.sales import daily_detail, sales_measures
-from tillstock.sources import JdbcSource, ParquetSource
+from tillstock.reports.stock import stock_by_variant
+from tillstock.sources import DecodedSource, JdbcSource, ParquetSource
+from tillstock.sources.scans import scan_table
 
 TABLES = ["grupos", "kardex", "movcaixa", "pedidos"]
 
@@ -42,6 +46,19 @@ def test_parallel_ranges_take_every_row_once(spark, url, files, table):
     assert_same(rows, files.read(table))
 
 
+def test_the_last_days_are_shared_among_all_connections(spark, url, files):
+    rows = scan_table(JdbcSource(spark, url, connections=4), "pedidos", cutoff=date(2025, 11, 1))
+    assert rows.select(F.spark_partition_id()).distinct().count() == 4
+    assert_same(rows, files.read("pedidos", start=date(2025, 11, 1)))
+    assert not JdbcSource(spark, url).read("kardex", start=date(2025, 11, 1)).isEmpty()
+
+
+def test_a_table_without_a_named_split_column_is_divided_too(spark, url, files):
+    rows = JdbcSource(spark, url, connections=3, split_columns={}).read_stored("kardex")
+    assert rows.select(F.spark_partition_id()).distinct().count() == 3
+    assert rows.count() == files.read("kardex").count()
+
+
 def test_reports_run_straight_from_the_database(spark, url, files):
     def detail(source):
         orders, cash = source.read("pedidos"), source.read("movcaixa")
@@ -65,8 +82,8 @@ class FussyDatabase(JdbcSource):
         self.charset = charset
         return self
 
-    def read_stored(self, table):
-        rows = super().read_stored(table)
+    def _open(self, table, ranges):
+        rows = super()._open(table, ranges)
         fits = table != "kardex" or self.charset == "ISO8859_1"
         return rows if fits else rows.where(F.raise_error(self.message).isNull())
 
@@ -78,6 +95,12 @@ def test_each_table_is_extracted_with_the_first_charset_that_reads_it(spark, url
     assert_same(ParquetSource(spark, dest).read("kardex"), files.read("kardex"))
 
 
+def test_a_report_falls_back_through_the_connection_charsets(spark, url, files, dest):
+    source = DecodedSource(FussyDatabase(spark, url))
+    assert_same(run_stock_report(source, dest).rows, stock_by_variant(files.read("kardex")))
+    assert source.charsets["kardex"] == "ISO8859_1"
+
+
 def test_other_failures_are_not_taken_for_charset_trouble(spark, url, dest):
     database = FussyDatabase(spark, url)
     database.message = "no permission for table"

@@ -2,6 +2,7 @@
 
 import codecs
 import logging
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -29,7 +30,8 @@ from tillstock.jobs.valuation_report import run_valuation_report
 from tillstock.plans.catalogue import kit_explosion
 from tillstock.reports.sales import sales_measures
 from tillstock.reports.sellers import seller_daily
-from tillstock.sources import ParquetSource, SourceError
+from tillstock.sources import DecodedSource, FrameSource, ParquetSource, SourceError
+from tillstock.sources.snapshots import catalogue_snapshot
 
 
 @pytest.fixture
@@ -139,6 +141,35 @@ def test_a_stopped_refresh_resumes_with_the_missing_outputs(spark, shop, dest):
     assert finished.isdisjoint(data_files(dest))
 
 
+@pytest.mark.parametrize(
+    ("stored_as", "preferred", "chosen"),
+    [
+        ("UTF-8", None, "UTF8"),
+        ("ISO-8859-1", None, "WIN1252"),
+        ("ISO-8859-1", "ISO8859_1", "ISO8859_1"),
+    ],
+)
+def test_accented_reasons_are_recognised_in_any_charset(spark, dest, stored_as, preferred, chosen):
+    encoded = samples.ledger(spark).withColumn("historico", F.encode("historico", stored_as))
+    source = DecodedSource(samples.shop(spark, kardex=encoded), preferred)
+    totals = listed(run_scheduled_refresh(source, dest, "monday"))
+    assert totals[2:4] == [("stock_by_variant", 3, 56), ("outflow_by_variant", 4, 68)]
+    assert source.charsets == {"kardex": chosen}
+
+
+@pytest.mark.parametrize(
+    "job", [run_valuation_report, export_tables, partial(catalogue_snapshot, reuse=False)]
+)
+def test_a_source_that_fails_midway_leaves_the_last_good_output(spark, dest, job):
+    products = samples.products(spark).repartition(2)
+    job(FrameSource(spark, {"produtos": products}), dest)
+    before = data_files(dest) | set(Path(dest).glob("exports/*/*.csv"))
+    failing = products.where("if(codigo = 4, raise_error('lost'), true)")
+    with pytest.raises((Py4JJavaError, PySparkException, DumpError), match="lost"):
+        job(FrameSource(spark, {"produtos": failing}), dest)
+    assert before and all(path.exists() for path in before)
+
+
 def test_every_ledger_row_is_either_accepted_or_quarantined(spark, messy_dir, dest):
     source = ParquetSource(spark, messy_dir)
     quarantined = run_ledger_validation(source, dest)

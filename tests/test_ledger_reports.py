@@ -12,7 +12,7 @@ from tillstock.reports.audit import ledger_audit
 from tillstock.reports.catalogue import product_dimension, product_valuation
 from tillstock.reports.outflow import outflow_by_variant, outflow_movements
 from tillstock.reports.returns import return_to_sale_match
-from tillstock.reports.stock import stock_by_variant, stock_movements
+from tillstock.reports.stock import stock_by_variant
 from tillstock.reports.stock_health import store_transfer_plan
 
 
@@ -131,7 +131,7 @@ def test_each_extract_gets_the_first_charset_that_fits_all_of_it(spark, request,
     assert_rows(decode_legacy_text(spark, data_dir), None, expected)
 
 
-def test_transfers_fill_the_largest_shortfalls_from_the_largest_surpluses(spark):
+def test_transfers_fill_the_largest_shortfalls_from_the_largest_surpluses_of_their_day(spark):
     received = [(store, "ENTRADA NF", units, 0) for store, units in {1: 5, 2: 3.5, 3: 1}.items()]
     sold = [(store, "VENDA PDV", 0, units) for store, units in {4: 4, 5: 4, 6: 2.5}.items()]
     ledger = erp_table(
@@ -139,6 +139,7 @@ def test_transfers_fill_the_largest_shortfalls_from_the_largest_surpluses(spark)
         "kardex",
         "seq data_movimento loja historico qtde_entrada qtde_saida",
         *[(seq, "2025-01-05", *row) for seq, row in enumerate(received + sold)],
+        (9, "2025-01-10", 4, "ENTRADA NF", 50, 0),
     )
-    plan = store_transfer_plan(stock_movements(ledger), outflow_movements(ledger), date(2025, 1, 9))
+    plan = store_transfer_plan(ledger, date(2025, 1, 9))
     assert_rows(plan, "from_store to_store units", [(1, 4, 4), (1, 5, 1), (2, 5, 3), (3, 6, 1)])

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.support import assert_rows, assert_same, data_files, export_lines, listed
+from tillstock.jobs.history_migration import adopt_csv_history
 from tillstock.jobs.outflow_refresh import OutflowStore, load_outflow, refresh_outflow
+from tillstock.jobs.period_report import run_period_report
+from tillstock.jobs.sales_facts import daily_sales_table
 from tillstock.reports.outflow import OUTFLOW_KEY, outflow_by_variant
 from tillstock.reports.reconciliation import incremental_drift
 from tillstock.sinks.partitioned import PartitionedTable
@@ -116,3 +120,45 @@ def test_the_export_reads_back_as_the_table(shop, store):
     refresh_outflow(shop, store, SECOND, export=True)
     assert export_lines(store.export_folder)[0][:3] == ["LOJA", "DATA_MOVIMENTO", "HORA_MOVIMENTO"]
     assert_same(store.read_export(), store.read())
+    keys = [(line[5], line[1], line[3], line[-1]) for line in export_lines(store.export_folder)[1:]]
+    assert keys == sorted(keys)
+
+
+def test_a_run_logs_its_keys_its_own_totals_and_the_tables_counts(shop, store):
+    refresh_outflow(shop, store, SECOND, export=True)
+    runs = store.runs.read().orderBy("started_at")
+    own = "updated_keys inserted_keys revenue cost profit"
+    assert listed(runs, own) == [(0, 4, 119, 56, 63), (2, 1, 17, 8, 9)]
+    assert listed(runs, "variants days users units sale_rows return_rows")[1] == (2, 3, 2, 11, 4, 1)
+
+
+def test_adopted_histories_are_continued_and_not_recomputed(spark, shop, tmp_path, dest):
+    # Made-up files, as another program would have written them.
+    sales, outflow = tmp_path / "sales.csv", tmp_path / "outflow.csv"
+    sales.write_text(
+        "Data,Total Líquido (A)\r\n2024-03-01,9.50\r\n2025-01-14,1.00\r\n", "utf-8-sig"
+    )
+    header = "DATA_MOVIMENTO,NOME_USUARIO,COD_GRADE,TAMANHO,QTD_SAIDA,TIPO_MOV\n"
+    outflow.write_text(f"{header}2025-01-06,u1,A-P,'02,many,VENDA\n")
+    store = OutflowStore(spark, dest)
+    with pytest.raises(Py4JJavaError):
+        adopt_csv_history(store, str(sales), str(outflow), datetime(2025, 1, 9, 12))
+    assert not Path(dest).exists()
+
+    outflow.write_text(
+        f"{header}2025-01-06,u1,A-P,'02,77.0,VENDA\n2025-01-09,u1,C_UNICO,,1,VENDA\n"
+    )
+    adopt_csv_history(store, str(sales), str(outflow), datetime(2025, 1, 9, 12))
+    assert refresh_outflow(shop, store, SECOND).mode == "incremental"
+    run_period_report(shop, dest, start="2025-01-14")
+    assert_rows(store.read(), "variant size quantity", [("A-P", "02", 77), ("C_UNICO", None, 4)])
+    history = daily_sales_table(spark, dest).read()
+    assert_rows(history, "day net", [("2024-03-01", 9.5), ("2025-01-14", 500)])
+    with pytest.raises(FileExistsError):
+        adopt_csv_history(store, str(sales), str(outflow), FIRST)
+
+
+def test_missing_histories_leave_the_first_run_to_load_everything(spark, shop, dest):
+    store = OutflowStore(spark, dest)
+    assert adopt_csv_history(store, f"{dest}-a", f"{dest}-b", FIRST) == {"daily_sales": 0}
+    assert refresh_outflow(shop, store, SECOND).mode == "full"

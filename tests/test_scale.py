@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, settings
@@ -31,13 +32,59 @@ def test_the_daily_detail_is_one_bounded_scan_of_each_table_and_one_shuffle(spar
     assert "nome_vendedor" not in plan
 
 
+@pytest.fixture
+def plans_of(spark, small_dir, monkeypatch):
+    """The plans of all that a query runs: its writes, its side figures and its result."""
+    plans = []
+
+    def record(owner, action, frame_of):
+        run = getattr(owner, action)
+
+        def recording(subject, *arguments, **options):
+            plans.append(frame_of(subject)._jdf.queryExecution().sparkPlan().toString())
+            return run(subject, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recording)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    record(DataFrameWriter, "csv", lambda writer: writer._df)
+    record(type(spark.range(0)), "collect", lambda frame: frame)
+
+    def run_query(name: str) -> str:
+        with settings(spark, maxMetadataStringLength=2000):
+            all_plans()[name](spark, small_dir).collect()
+        return "\n".join(plans)
+
+    return run_query
+
+
 @pytest.mark.parametrize("name", ["stock_ageing", "margin_rollup", "stock_summary", "ledger_audit"])
-def test_reports_read_no_text_that_they_do_not_use_and_run_no_python(spark, small_dir, name):
-    plan = executed_plan(all_plans()[name](spark, small_dir))
+def test_reports_read_no_text_that_they_do_not_use_and_run_no_python(plans_of, name):
+    plan = plans_of(name)
     assert "hora_movimento" not in plan
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+LEDGER_SCANS = {
+    **dict.fromkeys(
+        ["stock_by_variant", "stock_summary", "broken_size_grids", "misread_reasons"], 1
+    ),
+    **dict.fromkeys(
+        ["stock_movements", "outflow_movements", "outflow_by_variant", "stock_cover"], 2
+    ),
+    **dict.fromkeys(
+        ["dead_stock", "size_curve", "purchase_batch_sell_through", "stock_turnover"], 2
+    ),
+    **dict.fromkeys(["store_transfer_plan", "replenishment_plan", "sales_line_fact"], 2),
+    **dict.fromkeys(["stock_roll_forward", "stock_count_variance"], 2),
+}
+
+
+@pytest.mark.parametrize(("name", "scans"), LEDGER_SCANS.items())
+def test_the_ledger_is_scanned_at_most_twice(plans_of, name, scans):
+    assert plans_of(name).count("kardex.parquet") == scans
+
+
 @pytest.fixture
 def cluster_like(spark):
     """Nothing is small enough to broadcast, and a few kilobytes make a partition skewed."""
@@ -82,6 +129,10 @@ def test_a_hot_product_is_split_even_between_aggregations_on_it(hot_rows):
     assert "skew=true" in executed_plan(totals)
 
 
+def test_a_variant_sold_in_every_store_is_pooled_without_a_window(plans_of):
+    assert "Window" not in plans_of("stock_by_store")
+
+
 def session_on(master, checkpoint_dir=None):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
@@ -91,6 +142,8 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.scratch_root(session_on("yarn", "hdfs:///shared/")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_root(session_on("yarn"))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_root(session_on("local-cluster[2,1,1024]"))
 
 
 def test_a_passing_folder_is_gone_after_its_block(spark):

@@ -12,9 +12,20 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, assert_same, data_files, export_bytes, export_lines, listed
+from tests.support import (
+    assert_rows,
+    assert_same,
+    data_files,
+    export_bytes,
+    export_lines,
+    listed,
+    query_tables,
+    unreadable,
+)
+from tillstock.plans.extracts import serving_table_profile
+from tillstock.plans.sql import statement
 from tillstock.runtime.literals import literal_table
-from tillstock.sinks import partitioned
+from tillstock.sinks import layouts
 from tillstock.sinks.csv import export_report, read_csv, read_csv_fact, write_csv
 from tillstock.sinks.layouts import Layout
 from tillstock.sinks.partitioned import PartitionedTable, by_bucket, by_period
@@ -68,11 +79,22 @@ def test_columns_that_come_without_rows_still_widen_the_table(spark, dest):
     assert (set(table.read().columns), table.count()) == ({"day", "k", "v", "w"}, 0)
 
 
-def test_partitions_of_large_files_are_rewritten_without_compaction(spark, table, monkeypatch):
-    monkeypatch.setattr(partitioned, "SMALL_FILE_BYTES", 0)
-    table.upsert(facts(spark, (JANUARY, "a", 5)), KEY)
-    assert_rows(table.read(), "v", [(2,), (3,), (4,), (5,)])
-    assert len(data_files(f"{table.path}/in_month=202501")) == 2
+def test_an_upsert_and_a_count_open_only_the_partitions_that_change(spark, table):
+    table.replace_unless_empty(table.read())
+    assert table.count() == 4
+    with unreadable(data_files(f"{table.path}/in_month=202502")):
+        table.upsert(facts(spark, (JANUARY, "c", 5)), KEY)
+        assert table.count() == 5
+    assert len(data_files(f"{table.path}/in_month=202501")) == 1
+
+
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_a_write_that_fails_midway_leaves_the_earlier_output(spark, dest, write):
+    write(spark.range(3), dest)
+    before = {path: path.read_bytes() for path in Path(dest).iterdir()}
+    with pytest.raises(SPARK_FAILURE, match="lost"):
+        write(spark.range(9000).where("if(id = 8000, raise_error('lost'), true)"), dest)
+    assert {path: path.read_bytes() for path in Path(dest).iterdir()} == before
 
 
 def test_replacing_leaves_no_older_row_unless_there_are_no_new_ones(spark, table):
@@ -175,3 +197,34 @@ def test_a_missing_or_malformed_export_leaves_the_serving_table_alone(spark, ser
     with pytest.raises(SPARK_FAILURE):
         publish_export(spark, dest, serving)
     assert spark.table(serving).count() == 2
+
+
+def test_a_served_report_has_its_types_and_is_repointed_when_published_again(spark, serving, dest):
+    schema = "variant string, balance decimal(18,3), size string, last_day date"
+    for rows in ([("007", Decimal(94), "'U", JANUARY)], [("8", Decimal(492), "02", None)] * 2, []):
+        report = literal_table(spark, rows, schema)
+        export_report(report, dest, layouts.STOCK)
+        assert_same(publish_export(spark, dest, serving).toDF(*report.columns), report)
+        if len(rows) == 1:
+            spark.sql(f"comment on table {serving} is 'kept'")
+    assert spark.catalog.getTable(serving).description == "kept"
+
+
+def test_the_profile_of_served_tables_is_that_of_the_reports(spark, messy_dir):
+    profile = {row[:2]: row[2:] for row in serving_table_profile(spark, messy_dir).collect()}
+    assert len(profile) == 22 + 18
+    for table, report, layout in [
+        ("saida_grade", "outflow_by_variant", layouts.OUTFLOW),
+        ("estoque_grade", "stock_by_variant", layouts.STOCK),
+    ]:
+        rows = query_tables(messy_dir, statement(report))
+        for field in rows.schema:
+            kind = {"string": "text", "date32[day]": "date"}.get(str(field.type), "number")
+            filled = [cell for cell in rows[field.name].to_pylist() if cell not in (None, "")]
+            numbers, texts = [None] * 3, [None] * 2
+            if filled and kind == "number":
+                numbers = [float(figure(filled)) for figure in (min, max, sum)]
+            elif filled:
+                texts = [str(min(filled)), str(max(filled))]
+            expected = (kind, len(filled), len(set(filled)), *numbers, *texts)
+            assert profile[table, layout.labels[field.name]] == pytest.approx(expected)

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests import samples
 from tests.support import assert_same, data_files, listed
+from tillstock.plans.index import all_plans
 from tillstock.sources import FrameSource, ParquetSource, SourceError
 from tillstock.sources.inventory import match_tables, table_inventory, unmatched_terms
 from tillstock.sources.scans import scan_query, scan_table
@@ -28,6 +29,13 @@ def test_check_names_every_missing_and_mistyped_column(spark, dest):
         folder_with(spark, dest, kardex=ledger).check("kardex")
 
 
+@pytest.mark.parametrize("name", ["scan_table", "outflow_movements", "stock_cover", "ledger_audit"])
+def test_a_ledger_without_its_reasons_fails_every_query(spark, dest, name):
+    folder_with(spark, dest, kardex=samples.ledger(spark).drop("historico"))
+    with pytest.raises(SourceError, match="historico is missing"):
+        all_plans()[name](spark, dest)
+
+
 def test_narrower_stored_types_are_widened(spark, dest):
     lines = spark.sql("select 1 CODIGO_KIT, 2 codigo_componente, 1.5 quantidade, 'x' extra")
     source = folder_with(spark, dest, produtos_composicao=lines)
@@ -68,6 +76,8 @@ def test_scan_query_keeps_order_and_braces_and_leaves_no_views(spark):
     sql = "select codigo, '{x}' from produtos as p where codigo < 3 order by 1 desc -- newest first"
     assert listed(scan_query(samples.shop(spark), sql)) == [(2, "{x}"), (1, "{x}")]
     assert listed(scan_query(samples.shop(spark), "select count(*) from produtos;")) == [(4,)]
+    closed = "select '; -- a' from produtos limit 1; -- done"
+    assert listed(scan_query(samples.shop(spark), closed)) == [("; -- a",)]
     assert not spark.catalog.tableExists("produtos")
 
 

@@ -4,11 +4,21 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 
 from tests import samples
-from tests.support import assert_matches_sql, assert_rows, assert_same, erp_table, listed
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    assert_same,
+    data_files,
+    erp_table,
+    listed,
+    unreadable,
+)
 from tillstock.plans.sql import statement
 from tillstock.reports.catalogue import read_dimension
+from tillstock.sinks.layered import LayeredTable
 from tillstock.sources import ParquetSource
 from tillstock.streaming.archive import archive_summary, stream_ledger_archive
 from tillstock.streaming.cancellations import stream_cancelled_withdrawals
@@ -61,7 +71,7 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(
 ):
     source = ParquetSource(spark, messy_dir)
     if sql.endswith("by_variant"):
-        start = partial(start, dimension=read_dimension(source))
+        start = partial(start, dimension=read_dimension(source), compact_every=2)
     feed = Feed(spark, dest, start, *tables)
     assert feed.deliver(*[source.read(table).limit(0) for table in tables]).isEmpty()
     for third in range(3):
@@ -113,6 +123,32 @@ def test_stock_carries_a_deficit_and_retracts_a_superseded_opening(spark, dest):
     assert after(3, "INCLUSÃO DE GRADE", "P-M", 10, 0) == [("P-M", 10)]
 
 
+@pytest.mark.parametrize("start", [stream_stock_by_variant, stream_outflow])
+def test_a_small_batch_after_a_large_history_writes_only_what_it_changes(
+    spark, small_dir, dest, start
+):
+    feed = Feed(spark, dest, partial(start, dimension=None), "kardex")
+    n_stored = feed.deliver(ParquetSource(spark, small_dir).read("kardex")).count()
+    history = data_files(f"{dest}/kept")
+    # Neither stream may open the stored report, nor the outflow's movements of other months.
+    closed = {path for path in history if "/table/" in str(path) or "in_month=2024" in str(path)}
+    with unreadable(closed):
+        feed.deliver(postings(spark, (10**9, "VENDA PDV", "V", 0, 1, "2025-12-05", 7)))
+
+    assert history < data_files(f"{dest}/kept")
+    written = data_files(f"{dest}/kept") - history
+    assert sum(parquet.read_metadata(path).num_rows for path in written) == 3
+    assert LayeredTable.open(spark, f"{dest}/kept/table").read().count() == n_stored + 1
+
+
+def test_new_rows_are_archived_without_opening_the_archive(spark, small_dir, dest):
+    feed = Feed(spark, dest, stream_ledger_archive, "kardex")
+    n_stored = feed.deliver(ParquetSource(spark, small_dir).read("kardex")).count()
+    with unreadable(data_files(f"{dest}/kept")):
+        archived = feed.deliver(postings(spark, (10**9, "VENDA PDV", "V", 0, 1, "2025-12-05", 7)))
+    assert archived.count() == n_stored + 1
+
+
 def test_a_notice_comes_with_the_batch_that_completes_its_match(spark, dest):
     ledger = samples.ledger(spark)
     feed = Feed(spark, dest, stream_cancelled_withdrawals, "kardex")

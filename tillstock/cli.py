@@ -10,9 +10,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.jobs import dumps
+from tillstock.jobs.history_migration import adopt_csv_history
 from tillstock.jobs.ledger_validation import run_ledger_validation
 from tillstock.jobs.outflow_refresh import OutflowStore, refresh_outflow
 from tillstock.jobs.period_report import run_period_report
+from tillstock.jobs.sales_lines import run_sales_line_fact
 from tillstock.jobs.scheduled_refresh import run_scheduled_refresh
 from tillstock.jobs.stock_report import run_stock_report
 from tillstock.jobs.valuation_report import run_valuation_report
@@ -24,8 +26,9 @@ from tillstock.reports.reconciliation import incremental_drift
 from tillstock.runtime.session import start_session
 from tillstock.sinks.partitioned import GRAINS
 from tillstock.sinks.serving import publish_export
-from tillstock.sources import JdbcSource, ParquetSource, Source, SourceError
+from tillstock.sources import DecodedSource, JdbcSource, ParquetSource, Source, SourceError
 from tillstock.sources.inventory import column_listing, table_inventory
+from tillstock.sources.jdbc import SPLIT_COLUMNS
 from tillstock.sources.scans import scan_query
 from tillstock.sources.schemas import CASH, LEDGER, ORDERS, SCHEMAS
 from tillstock.streaming import archive, cancellations, outflow, sales, stock
@@ -46,11 +49,14 @@ _STREAMS = {
     "cancelled-withdrawals": (cancellations.stream_cancelled_withdrawals, (LEDGER,), False),
 }
 
+# Manifests, previews and totals are shown whole. Only the answer to a query has to be bounded.
+_EVERY_ROW = 2**31 - 2
+
 Handler = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one subcommand, and show the first rows of its result or store them all."""
+    """Run one subcommand, and show its result or store it."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstock").setLevel(logging.INFO)
@@ -61,16 +67,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(truncate=40)
+        result.show(args.show, truncate=False)
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    return DecodedSource(_stored_source(spark, args), args.charset)
+
+
+def _stored_source(spark: SparkSession, args: argparse.Namespace) -> Source:
     if not args.source.startswith("jdbc:"):
         return ParquetSource(spark, args.source)
     options = dict(args.option)
     if PASSWORD_VARIABLE in os.environ:
         options["password"] = os.environ[PASSWORD_VARIABLE]
-    return JdbcSource(spark, args.source, options, args.connections)
+    return JdbcSource(
+        spark, args.source, options, args.connections, SPLIT_COLUMNS | dict(args.split)
+    )
 
 
 def _sales(spark, args):
@@ -91,6 +103,18 @@ def _outflow(spark, args):
     refresh_outflow(_source(spark, args), store, now, args.full, args.days, args.export)
 
 
+def _lines(spark, args):
+    """Store each sold line with its share of its order's net amount."""
+    run_sales_line_fact(_source(spark, args), args.dest)
+
+
+def _adopt(spark, args):
+    """Start the daily sales and outflow tables from existing CSV histories."""
+    store = OutflowStore(spark, args.dest, args.grain)
+    for name, rows in adopt_csv_history(store, args.sales, args.outflow, args.last_start).items():
+        print(f"{name}\t{rows}")
+
+
 def _drift(spark, args):
     """List the keys at which the stored outflow differs from a full load."""
     full = outflow_by_variant(_source(spark, args).read(LEDGER))
@@ -115,7 +139,7 @@ def _validate(spark, args):
 
 def _dump(spark, args):
     """Copy the named tables, those that a search matches, or all."""
-    source = _source(spark, args)
+    source = _stored_source(spark, args)
     tables = dumps.matching_tables(source, args.search) if args.search else args.tables
     if isinstance(source, JdbcSource):
         return dumps.extract_database(source, args.dest, tables, args.limit, args.charset)
@@ -131,12 +155,12 @@ def _tables(spark, args):
 
 def _preview(spark, args):
     """Show a few rows of a table."""
-    return preview_rows(_source(spark, args).read(args.table), args.rows)
+    return preview_rows(_stored_source(spark, args).read(args.table), args.rows)
 
 
 def _sql(spark, args):
     """Run Spark SQL over the source's tables."""
-    return scan_query(_source(spark, args), args.text)
+    return scan_query(_stored_source(spark, args), args.text)
 
 
 def _query(spark, args):
@@ -197,10 +221,14 @@ def _parser() -> argparse.ArgumentParser:
     reads.add_argument("--source", required=True, help="a Parquet folder or a JDBC URL")
     reads.add_argument("--option", help="a JDBC option, such as user=NAME", **settings)
     reads.add_argument("--connections", type=int, default=8, help="JDBC connections per table")
+    reads.add_argument("--split", help="TABLE=COLUMN to divide among connections", **settings)
+    reads.add_argument("--charset", choices=CHARSETS, help="the charset to try first")
     keeps = argparse.ArgumentParser(add_help=False)
     keeps.add_argument("--dest", required=True, help="the folder that holds the job's tables")
-    answers = argparse.ArgumentParser(add_help=False)
-    answers.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    stores = argparse.ArgumentParser(add_help=False)
+    stores.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    answers = argparse.ArgumentParser(add_help=False, parents=[stores])
+    answers.add_argument("--show", type=int, default=20, help="rows to print without --output")
     grained = argparse.ArgumentParser(add_help=False)
     grained.add_argument("--grain", choices=GRAINS, default="month", help="period per partition")
 
@@ -208,6 +236,8 @@ def _parser() -> argparse.ArgumentParser:
         name, purpose = handler.__name__.lstrip("_"), handler.__doc__
         added = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
         added.set_defaults(handler=handler, output=None)
+        if answers not in shared:
+            added.set_defaults(show=_EVERY_ROW)
         return added
 
     period = command(_sales, reads, keeps)
@@ -221,23 +251,28 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--full", action="store_true", help="reload the whole ledger")
     mode.add_argument("--days", type=int, help="replace the table with this many last days")
     load.add_argument("--now", type=datetime.fromisoformat, help="the run's start, in ERP time")
-    load.add_argument("--export", action="store_true", help="also replace the CSV export")
+    load.add_argument("--export", action="store_true", help="also export and count the whole table")
+
+    adopt = command(_adopt, keeps, grained)
+    adopt.add_argument("--sales", required=True, help="the CSV history of daily sales")
+    adopt.add_argument("--outflow", required=True, help="the CSV history of the outflow")
+    adopt.add_argument("--last-start", required=True, type=datetime.fromisoformat)
 
+    command(_lines, reads, keeps)
     command(_drift, reads, keeps, grained, answers)
     command(_valuation, reads, keeps)
     command(_refresh, reads, keeps).add_argument("--run-id", required=True, help="such as a date")
     command(_validate, reads, keeps)
 
-    dump = command(_dump, reads, keeps)
+    dump = command(_dump, reads, keeps, stores)
     choice = dump.add_mutually_exclusive_group()
     choice.add_argument("--tables", nargs="+", help="table names")
     choice.add_argument("--search", help="comma-separated fragments of table names")
     dump.add_argument("--limit", type=int, help="copy at most this many rows of each table")
-    dump.add_argument("--charset", choices=CHARSETS, help="the connection charset to try first")
 
     command(_tables, reads)
 
-    preview = command(_preview, reads)
+    preview = command(_preview, reads, stores)
     preview.add_argument("table")
     preview.add_argument("--rows", type=int)
 
@@ -258,5 +293,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--catalogue", help="a Parquet folder with the catalogue tables")
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--set", help="a size: grain, buckets or salts", **settings)
+    stream.add_argument("--set", help="grain, buckets, salts or compact_every", **settings)
     return parser

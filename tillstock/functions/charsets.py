@@ -7,10 +7,19 @@ character, so bytes are read as ISO-8859-1 and the characters that differ are tr
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstock.vocabulary import CHARSETS
+
 # Python's codec for each single-byte charset.
 _CODECS = {"WIN1252": "cp1252", "ISO8859_1": "latin-1", "DOS850": "cp850"}
 
 
+def charsets_to_try(preferred: str | None = None) -> list[str]:
+    """The charsets in their usual order, after the preferred one if there is one."""
+    if preferred not in (None, *CHARSETS):
+        raise ValueError(f"the charset must be one of {', '.join(CHARSETS)}")
+    return sorted(CHARSETS, key=lambda charset: charset != preferred)
+
+
 def _characters(charset: str) -> dict[str, str]:
     """Each byte's ISO-8859-1 character, mapped to its character in ``charset`` or to ''."""
     return {chr(byte): bytes([byte]).decode(_CODECS[charset], "ignore") for byte in range(256)}

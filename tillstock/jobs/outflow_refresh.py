@@ -7,20 +7,26 @@ table drifts from a full load over time; ``incremental_drift`` tells by how much
 
 import logging
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.jobs.run_log import Run, RunLog
+from tillstock.operators.merge import upsert_counts
 from tillstock.reports.catalogue import read_dimension
-from tillstock.reports.outflow import OUTFLOW_KEY, OUTFLOW_SCHEMA, outflow_by_variant
+from tillstock.reports.outflow import (
+    OUTFLOW_KEY,
+    OUTFLOW_SCHEMA,
+    outflow_by_variant,
+    outflow_summary,
+)
 from tillstock.runtime.literals import no_rows
 from tillstock.runtime.threads import run_together
 from tillstock.sinks import layouts
 from tillstock.sinks.csv import export_report, read_csv_fact
 from tillstock.sinks.partitioned import PartitionedTable, by_period
-from tillstock.sources import Source
+from tillstock.sources import DecodedSource, Source
 from tillstock.sources.scans import scan_table
 from tillstock.sources.schemas import LEDGER
 from tillstock.sources.snapshots import catalogue_snapshot
@@ -32,6 +38,10 @@ FULL, DAYS, INCREMENTAL = "full", "days", "incremental"
 # An incremental run starts this long before the last one, for rows that were still in flight.
 OVERLAP = timedelta(hours=2)
 
+KEY_FIGURES = ("updated_keys", "inserted_keys")
+RUN_FIGURES = ("revenue", "cost", "profit", "mean_markup", "mean_margin_ratio")
+TABLE_FIGURES = ("variants", "days", "users", "units", "sale_rows", "return_rows")
+
 
 @dataclass(frozen=True)
 class OutflowStore:
@@ -85,11 +95,14 @@ def refresh_outflow(
     """Load the outflow as :func:`load_outflow` does, export it if asked, and only then log it.
 
     A run that stops before it is logged leaves the mark where it was, and the next one simply
-    covers its days again. A run without rows is logged only if it is incremental.
+    covers its days again. A run without rows is logged only if it is incremental. The export is
+    the one step that reads the whole table, so the counts of the whole table come with it.
     """
     run = load_outflow(source, store, now, full, days)
     if export and run.records_processed:
-        store.export()
+        counts = outflow_summary(store.read()).select(*TABLE_FIGURES)
+        _, figures = run_together(store.spark, [store.export, counts.first])
+        run = replace(run, figures={**run.figures, **figures.asDict()})
     if run.records_processed or run.mode == INCREMENTAL:
         store.runs.append(run)
     log.info("outflow run finished: %s", run)
@@ -102,12 +115,13 @@ def load_outflow(
     """Compute and store the outflow for a run that starts at ``now``, without logging it.
 
     ``full`` replaces the table with the whole ledger, and ``days`` with that many days only.
-    With neither the run is incremental, unless the log, the table or a part of it is missing.
+    With neither the run is incremental, unless the log, the table or a part of it is missing. An
+    incremental run opens only the partitions that it changes.
     """
     if full and days:
         raise ValueError("a run loads either everything or the last days, not both")
     began = time.monotonic()
-    table = store.table
+    source, table = DecodedSource.of(source), store.table
     can_continue = not (full or days) and table.exists() and not table.lost_partitions()
     mark = store.runs.last_start() if can_continue else None
     mode = INCREMENTAL if mark else DAYS if days else FULL
@@ -123,9 +137,20 @@ def load_outflow(
     outflow = outflow_by_variant(ledger, read_dimension(catalogue))
 
     if mode == INCREMENTAL:
-        processed = table.upsert(outflow, OUTFLOW_KEY)
-        stored = table.count() if processed else None
+        with table.staged(outflow) as change:
+            processed = change.row_count
+            figures = _figures(table.read(change.partitions), change.rows) if processed else {}
+            table.replace_keys(change, OUTFLOW_KEY, change.rows)
     else:
         processed = table.replace_unless_empty(outflow)
-        stored = processed or None
-    return Run(now, mode, processed, stored, time.monotonic() - began)
+        figures = _figures(table.read(()), table.read()) if processed else {}
+    stored = table.count() if processed else None
+    return Run(now, mode, processed, stored, time.monotonic() - began, figures)
+
+
+def _figures(stored: DataFrame, computed: DataFrame) -> dict:
+    """What the computed rows do to the stored keys, and their own totals."""
+    keys = upsert_counts(stored, computed, OUTFLOW_KEY).select(*KEY_FIGURES)
+    totals = outflow_summary(computed).select(*RUN_FIGURES)
+    keys, totals = run_together(computed.sparkSession, [keys.first, totals.first])
+    return keys.asDict() | totals.asDict()

@@ -16,7 +16,7 @@ from tillstock.runtime.threads import run_together
 from tillstock.sinks import layouts
 from tillstock.sinks.csv import export_report
 from tillstock.sinks.tables import store_table
-from tillstock.sources import Source
+from tillstock.sources import DecodedSource, Source
 from tillstock.sources.schemas import CASH, ORDERS
 from tillstock.vocabulary import SALE_STATUSES
 
@@ -46,11 +46,13 @@ def run_period_report(
     start, end = (None if day is None else as_date(day) for day in (start, end))
     if start and end and start > end:
         raise ValueError(f"the period starts on {start}, after its end on {end}")
+    source = DecodedSource.of(source)
     source.check(ORDERS, CASH)
     spark = source.spark
 
     with passing_folder(spark, "measures") as folder:
-        measures = sales.sales_measures(source.read(ORDERS), source.read(CASH), start, end)
+        orders, cash = (source.read(table, start, end) for table in (ORDERS, CASH))
+        measures = sales.sales_measures(orders, cash)
         summary = materialise(sales.sum_measures(measures, "day", "seller"), folder)
         tables = {name: compute(summary) for name, (compute, _) in SECTIONS.items()}
         tables["parameters"] = literal_table(

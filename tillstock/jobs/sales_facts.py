@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 SELLER_KEY = ("day", "seller")
 
-_DAILY_SCHEMA = (
+DAILY_SCHEMA = (
     f"day date, weekday string, net {MONEY}, items {MONEY}, orders bigint, discount {MONEY}, "
     f"surcharge {MONEY}, gross {MONEY}, returns {MONEY}, credit {MONEY}"
 )
@@ -24,7 +24,7 @@ _SELLER_SCHEMA = f"day date, seller string, net_sales {MONEY}"
 
 def daily_sales_table(spark: SparkSession, dest: str) -> PartitionedTable:
     """The stored history with one row per day."""
-    return PartitionedTable(spark, f"{dest}/daily_sales_fact", by_period("year"), _DAILY_SCHEMA)
+    return PartitionedTable(spark, f"{dest}/daily_sales_fact", by_period("year"), DAILY_SCHEMA)
 
 
 def seller_daily_table(spark: SparkSession, dest: str) -> PartitionedTable:

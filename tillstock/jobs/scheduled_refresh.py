@@ -19,7 +19,7 @@ from tillstock.runtime import files
 from tillstock.runtime.literals import literal_table
 from tillstock.runtime.threads import run_together
 from tillstock.sinks.tables import write_table
-from tillstock.sources import Source
+from tillstock.sources import DecodedSource, Source
 from tillstock.sources.schemas import BRANDS, CASH, GROUPS, LEDGER, ORDERS, PRODUCTS, SUBGROUPS
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,7 @@ def run_scheduled_refresh(source: Source, dest: str, run_id: str) -> DataFrame:
     Called again with the same ``run_id``, it computes only the outputs that did not finish.
     One output's failure does not hold up the others.
     """
+    source = DecodedSource.of(source)
     source.check(ORDERS, CASH, LEDGER, PRODUCTS, optional=(GROUPS, BRANDS, SUBGROUPS))
     completions = [partial(_complete, output, source, dest, run_id) for output in OUTPUTS]
     receipts = run_together(source.spark, completions)

@@ -6,12 +6,13 @@ from tillstock.reports.catalogue import product_valuation
 from tillstock.sinks import layouts
 from tillstock.sinks.csv import export_report
 from tillstock.sinks.tables import store_table
-from tillstock.sources import Source
+from tillstock.sources import DecodedSource, Source
 from tillstock.sources.schemas import PRODUCTS
 
 
 def run_valuation_report(source: Source, dest: str) -> DataFrame:
     """Replace the valuation table and its CSV export, and return the table."""
+    source = DecodedSource.of(source)
     source.check(PRODUCTS)
     stored = store_table(product_valuation(source.read(PRODUCTS)), f"{dest}/product_valuation")
     export_report(stored, f"{dest}/exports/product_valuation", layouts.VALUATION)

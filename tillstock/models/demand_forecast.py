@@ -1,22 +1,23 @@
 """A forecast of each product's weekly units, from one model shared by all products.
 
-History is replayed from several earlier starting days. At each, a product's sales rates and
-age are set against what it sold next, which teaches how quickly demand fades.
+The whole history is replayed, one forecast period at a time. At the start of each, a product's
+sales rates and age are set against what it sold next, which teaches how quickly demand fades and
+how much of last year's season returns.
 """
 
 from datetime import date
+from math import isnan, nan
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.aggregates import total, total_sql
+from tillstock.functions.aggregates import total
 from tillstock.functions.numbers import QUANTITY
 from tillstock.models.regression import fit_least_squares
 from tillstock.reports.outflow import SELLS_GOODS
+from tillstock.runtime.literals import literal_table
 from tillstock.runtime.scratch import materialise
 
-REPLAYS = 4
-
 # Half a unit and a week are added to each rate, so that young and quiet products have one too.
 _RATES = (
     "(double(last_4_weeks) + 0.5) * 7 / (least(age, 28) + 7) as month_rate",
@@ -31,6 +32,7 @@ _FEATURES = (
     "sqrt(quarter_rate)",
     "quarter_rate * novelty",
     "quarter_rate * novelty * weeks_ahead",
+    "quarter_rate * zeroifnull(season - 1)",
 )
 
 
@@ -39,8 +41,11 @@ def product_demand_forecast(outflows: DataFrame, first_day: date, weeks: int = 4
 
     ``actual`` is what the ledger holds for that week, and ``baseline`` the lifetime weekly mean.
     """
-    outlooks = materialise(_outlooks(outflows, first_day, weeks)).selectExpr(
-        "*", *_RATES, "posexplode(sold_next) as (weeks_ahead, actual)"
+    weekly = materialise(_weekly_sales(outflows, first_day))
+    outlooks = (
+        materialise(_outlooks(weekly, weeks))
+        .selectExpr("*", *_RATES, "posexplode(sold_next) as (weeks_ahead, actual)")
+        .join(_seasons(weekly, weeks), ["origin", "weeks_ahead"], "left")
     )
     replays = outlooks.where("origin < 0")
     # Sales vary in proportion to their level, so the weights keep best sellers from dominating.
@@ -59,26 +64,59 @@ def product_demand_forecast(outflows: DataFrame, first_day: date, weeks: int = 4
     )
 
 
-def _outlooks(outflows: DataFrame, first_day: date, weeks: int) -> DataFrame:
-    """Per product and origin, its sales before and after. Weeks are counted from ``first_day``."""
-    weekly = (
+def _weekly_sales(outflows: DataFrame, first_day: date) -> DataFrame:
+    """Units per product and week. Weeks are counted from ``first_day``."""
+    return (
         outflows.where(f"{SELLS_GOODS} and day is not null and product is not null")
         .selectExpr("product", "quantity", f"datediff(day, date'{first_day}') as elapsed")
         .groupBy("product", F.expr("floor(elapsed / 7) as week"))
         .agg(total("quantity", QUANTITY), F.expr("min(elapsed) as earliest"))
     )
-    sold_next = ", ".join(
-        total_sql(f"if(week = origin + {ahead}, quantity, 0)", QUANTITY) for ahead in range(weeks)
-    )
-    return (
-        weekly.selectExpr("*", f"explode(sequence({-weeks * REPLAYS}, 0, {weeks})) as origin")
-        .groupBy("product", "origin")
-        .agg(
-            F.expr("7 * origin - min(earliest) as age"),
-            total("quantity", QUANTITY, "lifetime", where="week < origin"),
-            total("quantity", QUANTITY, "last_4_weeks", where="origin - week between 1 and 4"),
-            total("quantity", QUANTITY, "last_13_weeks", where="origin - week between 1 and 13"),
-            F.expr(f"array({sold_next}) as sold_next"),
+
+
+def _seasons(weekly: DataFrame, weeks: int) -> DataFrame:
+    """How the whole chain's sales stood to the quarter before, a year before each forecast."""
+    history = weekly.where("week < 0").groupBy("week").agg(F.expr("double(sum(quantity))"))
+    chain = dict(history.collect())
+
+    def mean_a_year_before(first: int, count: int) -> float:
+        return sum(chain.get(first - 52 + step, nan) for step in range(count)) / count
+
+    seasons = [
+        (
+            origin,
+            ahead,
+            mean_a_year_before(origin + ahead - 1, 3) / mean_a_year_before(origin - 13, 13),
         )
-        .where("age > 0")
+        for origin in range(0, min(chain, default=0), -weeks)
+        for ahead in range(weeks)
+    ]
+    known = [row for row in seasons if not isnan(row[-1])]
+    return literal_table(weekly.sparkSession, known, "origin long, weeks_ahead int, season double")
+
+
+def _outlooks(weekly: DataFrame, weeks: int) -> DataFrame:
+    """Per product and origin, its sales before and after."""
+    # With the weeks without sales filled in, a product's window holds one row per week.
+    in_order = "partition by product order by week"
+    next_sale = f"lead(week, 1, {weeks}) over ({in_order}) as next_sale"
+    every_week = (
+        weekly.where(f"week < {weeks}")
+        .selectExpr("product", "quantity", "earliest", "week as sold_in", next_sale)
+        .selectExpr("*", "explode(sequence(sold_in, next_sale - 1)) as week")
     )
+
+    def sold(frame: str) -> str:
+        summed = f"sum(if(week = sold_in, quantity, null)) over ({in_order} rows between {frame})"
+        return f"cast(zeroifnull({summed}) as {QUANTITY})"
+
+    sold_next = [sold(f"{ahead} following and {ahead} following") for ahead in range(weeks)]
+    return every_week.selectExpr(
+        "product",
+        "week as origin",
+        f"7 * week - min(earliest) over ({in_order}) as age",
+        f"{sold('unbounded preceding and 1 preceding')} as lifetime",
+        f"{sold('4 preceding and 1 preceding')} as last_4_weeks",
+        f"{sold('13 preceding and 1 preceding')} as last_13_weeks",
+        f"array({', '.join(sold_next)}) as sold_next",
+    ).where(f"origin % {weeks} = 0 and age > 0")

@@ -5,12 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.aggregates import first_known
+from tillstock.functions.aggregates import first_known, total
 from tillstock.functions.numbers import QUANTITY, to_cents
 from tillstock.models.demand_forecast import product_demand_forecast
-from tillstock.operators.filters import filter_period
 from tillstock.operators.joins import join_on
 from tillstock.reports.catalogue import enrich_with_product, first_registered, named_products
+from tillstock.reports.ledger import ledger_as_of
+from tillstock.reports.movements import IS_STOCK, all_movements, outflow_only
 from tillstock.reports.outflow import SELLS_GOODS
 from tillstock.reports.stock import IS_PLACEHOLDER, floored_balance
 from tillstock.runtime.scratch import materialise
@@ -26,24 +27,21 @@ _COLUMNS = "variant product colour size balance demand target purchase_units pur
 
 
 def replenishment_plan(
-    movements: DataFrame,
-    outflows: DataFrame,
-    products: DataFrame,
-    as_of: date,
-    weeks: int = 6,
-    safety_factor: float = 1.0,
+    ledger: DataFrame, products: DataFrame, as_of: date, weeks: int = 6, safety_factor: float = 1.0
 ) -> DataFrame:
     """The variants to buy after ``as_of`` for the coming ``weeks``, with quantity and cost.
 
     A product's forecast is divided among its variants by their own recent sales, leaning on
     the size curve of its group where those are few. The target adds ``safety_factor`` standard
-    deviations of Poisson demand, and the purchase is what the stock on hand lacks of it.
+    deviations of Poisson demand, and the purchase is what the stock on hand lacks of it. Rows
+    dated after ``as_of`` play no part.
     """
+    summary = materialise(_stock_and_daily_sales(ledger_as_of(ledger, as_of)))
     forecast, variants = run_together(
-        movements.sparkSession,
+        ledger.sparkSession,
         [
-            lambda: product_demand_forecast(outflows, as_of + timedelta(days=1), weeks),
-            lambda: materialise(_variants(movements, outflows, products, as_of)),
+            lambda: product_demand_forecast(summary, as_of + timedelta(days=1), weeks),
+            lambda: materialise(_variants(summary, products, as_of)),
         ],
     )
     demand = forecast.groupBy("product").agg(F.expr("sum(forecast) as product_demand"))
@@ -60,25 +58,35 @@ def replenishment_plan(
     )
 
 
-def _variants(
-    movements: DataFrame, outflows: DataFrame, products: DataFrame, as_of: date
-) -> DataFrame:
-    """Each variant that can be bought, with its stock, recent sales, group and cost.
-
-    A placeholder that was never received only collects sales keyed without their variant, and
-    takes no share of any demand.
-    """
-    recent = filter_period(outflows, "day", as_of - timedelta(days=MIX_DAYS - 1), as_of)
-    sold = recent.where(SELLS_GOODS).groupBy("variant").agg(F.expr("double(sum(quantity)) as sold"))
-    stocked = (
-        movements.groupBy("variant")
+def _stock_and_daily_sales(ledger: DataFrame) -> DataFrame:
+    """A row per variant with its stock, and one per variant, product and day with its sales."""
+    columns = "seq day colour size is_return is_cancellation".split()
+    return (
+        all_movements(ledger, *columns)
+        .where(f"{IS_STOCK} or {SELLS_GOODS}")
+        .groupBy(
+            "variant", "kind", outflow_only(
+                "product"
+            ).alias("sold_as"), outflow_only("day").alias("day")
+        )
         .agg(
             floored_balance(),
+            total("quantity", QUANTITY),
             *map(first_known, ["product", "colour", "size"]),
             F.expr("bool_or(delta > 0 and not is_return and not is_cancellation) as was_received"),
         )
-        .where(f"was_received or not {IS_PLACEHOLDER}")
     )
+
+
+def _variants(summary: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """Each variant that can be bought, with its stock, recent sales, group and cost.
+
+    A placeholder that was never received only collects sales keyed without their variant, and
+    takes no share of any demand.
+    """
+    recent = summary.where(f"datediff(date'{as_of}', day) < {MIX_DAYS}")
+    sold = recent.groupBy("variant").agg(F.expr("double(sum(quantity)) as sold"))
+    stocked = summary.where(f"{IS_STOCK} and (was_received or not {IS_PLACEHOLDER})")
     catalogue = first_registered(named_products(products), "grupo", "unit_cost")
     return enrich_with_product(stocked.join(sold, "variant", "left"), catalogue).fillna({"sold": 0})
 

@@ -34,11 +34,17 @@ def filter_since(
 
     Both bounds apply if both are given, and 0 days is no bound.
     """
+    return filter_period(rows, column, start=first_day(cutoff, days, today))
+
+
+def first_day(cutoff: date | None, days: int | None, today: date | None) -> date | None:
+    """The later of the two bounds of :func:`filter_since`, if there is any."""
+    bounds = [as_date(cutoff)] if cutoff else []
     if days:
         if days < 0 or today is None:
             raise ValueError("days must be positive and needs today's date")
-        rows = filter_period(rows, column, start=as_date(today) - timedelta(days=days))
-    return filter_period(rows, column, start=cutoff)
+        bounds.append(as_date(today) - timedelta(days=days))
+    return max(bounds, default=None)
 
 
 def preview_rows(rows: DataFrame, n: int | None = None, order_by: str | None = None) -> DataFrame:

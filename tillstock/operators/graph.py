@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.operators.joins import join_on
-from tillstock.runtime.scratch import materialise, materialise_measured
+from tillstock.runtime.scratch import iterate
 
 
 def shortest_distances(edges: DataFrame) -> DataFrame:
@@ -16,19 +16,18 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
 
     A node on a cycle is paired with itself, at the length of its shortest cycle.
     """
-    farthest = F.expr("max(distance) as farthest")
-    direct = edges.selectExpr("src", "dst", "1 as distance").distinct()
-    known, measured = materialise_measured(direct, farthest)
-    covered = 1
-    while measured["farthest"] == covered:
+
+    def extend(known: DataFrame, steps: int) -> DataFrame | None:
         # A longer shortest path begins with a shortest path of exactly the covered length.
+        covered = 2**steps
         heads = known.where(f"distance = {covered}").selectExpr("src", "dst as via")
+        if heads.isEmpty():
+            return None
         tails = known.selectExpr("src as via", "dst", f"distance + {covered} as distance")
         paths = known.unionByName(heads.join(tails, "via").drop("via"))
-        shortest = paths.groupBy("src", "dst").agg(F.expr("min(distance) as distance"))
-        known, measured = materialise_measured(shortest, farthest)
-        covered *= 2
-    return known
+        return paths.groupBy("src", "dst").agg(F.expr("min(distance) as distance"))
+
+    return iterate(edges.selectExpr("src", "dst", "1 as distance").distinct(), extend, "paths")
 
 
 def expand_to_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,15 +39,16 @@ def expand_to_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     inner = edges.selectExpr("src as dst", "true as is_inner").distinct()
     flagged = join_on(edges, inner, ["dst"], "left")
-    walks = materialise(
-        flagged.selectExpr("src", "dst", "is_inner is null as at_leaf", "weight", "1 as depth")
-    )
-    covered = 1
-    # Heights have no gaps. If no finished node is as high as the covered length, none is higher,
-    # and the nodes that are still unfinished never will finish.
-    while _has_finished_node(walks, height=covered):
-        walks = materialise(_double_walks(walks))
-        covered *= 2
+    direct = flagged.selectExpr("src", "dst", "is_inner is null as at_leaf", "weight", "1 as depth")
+
+    def extend(walks: DataFrame, steps: int) -> DataFrame | None:
+        # Heights have no gaps. If no finished node is as high as the covered length, none is
+        # higher, and the nodes that are still unfinished never will finish.
+        if not _has_finished_node(walks, height=2**steps):
+            return None
+        return _double_walks(_cut_known_cycles(walks))
+
+    walks = iterate(direct, extend, "walks")
     circular = walks.where("not at_leaf").select("src").distinct()
     return join_on(walks.drop("at_leaf"), circular, ["src"], "left_anti"), circular
 
@@ -59,6 +59,15 @@ def _has_finished_node(walks: DataFrame, height: int) -> bool:
     return not nodes.where("finished").isEmpty()
 
 
+def _cut_known_cycles(walks: DataFrame) -> DataFrame:
+    """Leave a node that two walks lead back to with one walk, to itself, in place of all others."""
+    onward = walks.where("not at_leaf")
+    back = onward.selectExpr("dst as src", "src as dst")
+    looped = onward.join(back, ["src", "dst"], "left_semi").select("src").distinct()
+    loops = looped.selectExpr("src", "src as dst", "false as at_leaf", "0d as weight", "0 as depth")
+    return join_on(walks, looped, ["src"], "left_anti").unionByName(loops)
+
+
 def _double_walks(walks: DataFrame) -> DataFrame:
     """Continue each walk that stopped short of a leaf with the walks from where it stopped."""
     stopped = walks.where("not at_leaf").selectExpr(
@@ -85,9 +94,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where("src <> dst").selectExpr(
         "greatest(src, dst) as high", "least(src, dst) as low"
     )
-    links = materialise(downward.distinct())
-    while not _are_stars(links):
-        links = materialise(_small_star(_large_star(links)))
+    links = iterate(
+        downward.distinct(),
+        lambda links, _: None if _are_stars(links) else _small_star(_large_star(links)),
+        "components",
+    )
     centres = links.selectExpr("low as node", "low as component").distinct()
     return links.selectExpr("high as node", "low as component").unionByName(centres)
 

@@ -32,17 +32,11 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block: int = BLOCK_
         members.sparkSession,
         [
             lambda: materialise(supports.where(f"support >= {min_baskets}")),
-            lambda: materialise_measured(
-                sizes, F.expr("count(*) as baskets"), F.expr(f"count_if(size > {block}) as large")
-            ),
+            lambda: materialise_measured(sizes, F.expr("count(*) as baskets")),
         ],
     )
     members = join_on(members, frequent, ["item"], "left_semi")
-
-    if measured["large"]:
-        counts = _count_with_large(members, sizes.where(f"size > {block}"), min_baskets, block)
-    else:
-        counts = _count(_pairs_of_small(members))
+    counts = _count_candidates(members, sizes.where(f"size > {block}"), min_baskets, block)
 
     pairs = counts.where(f"baskets >= {min_baskets}")
     for side in "ab":
@@ -63,7 +57,7 @@ def _pairs_of_small(members: DataFrame) -> DataFrame:
     )
 
 
-def _count_with_large(
+def _count_candidates(
     members: DataFrame, large_sizes: DataFrame, min_baskets: int, block: int
 ) -> DataFrame:
     """Counts for a set of pairs that includes all those sharing ``min_baskets`` baskets."""

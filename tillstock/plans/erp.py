@@ -1,11 +1,12 @@
 """The inputs and default dates that plans share."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.reports import catalogue, outflow, sales, stock
-from tillstock.runtime.scratch import scratch_folder
+from tillstock.runtime.scratch import materialise, scratch_folder
 from tillstock.sources import ParquetSource, schemas
 
 # Plans report on the business year 2025 unless they are given other dates.
@@ -28,9 +29,10 @@ class Erp(ParquetSource):
         """The postings that count for stock."""
         return stock.stock_movements(self.read(schemas.LEDGER))
 
-    def variants_on_hand(self) -> DataFrame:
-        """Each variant of the stock report once."""
-        return stock.variants_on_hand(self.read(schemas.LEDGER))
+    def variants_on_hand(self, *attributes: str) -> DataFrame:
+        """Each variant of the stock report once, with its product and the named attributes."""
+        parts = stock.stock_parts(self.read(schemas.LEDGER), ["product", *attributes])
+        return stock.variants_on_hand(materialise(parts))
 
     def stock(self) -> DataFrame:
         """The stock report."""
@@ -40,9 +42,10 @@ class Erp(ParquetSource):
         """Every effective sale and return."""
         return outflow.outflow_movements(self.read(schemas.LEDGER))
 
-    def outflow(self) -> DataFrame:
-        """The outflow report."""
-        return outflow.outflow_by_variant(self.read(schemas.LEDGER), catalogue.read_dimension(self))
+    def outflow(self, attributes: Sequence[str] = outflow.FIRST_VALUES) -> DataFrame:
+        """The outflow report, with the given attributes from the ledger."""
+        ledger, dimension = self.read(schemas.LEDGER), catalogue.read_dimension(self)
+        return outflow.outflow_by_variant(ledger, dimension, attributes)
 
     def valuation(self) -> DataFrame:
         """The catalogue's valuation of its stock."""

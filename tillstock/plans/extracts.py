@@ -1,14 +1,22 @@
 """Plans that find, read, decode and copy source tables."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.jobs import dumps
 from tillstock.operators import decoding, filters
+from tillstock.operators.joins import stack
+from tillstock.operators.profile import column_profile
 from tillstock.plans.erp import YEAR_END, Erp, output_folder
+from tillstock.runtime.threads import run_together
+from tillstock.sinks import layouts
+from tillstock.sinks.csv import export_report
+from tillstock.sinks.serving import publish_export
 from tillstock.sources import inventory, scans, schemas
 from tillstock.vocabulary import RETURN_STATUS, SALE_STATUSES
 
@@ -120,3 +128,21 @@ def export_matched_tables(
     erp = Erp(spark, data_dir)
     tables = dumps.matching_tables(erp, search)
     return dumps.export_tables(erp, output_folder(spark, dest), tables, limit).drop("size_bytes")
+
+
+def serving_table_profile(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Export the outflow and the stock, serve both from a new database, and profile each column."""
+    erp, folder = Erp(spark, data_dir), output_folder(spark, dest)
+    database = f"serving_{uuid.uuid4().hex}"
+    spark.sql(f"create database {database} location {{home}}", home=f"{folder}/{database}")
+
+    def serve(table: str, report: DataFrame, layout: layouts.Layout) -> DataFrame:
+        export_report(report, f"{folder}/exports/{table}", layout)
+        served = publish_export(spark, f"{folder}/exports/{table}", f"{database}.{table}")
+        return column_profile(served).selectExpr(f"'{table}' as table_name", "*")
+
+    publications = [
+        partial(serve, "saida_grade", erp.outflow(), layouts.OUTFLOW),
+        partial(serve, "estoque_grade", erp.stock(), layouts.STOCK),
+    ]
+    return stack(*run_together(spark, publications))

@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.jobs.outflow_refresh import OutflowStore, refresh_outflow
+from tillstock.jobs.sales_lines import run_sales_line_fact
 from tillstock.plans.erp import Erp, output_folder
 from tillstock.reports import merchandising, outflow, reconciliation, returns
+from tillstock.reports.catalogue import read_dimension
 from tillstock.sinks import layouts
 from tillstock.sinks.csv import export_report
 from tillstock.sources.schemas import LEDGER, ORDERS, PRODUCTS
@@ -39,28 +41,28 @@ def cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outflow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts, totals and mean ratios of the outflow report."""
-    return outflow.outflow_summary(Erp(spark, data_dir).outflow())
+    return outflow.outflow_summary(Erp(spark, data_dir).outflow(["product"]))
 
 
 def margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost and profit net of returns by group, subgroup and brand, with subtotals."""
-    return merchandising.margin_rollup(Erp(spark, data_dir).outflow())
+    return merchandising.margin_rollup(Erp(spark, data_dir).outflow(["product"]))
 
 
 def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by their cumulative share of net revenue."""
-    return merchandising.abc_classes(Erp(spark, data_dir).outflow())
+    return merchandising.abc_classes(Erp(spark, data_dir).outflow(["product"]))
 
 
 def top_products_by_group(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The most profitable products of each group in each month."""
-    return merchandising.top_products_by_group(Erp(spark, data_dir).outflow(), places)
+    return merchandising.top_products_by_group(Erp(spark, data_dir).outflow(["product"]), places)
 
 
 def size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each size's share of sales beside its share of stock, per product group."""
     erp = Erp(spark, data_dir)
-    return merchandising.size_curve(erp.outflow(), erp.stock())
+    return merchandising.size_curve(erp.read(LEDGER), read_dimension(erp))
 
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
@@ -70,7 +72,7 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> Da
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return rate of each brand and size, beside the brand's own."""
-    return returns.return_rates(Erp(spark, data_dir).outflow())
+    return returns.return_rates(Erp(spark, data_dir).outflow(["product", "size"]))
 
 
 def return_to_sale_match(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
@@ -89,4 +91,10 @@ def order_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily takings against the outflow's revenue at catalogue prices."""
     erp = Erp(spark, data_dir)
-    return reconciliation.daily_revenue_reconciliation(erp.order_measures(), erp.outflow())
+    sold = erp.outflow(["product"])
+    return reconciliation.daily_revenue_reconciliation(erp.order_measures(), sold)
+
+
+def sales_line_fact(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Store each sold line with its share of its order's net amount, to the cent."""
+    return run_sales_line_fact(Erp(spark, data_dir), output_folder(spark, dest))

@@ -36,9 +36,7 @@ def replenishment_plan(
 ) -> DataFrame:
     """Purchase quantities per variant from forecast demand, size curves and stock on hand."""
     erp = Erp(spark, data_dir)
-    return replenishment.replenishment_plan(
-        erp.stock_movements(), erp.outflow_movements(), erp.read(PRODUCTS), as_of, weeks
-    )
+    return replenishment.replenishment_plan(erp.read(LEDGER), erp.read(PRODUCTS), as_of, weeks)
 
 
 def product_group_suggestion(

@@ -18,9 +18,9 @@ def period_report(
     end: date | None = date(2025, 11, 30),
     dest: str | None = None,
 ) -> DataFrame:
-    """Store the sales report of a period, and list every number in its sections."""
+    """Store and export the sales report of a period, and list every number in its sections."""
     folder = output_folder(spark, dest)
-    return report_cells(run_period_report(Erp(spark, data_dir), folder, start, end, export=False))
+    return report_cells(run_period_report(Erp(spark, data_dir), folder, start, end))
 
 
 def daily_detail(spark: SparkSession, data_dir: str) -> DataFrame:

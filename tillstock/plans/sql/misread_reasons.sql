@@ -1,7 +1,11 @@
 with findings as (
     select 'missed_return' as finding, *
-    from postings
+    from postings p
     where reason not like '%DEVOLUÇÃO%' and strip_accents(reason) like '%DEVOLUCAO%'
+        and not exists (
+            select 1 from postings c
+            where c.reason like '%CANC%' and c.order_number is not distinct from p.order_number
+        )
     union all
     select 'missed_sale', *
     from postings

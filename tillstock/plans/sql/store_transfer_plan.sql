@@ -1,8 +1,9 @@
-with changes as (
-    select variant, store, delta, 0 as sold from stock_movements
+with kardex as (select * from kardex where coalesce(data_movimento <= date '2025-12-31', true)),
+changes as (
+    select variant, store, delta, 0 as sold from {stock_movements}
     union all
     select variant, store, 0, case when kind = 'VENDA' then quantity else -quantity end
-    from outflow_movements
+    from {outflow_movements}
     where date '2025-12-31' - day between 0 and 27
 ),
 stores as (

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.jobs.stock_report import run_stock_report
 from tillstock.plans.erp import MID_YEAR, YEAR_END, Erp, output_folder
-from tillstock.reports import reconciliation, stock, stock_health, stock_history
+from tillstock.reports import reconciliation, stock, stock_health, stock_history, store_books
 from tillstock.reports.catalogue import read_dimension
+from tillstock.sources.schemas import LEDGER, PRODUCTS
 
 
 def stock_by_variant(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
@@ -17,13 +18,13 @@ def stock_by_variant(spark: SparkSession, data_dir: str, dest: str | None = None
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's real movements, without stock counts and doubled opening entries."""
-    movements = Erp(spark, data_dir).stock_movements()
-    return movements.select("seq", "store", "product", "variant", "day", "delta")
+    return Erp(spark, data_dir).stock_movements()
 
 
 def stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts and total units of the stock report."""
-    return stock.stock_summary(Erp(spark, data_dir).stock())
+    erp = Erp(spark, data_dir)
+    return stock.stock_summary(stock.value_stock(erp.variants_on_hand(), read_dimension(erp)))
 
 
 def stock_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,7 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_cover(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Days of cover and sell-through per variant, from the last 90 days of sales."""
-    erp = Erp(spark, data_dir)
-    return stock_health.stock_cover(erp.stock_movements(), erp.outflow_movements(), as_of)
+    return stock_health.stock_cover(Erp(spark, data_dir).read(LEDGER), as_of)
 
 
 def dead_stock(
@@ -59,7 +59,7 @@ def dead_stock(
 ) -> DataFrame:
     """Stock that has long been unsold, with the money tied up in it."""
     erp = Erp(spark, data_dir)
-    return stock_health.dead_stock(erp.stock(), erp.outflow_movements(), as_of, unsold_since)
+    return stock_health.dead_stock(erp.read(LEDGER), read_dimension(erp), as_of, unsold_since)
 
 
 def stock_ageing(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
@@ -69,7 +69,7 @@ def stock_ageing(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) ->
 
 def broken_size_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product colours that are still on sale but have run out of some sizes."""
-    return stock_health.broken_size_grids(Erp(spark, data_dir).variants_on_hand())
+    return stock_health.broken_size_grids(Erp(spark, data_dir).variants_on_hand("colour", "size"))
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,22 +81,28 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_batch_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each purchase batch has sold, and how much value is left."""
     erp = Erp(spark, data_dir)
-    return stock_health.purchase_batch_sell_through(
-        erp.valuation(), erp.variants_on_hand(), erp.outflow_movements()
-    )
+    return stock_health.purchase_batch_sell_through(erp.read(LEDGER), erp.valuation())
 
 
 def stock_turnover(spark: SparkSession, data_dir: str, year: int = YEAR_END.year) -> DataFrame:
     """A year's stock turns and profit on stock, by product group and brand."""
     erp = Erp(spark, data_dir)
-    movements, dimension = erp.stock_movements(), read_dimension(erp)
-    return stock_health.stock_turnover(movements, erp.outflow(), dimension, year)
+    return stock_health.stock_turnover(erp.read(LEDGER), read_dimension(erp), year)
 
 
 def store_transfer_plan(
     spark: SparkSession, data_dir: str, as_of: date = YEAR_END, days: int = 28
 ) -> DataFrame:
     """Units to move from stores that hold too many of a variant to stores that are selling it."""
+    return stock_health.store_transfer_plan(Erp(spark, data_dir).read(LEDGER), as_of, days)
+
+
+def stock_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's monthly statement from opening to closing stock, in units and at cost."""
     erp = Erp(spark, data_dir)
-    movements, outflows = erp.stock_movements(), erp.outflow_movements()
-    return stock_health.store_transfer_plan(movements, outflows, as_of, days)
+    return store_books.stock_roll_forward(erp.read(LEDGER), erp.read(PRODUCTS))
+
+
+def stock_count_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each physical count against the store's book stock, showing shrinkage and surplus."""
+    return store_books.stock_count_variance(Erp(spark, data_dir).read(LEDGER))

@@ -58,6 +58,7 @@ def product_dimension(
 
 def read_dimension(source: Source) -> DataFrame | None:
     """The dimension of whichever catalogue tables a source has; None without the products."""
+    source.check(optional=CATALOGUE)
     products, groups, brands, subgroups = map(source.read_if_present, CATALOGUE)
     return None if products is None else product_dimension(products, groups, brands, subgroups)
 

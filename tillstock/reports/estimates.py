@@ -21,8 +21,8 @@ _REGISTER_BITS = 14
 # shards, so that a group found in all tasks does not have all its sketches meet in one.
 _SHARD = "pmod(spark_partition_id(), 256) as shard"
 
-# Quantiles are off by at most one in this many ranks.
-_RANK_ACCURACY = 2000
+# A shard is summed up by this many evenly spaced quantiles, each off by at most one step.
+_QUANTILE_STEPS = 1000
 
 
 def monthly_outflow_sketches(outflows: DataFrame) -> DataFrame:
@@ -55,14 +55,29 @@ def outflow_distincts(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
-    """The median and the 90th and 99th percentiles of a sale's value, per month and status."""
-    quantiles = f"approx_percentile(valor_final, array(0.5, 0.9, 0.99), {_RANK_ACCURACY})"
+    """The median and the 90th and 99th percentiles of a sale's value, per month and status.
+
+    Each shard's quantiles stand for equal parts of its orders, so the last step ranks a bounded
+    number of weighted values per group. The result is off by at most 0.2% of the ranks.
+    """
+    ranks = [step / _QUANTILE_STEPS for step in range(1, _QUANTILE_STEPS + 1)]
+    steps = f"approx_percentile(valor_final, array{tuple(ranks)}, {_QUANTILE_STEPS})"
+    group = "partition by month_start, status"
     return (
         classify_orders(orders)
         .where("is_sale and day is not null and valor_final is not null")
-        .groupBy(month_start(), "status")
-        .agg(F.expr("count(*) as orders"), F.expr(f"{quantiles} as found"))
-        .selectExpr("* except (found)", "found[0] as p50", "found[1] as p90", "found[2] as p99")
+        .select(month_start(), "status", "valor_final", F.expr(_SHARD))
+        .groupBy("month_start", "status", "shard")
+        .agg(F.expr("count(*) as weight"), F.expr(f"{steps} as steps"))
+        .selectExpr("month_start", "status", "weight", "explode(steps) as value")
+        .selectExpr(
+            "*", f"sum(weight) over ({group} order by value) / sum(weight) over ({group}) as rank"
+        )
+        .groupBy("month_start", "status")
+        .agg(
+            F.expr(f"sum(weight) div {_QUANTILE_STEPS} as orders"),
+            *[F.expr(f"min(if(rank >= {p / 100}, value, null)) as p{p}") for p in (50, 90, 99)],
+        )
     )
 
 

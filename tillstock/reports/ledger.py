@@ -1,5 +1,7 @@
 """The stock ledger in the reports' terms."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +47,8 @@ def postings(ledger: DataFrame) -> DataFrame:
     derived["variant"] = variant_key("cod_grade", "codigo_produto")
     derived["lacks_variant"] = is_blank("cod_grade")
     return searchable.withColumns(derived).withColumnsRenamed(_NAMES)
+
+
+def ledger_as_of(ledger: DataFrame, day: date) -> DataFrame:
+    """The ledger without the rows dated after ``day``. Undated rows stay."""
+    return ledger.where(f"data_movimento is null or data_movimento <= date'{day}'")

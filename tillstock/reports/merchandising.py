@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.aggregates import total
+from tillstock.functions.aggregates import first_known, total
 from tillstock.functions.dates import month_start
 from tillstock.functions.numbers import MONEY, QUANTITY, ratio, ratio_if_positive, safe_ratio
 from tillstock.operators.joins import stack
 from tillstock.operators.pairs import frequent_pairs
 from tillstock.operators.running import running_rank, running_sum, with_running
+from tillstock.reports.catalogue import enrich_with_product
+from tillstock.reports.movements import IS_STOCK, all_movements, report_rows
 from tillstock.reports.outflow import IS_SALE, SELLS_GOODS, net_total
+from tillstock.reports.stock import IS_PLACEHOLDER
 
 HIERARCHY = ("group_name", "subgroup", "brand")
 _AMOUNTS = ("revenue", "cost", "profit")
@@ -80,14 +83,16 @@ def top_products_by_group(outflow: DataFrame, places: int = 10) -> DataFrame:
     ).where(f"place <= {places}")
 
 
-def size_curve(outflow: DataFrame, stock: DataFrame) -> DataFrame:
+def size_curve(ledger: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each size's share of its product group's sales, beside its share of the group's stock."""
-    both = stack(
-        outflow.select("group_name", "size", "kind", "quantity"),
-        stock.select("group_name", "size", "balance"),
+    rows = report_rows(
+        all_movements(ledger, "seq", "day", "user_name", "size"), first_known("size")
+    )
+    listed = rows.where(
+        f"size is not null and not ({IS_STOCK} and {IS_PLACEHOLDER} and balance = 0)"
     )
     sizes = (
-        both.where("size is not null")
+        enrich_with_product(listed, dimension)
         .groupBy("group_name", "size")
         .agg(
             total("quantity", QUANTITY, "sold", where=IS_SALE),

@@ -1,5 +1,7 @@
 """Units sold and returned per variant, day and user, valued at catalogue prices."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillstock.functions.numbers import (
 from tillstock.operators.joins import join_on
 from tillstock.reports.catalogue import enrich_with_product, price_or_zero
 from tillstock.reports.ledger import postings
+from tillstock.runtime.scratch import materialise
 from tillstock.vocabulary import RETURN, SALE
 
 OUTFLOW_KEY = ("variant", "day", "user_name", "kind")
@@ -31,15 +34,26 @@ IS_SALE = f"kind = '{SALE}'"
 IS_RETURN = f"kind = '{RETURN}'"
 SELLS_GOODS = f"{IS_SALE} and quantity > 0"
 
-_CARRIED = (
-    "seq store product variant description colour size day time_of_day user_name order_number"
+CONCERNS_CANCELLATION = "(is_cancellation or is_withdrawal or is_return)"
+
+# What a row of the outflow takes from its first movement that has a value.
+FIRST_VALUES = ("store", "product", "description", "colour", "size", "time_of_day")
+MOVEMENT_COLUMNS = ("seq", "store", "product", "variant", "day", "user_name", "order_number")
+RULE_COLUMNS = (
+    "order_number units_in units_out is_till_sale is_withdrawal is_return is_cancellation"
 ).split()
 
 
+def _carried(rows: DataFrame) -> list[str]:
+    return [column for column in rows.columns if column in (*MOVEMENT_COLUMNS, *FIRST_VALUES)]
+
+
 def till_sales(rows: DataFrame) -> DataFrame:
     """The sales over the counter among postings, which stand even if their order is cancelled."""
     sold = rows.where("is_till_sale")
-    return sold.selectExpr(*_CARRIED, f"'{SALE}' as kind", "zeroifnull(units_out) as quantity")
+    return sold.selectExpr(
+        *_carried(rows), f"'{SALE}' as kind", "zeroifnull(units_out) as quantity"
+    )
 
 
 def voidable_movements(rows: DataFrame) -> DataFrame:
@@ -51,7 +65,7 @@ def voidable_movements(rows: DataFrame) -> DataFrame:
         rows.where(f"{on_credit} or is_return")
         .selectExpr("*", f"explode({kinds}) as kind")
         .where("kind is not null")
-        .selectExpr(*_CARRIED, "kind", quantity)
+        .selectExpr(*_carried(rows), "kind", quantity)
     )
 
 
@@ -65,10 +79,15 @@ def exclude_cancelled(movements: DataFrame, cancelled: DataFrame) -> DataFrame:
     return join_on(movements, cancelled, ["order_number"], "left_anti")
 
 
-def outflow_movements(ledger: DataFrame) -> DataFrame:
-    """Every effective sale and return. Till sales, most of the ledger, bypass the join."""
-    rows = postings(ledger)
-    standing = exclude_cancelled(voidable_movements(rows), cancelled_numbers(rows))
+def outflow_movements(ledger: DataFrame, columns: Sequence[str] = MOVEMENT_COLUMNS) -> DataFrame:
+    """Every effective sale and return: ``kind``, ``quantity`` and the given ``columns``.
+
+    One pass stores the few postings that cancel or can be cancelled. Till sales, most of the
+    ledger, come from a second pass and bypass the join.
+    """
+    rows = postings(ledger).selectExpr(*dict.fromkeys([*columns, *RULE_COLUMNS]))
+    concerned = materialise(rows.where(CONCERNS_CANCELLATION))
+    standing = exclude_cancelled(voidable_movements(concerned), cancelled_numbers(concerned))
     return till_sales(rows).unionByName(standing)
 
 
@@ -76,7 +95,7 @@ def cancelled_orders(ledger: DataFrame) -> DataFrame:
     """Each cancelled order with its cancellations and the number of rows that they void."""
     return (
         postings(ledger)
-        .where("is_cancellation or is_withdrawal or is_return")
+        .where(CONCERNS_CANCELLATION)
         .groupBy("order_number")
         .agg(
             F.expr("count_if(is_cancellation) as cancel_rows"),
@@ -89,14 +108,12 @@ def cancelled_orders(ledger: DataFrame) -> DataFrame:
 
 def outflow_totals(movements: DataFrame) -> DataFrame:
     """Quantities per key with the first known attributes. Rows without day or user drop out."""
+    attributes = [column for column in FIRST_VALUES if column in movements.columns]
     return (
         movements.where("day is not null and user_name is not null")
         .groupBy(*OUTFLOW_KEY)
-        .agg(
-            total("quantity", QUANTITY),
-            *map(first_known, ["store", "product", "description", "colour", "size"]),
-            first_known("time_of_day", "first_time"),
-        )
+        .agg(total("quantity", QUANTITY), *map(first_known, attributes))
+        .withColumnRenamed("time_of_day", "first_time")
     )
 
 
@@ -124,9 +141,12 @@ def value_outflow(movements: DataFrame, dimension: DataFrame | None) -> DataFram
     return valued.selectExpr(*[column for column in OUTFLOW_COLUMNS if column in valued.columns])
 
 
-def outflow_by_variant(ledger: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
-    """The outflow report. Attributes that the dimension lacks are left out."""
-    return value_outflow(outflow_movements(ledger), dimension)
+def outflow_by_variant(
+    ledger: DataFrame, dimension: DataFrame | None = None, attributes: Sequence[str] = FIRST_VALUES
+) -> DataFrame:
+    """The outflow report, with the ledger's ``attributes`` and those that the dimension has."""
+    columns = ["seq", "variant", "day", "user_name", *attributes]
+    return value_outflow(outflow_movements(ledger, columns), dimension)
 
 
 def net_total(column: str, data_type: str, name: str | None = None) -> Column:

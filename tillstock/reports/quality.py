@@ -13,6 +13,7 @@ from tillstock.operators.graph import connected_components
 from tillstock.operators.joins import join_on, stack
 from tillstock.operators.running import running_min, running_rank, with_running
 from tillstock.reports.ledger import postings
+from tillstock.reports.outflow import exclude_cancelled
 from tillstock.runtime.scratch import materialise
 
 # Classes of the days from a movement to its posting.
@@ -70,13 +71,18 @@ def misread_reasons(ledger: DataFrame) -> DataFrame:
     """Per month, the rows that the outflow misreads because of how their reason is spelled.
 
     Returns typed without accents and oddly spaced till sales are missed, and a word such as
-    ALCANCE cancels an order. ``first_seq`` points to an example.
+    ALCANCE cancels an order. A return of a cancelled order would be voided however it were
+    spelled, and is not counted. ``first_seq`` points to an example.
     """
-    findings = ", ".join(f"if({rule}, '{name}', null)" for name, rule in _MISREADINGS.items())
+    rules = {**_MISREADINGS, "cancellation": "is_cancellation"}
+    findings = ", ".join(f"if({rule}, '{name}', null)" for name, rule in rules.items())
+    columns = "seq day order_number units_in units_out".split()
+    explained = postings(ledger).selectExpr(*columns, f"explode(array({findings})) as finding")
+    found = materialise(explained.where("finding is not null"))
+    cancelled = found.where("finding = 'cancellation'").select("order_number").distinct()
     return (
-        postings(ledger)
-        .selectExpr("*", f"explode(array({findings})) as finding")
-        .where("finding is not null")
+        exclude_cancelled(found.where("finding = 'missed_return'"), cancelled)
+        .unionByName(found.where("finding not in ('missed_return', 'cancellation')"))
         .groupBy("finding", month_start())
         .agg(
             F.expr("count(*) as row_count"),

@@ -1,5 +1,7 @@
 """Units on hand and their value per variant, from the whole ledger with all stores pooled."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tillstock.functions.numbers import QUANTITY
 from tillstock.operators.joins import join_on
 from tillstock.reports.catalogue import enrich_with_product, price_or_zero
 from tillstock.reports.ledger import postings
+from tillstock.runtime.scratch import materialise
 from tillstock.vocabulary import PLACEHOLDER
 
 STOCK_COLUMNS = (
@@ -18,8 +21,14 @@ STOCK_COLUMNS = (
 # What a variant takes from its first and from its last movement that has a value.
 FIRST_VALUES = ("store", "product", "description", "colour", "size")
 LAST_VALUES = {"user_name": "last_user", "time_of_day": "last_time"}
+ATTRIBUTES = (*FIRST_VALUES, *LAST_VALUES)
+
+MOVEMENT_COLUMNS = ("seq", "store", "product", "variant", "day")
+OPENING_KEY = ("posted_under", "can_be_superseded")
+PART_KEY = ("variant", *OPENING_KEY)
 
 MOVES_GOODS = "(units_in > 0 or units_out > 0)"
+COUNTS_FOR_STOCK = f"(not is_stock_count and {MOVES_GOODS} is true)"
 CAN_BE_SUPERSEDED = "(opens_product and product is not null)"
 DELTA = f"cast(zeroifnull(units_in) - zeroifnull(units_out) as {QUANTITY})"
 IS_PLACEHOLDER = f"contains(variant, '{PLACEHOLDER}')"
@@ -40,19 +49,24 @@ def real_movements(ledger: DataFrame) -> DataFrame:
     return keep_real_movements(drop_stock_counts(postings(ledger)))
 
 
-def drop_superseded_openings(rows: DataFrame) -> DataFrame:
+def drop_superseded_openings(rows: DataFrame, openings: DataFrame | None = None) -> DataFrame:
     """Drop a product's own opening entries if its variants were opened too, which repeats them.
 
-    Only opening entries are joined. The rest of the ledger passes without a shuffle.
+    Only opening entries are joined; one pass stores them, unless a stored table with all of them
+    is given as ``openings``. The rest of the ledger passes without a shuffle.
     """
-    opened_by_variant = rows.where("opens_variant").select("product").distinct()
-    standing = join_on(rows.where(CAN_BE_SUPERSEDED), opened_by_variant, ["product"], "left_anti")
+    if openings is None:
+        openings = materialise(rows.where("opens_product or opens_variant"))
+    by_variant = openings.where("opens_variant").select("product").distinct()
+    standing = join_on(openings.where(CAN_BE_SUPERSEDED), by_variant, ["product"], "left_anti")
     return rows.where(f"not {CAN_BE_SUPERSEDED}").unionByName(standing)
 
 
-def stock_movements(ledger: DataFrame) -> DataFrame:
-    """The postings that count for stock."""
-    return drop_superseded_openings(real_movements(ledger))
+def stock_movements(ledger: DataFrame, columns: Sequence[str] = MOVEMENT_COLUMNS) -> DataFrame:
+    """The postings that count for stock: ``product``, ``delta`` and the given SQL ``columns``."""
+    needed = dict.fromkeys([*columns, "product", "delta", "opens_product", "opens_variant"])
+    standing = drop_superseded_openings(real_movements(ledger).selectExpr(*needed))
+    return standing.drop("opens_product", "opens_variant")
 
 
 def floored_balance() -> Column:
@@ -60,16 +74,56 @@ def floored_balance() -> Column:
     return F.expr(f"greatest({total_sql('delta', QUANTITY)}, 0) as balance")
 
 
-def stock_balance(movements: DataFrame, order: str = "seq") -> DataFrame:
-    """Each variant's balance, with the first and last known values in ledger order.
+def stock_parts(ledger: DataFrame, attributes: Collection[str] = ATTRIBUTES) -> DataFrame:
+    """The ledger summed in one pass into *parts*, from which stock is put together.
 
-    Movements that are partly summed already have an ``order`` per column, like ``{column}_seq``.
+    A variant has one part per product code that it was posted under, with that product's opening
+    entries apart because they may be superseded. A part holds its total, and its first and last
+    ``attributes`` with their place in the ledger. Postings that do not count for stock make up one
+    part without a variant, so that the audit needs no pass of its own.
     """
-    return movements.groupBy("variant").agg(
-        floored_balance(),
-        *[first_known(c, order=order.format(column=c)) for c in FIRST_VALUES],
-        *[last_known(c, name, order.format(column=c)) for c, name in LAST_VALUES.items()],
-        F.expr("max(day) as last_day"),
+    keys = {"variant": "variant", "posted_under": "product", "can_be_superseded": CAN_BE_SUPERSEDED}
+    counted = {name: F.expr(f"if({COUNTS_FOR_STOCK}, {sql}, null)") for name, sql in keys.items()}
+    firsts = [column for column in FIRST_VALUES if column in attributes]
+    lasts = [column for column in LAST_VALUES if column in attributes]
+    return (
+        postings(ledger)
+        .withColumns(counted)
+        .groupBy(*PART_KEY)
+        .agg(
+            total(DELTA, QUANTITY, "delta"),
+            F.expr("max(day) as day"),
+            F.expr("bool_or(opens_variant) as opens_variant"),
+            F.expr("count(*) as postings"),
+            F.expr("count_if(is_stock_count) as stock_counts"),
+            F.expr("count_if(lacks_variant) as filled_keys"),
+            *map(first_known, firsts),
+            *map(last_known, lasts),
+            *[F.expr(f"min(nvl2({column}, seq, null)) as {column}_seq") for column in firsts],
+            *[F.expr(f"max(nvl2({column}, seq, null)) as {column}_seq") for column in lasts],
+        )
+    )
+
+
+def superseded_by(parts: DataFrame) -> DataFrame:
+    """The keys of the product openings that these parts supersede."""
+    opened = parts.where("opens_variant and posted_under is not null")
+    return opened.selectExpr("posted_under", "true as can_be_superseded").distinct()
+
+
+def stock_balance(parts: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Each variant's balance, with the first and last known values of its standing parts."""
+    openings = join_on(parts.where("can_be_superseded"), superseded, OPENING_KEY, "left_anti")
+    held = parts.columns
+    return (
+        openings.unionByName(parts.where("not can_be_superseded"))
+        .groupBy("variant")
+        .agg(
+            floored_balance(),
+            *[first_known(c, order=f"{c}_seq") for c in FIRST_VALUES if c in held],
+            *[last_known(c, name, f"{c}_seq") for c, name in LAST_VALUES.items() if c in held],
+            F.expr("max(day) as last_day"),
+        )
     )
 
 
@@ -78,9 +132,9 @@ def drop_empty_placeholders(balances: DataFrame) -> DataFrame:
     return balances.where(f"balance > 0 or not {IS_PLACEHOLDER}")
 
 
-def variants_on_hand(ledger: DataFrame) -> DataFrame:
-    """One row per variant of the stock report, before the catalogue is joined."""
-    return drop_empty_placeholders(stock_balance(stock_movements(ledger)))
+def variants_on_hand(parts: DataFrame) -> DataFrame:
+    """One row per variant of the stock report, from all stored :func:`stock_parts`."""
+    return drop_empty_placeholders(stock_balance(parts, superseded_by(parts)))
 
 
 def value_stock(balances: DataFrame, dimension: DataFrame | None) -> DataFrame:
@@ -96,7 +150,7 @@ def value_stock(balances: DataFrame, dimension: DataFrame | None) -> DataFrame:
 
 def stock_by_variant(ledger: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
     """The stock report. Attributes that the dimension lacks are left out."""
-    return value_stock(variants_on_hand(ledger), dimension)
+    return value_stock(variants_on_hand(materialise(stock_parts(ledger))), dimension)
 
 
 def stock_summary(stock: DataFrame) -> DataFrame:
@@ -114,9 +168,9 @@ def stock_summary(stock: DataFrame) -> DataFrame:
 def stock_by_store(movements: DataFrame) -> DataFrame:
     """Each store's share of a variant's stock, with the deficits that pooling hides."""
     stores = movements.groupBy("store", "variant").agg(total("delta", QUANTITY, "net_units"))
-    pooled = "sum(net_units) over (partition by variant)"
-    return stores.selectExpr(
-        "*",
-        "greatest(net_units, 0) as balance",
-        f"cast(greatest({pooled}, 0) as {QUANTITY}) as pooled_balance",
+    stores = materialise(stores)
+    pooled = stores.groupBy("variant").agg(
+        F.expr(f"greatest({total_sql('net_units', QUANTITY)}, 0) as pooled_balance")
     )
+    shares = stores.selectExpr("*", "greatest(net_units, 0) as balance")
+    return join_on(shares, pooled, ["variant"], "inner")

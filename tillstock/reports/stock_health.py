@@ -1,18 +1,19 @@
 """Whether the stock on hand is the right stock: its cover, age, gaps and placement."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.aggregates import total
+from tillstock.functions.aggregates import first_known, total, total_sql
 from tillstock.functions.numbers import COUNT, MONEY, QUANTITY, ratio, ratio_if_positive
-from tillstock.operators.filters import filter_period
 from tillstock.operators.joins import stack
+from tillstock.operators.running import running_min, running_sum, with_running
 from tillstock.reports.catalogue import enrich_with_product, first_registered
-from tillstock.reports.outflow import SELLS_GOODS, net_total
-from tillstock.reports.stock import floored_balance, stock_balance
-from tillstock.reports.stock_history import month_end_stock
+from tillstock.reports.ledger import ledger_as_of
+from tillstock.reports.movements import IS_STOCK, all_movements, outflow_only, report_rows
+from tillstock.reports.outflow import SELLS_GOODS, add_profitability, net_total
+from tillstock.reports.stock import floored_balance
 
 AGE_LIMITS = (30, 90, 180)
 
@@ -22,17 +23,15 @@ def _sell_through(on_hand: str) -> Column:
     return F.when(F.expr("net_sold > 0"), ratio("net_sold", f"net_sold + {on_hand}")).otherwise(0.0)
 
 
-def _last_days(outflows: DataFrame, as_of: date, days: int) -> DataFrame:
-    return filter_period(outflows, "day", as_of - timedelta(days=days - 1), as_of)
+def _stock_and_recent_sales(ledger: DataFrame, as_of: date, days: int, *columns: str) -> DataFrame:
+    is_recent = f"datediff(date'{as_of}', day) between 0 and {days - 1}"
+    return all_movements(ledger, "day", *columns).where(f"{IS_STOCK} or {is_recent}")
 
 
-def stock_cover(
-    movements: DataFrame, outflows: DataFrame, as_of: date, days: int = 90
-) -> DataFrame:
+def stock_cover(ledger: DataFrame, as_of: date, days: int = 90) -> DataFrame:
     """How long each variant's stock lasts at the net sales rate of the last ``days``."""
-    recent = _last_days(outflows, as_of, days).select("variant", "kind", "quantity")
     variants = (
-        stack(movements.select("variant", "delta"), recent)
+        _stock_and_recent_sales(ledger, as_of, days)
         .groupBy("variant")
         .agg(
             floored_balance(),
@@ -52,19 +51,25 @@ def stock_cover(
     )
 
 
-def dead_stock(stock: DataFrame, outflows: DataFrame, as_of: date, unsold_since: date) -> DataFrame:
+def dead_stock(
+    ledger: DataFrame, dimension: DataFrame, as_of: date, unsold_since: date
+) -> DataFrame:
     """Rows of the stock report that hold units and have not sold since ``unsold_since``."""
-    last_sales = (
-        outflows.where(SELLS_GOODS).groupBy("variant").agg(F.expr("max(day) as last_sale_day"))
-    )
-    return (
-        stock.where("balance > 0")
-        .join(last_sales, "variant", "left")
-        .where(f"last_sale_day is null or last_sale_day < date'{unsold_since}'")
-        .selectExpr(
-            *"variant product group_name brand balance cost_value last_sale_day".split(),
-            f"datediff(date'{as_of}', last_sale_day) as idle_days",
+    unsold = (
+        all_movements(ledger, "seq", "day")
+        .groupBy("variant")
+        .agg(
+            floored_balance(),
+            first_known("product", order=f"if({IS_STOCK}, seq, null)"),
+            F.expr(f"max(if({SELLS_GOODS}, day, null)) as last_sale_day"),
         )
+        .where(f"balance > 0 and (last_sale_day >= date'{unsold_since}') is not true")
+    )
+    return enrich_with_product(unsold, dimension).selectExpr(
+        *"variant product group_name brand balance".split(),
+        "balance * zeroifnull(unit_cost) as cost_value",
+        "last_sale_day",
+        f"datediff(date'{as_of}', last_sale_day) as idle_days",
     )
 
 
@@ -108,15 +113,15 @@ def broken_size_grids(variants: DataFrame) -> DataFrame:
     )
 
 
-def purchase_batch_sell_through(
-    valuation: DataFrame, variants: DataFrame, outflows: DataFrame
-) -> DataFrame:
+def purchase_batch_sell_through(ledger: DataFrame, valuation: DataFrame) -> DataFrame:
     """What has sold and what is left of each purchase batch.
 
     A product registered more than once has its ledger figures counted in its first batch only.
     """
     per_product = (
-        stack(variants.select("product", "balance"), outflows.select("product", "kind", "quantity"))
+        all_movements(ledger, "seq")
+        .groupBy("variant", "kind", outflow_only("product").alias("sold_as"))
+        .agg(floored_balance(), total("quantity", QUANTITY), first_known("product"))
         .groupBy("product")
         .agg(net_total("quantity", QUANTITY, "net_sold"), total("balance", QUANTITY, "on_hand"))
     )
@@ -135,27 +140,27 @@ def purchase_batch_sell_through(
     )
 
 
-def stock_turnover(
-    movements: DataFrame, outflow: DataFrame, dimension: DataFrame, year: int
-) -> DataFrame:
+def stock_turnover(ledger: DataFrame, dimension: DataFrame, year: int) -> DataFrame:
     """How hard each group and brand works its stock in a year.
 
     ``turns`` is the cost of the goods sold over the mean month-end stock at cost, and
     ``profit_per_stock`` is their profit over it. Both are net of returns.
     """
-    first, last = date(year, 1, 1), date(year, 12, 31)
-    month_ends = month_end_stock(movements, first, last)
-    held = month_ends.groupBy("variant").agg(total("balance", QUANTITY, "unit_months"))
-    products = stock_balance(movements).select("variant", "product")
-    stocked = enrich_with_product(held.join(products, "variant"), dimension).selectExpr(
-        "group_name", "brand", "unit_months * unit_cost as value_months"
+    by_month_end = [
+        f"(day > last_day(date'{year}-{month}-1')) is not true" for month in range(1, 13)
+    ]
+    balances = [total_sql(f"if({moved}, delta, null)", QUANTITY) for moved in by_month_end]
+    unit_months = " + ".join(f"greatest({balance}, 0)" for balance in balances)
+    rows = report_rows(
+        all_movements(ledger, "seq", "day", "user_name").where(f"{IS_STOCK} or year(day) = {year}"),
+        F.expr(f"cast({unit_months} as {QUANTITY}) as unit_months"),
+        F.expr(f"bool_or({by_month_end[-1]}) as has_moved"),
     )
-    sold = filter_period(outflow, "day", first, last)
     return (
-        stack(stocked, sold.select("group_name", "brand", "kind", "cost", "profit"))
+        add_profitability(enrich_with_product(rows.where("has_moved"), dimension))
         .groupBy("group_name", "brand")
         .agg(
-            F.expr("double(zeroifnull(sum(value_months))) / 12 as mean_stock_cost"),
+            F.expr("double(zeroifnull(sum(unit_months * unit_cost))) / 12 as mean_stock_cost"),
             net_total("cost", MONEY, "cost_of_sales"),
             net_total("profit", MONEY),
         )
@@ -168,33 +173,36 @@ def stock_turnover(
     )
 
 
-def store_transfer_plan(
-    movements: DataFrame, outflows: DataFrame, as_of: date, days: int = 28
-) -> DataFrame:
+def store_transfer_plan(ledger: DataFrame, as_of: date, days: int = 28) -> DataFrame:
     """Whole units to move between stores, so that each holds what it sold in the last ``days``.
 
     A variant's surpluses and its shortfalls are each laid end to end, largest first, and every
     stretch where the two lines overlap is one transfer. So there are fewer transfers than stores
-    and no pairs of stores are formed. A variant's window holds one row per store.
+    and no pairs of stores are formed. Rows dated after ``as_of`` play no part.
     """
-    recent = _last_days(outflows, as_of, days).select("variant", "store", "kind", "quantity")
     stores = (
-        stack(movements.select("variant", "store", "delta"), recent)
+        _stock_and_recent_sales(ledger_as_of(ledger, as_of), as_of, days, "store")
         .where("store is not null")
         .groupBy("variant", "store")
         .agg(floored_balance(), net_total("quantity", QUANTITY, "net_sold"))
         .selectExpr("variant", "store", "bigint(floor(balance - greatest(net_sold, 0))) as spare")
         .where("spare <> 0")
+        .selectExpr("variant", "store", "spare > 0 as gives", "abs(spare) as units")
     )
-    largest_first = "over (partition by variant order by abs(spare) desc, store)"
-    given, taken = (f"sum(greatest({units}, 0)) {largest_first}" for units in ("spare", "-spare"))
-    lined_up = stores.selectExpr("*", f"if(spare > 0, {given}, {taken}) as reach")
-
-    backwards = "over (partition by variant order by reach desc)"
-    stretches = lined_up.selectExpr(
+    largest_first = [F.desc("units"), "store"]
+    lined_up = with_running(stores, ["variant", "gives"], largest_first, end=running_sum("units"))
+    span = "struct(end - units as start, store)"
+    sides = f"if(gives, {span}, null) as gift", f"if(gives, null, {span}) as need"
+    spans = lined_up.selectExpr("variant", "end", "gives", *sides)
+    # Walking backwards, the lowest span seen on either line is the one that covers this end.
+    backwards = [F.desc("end"), "gives"]
+    ends = with_running(
+        spans, ["variant"], backwards, giver=running_min("gift"), taker=running_min("need")
+    )
+    stretches = ends.selectExpr(
         "variant",
-        f"last(if(spare > 0, store, null), true) {backwards} as from_store",
-        f"last(if(spare < 0, store, null), true) {backwards} as to_store",
-        f"reach - lead(reach, 1, 0) {backwards} as units",
+        "giver.store as from_store",
+        "taker.store as to_store",
+        "end - greatest(giver.start, taker.start) as units",
     )
     return stretches.where("units > 0").dropna()

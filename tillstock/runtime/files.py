@@ -1,7 +1,6 @@
 """Folder listings and small notes, on any file system that the session can reach."""
 
 import json
-from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -38,12 +37,20 @@ def _visible_entries(spark: SparkSession, folder: str) -> dict:
     return {name: entry for name, entry in entries.items() if not name.startswith(("_", "."))}
 
 
-def mean_file_size(spark: SparkSession, folders: Iterable[str]) -> float:
-    """The mean number of bytes in the files below some folders."""
-    located = [locate(spark, folder) for folder in folders]
-    contents = [system.getContentSummary(location) for system, location in located]
-    count = sum(content.getFileCount() for content in contents)
-    return sum(content.getLength() for content in contents) / max(count, 1)
+def stamps(spark: SparkSession, folder: str) -> dict[str, list[int]]:
+    """For each of a folder's :func:`names`, figures that change when anything below it does."""
+    system, _ = locate(spark, folder)
+    return {
+        name: [entry.getModificationTime(), system.getContentSummary(entry.getPath()).getLength()]
+        for name, entry in _visible_entries(spark, folder).items()
+    }
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    (system, location), (_, new_location) = locate(spark, path), locate(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"{path} could not be renamed to {new_path}")
 
 
 def same_place(spark: SparkSession, first: str, second: str) -> bool:

@@ -5,34 +5,31 @@ its true size. Each one gets a new folder, which is removed when the application
 """
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstock.runtime.files import locate
 
-_choosing_root = threading.Lock()
-
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may go without."""
+    """The folder named by ``spark.checkpoint.dir``; only a one-process session may go without."""
     context = spark.sparkContext
-    with _choosing_root:
-        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if shared:
-            return shared.rstrip("/")
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstock-"))
-        return context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts as long as the application."""
-    folder = f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{scratch_root(spark)}/tillstock-{purpose}-{uuid.uuid4().hex}"
     system, location = locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
@@ -46,9 +43,7 @@ def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield own_folder
     finally:
-        system, location = locate(spark, own_folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        _remove(spark, own_folder)
 
 
 def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -65,3 +60,28 @@ def materialise_measured(
     """:func:`materialise`, taking named aggregates of the rows in the same pass."""
     observation = Observation()
     return materialise(rows.observe(observation, *measures), folder), observation.get
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame, int], DataFrame | None], purpose: str
+) -> DataFrame:
+    """Store ``rows``, then what ``step`` makes of the stored table, until it gives None.
+
+    ``step`` also gets the number of steps so far. Each table is removed once the next is complete.
+    """
+    spark = rows.sparkSession
+    own_folder = scratch_folder(spark, purpose)
+    current = materialise(rows, own_folder)
+    for steps in count():
+        following = step(current, steps)
+        if following is None:
+            return current
+        superseded, own_folder = own_folder, scratch_folder(spark, purpose)
+        current = materialise(following, own_folder)
+        _remove(spark, superseded)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)

@@ -14,7 +14,7 @@ from tillstock.functions.text import guard_text, unguard_text
 from tillstock.runtime import files
 from tillstock.runtime.literals import no_rows
 from tillstock.sinks.layouts import Layout, apply_layout, order_report
-from tillstock.sinks.tables import replacing
+from tillstock.sinks.tables import replace_output
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -25,7 +25,6 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -40,7 +39,8 @@ def write_csv(rows: DataFrame, path: str, decimals: int | None = None, bom: bool
     if bom:
         headings = [BYTE_ORDER_MARK + headings[0], *headings[1:]]
     cells = rows.select([_cell(field, decimals) for field in rows.schema]).toDF(*headings)
-    replacing(cells, path).options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(path)
+    options = {"maxRecordsPerFile": ROWS_PER_FILE, "lineSep": "\n", **_DIALECT}
+    replace_output(cells, path, lambda writer, folder: writer.options(**options).csv(folder))
 
 
 def _cell(field: StructField, decimals: int | None) -> Column:

@@ -1,11 +1,13 @@
 """How each report looks when it leaves for a spreadsheet: its labels, order and number format."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstock.functions.numbers import COUNT, MONEY, PRICE, QUANTITY
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -13,6 +15,7 @@ class Layout:
 
     ``labels`` maps columns to headings, in output order. A leading ``-`` in ``order_by`` sorts
     downward. ``guarded`` columns get an apostrophe so that spreadsheets keep them as text.
+    ``types`` lists the columns of each type other than text.
     """
 
     labels: Mapping[str, str]
@@ -20,6 +23,13 @@ class Layout:
     guarded: tuple[str, ...] = ()
     decimals: int | None = None
     bom: bool = False
+    types: Mapping[str, str] = field(default_factory=dict)
+
+    def type_of(self, column: str) -> str:
+        """The type that a column has before it is exported."""
+        return next(
+            (kind for kind, names in self.types.items() if column in names.split()), "string"
+        )
 
 
 def order_report(rows: DataFrame, order_by: tuple[str, ...]) -> DataFrame:
@@ -120,16 +130,47 @@ _WEEKDAY_COLUMNS = (
     "weekday net items orders discount surcharge returns credit avg_item avg_order gross".split()
 )
 
+_SALES_TYPES = {
+    "date": "day start_day end_day",
+    COUNT: "orders total",
+    QUANTITY: "items",
+    MONEY: "net avg_item avg_order discount surcharge gross returns credit sales net_sales",
+}
+_STOCK_TYPES = {
+    "date": "last_day",
+    COUNT: "store",
+    QUANTITY: "balance",
+    PRICE: "unit_cost unit_price",
+    "decimal(37,7)": "cost_value retail_value",
+}
+_OUTFLOW_TYPES = {
+    "date": "day",
+    COUNT: "store",
+    QUANTITY: "quantity",
+    PRICE: "unit_cost unit_price",
+    MONEY: "revenue cost profit",
+    "double": "markup margin_ratio",
+}
+_VALUATION_TYPES = {
+    "date": "registered_on",
+    COUNT: "code",
+    PRICE: "unit_cost unit_price",
+    MONEY: "cost_value",
+    "double": "quantity retail_value",
+}
+
 
 def _sales_layout(labels: Mapping[str, str], *order_by: str) -> Layout:
-    return Layout(labels, order_by, decimals=2, bom=True)
+    return Layout(labels, order_by, decimals=2, bom=True, types=_SALES_TYPES)
 
 
 DAILY_SALES = _sales_layout(_SALES_LABELS, "day")
 SELLER_DAILY = _sales_layout(_SELLER_LABELS, "day", "seller")
-STOCK = Layout(_STOCK_LABELS, order_by=("variant",), guarded=("size",))
-OUTFLOW = Layout(_OUTFLOW_LABELS, guarded=("size",))
-VALUATION = Layout(_VALUATION_LABELS, order_by=("code",), bom=True)
+STOCK = Layout(_STOCK_LABELS, order_by=("variant",), guarded=("size",), types=_STOCK_TYPES)
+OUTFLOW = Layout(
+    _OUTFLOW_LABELS, ("variant", "day", "user_name", "kind"), ("size",), types=_OUTFLOW_TYPES
+)
+VALUATION = Layout(_VALUATION_LABELS, order_by=("code",), bom=True, types=_VALUATION_TYPES)
 
 PERIOD_SECTIONS = {
     "parameters": _sales_layout(
@@ -146,3 +187,10 @@ PERIOD_SECTIONS = {
     "order_counters": _sales_layout({"metric": "Métrica", "total": "Qtde"}, "position"),
     "seller_ranking": _sales_layout(_SELLER_LABELS, "-net_sales", "seller"),
 }
+
+
+def layout_with(headings: Collection[str]) -> Layout:
+    """The report layout that has all these headings, or else one that takes them as plain text."""
+    known = [STOCK, OUTFLOW, VALUATION, *PERIOD_SECTIONS.values()]
+    fitting = (layout for layout in known if set(headings) <= set(layout.labels.values()))
+    return next(fitting, Layout({heading: heading for heading in headings}))

@@ -12,9 +12,8 @@ from tillstock.operators.joins import stack
 from tillstock.operators.merge import without_keys
 from tillstock.runtime import files
 from tillstock.runtime.literals import no_rows, schema_of
-from tillstock.runtime.scratch import passing_folder
+from tillstock.runtime.scratch import materialise_measured, passing_folder
 from tillstock.runtime.threads import run_together
-from tillstock.sinks.tables import write_table
 
 # The number of the period that holds a day, such as 2025, 202503 or 20250314.
 GRAINS = {
@@ -23,8 +22,8 @@ GRAINS = {
     "day": "year({day}) * 10000 + month({day}) * 100 + day({day})",
 }
 
-# Partitions whose files average less than this are compacted when they are rewritten.
-SMALL_FILE_BYTES = 16 << 20
+# Each partition's columns and number of rows, which hold for as long as its files are unchanged.
+_CONTENTS = "_contents.json"
 
 # Lists the partitions that are being rewritten, so that it shows if one of them is lost.
 _REWRITING = "_rewriting.json"
@@ -42,10 +41,6 @@ class Partitioning:
         """Add the partition column."""
         return rows.withColumn(self.name, F.expr(self.sql))
 
-    def among(self, partitions: Collection[int]) -> str:
-        """A condition on the partition column."""
-        return f"{self.name} in ({', '.join(map(str, sorted(partitions))) or 'null'})"
-
 
 def by_period(grain: str = "month", column: str = "day") -> Partitioning:
     """One partition per year, month or day. Null days go to partition 0."""
@@ -92,22 +87,30 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of some. With a schema, no table means no rows."""
-        name = self.partitioning.name
-        if self.schema is None:
-            rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
-        elif self.exists():
-            rows = self.spark.read.schema(f"{self.schema}, {name} int").parquet(self.path)
-        else:
-            return no_rows(self.spark, self.schema)
-        if partitions is not None:
-            rows = rows.where(self.partitioning.among(partitions))
-        return rows.drop(name)
+        schema, stored = self.schema or self._stored_schema(), self._stored_partitions()
+        chosen = sorted(stored if partitions is None else stored.intersection(partitions))
+        if not chosen:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._folder, chosen))
 
     def count(self) -> int:
-        """The number of rows, from the files' footers. Fails if any file is unreadable."""
-        if not self.exists():
-            return 0
-        return self.spark.read.schema("_nothing int").parquet(self.path).count()
+        """The number of rows. Opens only changed partitions, and fails on a damaged one."""
+        contents = self._contents()
+        uncounted = [name for name, known in contents.items() if "rows" not in known]
+        if uncounted:
+            column = self.partitioning.name
+            reader = self.spark.read.schema(f"_nothing int, {column} int").option(
+                "basePath", self.path
+            )
+            footers = reader.parquet(*[f"{self.path}/{name}" for name in uncounted])
+            counts = {
+                f"{column}={number}": rows
+                for number, rows in footers.groupBy(column).count().collect()
+            }
+            for name in uncounted:
+                contents[name]["rows"] = counts.get(name, 0)
+            files.write_note(self.spark, f"{self.path}/{_CONTENTS}", contents)
+        return sum(known["rows"] for known in contents.values())
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return their number."""
@@ -139,12 +142,8 @@ class PartitionedTable:
     def staged(self, rows: DataFrame) -> Iterator[Change]:
         """``rows`` computed once, as a :class:`Change` that lasts for the ``with`` block."""
         with passing_folder(self.spark, "change") as folder:
-            census = write_table(rows, f"{folder}/rows", *self._census())
-            yield Change(self.spark.read.schema(rows.schema).parquet(f"{folder}/rows"), **census)
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` would fall into."""
-        return rows.agg(*self._census()).first().partitions
+            stored, census = materialise_measured(rows, *self._census(), folder=folder)
+            yield Change(stored, **census)
 
     def replace_keys(self, change: Change, keys: Sequence[str], rows: DataFrame) -> None:
         """Make ``rows`` all that is stored under the keys found in ``change``."""
@@ -160,12 +159,8 @@ class PartitionedTable:
             self._rewrite(touched, kept, rows)
 
     def _rewrite(self, partitions: set[int], kept: DataFrame, added: DataFrame) -> None:
-        if files.mean_file_size(self.spark, map(self._folder, partitions)) < SMALL_FILE_BYTES:
-            placed = self._gathered(stack(kept, added))
-        else:
-            placed = stack(self.partitioning.place(kept), self._gathered(added))
         self._note_rewriting(partitions)
-        written = self._write(placed, "overwrite")
+        written = self._write(self._gathered(stack(kept, added)), "overwrite")
         self._empty(partitions.difference(written["partitions"]), like=kept)
         self._note_rewriting(())
 
@@ -180,6 +175,30 @@ class PartitionedTable:
             raise ValueError(f"{self.path} is not a table partitioned as {prefix}...")
         return {int(name.removeprefix(prefix)) for name in names}
 
+    def _contents(self) -> dict[str, dict]:
+        """What is known of each partition's folder; of one changed since, only its new stamp."""
+        noted = files.read_note(self.spark, f"{self.path}/{_CONTENTS}") or {}
+        return {
+            name: noted[name] if noted.get(name, {}).get("stamp") == stamp else {"stamp": stamp}
+            for name, stamp in files.stamps(self.spark, self.path).items()
+        }
+
+    def _stored_schema(self) -> str:
+        """Every column of any partition. Only the files of unknown partitions are opened."""
+        contents = self._contents()
+        columns = dict(column for known in contents.values() for column in known.get("columns", ()))
+        unknown = [f"{self.path}/{name}" for name in contents if "columns" not in contents[name]]
+        if unknown or not contents:
+            reader = self.spark.read.option("mergeSchema", True)
+            columns.update(reader.parquet(*unknown or [self.path]).dtypes)
+        return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+    def _note_columns(self, partitions: Collection[int], rows: DataFrame) -> None:
+        contents = self._contents()
+        for partition in partitions:
+            contents[f"{self.partitioning.name}={partition}"]["columns"] = rows.dtypes
+        files.write_note(self.spark, f"{self.path}/{_CONTENTS}", contents)
+
     def _intact_partitions(self) -> set[int]:
         if lost := self.lost_partitions():
             raise RuntimeError(f"{self.path} lost partitions {sorted(lost)} and must be rebuilt")
@@ -204,14 +223,20 @@ class PartitionedTable:
         writer = placed.observe(observation, *self._census()).write.mode(mode)
         writer = writer.partitionBy(self.partitioning.name)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        return observation.get
+        written = observation.get
+        if self.schema is None and mode == "overwrite" and written["partitions"]:
+            self._note_columns(written["partitions"], placed.drop(self.partitioning.name))
+        return written
 
     def _empty(self, partitions: Collection[int], like: DataFrame) -> None:
         """Dynamic overwrite passes over a partition that gets no rows, so each is written alone."""
         if partitions:
             nothing = no_rows(self.spark, schema_of(like))
-            folders = map(self._folder, partitions)
-            run_together(self.spark, [partial(write_table, nothing, folder) for folder in folders])
+            writes = [
+                partial(nothing.write.parquet, self._folder(p), "overwrite") for p in partitions
+            ]
+            run_together(self.spark, writes)
+            self._note_columns(partitions, nothing)
 
     def _add_columns(self, like: DataFrame) -> None:
         """Have columns that came without any row appear in a table that declares no schema."""

@@ -1,27 +1,52 @@
-"""Parquet tables that are written whole."""
+"""Outputs that are written whole, and that a failed run leaves as they were."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from tillstock.runtime import files
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier Spark output at ``path``, and refuses anything else."""
-    spark = rows.sparkSession
+def require_output_or_nothing(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier Spark output."""
     if not files.exists(spark, f"{path}/_SUCCESS"):
         foreign = [name for name in files.names(spark, path) if not name.startswith("part-")]
         if foreign:
             raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an output")
-    return rows.write.mode("overwrite")
+
+
+def replace_output(
+    rows: DataFrame, path: str, save: Callable[[DataFrameWriter, str], None]
+) -> None:
+    """Have ``save`` write ``rows`` beside ``path``, and put them in its place once complete.
+
+    The new and the earlier output change places, so the earlier one stays at hand in the hidden
+    standby folder until the next run writes there.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    parent, slash, name = path.rpartition("/")
+    standby = f"{parent}{slash}.{name}.standby"
+    for folder in (path, standby):
+        require_output_or_nothing(spark, folder)
+    save(rows.write.mode("overwrite"), standby)
+
+    moves = [(standby, path)]
+    if files.exists(spark, path):
+        aside = f"{standby}-{uuid.uuid4().hex}"
+        moves = [(path, aside), *moves, (aside, standby)]
+    for old, new in moves:
+        files.rename(spark, old, new)
+    spark.catalog.refreshByPath(path)
 
 
 def write_table(rows: DataFrame, path: str, *measures: Column) -> dict:
     """Make ``rows`` the whole table at ``path``, taking named aggregates in the same pass."""
     if not measures:
-        replacing(rows, path).parquet(path)
+        replace_output(rows, path, DataFrameWriter.parquet)
         return {}
     observation = Observation()
-    replacing(rows.observe(observation, *measures), path).parquet(path)
+    replace_output(rows.observe(observation, *measures), path, DataFrameWriter.parquet)
     return observation.get
 
 

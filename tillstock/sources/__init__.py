@@ -1,7 +1,8 @@
 """Where the ERP tables come from: a Parquet folder, the live database or given DataFrames."""
 
 from tillstock.sources.base import FrameSource, Source, SourceError
+from tillstock.sources.decoded import DecodedSource
 from tillstock.sources.jdbc import JdbcSource
 from tillstock.sources.parquet import ParquetSource
 
-__all__ = ["FrameSource", "JdbcSource", "ParquetSource", "Source", "SourceError"]
+__all__ = ["DecodedSource", "FrameSource", "JdbcSource", "ParquetSource", "Source", "SourceError"]

@@ -2,13 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, StructType
 
+from tillstock.operators.filters import filter_period
 from tillstock.runtime.threads import run_together
-from tillstock.sources.schemas import SCHEMAS
+from tillstock.sources.schemas import DAY_COLUMNS, SCHEMAS
+
+Day = date | None
 
 _INTEGERS_BY_WIDTH = ["byte", "short", "integer", "long"]
 
@@ -22,6 +26,8 @@ class Source(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        self._schemas: dict[str, StructType] = {}
+        self._checked: set[str] = set()
 
     @abstractmethod
     def table_names(self) -> list[str]:
@@ -33,16 +39,28 @@ class Source(ABC):
 
     def stored_schema(self, table: str) -> StructType:
         """The columns and types of :meth:`read_stored`, without reading any rows."""
-        return self.read_stored(table).schema
+        if table not in self._schemas:
+            self._schemas[table] = self._inspect(table)
+        return self._schemas[table]
 
     def has(self, table: str) -> bool:
         """Whether the table exists. One that exists but cannot be read is an error later."""
         return table in self.table_names()
 
-    def read(self, table: str) -> DataFrame:
-        """An ERP table with its declared columns and types, or any other table as stored."""
-        self._require(table)
-        return self._read_declared(table) if table in SCHEMAS else self.read_stored(table)
+    def read(self, table: str, start: Day = None, end: Day = None) -> DataFrame:
+        """An ERP table with its declared columns and types, or any other table as stored.
+
+        Raises if a declared column is missing or mistyped. A fact table can be bounded to the days
+        from ``start`` to ``end``, both included.
+        """
+        if (start or end) and table not in DAY_COLUMNS:
+            raise SourceError(f"table {table} has no day to bound")
+        if table not in SCHEMAS:
+            self._require(table)
+            return self.read_stored(table)
+        self._check_table(table)
+        rows = self._read_declared(table, start, end)
+        return filter_period(rows, DAY_COLUMNS.get(table), start, end)
 
     def read_if_present(self, table: str) -> DataFrame | None:
         """:meth:`read`, or None for a missing table."""
@@ -57,7 +75,11 @@ class Source(ABC):
         if not self.has(table):
             raise SourceError(f"the source has no table {table}")
 
-    def _read_declared(self, table: str) -> DataFrame:
+    def _inspect(self, table: str) -> StructType:
+        return self.read_stored(table).schema
+
+    def _read_declared(self, table: str, start: Day, end: Day) -> DataFrame:
+        """The declared columns of at least the rows within the given days."""
         return self.read_stored(table).to(StructType.fromDDL(SCHEMAS[table]))
 
     def _can_read_as(self, stored: DataType, declared: DataType) -> bool:
@@ -71,6 +93,8 @@ class Source(ABC):
         return stored == declared
 
     def _check_table(self, table: str) -> None:
+        if table in self._checked:
+            return
         self._require(table)
         stored = {field.name.lower(): field.dataType for field in self.stored_schema(table)}
         faults = []
@@ -84,6 +108,7 @@ class Source(ABC):
                 )
         if faults:
             raise SourceError(f"table {table}: {'; '.join(faults)}")
+        self._checked.add(table)
 
 
 class FrameSource(Source):
@@ -106,5 +131,11 @@ class FrameSource(Source):
         self._require(table)
         return self._tables[table] if table in self._tables else self._others.read_stored(table)
 
-    def _read_declared(self, table: str) -> DataFrame:
-        return super()._read_declared(table) if table in self._tables else self._others.read(table)
+    def _inspect(self, table: str) -> StructType:
+        own = table in self._tables or not self._others
+        return super()._inspect(table) if own else self._others.stored_schema(table)
+
+    def _read_declared(self, table: str, start: Day, end: Day) -> DataFrame:
+        if table in self._tables:
+            return super()._read_declared(table, start, end)
+        return self._others.read(table, start, end)

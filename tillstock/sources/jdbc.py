@@ -1,19 +1,31 @@
 """ERP tables read from the live database, over several connections at once."""
 
+import logging
+import re
 import uuid
-from collections.abc import Mapping
-from datetime import date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timedelta
 from functools import cached_property
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StructType, TimestampNTZType
 
-from tillstock.sources.base import Source
-from tillstock.sources.schemas import CASH, KIT_LINES, LEDGER, ORDERS, PRODUCTS, SCHEMAS
+from tillstock.sources.base import Day, Source
+from tillstock.sources.schemas import (
+    CASH,
+    DAY_COLUMNS,
+    KIT_LINES,
+    LEDGER,
+    ORDERS,
+    PRODUCTS,
+    SCHEMAS,
+)
 
 # The number or time column by whose ranges each large table is divided among connections.
+# Any other table is divided by its first such column.
 SPLIT_COLUMNS = {
     LEDGER: "seq",
     ORDERS: "numero_pedido",
@@ -25,6 +37,14 @@ SPLIT_COLUMNS = {
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
+# How databases word a text that does not fit the connection's charset, with its SQL states.
+_CHARSET_TROUBLE = re.compile(
+    r"transliterat|malformed string|MalformedInput|UnmappableCharacter|SQLState:\s*(22021|2C000)",
+    re.IGNORECASE,
+)
+
+log = logging.getLogger(__name__)
+
 
 class JdbcSource(Source):
     """A database behind a JDBC URL. ``options`` are those of Spark's JDBC reader."""
@@ -55,6 +75,19 @@ class JdbcSource(Source):
             self._charset_option,
         )
 
+    def in_first_charset(
+        self, charsets: Sequence[str], copy: Callable[["JdbcSource"], Any]
+    ) -> tuple[Any, str]:
+        """What ``copy`` gives with the first charset that reads all its text, and that charset."""
+        for charset in charsets:
+            try:
+                return copy(self.with_charset(charset)), charset
+            except Exception as error:
+                if charset == charsets[-1] or not _CHARSET_TROUBLE.search(str(error)):
+                    raise
+                log.warning("the text does not fit charset %s", charset)
+        raise ValueError("there is no charset to try")
+
     def table_names(self) -> list[str]:
         return list(self._user_tables)
 
@@ -65,26 +98,46 @@ class JdbcSource(Source):
     def read_stored(self, table: str) -> DataFrame:
         return self._open(table, self._ranges(table))
 
-    def stored_schema(self, table: str) -> StructType:
+    def _inspect(self, table: str) -> StructType:
         return self._open(table, ranges=None).schema
 
     def _open(self, table: str, ranges: list[str] | None) -> DataFrame:
         reader, url = self.spark.read, self._options["url"]
         return _lower_case(reader.jdbc(url, table, predicates=ranges, properties=self._options))
 
-    def _ranges(self, table: str) -> list[str] | None:
-        """One condition per connection. Together they take every row once, nulls included."""
-        column = self._split_columns.get(table)
+    def _split_column(self, table: str) -> str | None:
+        if table in self._split_columns:
+            return self._split_columns[table]
+        ordered = (NumericType, DateType, TimestampNTZType)
+        return next(
+            (f.name for f in self.stored_schema(table) if isinstance(f.dataType, ordered)), None
+        )
+
+    def _ranges(self, table: str, start: Day = None, end: Day = None) -> list[str] | None:
+        """One condition per connection. Together they take every row once, nulls included.
+
+        They are cut so as to share out evenly the rows within the given days.
+        """
+        column = self._split_column(table)
         if column is None or self._connections < 2:
             return None
-        low, high = self.query(f"select min({column}) lo, max({column}) hi from {table}").first()
+        within = ["1 = 1"]
+        for relation, day in ((">=", start), ("<", end and end + timedelta(days=1))):
+            if day:
+                dated_by = self.stored_schema(table)[DAY_COLUMNS[table]]
+                midnight = "" if isinstance(dated_by.dataType, DateType) else " 00:00:00"
+                within.append(f"{dated_by.name} {relation} '{day}{midnight}'")
+        extremes = f"min({column}) lo, max({column}) hi"
+        low, high = self.query(
+            f"select {extremes} from {table} where {' and '.join(within)}"
+        ).first()
         if low == high:
             return None
         steps = range(1, self._connections)
         cuts = [_literal(low + (high - low) * step // self._connections) for step in steps]
         return [
             f"({column} < {cuts[0]} or {column} is null)",
-            *[f"{column} >= {start} and {column} < {end}" for start, end in pairwise(cuts)],
+            *[f"{column} >= {lower} and {column} < {upper}" for lower, upper in pairwise(cuts)],
             f"{column} >= {cuts[-1]}",
         ]
 
@@ -104,9 +157,9 @@ class JdbcSource(Source):
                 self.spark.conf.unset(key)
         return sorted({row.tableName.strip().lower() for row in listed})
 
-    def _read_declared(self, table: str) -> DataFrame:
+    def _read_declared(self, table: str, start: Day, end: Day) -> DataFrame:
         declared = StructType.fromDDL(SCHEMAS[table])
-        return self.read_stored(table).select(
+        return self._open(table, self._ranges(table, start, end)).select(
             [F.col(field.name).cast(field.dataType) for field in declared]
         )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.runtime import files
-from tillstock.sources.base import Source
+from tillstock.sources.base import Day, Source
 from tillstock.sources.schemas import SCHEMAS
 
 _SUFFIX = ".parquet"
@@ -30,5 +30,5 @@ class ParquetSource(Source):
     def read_stored(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path_of(table))
 
-    def _read_declared(self, table: str) -> DataFrame:
+    def _read_declared(self, table: str, start: Day, end: Day) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path_of(table))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstock.functions.aggregates import total
 from tillstock.functions.dates import month_start
 from tillstock.functions.numbers import QUANTITY
+from tillstock.runtime import files
 from tillstock.sinks.partitioned import PartitionedTable, by_period
 from tillstock.sources.schemas import DAY_COLUMNS, LEDGER, SCHEMAS
 from tillstock.streaming.feeds import LiveTable, start
@@ -21,17 +22,36 @@ def stream_ledger_archive(ledger: DataFrame, folder: str, every: str | None = No
     archive = PartitionedTable(ledger.sparkSession, f"{folder}/table", by_month, SCHEMAS[LEDGER])
 
     def archive_batch(batch: DataFrame, _batch_id: int) -> None:
-        unseen = _not_archived(batch, archive.read()) if archive.exists() else batch
-        archive.append(_once_each(unseen))
+        archive.append(_once_each(_not_archived(batch, archive, f"{folder}/seq_ranges.json")))
 
     writer = ledger.writeStream.foreachBatch(archive_batch)
     return LiveTable(start(writer, folder, every), archive.read)
 
 
-def _not_archived(batch: DataFrame, archive: DataFrame) -> DataFrame:
-    # The bounds let Parquet skip the parts of the archive that cannot hold these rows.
-    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-    return batch.join(archive.where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+def _seq_ranges(rows: DataFrame, archive: PartitionedTable) -> dict[int, list[int]]:
+    months = rows.groupBy(F.expr(archive.partitioning.sql)).agg(F.min("seq"), F.max("seq"))
+    return {month: bounds for month, *bounds in months.collect()}
+
+
+def _not_archived(batch: DataFrame, archive: PartitionedTable, note: str) -> DataFrame:
+    """The new rows of a batch. Only months whose range of ``seq`` meets the batch's are opened.
+
+    The ranges are widened before the rows are stored, so they never claim too little.
+    """
+    arriving = _seq_ranges(batch, archive)
+    if not arriving:
+        return batch
+    noted = files.read_note(archive.spark, note) or _seq_ranges(archive.read(), archive)
+    stored = {int(month): bounds for month, bounds in noted.items()}
+    lowest, highest = min(map(min, arriving.values())), max(map(max, arriving.values()))
+    months = [month for month, (low, high) in stored.items() if low <= highest and lowest <= high]
+
+    for month, bounds in arriving.items():
+        both = [*bounds, *stored.get(month, ())]
+        stored[month] = [min(both), max(both)]
+    files.write_note(archive.spark, note, stored)
+    rivals = archive.read(months).where(F.col("seq").between(lowest, highest))
+    return batch.join(rivals, "seq", "left_anti")
 
 
 def _once_each(rows: DataFrame) -> DataFrame:

@@ -6,19 +6,24 @@ from tillstock.reports.ledger import postings
 from tillstock.reports.outflow import cancelled_numbers
 from tillstock.streaming.feeds import LiveTable, start
 
+SALTS = 32
+# All withdrawals without an order number are one order, which gets this many times the salts.
+_UNNUMBERED_FACTOR = 64
 
-def cancelled_withdrawals(ledger: DataFrame, salts: int = 8) -> DataFrame:
+
+def cancelled_withdrawals(ledger: DataFrame, salts: int = SALTS) -> DataFrame:
     """One row per withdrawal whose order has a cancellation, from a stream or a table.
 
     State is not rebalanced as a batch shuffle is, so an order's withdrawals are spread over
     ``salts`` join keys and its cancellation is sent to each. Null order numbers match each other.
     """
     order = ["order_number is null as unnumbered", "zeroifnull(order_number) as number"]
+    n_salts = f"nvl2(order_number, {salts}, {salts * _UNNUMBERED_FACTOR})"
     rows = postings(ledger)
     withdrawals = rows.where("is_withdrawal and not is_cancellation").selectExpr(
-        "*", *order, f"int(pmod(xxhash64(seq), {salts})) as salt"
+        "*", *order, f"int(pmod(xxhash64(seq), {n_salts})) as salt"
     )
-    every_salt = f"explode(sequence(0, {salts - 1})) as salt"
+    every_salt = f"explode(sequence(0, {n_salts} - 1)) as salt"
     cancelled = cancelled_numbers(rows).selectExpr(*order, every_salt)
     return withdrawals.join(cancelled, ["unnumbered", "number", "salt"]).selectExpr(
         "seq", "order_number", "product", "day", "units_out as quantity"
@@ -26,7 +31,7 @@ def cancelled_withdrawals(ledger: DataFrame, salts: int = 8) -> DataFrame:
 
 
 def stream_cancelled_withdrawals(
-    ledger: DataFrame, folder: str, salts: int = 8, every: str | None = None
+    ledger: DataFrame, folder: str, salts: int = SALTS, every: str | None = None
 ) -> LiveTable:
     """Append each notice to ``folder/table`` once, in the batch that brings its second half.
 

@@ -1,103 +1,128 @@
 """The outflow table fed by arriving ledger files.
 
 A cancellation can void a movement of any age, and with it a group's first values, so sums are
-not enough state. The movements themselves are kept in Parquet under the number of their batch,
-and each batch recomputes just the groups that it adds to or voids a part of.
+not enough state. The movements themselves are kept by period, and an index by order number tells
+which orders are cancelled and which groups hold their movements. A batch recomputes just the groups
+that it adds to or voids a part of, and opens only the periods and order ranges of those.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.operators.joins import join_on, stack
 from tillstock.reports import outflow
 from tillstock.reports.ledger import postings
 from tillstock.reports.outflow import OUTFLOW_KEY
-from tillstock.runtime import files
-from tillstock.runtime.literals import no_rows, schema_of
+from tillstock.runtime.literals import schema_of
+from tillstock.runtime.scratch import materialise, materialise_measured, passing_folder
 from tillstock.runtime.threads import run_together
-from tillstock.sinks.partitioned import PartitionedTable, by_period
-from tillstock.sinks.tables import write_table
+from tillstock.sinks.layered import COMPACT_EVERY, LayeredTable
+from tillstock.sinks.partitioned import PartitionedTable, Partitioning, by_period
 from tillstock.streaming.feeds import LiveTable, start
 
+# Orders with near numbers lie together. The ranges wrap around, which bounds their number.
+_BY_ORDER = Partitioning(
+    "order_range", "order_number", "nvl(int(pmod(order_number div 1048576, 1024)), -1)"
+)
+# A row of the index is a group with a voidable movement, or else the batch of a cancellation.
+_INDEX_KEY = ("order_number", *OUTFLOW_KEY)
+_INDEX_SCHEMA = (
+    "order_number bigint, variant string, day date, user_name string, kind string, "
+    "cancelled_in bigint"
+)
+
 
 def stream_outflow(
     ledger: DataFrame,
     dimension: DataFrame | None,
     folder: str,
     grain: str = "month",
+    compact_every: int = COMPACT_EVERY,
     every: str | None = None,
 ) -> LiveTable:
-    """Keep ``folder/table`` equal to the outflow report of all ledger rows that have arrived."""
-    spark, rows = ledger.sparkSession, postings(ledger)
-    schema = schema_of(outflow.value_outflow(outflow.till_sales(rows), dimension))
-    table = PartitionedTable(spark, f"{folder}/table", by_period(grain), schema)
-    keeper = _OutflowKeeper(spark, folder, table, dimension)
-    return LiveTable(start(rows.writeStream.foreachBatch(keeper.apply), folder, every), table.read)
+    """Keep the :class:`LayeredTable` at ``folder/table`` equal to the outflow report so far."""
+
+    def kept(name: str, partitioning: Partitioning, schema: str, keys: tuple) -> LayeredTable:
+        base = PartitionedTable(ledger.sparkSession, f"{folder}/{name}", partitioning, schema)
+        return LayeredTable(base, keys, compact_every)
+
+    columns = [*outflow.MOVEMENT_COLUMNS, *outflow.FIRST_VALUES, *outflow.RULE_COLUMNS]
+    rows = postings(ledger).select(*dict.fromkeys(columns))
+    rows = rows.where(f"is_till_sale or {outflow.CONCERNS_CANCELLATION}")
+    movements = _movements(rows)
+    report = outflow.value_outflow(movements, dimension)
+    keeper = _OutflowKeeper(
+        kept("movements", by_period(grain), schema_of(movements), ("day", "seq")),
+        kept("orders", _BY_ORDER, _INDEX_SCHEMA, _INDEX_KEY),
+        kept("table", by_period(grain), schema_of(report), OUTFLOW_KEY),
+        dimension,
+    )
+    query = start(rows.writeStream.foreachBatch(keeper.apply), folder, every)
+    return LiveTable(query, keeper.table.read)
+
+
+def _movements(rows: DataFrame) -> DataFrame:
+    """The sales and returns among postings that can show in the report, cancelled or not."""
+    return stack(
+        outflow.till_sales(rows).selectExpr("*", "false as is_voidable"),
+        outflow.voidable_movements(rows).selectExpr("*", "true as is_voidable"),
+    ).dropna(subset=OUTFLOW_KEY)
+
+
+def _order_ranges(condition: str) -> Column:
+    return F.expr(f"collect_set(if({condition}, {_BY_ORDER.sql}, null)) as ranges")
 
 
 @dataclass(frozen=True)
 class _OutflowKeeper:
-    spark: SparkSession
-    folder: str
-    table: PartitionedTable
+    movements: LayeredTable
+    orders: LayeredTable
+    table: LayeredTable
     dimension: DataFrame | None
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with a batch. Applying it again changes nothing."""
-        movements, (cancelled, within_reach) = run_together(
-            self.spark,
-            [
-                lambda: self._record_movements(batch, batch_id),
-                lambda: self._record_cancellations(batch, batch_id),
-            ],
-        )
-        is_new, voids = f"batch = {batch_id}", ["order_number", "is_voidable"]
-        voided = join_on(movements.where(within_reach), cancelled.where(is_new), voids, "left_semi")
-        touched = stack(movements.where(is_new), voided).selectExpr(*OUTFLOW_KEY).dropna()
-
-        with self.table.staged(touched.distinct()) as change:
-            nearby = movements.where(self.table.partitioning.among(change.partitions))
-            affected = join_on(nearby, change.rows, OUTFLOW_KEY, "left_semi")
-            standing = join_on(affected, cancelled, voids, "left_anti")
-            recomputed = outflow.value_outflow(standing, self.dimension)
-            self.table.replace_keys(change, OUTFLOW_KEY, recomputed)
-
-    def _record_movements(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's sales and returns, and give those of all batches so far."""
-        partitioning = self.table.partitioning
-        movements = partitioning.place(
-            stack(
-                outflow.till_sales(batch).selectExpr("*", "false as is_voidable"),
-                outflow.voidable_movements(batch).selectExpr("*", "true as is_voidable"),
+        with (
+            passing_folder(batch.sparkSession, "outflow-batch") as folder,
+            self.table.base.staged(self._record(batch, batch_id, folder)) as touched,
+        ):
+            nearby = self.movements.read(touched.partitions)
+            affected, found = materialise_measured(
+                join_on(nearby, touched.rows, OUTFLOW_KEY, "left_semi"),
+                _order_ranges("is_voidable"),
+                folder=f"{folder}/affected",
             )
+            cancelled = self.orders.read(found["ranges"]).where("cancelled_in is not null")
+            voids = cancelled.selectExpr("order_number", "true as is_voidable")
+            standing = join_on(affected, voids, voids.columns, "left_anti")
+            self.table.apply(
+                batch_id, outflow.value_outflow(standing, self.dimension), touched.rows
+            )
+
+    def _record(self, batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+        """Store a batch's movements and cancellations, and give the keys that they touch."""
+        rows, found = materialise_measured(batch, _order_ranges("is_cancellation"), folder=folder)
+        earlier = self.orders.read(found["ranges"]).where(f"cancelled_in < {batch_id}")
+        cancelled = materialise(
+            outflow.exclude_cancelled(
+                outflow.cancelled_numbers(rows), earlier.select("order_number")
+            ),
+            f"{folder}/cancelled",
         )
-        # Sorted by period, so that Parquet can skip the periods that a later batch leaves alone.
-        path = f"{self.folder}/movements/batch={batch_id}"
-        write_table(movements.sortWithinPartitions(partitioning.name), path)
-        return self._recorded("movements", schema_of(movements), up_to=batch_id)
-
-    def _record_cancellations(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Column]:
-        """Store the orders that a batch is the first to cancel.
-
-        Gives the cancelled orders of all batches, and a condition that the new ones meet and
-        by which Parquet can skip older orders.
-        """
-        schema = "order_number bigint"
-        earlier = self._recorded("cancelled", schema, up_to=batch_id - 1)
-        found = write_table(
-            outflow.exclude_cancelled(outflow.cancelled_numbers(batch), earlier),
-            f"{self.folder}/cancelled/batch={batch_id}",
-            F.expr("min(order_number) as lowest"),
-            F.expr("count_if(order_number is null) > 0 as has_null"),
+        movements = _movements(rows)
+        entries = stack(
+            movements.where("is_voidable").select(*_INDEX_KEY).distinct(),
+            cancelled.selectExpr("order_number", f"bigint({batch_id}) as cancelled_in"),
+        )
+        run_together(
+            batch.sparkSession,
+            [
+                lambda: self.movements.apply(batch_id, movements),
+                lambda: self.orders.apply(batch_id, entries),
+            ],
         )
-        within_reach = (F.col("order_number") >= found["lowest"]) | F.lit(found["has_null"])
-        cancelled = self._recorded("cancelled", schema, up_to=batch_id)
-        return cancelled.selectExpr("*", "true as is_voidable"), within_reach
-
-    def _recorded(self, name: str, schema: str, up_to: int) -> DataFrame:
-        path, numbered = f"{self.folder}/{name}", f"{schema}, batch bigint"
-        if not files.exists(self.spark, path):
-            return no_rows(self.spark, numbered)
-        return self.spark.read.schema(numbered).parquet(path).where(f"batch <= {up_to}")
+        indexed = self.orders.read(found["ranges"]).where("cancelled_in is null")
+        voided = join_on(indexed, cancelled, ["order_number"], "left_semi")
+        return stack(movements, voided).select(*OUTFLOW_KEY).distinct()

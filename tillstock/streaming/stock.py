@@ -1,8 +1,7 @@
 """The stock table fed by arriving ledger files.
 
-Movements are summed in Spark's state store as *parts* of a variant: one per product code that
-it was posted under, with that product's opening entries apart because they may yet be
-superseded. A variant is put together again when one of its parts changes or falls away.
+Movements are summed in Spark's state store into the same parts as in the batch report. A variant
+is put together again when one of its parts changes or is superseded.
 """
 
 from dataclasses import dataclass
@@ -10,90 +9,66 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.aggregates import first_known, last_known, total
-from tillstock.functions.numbers import QUANTITY
 from tillstock.operators.joins import join_on
 from tillstock.reports import stock
-from tillstock.reports.stock import FIRST_VALUES, LAST_VALUES
+from tillstock.reports.stock import OPENING_KEY, PART_KEY, superseded_by
 from tillstock.runtime.literals import schema_of
-from tillstock.sinks.partitioned import Change, PartitionedTable, by_bucket
+from tillstock.runtime.scratch import materialise, materialise_measured, passing_folder
+from tillstock.sinks.layered import COMPACT_EVERY, LayeredTable
+from tillstock.sinks.partitioned import PartitionedTable, by_bucket
 from tillstock.streaming.feeds import LiveTable, start
 
-_OPENING = ("posted_under", "can_be_superseded")
-_PART_KEY = ("variant", *_OPENING)
-
 
 def stream_stock_by_variant(
     ledger: DataFrame,
     dimension: DataFrame | None,
     folder: str,
     buckets: int = 8,
+    compact_every: int = COMPACT_EVERY,
     every: str | None = None,
 ) -> LiveTable:
-    """Keep ``folder/table`` equal to the stock report of all ledger rows that have arrived.
+    """Keep the :class:`LayeredTable` at ``folder/table`` equal to the stock report so far.
 
-    A batch rewrites the ``buckets`` that hold its variants. Their number is fixed for a folder.
+    A batch writes only the variants that it changes. The number of ``buckets`` is fixed for a
+    folder.
     """
-    spark, bucketed = ledger.sparkSession, by_bucket("variant", buckets)
-    summed = _sum_parts(stock.real_movements(ledger))
-    report = _assemble(summed, dimension)
-    parts = PartitionedTable(spark, f"{folder}/parts", bucketed, schema_of(summed))
-    table = PartitionedTable(spark, f"{folder}/table", bucketed, schema_of(report))
-    keeper = _StockKeeper(parts, table, buckets, dimension)
+
+    def kept(name: str, like: DataFrame, keys: tuple[str, ...]) -> LayeredTable:
+        bucketed, schema = by_bucket("variant", buckets), schema_of(like)
+        base = PartitionedTable(ledger.sparkSession, f"{folder}/{name}", bucketed, schema)
+        return LayeredTable(base, keys, compact_every)
+
+    summed = stock.stock_parts(ledger).where("variant is not null")
+    parts = kept("parts", summed, PART_KEY)
+    table = kept("table", _assemble(parts.read(()), parts.read(()), dimension), ("variant",))
+    keeper = _StockKeeper(parts, table, dimension)
     writer = summed.writeStream.outputMode("update").foreachBatch(keeper.apply)
     return LiveTable(start(writer, folder, every), table.read)
 
 
 @dataclass(frozen=True)
 class _StockKeeper:
-    parts: PartitionedTable
-    table: PartitionedTable
-    buckets: int
+    parts: LayeredTable
+    table: LayeredTable
     dimension: DataFrame | None
 
-    def apply(self, changed_parts: DataFrame, _batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the parts' new values and redo their variants. A replay changes nothing."""
-        with self.parts.staged(changed_parts) as change:
-            self.parts.replace_keys(change, _PART_KEY, change.rows)
-            all_parts = self.parts.read()
-            touched = self._touched_variants(change, all_parts)
-            nearby = self.parts.read(touched.partitions)
-            theirs = join_on(nearby, touched.rows, ["variant"], "left_semi")
-            standing = join_on(theirs, _superseded_by(all_parts), _OPENING, "left_anti")
-            self.table.replace_keys(touched, ["variant"], _assemble(standing, self.dimension))
-
-    def _touched_variants(self, change: Change, all_parts: DataFrame) -> Change:
-        """The variants with a part that has changed, or that a changed part supersedes."""
-        fallen = join_on(all_parts, _superseded_by(change.rows), _OPENING, "left_semi")
-        buckets = set(change.partitions)
-        if len(buckets) < self.buckets:
-            buckets.update(self.table.partitions_of(fallen))
-        return Change(change.rows.unionByName(fallen).selectExpr("variant").distinct(), buckets)
-
-
-def _sum_parts(movements: DataFrame) -> DataFrame:
-    """Each part's total, and its first and last values together with their place in the ledger."""
-    keyed = movements.selectExpr(
-        "*", "product as posted_under", f"{stock.CAN_BE_SUPERSEDED} as can_be_superseded"
-    )
-    return keyed.groupBy(*_PART_KEY).agg(
-        total("delta", QUANTITY),
-        F.expr("max(day) as day"),
-        F.expr("bool_or(opens_variant) as opens_variant"),
-        *map(first_known, FIRST_VALUES),
-        *map(last_known, LAST_VALUES),
-        *[F.expr(f"min(nvl2({column}, seq, null)) as {column}_seq") for column in FIRST_VALUES],
-        *[F.expr(f"max(nvl2({column}, seq, null)) as {column}_seq") for column in LAST_VALUES],
-    )
-
+        with passing_folder(batch.sparkSession, "stock-batch") as folder:
+            supersedes = F.expr("bool_or(opens_variant) as supersedes")
+            changed, found = materialise_measured(batch, supersedes, folder=f"{folder}/changed")
+            self.parts.apply(batch_id, changed)
 
-def _superseded_by(parts: DataFrame) -> DataFrame:
-    """The keys of the product openings that these parts supersede."""
-    opened = parts.where("opens_variant")
-    return opened.selectExpr("posted_under", "true as can_be_superseded").distinct()
+            all_parts, touched = self.parts.read(), changed.select("variant")
+            if found["supersedes"]:
+                openings = all_parts.where("can_be_superseded")
+                fallen = join_on(openings, superseded_by(changed), OPENING_KEY, "left_semi")
+                touched = materialise(touched.union(fallen.select("variant")), f"{folder}/touched")
+            theirs = materialise(join_on(all_parts, touched, ["variant"], "left_semi"), folder)
+            self.table.apply(batch_id, _assemble(theirs, all_parts, self.dimension), touched)
 
 
-def _assemble(parts: DataFrame, dimension: DataFrame | None) -> DataFrame:
+def _assemble(parts: DataFrame, all_parts: DataFrame, dimension: DataFrame | None) -> DataFrame:
     """The stock report of the variants whose parts are given."""
-    balances = stock.stock_balance(parts, order="{column}_seq")
+    balances = stock.stock_balance(parts, superseded_by(all_parts))
     return stock.value_stock(stock.drop_empty_placeholders(balances), dimension)

@@ -19,6 +19,15 @@ CANCELLATION = "CANC"
 PRODUCT_OPENING = ("INCLUSÃO DE PRODUTO", "INCLUSAO DE PRODUTO")
 VARIANT_OPENING = ("INCLUSÃO DE GRADE", "INCLUSAO DE GRADE")
 
+# The lines of a store's stock statement, in the order in which their keywords are tried.
+STATEMENT_LINES = {
+    "cancellations": (CANCELLATION,),
+    "returns": ("DEVOLU",),
+    "sales": (TILL_SALE, WITHDRAWAL),
+    "transfers": ("TRANSFER",),
+    "receipts": ("ENTRADA", "INCLUS"),
+}
+
 # The two kinds of outflow.
 SALE = "VENDA"
 RETURN = "DEVOLUCAO"
