@@ -12,7 +12,7 @@ import pandas as pd
 
 from tillstock.llm.words import STRIDE, Words, mix
 
-PREFIX_BYTES = (8, 7, 6, 5, 4, 3)
+PREFIX_BYTES = (11, 10, 9, 8, 7, 6, 5, 4, 3)
 
 _EMISSION_LIMIT = 40.0
 
@@ -21,13 +21,14 @@ def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A row of feature hashes for each distinct word, and the row of each running word.
 
     The features go from specific to general: the word, then its ever shorter beginnings, which
-    carry what is learnt over to other inflections. A feature that a word is too short for is 0.
+    carry what is learnt over to other inflections. A beginning is never the whole word, so a stem
+    can offend although the word of that spelling does not. Features that a word lacks are 0.
     """
     rows, distinct = pd.factorize(words.hashes())
     example = np.empty(len(distinct), np.int64)
     example[rows] = np.arange(len(rows))
     beginnings = [
-        mix(words.leading(count, example) + STRIDE) * (words.length[example] >= count)
+        mix(words.leading(count, example) + STRIDE) * (words.length[example] > count)
         for count in PREFIX_BYTES
     ]
     return np.column_stack([distinct, *beginnings]).view(np.int64), rows

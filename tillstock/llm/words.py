@@ -84,8 +84,13 @@ class Words:
         return cls(data, folded, origins, start, edges[1::2] - start, start.searchsorted(origins))
 
     def leading(self, count: int, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The first ``count`` bytes (eight at most) of the chosen words, as integers."""
-        return self._read(self.start[chosen], np.minimum(self.length[chosen], count))
+        """The first ``count`` bytes of the chosen words as integers, hashed if more than eight."""
+        start, length = self.start[chosen], np.minimum(self.length[chosen], count)
+        value = self._read(start, np.minimum(length, 8))
+        for done in range(8, count, 8):
+            rest = np.clip(length - done, 0, 8)
+            value = mix(value) + self._read(start + np.minimum(length, done), rest)
+        return value
 
     def hashes(self) -> np.ndarray:
         """The hash of each word."""
