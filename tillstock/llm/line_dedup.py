@@ -108,6 +108,8 @@ def _later_matches(
 
     matched = matched_in(tiles.leader_tiles(members))
     crowds = tiles.crowd_members(members, sets, threshold)
+    if crowds is None:
+        return matched
     crowds = crowds.join(matched.withColumn("open", F.lit(False)), "item", "left")
     crowds = store(crowds.fillna(True, "open"))
     if crowds.where("open").isEmpty():

@@ -93,7 +93,10 @@ def _group(
     groups = connected_components(
         store(links_in(tiles.leader_tiles(members)))
     ).toDF("item", "first")
-    crowds = tiles.crowd_members(members, sets, threshold).join(groups, "item", "left")
+    crowds = tiles.crowd_members(members, sets, threshold)
+    if crowds is None:
+        return groups
+    crowds = crowds.join(groups, "item", "left")
     crowds = store(crowds.withColumn("first", F.coalesce("first", "item")))
     # Links within a crowd's largest group would change nothing, so only its other members are open.
     sizes = crowds.groupBy("leader", "first").count()

@@ -17,10 +17,12 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.llm.ragged import from_binary, owners, to_lists
+from tillstock.llm.cells import BUNDLES, by_cell, cells_for, map_cells
+from tillstock.llm.ragged import from_binary, owners, to_binary
 from tillstock.llm.workers import Batches, map_batches, sliced, whole_runs
 from tillstock.operators.joins import join_on
 
@@ -92,42 +94,60 @@ def remaining_tiles(members: DataFrame, block_items: int) -> DataFrame:
     return tiled.select("tile", "item")
 
 
-def crowd_members(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def crowd_members(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame | None:
     """The members that the first step has not compared with all others, and that could match one.
 
     Sets that merely share boilerplate have too many elements that no other such set has. Counting
-    those is linear, and spares them the second step.
+    those is linear, and spares them the second step. None if no group has several blocks.
     """
     crowded = members.where("n_blocks > 1 and item <> leader").drop("n_blocks")
-    schema = f"item {dict(sets.dtypes)['item']}, elements array<long>"
-    listed = map_batches(sets.join(crowded, "item", "left_semi"), _list_elements, schema)
-    # An element that one set holds alone is traced to it by the set's hash. Should two sets have
-    # the same hash, neither is ruled out.
-    unshared = (
-        listed.selectExpr("xxhash64(item) as holder", "explode(elements) as element")
-        .groupBy("element")
-        .agg(F.expr("if(count(*) = 1, max(holder), null) as holder"))
-        .groupBy("holder")
-        .agg(F.count("*").alias("n_unshared"))
+    n_elements = crowded.agg(F.sum("size")).first()[0]
+    if n_elements is None:
+        return None
+    # An element is traced to its set by the set's hash. Sets that share one are not ruled out.
+    held = sets.join(crowded, "item", "left_semi").selectExpr(
+        "xxhash64(item) as holder", "elements"
     )
-    holders = crowded.select("item", "size").distinct().groupBy(F.xxhash64("item").alias("holder"))
+    n_cells = cells_for(n_elements)
+    elements = map_batches(held, _bundle_elements, BUNDLES, n_cells)
+    sole_holders = map_cells(elements, _bundle_sole_holders, BUNDLES, n_cells)
+    unshared = map_cells(sole_holders, _count_holders, "holder long, n_unshared long")
     loners = (
-        holders.agg(
-            F.max("item").alias("item"), F.max("size").alias("size"), F.count("*").alias("n")
-        )
-        .where("n = 1")
+        crowded.groupBy(F.xxhash64("item").alias("holder"))
+        .agg(F.expr("max(size) as size"), F.expr("min(item) = max(item) as is_one_set"))
         .join(unshared, "holder")
+        .where("is_one_set")
         .where(f"(size - n_unshared) * {threshold.denominator} < size * {threshold.numerator}L")
     )
-    return crowded.join(loners, "item", "left_anti")
+    return crowded.join(loners.select("holder"), F.expr("xxhash64(item) = holder"), "left_anti")
 
 
-def _list_elements(batches: Batches) -> Iterator[dict]:
+def _sole_holders(elements: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct elements, each with its holder, or with 0 if it has several."""
+    distinct, first, counts = np.unique(elements, return_index=True, return_counts=True)
+    return distinct, holders[first] * (counts == 1)
+
+
+def _bundle_elements(batches: Batches, n_cells: int) -> Iterator[dict]:
     for batch in sliced(batches, "elements"):
-        yield {
-            "item": batch["item"],
-            "elements": to_lists(*from_binary(batch["elements"], np.int64)),
-        }
+        elements, bounds = from_binary(batch["elements"], np.int64)
+        distinct, holders = _sole_holders(elements, batch["holder"].to_numpy()[owners(bounds)])
+        cells, order, bounds = by_cell(distinct, n_cells)
+        pairs = np.column_stack([distinct, holders])[order]
+        yield {"cell": cells, "records": to_binary(pairs.ravel(), 2 * bounds)}
+
+
+def _bundle_sole_holders(batch: pa.RecordBatch, n_cells: int) -> dict:
+    pairs, _ = from_binary(batch["records"], np.int64)
+    _, holders = _sole_holders(pairs[::2], pairs[1::2])
+    holders = holders[holders != 0]
+    cells, order, bounds = by_cell(holders, n_cells)
+    return {"cell": cells, "records": to_binary(holders[order], bounds)}
+
+
+def _count_holders(batch: pa.RecordBatch) -> dict:
+    holders, counts = np.unique(from_binary(batch["records"], np.int64)[0], return_counts=True)
+    return {"holder": holders, "n_unshared": counts}
 
 
 def link_in_tiles(
