@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstock.llm.documents import whole_text
 from tillstock.llm.ragged import bounds_of, owners, ranks, to_binary
-from tillstock.llm.storage import stored, workspace
+from tillstock.llm.storage import stored
 from tillstock.llm.tokenizer import TEXT_BYTES_AT_ONCE, StretchTokenizer, share_tokenizer
 from tillstock.llm.workers import Batches, map_batches, sliced
 from tillstock.operators.running import running_sum, with_running
@@ -68,36 +68,37 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     are kept, except for an earlier ``sequence_id`` or ``offset``. No pieces give no sequences.
     """
     spark = pieces.sparkSession
-    wrapped = pieces.drop("sequence_id", "offset").select(
-        "length", "doc_id", "piece", F.lit(1).alias("one"), F.struct("*").alias("row")
-    )
-    with workspace(spark, "packing") as store:
-        wrapped = store(wrapped)
-        fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-        counts = dict(wrapped.groupBy(fitting).count().collect())
-        if None in counts:
-            raise ValueError(f"{counts[None]} pieces are not between 1 and {capacity} tokens long")
-        ranked = with_running(wrapped, ["length"], ["doc_id", "piece"], nth=running_sum("one"))
+    # Rows are numbered as they are stored. Only that number, not their tokens, is sorted for ranks.
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    numbered = stored(whole.withColumn("number", F.monotonically_increasing_id()))
+    sizes = numbered.selectExpr("number", "row.length", "row.doc_id", "row.piece", "1 as one")
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    counts = dict(sizes.groupBy(fitting).count().collect())
+    if None in counts:
+        raise ValueError(f"{counts[None]} pieces are not between 1 and {capacity} tokens long")
+    ranked = with_running(sizes, ["length"], ["doc_id", "piece", "number"], nth=running_sum("one"))
 
     # There are a few slots for each possible length, however many pieces there are.
     slots = F.broadcast(literal_table(spark, _slots(counts, capacity), _SLOTS))
     fills = F.expr("length = slot_length and nth > first_rank and nth <= end_rank")
-    return ranked.join(slots, fills).selectExpr(
-        "row.*",
+    places = ranked.join(slots, fills).selectExpr(
+        "number",
         "first_sequence + (nth - 1 - first_rank) div per_sequence as sequence_id",
         "first_offset + (nth - 1 - first_rank) % per_sequence * slot_length as offset",
     )
+    return numbered.join(places.hint("shuffle_hash"), "number").select(
+        "row.*", "sequence_id", "offset"
+    )
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Training sequences: ``sequence_id, n_tokens, ids`` and the ``pieces`` that they hold."""
     placed = pack_pieces(cut_pieces(docs, tokenizer_path, capacity, end_id), capacity)
-    sequences = placed.groupBy("sequence_id").agg(
+    return placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
         F.expr("listagg(ids) within group (order by offset) as ids"),
         F.expr("sort_array(collect_list(struct(offset, length, doc_id, piece))) as pieces"),
     )
-    return stored(sequences)
 
 
 def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple]:
