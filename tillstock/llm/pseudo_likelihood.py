@@ -24,7 +24,7 @@ from tillstock.llm.words import Words, common_words, count_words, mix
 from tillstock.llm.workers import Batches, map_batches, sliced
 from tillstock.operators.joins import join_on
 
-SHARED_TOKENS = 1024
+SHARED_TOKENS = 512
 OWN_TOKENS = N_TOKENS - SHARED_TOKENS
 
 # An epoch goes through the sixteenths of the corpus in these rounds, each with its learning rate.
@@ -74,14 +74,14 @@ def train_masked_model(
     texts = keyed_texts(docs)
     vocabulary = stored(count_words(texts, _word_keys))
     lexicon = _lexicon(vocabulary, broadcast_words)
-    weights = network.initial_weights(lexicon.token_counts)
+    weights, seen = network.initial_weights(lexicon.token_counts), 0
     with workspace(docs.sparkSession, "masked-model") as store:
         dealt = texts.select(F.pmod(F.hash("document"), _ROUND_EDGES[-1]).alias("part"), "text")
         encoded = map_batches(dealt, _encode, "part int, tokens binary", context.broadcast(lexicon))
         encoded = store(encoded)
         for (low, high), rate in [*zip(pairwise(_ROUND_EDGES), _ROUND_RATES, strict=True)] * epochs:
             share = encoded.where(F.col("part").between(low, high - 1)).select("tokens")
-            weights = _train_round(share, network, weights, rate)
+            weights, seen = _train_round(share, network, weights, seen, rate)
     return MaskedModel(vocabulary, lexicon, network, weights)
 
 
@@ -97,7 +97,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     scored = stored(map_batches(keyed_texts(docs), _score, schema, shared))
     # Words too rare for the lexicon were scored as seen once; their true counts come by a join.
     rare = scored.select("document", F.explode("rare").alias("word"))
-    counted = join_on(rare, model.vocabulary.where("occurrences > 1"), ["word"], "inner")
+    counted = join_on(rare, model.vocabulary, ["word"], "inner")
     terms = scored.drop("rare").union(counted.selectExpr("document", "null", "ln(occurrences)"))
     return (
         terms.groupBy("document")
@@ -137,19 +137,21 @@ def _encode(batches: Batches, lexicon: Broadcast) -> Iterator[dict]:
 
 
 def _train_round(
-    encoded: DataFrame, network: WindowNetwork, weights: np.ndarray, rate: float
-) -> np.ndarray:
-    """The mean of the tasks' trained weights. It is taken block by block on the executors."""
+    encoded: DataFrame, network: WindowNetwork, weights: np.ndarray, seen: int, rate: float
+) -> tuple[np.ndarray, int]:
+    """The mean of the tasks' weights, taken block by block on the executors, and the words seen."""
     schema = "block int, n_words long, weights binary"
     start = encoded.sparkSession.sparkContext.broadcast(weights)
-    copies = map_batches(encoded, _train_copy, schema, network, start, rate)
+    copies = map_batches(encoded, _train_copy, schema, network, start, seen, rate)
     blocks = sorted(map_batches(copies.repartition("block"), _average, schema).collect())
+    if not blocks:
+        return weights, seen
     means = [np.frombuffer(block.weights, np.float32) for block in blocks]
-    return np.concatenate(means) if means else weights
+    return np.concatenate(means), seen + blocks[0].n_words
 
 
 def _train_copy(
-    batches: Batches, network: WindowNetwork, start: Broadcast, rate: float
+    batches: Batches, network: WindowNetwork, start: Broadcast, seen_before: int, rate: float
 ) -> Iterator[dict]:
     optimiser, random, seen = Adam(start.value, rate), np.random.default_rng(0), 0
     for batch in sliced(batches, "tokens"):
@@ -158,8 +160,9 @@ def _train_copy(
         waiting = random.permutation(len(tokens))
         while waiting.size:
             # Steps take more words as training goes on, which lowers both their noise and cost.
-            step, waiting = np.split(waiting, [np.clip(seen // 32, 512, 8192)])
-            optimiser.step(network.gradient(optimiser.weights, neighbours[step], tokens[step]))
+            step, waiting = np.split(waiting, [np.clip((seen_before + seen) // 128, 512, 8192)])
+            examples = neighbours.take(step, axis=0), tokens[step]
+            optimiser.step(network.gradient(optimiser.weights, *examples))
             seen += len(step)
     if seen:
         size = len(optimiser.weights)

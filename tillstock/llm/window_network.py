@@ -12,7 +12,7 @@ import numpy as np
 
 from tillstock.llm.ragged import bounds_of, owners
 
-N_CLASSES = CLASS_SIZE = 64
+N_CLASSES, CLASS_SIZE = 64, 32
 N_TOKENS = N_CLASSES * CLASS_SIZE
 BEYOND_TEXT = N_TOKENS
 
@@ -24,8 +24,8 @@ class WindowNetwork:
     """The shape of a network. Its weights are one flat vector, which is easy to average."""
 
     radius: int = 2
-    embedding: int = 12
-    hidden: int = 16
+    embedding: int = 8
+    hidden: int = 15
 
     def _shapes(self) -> list[tuple[int, ...]]:
         """Embeddings, hidden weights and bias, and both outputs, whose last input is a constant."""
@@ -90,17 +90,17 @@ class WindowNetwork:
         (group, member), each = np.divmod(tokens, CLASS_SIZE), np.arange(len(tokens))
         class_error[group, each] -= 1
         member_error[member, each] -= 1
-        d_to_class[:] = class_error @ hidden
-        d_hidden = class_error.T @ to_class
+        d_to_class[:] = class_error @ hidden.T
+        d_hidden = to_class.T @ class_error
         for number, run in _class_runs(tokens):
-            d_to_member[number] = member_error[:, run] @ hidden[run]
-            d_hidden[run] += member_error[:, run].T @ to_member[number]
-        d_hidden = (d_hidden * (1 - hidden * hidden))[:, :-1]
-        d_mixing[:], d_bias[:] = inputs.T @ d_hidden, d_hidden.sum(axis=0)
-        d_inputs = (d_hidden @ mixing.T).reshape(-1, self.embedding)
-        seen = neighbours.ravel().astype(np.intp)
-        for dimension in range(self.embedding):
-            d_embeddings[:, dimension] = np.bincount(seen, d_inputs[:, dimension], N_TOKENS + 1)
+            d_to_member[number] = member_error[:, run] @ hidden[:, run].T
+            d_hidden[:, run] += to_member[number].T @ member_error[:, run]
+        d_hidden = d_hidden[:-1] * (1 - hidden[:-1] ** 2)
+        d_mixing[:], d_bias[:] = (d_hidden @ inputs).T, d_hidden.sum(axis=1)
+        d_inputs = (mixing @ d_hidden).reshape(2 * self.radius, self.embedding, -1)
+        for seen, of_place in zip(neighbours.T.astype(np.intp, order="C"), d_inputs, strict=True):
+            for d_dimension, values in zip(d_embeddings.T, of_place, strict=True):
+                np.add.at(d_dimension, seen, values)
         return gradient / len(tokens)
 
 
@@ -110,15 +110,15 @@ def _class_runs(sorted_tokens: np.ndarray) -> list[tuple[int, slice]]:
 
 
 def _forward(layers: list[np.ndarray], neighbours: np.ndarray, sorted_tokens: np.ndarray) -> tuple:
-    """The inputs, the hidden layer, and both softmaxes with one column per token."""
+    """The inputs, and with one column per token the hidden layer and both softmaxes."""
     embeddings, mixing, bias, to_class, to_member = layers
     inputs = embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
-    hidden = np.ones((len(inputs), len(bias) + 1), inputs.dtype)
-    hidden[:, :-1] = np.tanh(inputs @ mixing + bias)
+    hidden = np.ones((len(bias) + 1, len(inputs)), inputs.dtype)
+    np.tanh(mixing.T @ inputs.T + bias[:, None], out=hidden[:-1])
     within = np.empty((CLASS_SIZE, len(inputs)), inputs.dtype)
     for number, run in _class_runs(sorted_tokens):
-        within[:, run] = to_member[number] @ hidden[run].T
-    return inputs, hidden, _softmax(to_class @ hidden.T), _softmax(within)
+        np.matmul(to_member[number], hidden[:, run], out=within[:, run])
+    return inputs, hidden, _softmax(to_class @ hidden), _softmax(within)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
