@@ -16,6 +16,7 @@ from tillstock.llm.ragged import owners, to_binary
 from tillstock.llm.storage import Store, stored, workspace
 from tillstock.llm.words import SET_DIGEST, Words, common_words, count_words, set_digests
 from tillstock.llm.workers import Batches, map_batches, sliced
+from tillstock.operators.joins import join_on, stack
 
 THRESHOLD = 0.8
 RANKED_WORDS = 1 << 19
@@ -41,7 +42,7 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     cleaned = F.transform(F.array(F.split("text", "\n")), remaining)[0]
     return (
         keyed_texts(docs)
-        .join(removed, "document", "left")
+        .join(removed.hint("shuffle_hash"), "document", "left")
         .select(
             "document.doc_id",
             F.when(F.col("removed").isNull(), F.col("text")).otherwise(cleaned).alias("text"),
@@ -78,15 +79,25 @@ def repeated_lines(
         firsts = store(
             lines.groupBy("digest.high", "digest.low", "size").agg(
                 F.min("place").alias("place"),
+                F.count("*").alias("copies"),
                 *[F.first(name).alias(name) for name in ("prefix", "bitmap")],
             )
         ).withColumnRenamed("high", "item")
 
         plausible = prefix_filter.plausible_postings(firsts, exactly, store, block_postings)
-        postings = plausible.join(firsts, "item").selectExpr("token as bucket", "place as item", "size")
-        matched = _later_matches(store(postings), docs, exactly, block_items, store)
-        kept = firsts.select("place").join(matched.toDF("place"), "place", "left_anti")
-        return stored(lines.join(kept, "place", "left_anti").select("place").distinct().select("place.*"))
+        postings = firsts.join(plausible.hint("shuffle_hash"), "item")
+        postings = store(
+            postings.selectExpr("token as bucket", "place as item", "size", "item as high", "low")
+        )
+        matched = _later_matches(postings.drop("high", "low"), docs, exactly, block_items, store)
+
+        # A set of words that goes spares its first line, unless that matches an earlier one itself.
+        copied = firsts.where("copies > 1").selectExpr("item as high", "low", "place as spared")
+        resembling = postings.join(matched, "item", "left_semi").select("high", "low").distinct()
+        going = join_on(
+            lines.select("digest.*", "place"), stack(copied, resembling), ["high", "low"], "inner"
+        )
+        return stored(going.where("not place <=> spared").select("place.*").distinct())
 
 
 def _later_matches(
@@ -104,7 +115,9 @@ def _later_matches(
     sets = store(map_batches(texts.distinct(), _word_sets, f"item {_PLACE}, elements binary"))
 
     def matched_in(tiled: DataFrame) -> DataFrame:
-        return store(tiles.link_in_tiles(tiled, sets, threshold, _earliest).select("item").distinct())
+        return store(
+            tiles.link_in_tiles(tiled, sets, threshold, _earliest).select("item").distinct()
+        )
 
     matched = matched_in(tiles.leader_tiles(members))
     crowds = tiles.crowd_members(members, sets, threshold)

@@ -6,31 +6,30 @@ Joins for Near Duplicate Detection", 2008). Their sizes, the positions of that e
 bitmap of each set then bound their overlap. No filter ever rejects a pair that is similar.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.llm.ragged import (
-    bounds_of,
-    from_binary,
-    owners,
-    ranks,
-    reduce_runs,
-    to_binary,
-    to_lists,
-)
+from tillstock.llm.cells import BUNDLES, by_cell, cells_for, map_cells
+from tillstock.llm.ragged import bounds_of, from_binary, owners, ranks, reduce_runs, to_binary
 from tillstock.llm.storage import Store
 from tillstock.llm.tiles import cross_tiles
-from tillstock.llm.workers import Batches, cuts, map_batches, whole_runs
-from tillstock.operators.joins import join_on
+from tillstock.llm.words import common_words
+from tillstock.llm.workers import Batches, cuts, map_batches
 
 BLOCK_POSTINGS = 4096
-OUTLINE = "size int, prefix array<int>, bitmap binary"
+OUTLINE = "size int, prefix binary, bitmap binary"
 
+# A tile's number holds its token in the upper half and its block in the lower.
+_POSTING = np.dtype([("tile", "i8"), ("item", "i8"), ("size", "i4"), ("position", "i4")])
+_POSTINGS = "tile long, item long, size int, position int, bitmap binary"
+_SPLIT_TOKENS = 1 << 20
 _PAIRS_AT_ONCE = 1 << 16
 _WIDEST_BITMAP = 64
 
@@ -39,21 +38,20 @@ def outline(elements: np.ndarray, bounds: np.ndarray, threshold: Fraction) -> di
     """The :data:`OUTLINE` of sets whose elements are in the common order.
 
     Each element flips one bit of the bitmap, so two bitmaps differ in no more bits than their sets
-    do in elements. It has enough 64-bit words for unrelated sets to differ in clearly more bits.
+    do in elements.
     """
     sizes = np.diff(bounds)
     prefix_sizes = sizes + (-sizes * threshold.numerator) // threshold.denominator + 1
     prefixes = elements[np.repeat(bounds[:-1], prefix_sizes) + ranks(prefix_sizes)]
 
-    wanted_bits = 2.25 * _most_differences(2 * sizes, threshold) + 32
-    widths = np.clip(2 ** np.ceil(np.log2(wanted_bits / 64)), 1, _WIDEST_BITMAP).astype(np.int64)
+    widths = _bitmap_widths(sizes, threshold)
     bitmap_bounds, holder = bounds_of(widths), owners(bounds)
     word = bitmap_bounds[holder] + ((elements >> 6).view(np.int64) & (widths - 1)[holder])
     bitmaps = np.zeros(bitmap_bounds[-1], np.uint64)
     np.bitwise_xor.at(bitmaps, word, np.uint64(1) << (elements & 63))
     return {
         "size": sizes,
-        "prefix": to_lists((prefixes >> 32).astype(np.int32), bounds_of(prefix_sizes)),
+        "prefix": to_binary((prefixes >> 32).astype(np.int32), bounds_of(prefix_sizes)),
         "bitmap": to_binary(bitmaps, bitmap_bounds),
     }
 
@@ -68,32 +66,72 @@ def plausible_postings(
     ``block_postings`` items is dealt into blocks, and those that find no partner in their own block
     then meet all the others.
     """
-    postings = outlines.select(
-        "item", "size", "bitmap", F.posexplode("prefix").alias("position", "token")
+    # A share of the items is enough to tell which tokens to split, and into how many blocks.
+    one_in = max(block_postings // 256, 1)
+    tallied = map_batches(
+        outlines.where(f"item % {one_in} = 0").select("prefix"), _tally, "word long, n long"
     )
-    lengths = postings.groupBy("token").agg(F.ceil(F.count("*") / block_postings).alias("n_blocks"))
-    crowded = store(lengths.where("n_blocks > 1"))
-
-    def filtered(tiled: DataFrame) -> DataFrame:
-        dealt = tiled.select("tile", "item", "size", "position", "bitmap").repartition("tile")
-        kept = map_batches(
-            dealt.sortWithinPartitions("tile"), _keep_plausible, "tile long, item long", threshold
-        )
-        return store(kept.selectExpr("int(shiftright(tile, 32)) as token", "item"))
-
-    def in_block(rows: DataFrame, block: str) -> DataFrame:
-        """A tile's number holds its token in the upper half, which keeps the postings narrow."""
-        return rows.withColumn("tile", F.expr(f"shiftleft(bigint(token), 32) | {block}"))
-
-    dealt = join_on(postings, crowded, ["token"], "left")
-    found = filtered(in_block(dealt, "pmod(item, nvl(n_blocks, 1))"))
-    if crowded.isEmpty():
+    lengths = store(tallied.groupBy("word").agg((F.sum("n") * one_in).alias("occurrences")))
+    n_cells = cells_for(lengths.agg(F.sum("occurrences")).first()[0] or 0)
+    crowded = common_words(lengths.where(F.col("occurrences") > block_postings), _SPLIT_TOKENS)
+    blocks = outlines.sparkSession.sparkContext.broadcast(-(-crowded // block_postings))
+
+    def filtered(rows: DataFrame, postings_of: Callable[[Batches], Batches]) -> DataFrame:
+        schema = f"{BUNDLES}, bitmaps binary"
+        bundles = map_batches(rows, lambda batches: _bundle(postings_of(batches), n_cells), schema)
+        return store(map_cells(bundles, _keep_plausible, "token long, item long", threshold))
+
+    outlines = outlines.select("item", "size", "prefix", "bitmap")
+    found = filtered(outlines, lambda batches: map(pa.record_batch, _postings(batches, blocks)))
+    if crowded.empty:
         return found
-    crowds = dealt.where("n_blocks > 1").join(
-        found.distinct().withColumn("open", F.lit(False)), ["token", "item"], "left"
+    crowds = (
+        map_batches(outlines, _postings, _POSTINGS, blocks, True)
+        .withColumn("token", F.shiftright("tile", 32))
+        .join(found.distinct().withColumn("open", F.lit(False)), ["token", "item"], "left")
     )
     tiled = cross_tiles(store(crowds.fillna(True, "open")), "token", F.lit(1), block_postings)
-    return found.union(filtered(in_block(tiled, "(tile & 4294967295)")))
+    tiled = tiled.withColumn("tile", F.expr("shiftleft(token, 32) | (tile & 4294967295)"))
+    return found.union(filtered(tiled, iter))
+
+
+def _tally(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        tokens, counts = np.unique(from_binary(batch["prefix"], np.int32)[0], return_counts=True)
+        yield {"word": tokens, "n": counts}
+
+
+def _postings(batches: Batches, blocks: Broadcast, only_split: bool = False) -> Iterator[dict]:
+    split_tokens, n_blocks = blocks.value.index, np.r_[blocks.value.to_numpy(), 1]
+    for batch in batches:
+        tokens, bounds = from_binary(batch["prefix"], np.int32)
+        tokens = tokens.astype(np.int64)
+        split = split_tokens.get_indexer(tokens.view(np.uint64))
+        chosen = split >= 0 if only_split else slice(None)
+        rows = batch.take(owners(bounds)[chosen])
+        yield {
+            "tile": tokens[chosen] << 32 | rows["item"].to_numpy() % n_blocks[split[chosen]],
+            "position": ranks(np.diff(bounds))[chosen],
+            **{name: rows[name] for name in ("item", "size", "bitmap")},
+        }
+
+
+def _bundle(batches: Batches, n_cells: int) -> Iterator[dict]:
+    for batch in batches:
+        cells, order, bounds = by_cell(batch["tile"].to_numpy(), n_cells)
+        fields = [batch[name].to_numpy()[order] for name in _POSTING.names]
+        words, word_bounds = from_binary(batch["bitmap"].take(order), np.uint64)
+        yield {
+            "cell": cells,
+            "records": to_binary(np.rec.fromarrays(fields, _POSTING), bounds),
+            "bitmaps": to_binary(words, word_bounds[bounds]),
+        }
+
+
+def _bitmap_widths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Enough 64-bit words for unrelated sets to differ in clearly more bits than similar ones."""
+    wanted_bits = 2.25 * _most_differences(2 * sizes.astype(np.int64), threshold) + 32
+    return np.clip(2 ** np.ceil(np.log2(wanted_bits / 64)), 1, _WIDEST_BITMAP).astype(np.int64)
 
 
 def _most_differences(total_size: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -102,42 +140,43 @@ def _most_differences(total_size: np.ndarray, threshold: Fraction) -> np.ndarray
     return total_size * (bottom - top) // (bottom + top)
 
 
-def _keep_plausible(batches: Batches, threshold: Fraction) -> Iterator[dict]:
+def _keep_plausible(batch: pa.RecordBatch, threshold: Fraction) -> dict:
+    arrived, _ = from_binary(batch["records"], _POSTING)
+    keys = pd.factorize(arrived["tile"])[0] << 32 | arrived["size"]
+    order = keys.argsort()
+    postings, keys = arrived[order], keys[order]
+    size = keys & 0xFFFFFFFF
+    widths = _bitmap_widths(arrived["size"], threshold)
+    bitmaps = _Bitmaps(from_binary(batch["bitmaps"], np.uint64)[0], widths, order)
+
+    # If this is the first element that two sets share, all they share follows it. That bounds
+    # the size of a partner; at position 0 it is the plain length filter.
     top, both = threshold.numerator, threshold.numerator + threshold.denominator
-    for unordered, bounds in whole_runs(batches, "tile"):
-        keys = owners(bounds) << 32 | unordered["size"].to_numpy()
-        order = keys.argsort()
-        batch, keys = unordered.take(order), keys[order]
-        size = keys & 0xFFFFFFFF
-        bitmaps = _Bitmaps(batch["bitmap"])
-
-        # If this is the first element that two sets share, all they share follows it. That bounds
-        # the size of a partner; at position 0 it is the plain length filter.
-        largest_partner = (size - batch["position"].to_numpy()) * both // top - size
-        reach = keys - size + np.clip(largest_partner, 0, 0xFFFFFFFF)
-        n_partners = np.maximum(keys.searchsorted(reach, "right") - np.arange(len(keys)) - 1, 0)
-
-        plausible = np.zeros(len(keys), bool)
-        for rows in cuts(n_partners, _PAIRS_AT_ONCE):
-            small = np.repeat(np.arange(rows.start, rows.stop), n_partners[rows])
-            large = small + 1 + ranks(n_partners[rows])
-            allowed = _most_differences(size[small] + size[large], threshold)
-            passed = bitmaps.close_pairs(small, large, allowed)
-            passed = passed[size[small[passed]] <= largest_partner[large[passed]]]
-            plausible[small[passed]] = plausible[large[passed]] = True
-        yield {name: batch[name].filter(plausible) for name in ("tile", "item")}
+    largest_partner = (size - postings["position"]) * both // top - size
+    reach = keys - size + np.clip(largest_partner, 0, 0xFFFFFFFF)
+    n_partners = np.maximum(keys.searchsorted(reach, "right") - np.arange(len(keys)) - 1, 0)
+
+    plausible = np.zeros(len(keys), bool)
+    for rows in cuts(n_partners, _PAIRS_AT_ONCE):
+        small = np.repeat(np.arange(rows.start, rows.stop), n_partners[rows])
+        large = small + 1 + ranks(n_partners[rows])
+        allowed = _most_differences(size[small] + size[large], threshold)
+        passed = bitmaps.close_pairs(small, large, allowed)
+        passed = passed[size[small[passed]] <= largest_partner[large[passed]]]
+        plausible[small[passed]] = plausible[large[passed]] = True
+    return {"token": postings["tile"][plausible] >> 32, "item": postings["item"][plausible]}
 
 
 class _Bitmaps:
     """Parity bitmaps of several widths. Folding one in half gives the set's next narrower one."""
 
-    def __init__(self, column: pa.Array):
-        self.words, self.bounds = from_binary(column, np.uint64)
-        self.widths = np.diff(self.bounds)
-        self.narrowest = reduce_runs(np.bitwise_xor, self.words, self.bounds)
+    def __init__(self, words: np.ndarray, widths: np.ndarray, order: np.ndarray):
+        bounds = bounds_of(widths)
+        self.words, self.starts, self.widths = words, bounds[order], widths[order]
+        self.narrowest = reduce_runs(np.bitwise_xor, words, bounds)[order]
 
     def close_pairs(self, small: np.ndarray, large: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-        """The numbers of the pairs that differ in at most ``allowed`` bits, at the smaller's width."""
+        """Which pairs differ in at most ``allowed`` bits, at the smaller set's width."""
         rough = np.bitwise_count(self.narrowest[small] ^ self.narrowest[large])
         pairs = np.flatnonzero(rough <= allowed)
         shapes = self.widths[small[pairs]] << 16 | self.widths[large[pairs]]
@@ -150,4 +189,4 @@ class _Bitmaps:
         return np.concatenate(close)
 
     def _rows(self, chosen: np.ndarray, width: int) -> np.ndarray:
-        return self.words[self.bounds[chosen, None] + np.arange(width)]
+        return self.words[self.starts[chosen, None] + np.arange(width)]
