@@ -6,13 +6,14 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.llm import prefix_filter, tiles
 from tillstock.llm.documents import DOCUMENT, keyed_texts, with_texts
-from tillstock.llm.ragged import owners, to_binary
+from tillstock.llm.ragged import bounds_of, owners, to_binary, to_lists
 from tillstock.llm.storage import Store, stored, workspace
 from tillstock.llm.words import SET_DIGEST, Words, common_words, count_words, set_digests
 from tillstock.llm.workers import Batches, map_batches, sliced
@@ -22,6 +23,7 @@ THRESHOLD = 0.8
 RANKED_WORDS = 1 << 19
 
 _PLACE = f"struct<document: {DOCUMENT}, line: int>"
+_CLEANED = "doc_id long, text string, n_lines int, n_removed int, removed_lines array<int>"
 
 
 def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -33,24 +35,25 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     removed = repeated_lines(docs, threshold).groupBy("document")
     removed = removed.agg(F.sort_array(F.collect_set("line")).alias("removed"))
+    marked = keyed_texts(docs).join(removed.hint("shuffle_hash"), "document", "left")
+    marked = marked.selectExpr("document.doc_id", "text", "nvl(removed, array()) as removed")
+    return map_batches(marked, _cut_lines, _CLEANED)
 
-    def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-        return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
-
-    # Passing the lines through a one-element array splits the text once, not once per line.
-    cleaned = F.transform(F.array(F.split("text", "\n")), remaining)[0]
-    return (
-        keyed_texts(docs)
-        .join(removed.hint("shuffle_hash"), "document", "left")
-        .select(
-            "document.doc_id",
-            F.when(F.col("removed").isNull(), F.col("text")).otherwise(cleaned).alias("text"),
-            F.expr("octet_length(text) - octet_length(replace(text, '\\n')) + 1 as n_lines"),
-            F.expr("nvl(array_size(removed), 0) as n_removed"),
-            F.expr("nvl(removed, array()) as removed_lines"),
-        )
-    )
+
+def _cut_lines(batches: Batches) -> Iterator[dict]:
+    for batch in sliced(batches):
+        lines = pc.split_pattern(batch["text"].cast(pa.string()), "\n")
+        bounds, n_removed = lines.offsets.to_numpy(), batch["removed"].value_lengths().to_numpy()
+        kept = np.ones(bounds[-1], bool)
+        kept[np.repeat(bounds[:-1], n_removed) + batch["removed"].flatten().to_numpy()] = False
+        remaining = to_lists(lines.values.filter(kept), bounds - bounds_of(n_removed))
+        yield {
+            "doc_id": batch["doc_id"],
+            "text": pc.binary_join(remaining, "\n"),
+            "n_lines": np.diff(bounds),
+            "n_removed": n_removed,
+            "removed_lines": batch["removed"],
+        }
 
 
 def repeated_lines(
