@@ -15,7 +15,8 @@ from tillstock.llm import prefix_filter, tiles
 from tillstock.llm.documents import DOCUMENT, keyed_texts, with_texts
 from tillstock.llm.ragged import bounds_of, owners, to_binary, to_lists
 from tillstock.llm.storage import Store, stored, workspace
-from tillstock.llm.words import SET_DIGEST, Words, common_words, count_words, set_digests
+from tillstock.llm.word_counts import count_words
+from tillstock.llm.words import SET_DIGEST, Words, common_words, set_digests
 from tillstock.llm.workers import Batches, map_batches, sliced
 from tillstock.operators.joins import join_on, stack
 

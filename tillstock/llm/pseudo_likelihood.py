@@ -20,7 +20,8 @@ from tillstock.llm.documents import DOCUMENT, keyed_texts
 from tillstock.llm.ragged import from_binary, reduce_runs, to_binary, to_lists
 from tillstock.llm.storage import stored, workspace
 from tillstock.llm.window_network import N_TOKENS, Adam, WindowNetwork
-from tillstock.llm.words import Words, common_words, count_words, mix
+from tillstock.llm.word_counts import count_words
+from tillstock.llm.words import Words, common_words, mix
 from tillstock.llm.workers import Batches, map_batches, sliced
 from tillstock.operators.joins import join_on
 

@@ -5,7 +5,6 @@ Inside tasks a word is known by a 64-bit hash, which is unique for words of up t
 """
 
 import string
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.llm.ragged import bounds_of, ranks, reduce_runs
-from tillstock.llm.workers import Batches, map_batches, sliced
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -30,8 +28,6 @@ _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint6
 
 SET_DIGEST = "struct<high: bigint, low: bigint>"
 
-_WORDS_PER_PARTIAL_COUNT = 1 << 22
-
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
@@ -111,27 +107,6 @@ class Words:
         return eight_bytes_from[start] & _LEADING_BYTES[count]
 
 
-def count_words(texts: DataFrame, keys: Callable[[Words], np.ndarray] = Words.hashes) -> DataFrame:
-    """``(word, occurrences)`` over all of column ``text``, with each word known by its key."""
-    partial = map_batches(texts.select("text"), _partial_counts, "word long, count long", keys)
-    return partial.groupBy("word").agg(F.sum("count").alias("occurrences"))
-
-
-def _partial_counts(batches: Batches, keys: Callable[[Words], np.ndarray]) -> Iterator[dict]:
-    def counted(pending: list[np.ndarray]) -> dict:
-        word, count = np.unique(np.concatenate(pending).view(np.int64), return_counts=True)
-        return {"word": word, "count": count}
-
-    pending = []
-    for batch in sliced(batches):
-        pending.append(keys(Words.of(batch["text"])))
-        if sum(map(len, pending)) >= _WORDS_PER_PARTIAL_COUNT:
-            yield counted(pending)
-            pending = []
-    if pending:
-        yield counted(pending)
-
-
 def most_frequent(counts: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows of a stored table of ``occurrences``, the most frequent first.
 
