@@ -65,6 +65,14 @@ def test_odd_rows(spark):
     assert_rows(dedup_lines(documents(spark, [*ODD_ROWS, *later])), "doc_id text", expected)
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_common_line_stays_in_every_row_of_its_first_document(spark, partitions):
+    ids = [*range(150, -150, -1), None, None, None]
+    rows = [(key, f"Read on\nonly{key and key + 1000}\non, read") for key in ids]
+    cleaned = dedup_lines(documents(spark, rows, partitions))
+    assert_rows(cleaned, "doc_id n_removed", [(key, 1 if key is None else 2) for key in ids])
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstock.llm import prefix_filter, tiles
@@ -18,12 +18,13 @@ from tillstock.llm.storage import Store, stored, workspace
 from tillstock.llm.word_counts import count_words
 from tillstock.llm.words import SET_DIGEST, Words, common_words, set_digests
 from tillstock.llm.workers import Batches, map_batches, sliced
-from tillstock.operators.joins import join_on, stack
 
 THRESHOLD = 0.8
 RANKED_WORDS = 1 << 19
 
+_BATCH_BYTES = 1 << 23
 _PLACE = f"struct<document: {DOCUMENT}, line: int>"
+_LINES = f"place {_PLACE}, digest {SET_DIGEST}, is_copy boolean, {prefix_filter.OUTLINE}"
 _CLEANED = "doc_id long, text string, n_lines int, n_removed int, removed_lines array<int>"
 
 
@@ -77,31 +78,29 @@ def repeated_lines(
     with workspace(spark, "line-dedup") as store:
         texts = keyed_texts(docs)
         counts = spark.sparkContext.broadcast(common_words(store(count_words(texts)), ranked_words))
-        schema = f"place {_PLACE}, digest {SET_DIGEST}, {prefix_filter.OUTLINE}"
-        lines = store(map_batches(texts, _outline_lines, schema, counts, exactly))
-        # Of the lines with the same words only the first takes part in the join.
-        firsts = store(
-            lines.groupBy("digest.high", "digest.low", "size").agg(
-                F.min("place").alias("place"),
-                F.count("*").alias("copies"),
-                *[F.first(name).alias(name) for name in ("prefix", "bitmap")],
-            )
-        ).withColumnRenamed("high", "item")
+        lines = store(_mark_copies(map_batches(texts, _outline_lines, _LINES, counts, exactly)))
 
+        # Of the lines with the same words only the first takes part in the join.
+        firsts = lines.where("not is_copy")
         plausible = prefix_filter.plausible_postings(firsts, exactly, store, block_postings)
         postings = firsts.join(plausible.hint("shuffle_hash"), "item")
-        postings = store(
-            postings.selectExpr("token as bucket", "place as item", "size", "item as high", "low")
-        )
-        matched = _later_matches(postings.drop("high", "low"), docs, exactly, block_items, store)
+        postings = store(postings.selectExpr("token as bucket", "place as item", "size"))
+        matched = _later_matches(postings, docs, exactly, block_items, store)
+
+        copies = lines.where("is_copy").select("place.*")
+        return stored(copies.union(matched.select("item.*")).distinct())
 
-        # A set of words that goes spares its first line, unless that matches an earlier one itself.
-        copied = firsts.where("copies > 1").selectExpr("item as high", "low", "place as spared")
-        resembling = postings.join(matched, "item", "left_semi").select("high", "low").distinct()
-        going = join_on(
-            lines.select("digest.*", "place"), stack(copied, resembling), ["high", "low"], "inner"
-        )
-        return stored(going.where("not place <=> spared").select("place.*").distinct())
+
+def _mark_copies(lines: DataFrame) -> DataFrame:
+    """Set ``is_copy`` on each line that has the same words as an earlier one.
+
+    Copies that were found within their own batch are salted, so however common a line is, its
+    window holds one row for each batch.
+    """
+    salt = F.expr("if(is_copy, xxhash64(place), 0)")
+    in_order = Window.partitionBy("digest.high", "digest.low", salt).orderBy("place")
+    is_copy = F.col("is_copy") | (F.rank().over(in_order) > 1)
+    return lines.withColumns({"is_copy": is_copy, "item": F.col("digest.high")}).drop("digest")
 
 
 def _later_matches(
@@ -146,8 +145,28 @@ def _distinct_pairs(holders: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray,
 
 
 def _outline_lines(batches: Batches, counts: Broadcast, threshold: Fraction) -> Iterator[dict]:
-    ranked, occurrences = counts.value.index, np.r_[counts.value.to_numpy(), 0]
-    for batch in sliced(batches):
+    """Each batch's lines that have words, each place once, with the copies among them marked."""
+    for batch in sliced(batches, limit=_BATCH_BYTES):
+        ranked = batch.append_column("rank", pa.array(_document_ranks(batch["document"])))
+        slices = _outline_slices(ranked, counts.value, threshold)
+        lines = pa.concat_batches([*map(pa.record_batch, slices)])
+        high, low = (half.to_numpy() for half in lines["digest"].flatten())
+        _, in_order = np.unique(lines["rank"].to_numpy(), return_index=True)
+        is_copy = pd.DataFrame({"high": high[in_order], "low": low[in_order]}).duplicated()
+        lines = lines.drop_columns("rank").take(in_order)
+        yield {"is_copy": is_copy.to_numpy(), **{name: lines[name] for name in lines.column_names}}
+
+
+def _document_ranks(documents: pa.StructArray) -> np.ndarray:
+    """Numbers that order documents as Spark does, and are equal for equal documents."""
+    ids, text_keys = documents.flatten()
+    keys = np.column_stack([ids.is_valid(), ids.fill_null(0), text_keys])
+    return np.unique(keys, axis=0, return_inverse=True)[1].ravel()
+
+
+def _outline_slices(docs: pa.RecordBatch, counts: pd.Series, threshold: Fraction) -> Iterator[dict]:
+    ranked, occurrences = counts.index, np.r_[counts.to_numpy(), 0]
+    for batch in sliced([docs]):
         words = Words.of(batch["text"])
         codes, distinct = pd.factorize(words.hashes())
         rarest_first = np.lexsort((distinct, occurrences[ranked.get_indexer(distinct)]))
@@ -165,6 +184,7 @@ def _outline_lines(batches: Batches, counts: Broadcast, threshold: Fraction) ->
         place = [batch["document"].take(text), (line - first_lines[text]).astype(np.int32)]
         yield {
             "place": pa.StructArray.from_arrays(place, ["document", "line"]),
+            "rank": batch["rank"].to_numpy()[text] << 32 | place[1],
             "digest": set_digests(elements, bounds),
             **prefix_filter.outline(elements, bounds, threshold),
         }
