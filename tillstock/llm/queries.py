@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from tillstock.llm import (
     decontamination,
     exact_dedup,
+    html_extraction,
+    lexical_search,
     line_dedup,
     near_dedup,
     packing,
     pseudo_likelihood,
+    source_divergence,
     toxicity,
     url_filter,
 )
@@ -133,3 +136,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier lines of the corpus."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that it overuses."""
+    return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(docs, items)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_extraction.extract_main_text(pages)

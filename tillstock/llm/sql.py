@@ -76,3 +76,83 @@ select
 from (select doc_id, {_NORMAL_TEXT} as normal from documents)
 window copies as (partition by normal)
 """
+
+SOURCE_DIVERGENCES = rf"""
+with docs as (
+    select
+        row_number() over () as doc,
+        coalesce(lang, '') as lang,
+        coalesce(source, '') as source,
+        regexp_extract_all({_NORMAL_TEXT}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') as terms
+    from documents
+), counts as (
+    select lang, source, term, count(*) as uses, count(distinct doc) as holders
+    from (select doc, lang, source, unnest(terms) as term from docs)
+    group by all
+), vocabulary as (
+    select
+        lang,
+        term,
+        1 + 1000000000 * (sum(uses) + 5) // sum(sum(uses) + 5) over (partition by lang) as q
+    from counts
+    group by lang, term
+    having sum(holders) >= 30
+), sources as (
+    select distinct lang, source from docs
+), shares as (
+    select
+        lang, source, term, uses, q,
+        1 + 1000000000::hugeint * (coalesce(uses, 0) + 5)
+            // sum(coalesce(uses, 0) + 5) over (partition by lang, source) as p
+    from sources join vocabulary using (lang) left join counts using (lang, source, term)
+), distances as (
+    select lang, a.source, b.source as item, sum(abs(a.p - b.p)) as value
+    from shares a join shares b using (lang, term)
+    group by all
+), items as (
+    select lang, source, 'pair' as part, item, coalesce(value, 0) as value
+    from (select lang, a.source, b.source as item from sources a join sources b using (lang))
+    left join distances using (lang, source, item)
+    where source <> item
+    union all
+    select lang, source, 'term', term, p - q from shares where uses > 0 and p > q
+)
+select
+    lang, source, part, item, value::bigint as value,
+    row_number() over (partition by lang, source, part order by value desc, item)::int as rank
+from items
+qualify part = 'pair' or rank <= 50
+"""
+
+BEST_MATCHES = f"""
+with docs as (
+    select row_number() over () as doc, doc_id, {_WORDS} as terms from documents
+), corpus as (
+    select count(*) as n_docs, sum(len(terms)) as n_terms from docs where len(terms) > 0
+), asked as (
+    select distinct item_id, unnest({_WORDS}) as term from benchmark
+), postings as (
+    select doc, doc_id, n, term, count(*) as tf, count(*) over (partition by term) as df
+    from (select doc, doc_id, len(terms) as n, unnest(terms) as term from docs)
+    where term in (select term from asked)
+    group by doc, doc_id, n, term
+), scores as (
+    select
+        item_id,
+        doc_id,
+        sum(
+            floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::bigint
+            * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_docs // n_terms)))
+        )::bigint as score
+    from asked join postings using (term), corpus
+    group by item_id, doc, doc_id
+)
+select
+    item_id,
+    row_number() over (partition by item_id order by score desc, doc_id)::int as rank,
+    doc_id,
+    score
+from scores
+where score > 0
+qualify rank <= 50
+"""

@@ -24,6 +24,7 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # Lower-cases A-Z and turns every byte that separates words into 0.
 _FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+_FOLDING_WITHOUT_DIGITS = _FOLDING.translate(bytes.maketrans(string.digits.encode(), bytes(10)))
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 SET_DIGEST = "struct<high: bigint, low: bigint>"
@@ -70,15 +71,20 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
-        """Find the words of texts that are not null."""
+    def of(cls, texts: pa.Array, digits: bool = True) -> "Words":
+        """Find the words of texts that are not null. Without ``digits``, those separate words."""
         data = b"\n".join([*texts.cast(pa.large_binary()).to_pylist(), bytes(8)])
-        folded = data.translate(_FOLDING)
+        folded = data.translate(_FOLDING if digits else _FOLDING_WITHOUT_DIGITS)
         edges = np.flatnonzero(np.diff(np.frombuffer(folded, np.uint8) != 0, prepend=False))
         start = edges[::2].copy()
         origins = bounds_of(pc.binary_length(texts).to_numpy() + 1)
         return cls(data, folded, origins, start, edges[1::2] - start, start.searchsorted(origins))
 
+    def spellings(self) -> pa.Array:
+        """Each word as text."""
+        buffers = bounds_of(self.length), self.folded.translate(None, b"\0")
+        return pa.LargeStringArray.from_buffers(len(self.length), *map(pa.py_buffer, buffers))
+
     def leading(self, count: int, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The first ``count`` bytes of the chosen words as integers, hashed if more than eight."""
         start, length = self.start[chosen], np.minimum(self.length[chosen], count)

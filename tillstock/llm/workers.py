@@ -3,7 +3,7 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -62,6 +62,23 @@ def map_batches(
     return rows.mapInArrow(typed, struct)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], dict], schema: str
+) -> DataFrame:
+    """Run ``work`` on each group, which the caller keeps small; its columns follow the keys."""
+    ship_library(rows.sparkSession)
+    struct = StructType([*rows.select(*keys).schema.toNullable(), *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(struct)
+
+    def typed(group: pa.Table) -> pa.Table:
+        columns = work(group)
+        first = np.zeros(len(next(iter(columns.values()))), np.int64)
+        shared = {key: group[key].take(first) for key in keys}
+        return pa.Table.from_pydict(shared | columns, arrow_schema)
+
+    return rows.groupBy(*keys).applyInArrow(typed, struct)
+
+
 def cuts(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs that weigh at most ``limit``; a heavier element is a run of its own."""
     ends = np.cumsum(weights, dtype=np.int64)
@@ -80,6 +97,19 @@ def sliced(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) ->
             yield batch[rows]
 
 
+def gathered(batches: Batches, column: str, limit: int) -> Batches:
+    """The same rows, in batches of about ``limit`` bytes, most of which are in ``column``."""
+    waiting, size = [], 0
+    for batch in sliced(batches, column, limit // 4 + 1):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def whole_runs(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Rebatch rows sorted by ``key`` so that no key is split; also gives the bounds of the runs."""
     held = None
