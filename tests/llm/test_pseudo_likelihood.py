@@ -3,15 +3,18 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.support import assert_rows
 from tillstock.llm import queries
-from tillstock.llm.pseudo_likelihood import score_documents, train_masked_model
-from tillstock.llm.window_network import BEYOND_TEXT, N_TOKENS, WindowNetwork
+from tillstock.llm.pseudo_likelihood import score_documents, train_masked_model, word_keys
+from tillstock.llm.window_network import WindowNetwork
+from tillstock.llm.words import Words
 
 NETWORK = WindowNetwork()
+N_TOKENS = BEYOND_TEXT = NETWORK.n_tokens
 
 
 def random_weights() -> np.ndarray:
@@ -96,3 +99,41 @@ def test_context_helps_on_held_out_documents(spark, medium_dir):
         for epochs in (0, 1)
     )
     assert trained < 0.7 * by_counts
+
+
+def test_the_model_does_not_depend_on_the_partitions(spark):
+    rows = [(seed, prose(seed, 100, 600)) for seed in range(600)]
+    small = WindowNetwork(n_classes=16, class_size=20)
+    one, *others = (
+        train_masked_model(documents(spark, rows, n), small, 64, shard_words=1000).weights
+        for n in (1, 4, 48)
+    )
+    assert all((one == other).all() for other in others)
+
+
+def test_the_whole_table_word_by_word(spark, small_dir):
+    docs = queries.read_table(spark, small_dir, "documents")
+    model = train_masked_model(docs)
+    texts = {row.doc_id: words(row.text) for row in docs.collect()}
+    counts = Counter(word for text in texts.values() for word in text)
+    keys = word_keys(Words.of(pa.array(counts)), model.lexicon.n_shared)
+    token_of = dict(zip(counts, model.lexicon.look_up(keys)[0].tolist()))
+    totals = Counter(range(model.lexicon.n_own, N_TOKENS))
+    for word, count in counts.items():
+        totals[token_of[word]] += count
+    embeddings, mixing, bias, to_class, to_member = NETWORK._layers(model.weights.astype(float))
+
+    def log_probability(word, context):
+        hidden = np.r_[np.tanh(embeddings[context].ravel() @ mixing + bias), 1]
+        group, member = divmod(token_of[word], NETWORK.class_size)
+        classes, members = np.exp(to_class @ hidden), np.exp(to_member[group] @ hidden)
+        of_token = classes[group] / classes.sum() * members[member] / members.sum()
+        return math.log(of_token * counts[word] / totals[token_of[word]])
+
+    for row in queries.pseudo_likelihoods(spark, small_dir).collect():
+        text = texts.pop(row.doc_id)
+        padded = [BEYOND_TEXT] * 2 + [token_of[word] for word in text] + [BEYOND_TEXT] * 2
+        contexts = (padded[at : at + 2] + padded[at + 3 : at + 5] for at in range(len(text)))
+        expected = sum(map(log_probability, text, contexts))
+        assert row.log_likelihood == pytest.approx(expected, rel=1e-5)
+    assert not texts

@@ -8,10 +8,11 @@ in proportion to its count in the corpus.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,34 +20,38 @@ from pyspark.sql import functions as F
 from tillstock.llm.documents import DOCUMENT, keyed_texts
 from tillstock.llm.ragged import from_binary, reduce_runs, to_binary, to_lists
 from tillstock.llm.storage import stored, workspace
-from tillstock.llm.window_network import N_TOKENS, Adam, WindowNetwork
+from tillstock.llm.window_network import Adam, WindowNetwork
 from tillstock.llm.word_counts import count_words
 from tillstock.llm.words import Words, common_words, mix
-from tillstock.llm.workers import Batches, map_batches, sliced
+from tillstock.llm.workers import Batches, map_batches, map_groups, sliced
 from tillstock.operators.joins import join_on
 
-SHARED_TOKENS = 512
-OWN_TOKENS = N_TOKENS - SHARED_TOKENS
-
-# An epoch goes through the sixteenths of the corpus in these rounds, each with its learning rate.
-# The early ones are short, so that the tasks set out in the same direction.
-_ROUND_EDGES = (0, 1, 4, 16)
-_ROUND_RATES = (0.02, 0.015, 0.008)
-_WEIGHTS_PER_BLOCK = 256
+_FIRST_RATE, _LAST_RATE = 0.02, 0.005
+_FEWEST_SHARDS = 4
+_COPIES_PER_MEAN = 16
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What executors hold of the vocabulary: the commonest words, and the count of each token."""
+    """What executors hold of the vocabulary: the commonest words, and the count of each token.
+
+    The last ``n_shared`` tokens are shared, and each of the others is one common word.
+    """
 
     common: pd.Series
     token_counts: np.ndarray
+    n_shared: int
+
+    @property
+    def n_own(self) -> int:
+        """The number of words that can have a token of their own."""
+        return len(self.token_counts) - self.n_shared
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's token, and its rank among the common words or -1."""
+        """For some :func:`word_keys`, the token and the rank among the common words or -1."""
         rank = self.common.index.get_indexer(keys)
-        shared = OWN_TOKENS + (keys.view(np.int64) & SHARED_TOKENS - 1)
-        return np.where((rank >= 0) & (rank < OWN_TOKENS), rank, shared).astype(np.uint16), rank
+        shared = self.n_own + (keys.view(np.int64) & self.n_shared - 1)
+        return np.where((rank >= 0) & (rank < self.n_own), rank, shared).astype(np.uint16), rank
 
 
 @dataclass(frozen=True)
@@ -62,27 +67,39 @@ class MaskedModel:
 def train_masked_model(
     docs: DataFrame,
     network: WindowNetwork = WindowNetwork(),
+    shared_tokens: int = 1024,
     epochs: int = 1,
+    shard_words: int = 1 << 20,
     broadcast_words: int = 1 << 18,
 ) -> MaskedModel:
     """Count every word of ``docs``, and train on every one of them ``epochs`` times.
 
-    In each round, every task trains a copy of the network on its own documents, and the copies are
-    averaged by the number of words that they saw. The weights therefore depend a little on how the
-    table is partitioned. With no epochs or no words, the model is that of the word counts alone.
+    The vocabulary has ``network.n_tokens`` tokens, 4,096 by default. ``shared_tokens`` of them, a
+    power of two, stand for beginnings of words, and the rest for the most frequent words.
+
+    Documents are dealt by their hash into shards of about ``shard_words``. In each round, a copy of
+    the network is trained on each of the round's shards, and the copies are averaged. So the model
+    does not depend on how ``docs`` is partitioned or ordered. With no epochs or no words, it is
+    that of the word counts alone.
     """
+    if shared_tokens.bit_count() != 1 or shared_tokens > network.n_tokens:
+        raise ValueError("the shared tokens must be a power of two that the network has room for")
     context = docs.sparkSession.sparkContext
     texts = keyed_texts(docs)
-    vocabulary = stored(count_words(texts, _word_keys))
-    lexicon = _lexicon(vocabulary, broadcast_words)
+    vocabulary = stored(count_words(texts, partial(word_keys, n_shared=shared_tokens)))
+    lexicon = _lexicon(vocabulary, broadcast_words, network.n_tokens, shared_tokens)
     weights, seen = network.initial_weights(lexicon.token_counts), 0
+    n_shards = int(lexicon.token_counts.sum()) // shard_words + _FEWEST_SHARDS
+    rounds = [*_rounds(n_shards)] * epochs
     with workspace(docs.sparkSession, "masked-model") as store:
-        dealt = texts.select(F.pmod(F.hash("document"), _ROUND_EDGES[-1]).alias("part"), "text")
-        encoded = map_batches(dealt, _encode, "part int, tokens binary", context.broadcast(lexicon))
-        encoded = store(encoded)
-        for (low, high), rate in [*zip(pairwise(_ROUND_EDGES), _ROUND_RATES, strict=True)] * epochs:
-            share = encoded.where(F.col("part").between(low, high - 1)).select("tokens")
-            weights, seen = _train_round(share, network, weights, seen, rate)
+        hashed = texts.select(F.xxhash64("document").alias("key"), "text")
+        schema = "key long, tokens binary"
+        encoded = map_batches(hashed, _encode, schema, context.broadcast(lexicon))
+        encoded = encoded.withColumn("shard", F.pmod("key", F.lit(n_shards)))
+        # Sorted, the stored pages of one round's shards lie together and the others are skipped.
+        encoded = store(encoded.sortWithinPartitions("shard"))
+        for shards, rate in zip(rounds, np.geomspace(_FIRST_RATE, _LAST_RATE, len(rounds))):
+            weights, seen = _train_round(encoded, shards, network, weights, seen, float(rate))
     return MaskedModel(vocabulary, lexicon, network, weights)
 
 
@@ -112,85 +129,100 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     )
 
 
-def _word_keys(words: Words) -> np.ndarray:
+def word_keys(words: Words, n_shared: int) -> np.ndarray:
     """Word hashes whose lowest bits, which choose the shared token, follow the first two bytes."""
-    lowest = np.uint64(SHARED_TOKENS - 1)
+    lowest = np.uint64(n_shared - 1)
     return words.hashes() & ~lowest | mix(words.leading(2)) & lowest
 
 
-def _lexicon(vocabulary: DataFrame, n_common: int) -> Lexicon:
+def _lexicon(vocabulary: DataFrame, n_common: int, n_tokens: int, n_shared: int) -> Lexicon:
     common = common_words(vocabulary, n_common)
-    own = common.iloc[:OWN_TOKENS]
-    counts = np.zeros(N_TOKENS, np.int64)
-    by_beginning = vocabulary.groupBy(F.pmod("word", SHARED_TOKENS)).agg(F.sum("occurrences"))
+    own = common.iloc[: n_tokens - n_shared]
+    counts = np.zeros(n_tokens, np.int64)
+    by_beginning = vocabulary.groupBy(F.pmod("word", n_shared)).agg(F.sum("occurrences"))
     for beginning, occurrences in by_beginning.collect():
-        counts[OWN_TOKENS + beginning] = occurrences
-    np.subtract.at(counts[OWN_TOKENS:], own.index.to_numpy() % SHARED_TOKENS, own.to_numpy())
+        counts[beginning - n_shared] = occurrences
+    np.subtract.at(counts[-n_shared:], own.index.to_numpy() % n_shared, own.to_numpy())
     counts[: len(own)] = own
-    return Lexicon(common, counts)
+    return Lexicon(common, counts, n_shared)
 
 
 def _encode(batches: Batches, lexicon: Broadcast) -> Iterator[dict]:
     for batch in sliced(batches):
         words = Words.of(batch["text"])
-        tokens, _ = lexicon.value.look_up(_word_keys(words))
-        yield {"part": batch["part"], "tokens": to_binary(tokens, words.bounds)}
+        tokens, _ = lexicon.value.look_up(word_keys(words, lexicon.value.n_shared))
+        yield {"key": batch["key"], "tokens": to_binary(tokens, words.bounds)}
+
+
+def _rounds(n_shards: int) -> Iterator[range]:
+    """Each round takes half as many shards as all before it, so the early copies stay close."""
+    done = 0
+    while done < n_shards:
+        shards = range(done, min(done + max(done // 2, 1), n_shards))
+        yield shards
+        done = shards.stop
 
 
 def _train_round(
-    encoded: DataFrame, network: WindowNetwork, weights: np.ndarray, seen: int, rate: float
+    encoded: DataFrame,
+    shards: range,
+    network: WindowNetwork,
+    weights: np.ndarray,
+    seen: int,
+    rate: float,
 ) -> tuple[np.ndarray, int]:
-    """The mean of the tasks' weights, taken block by block on the executors, and the words seen."""
-    schema = "block int, n_words long, weights binary"
+    """The mean of the shards' weights, taken in a tree of small groups, and the words seen."""
+    schema = "n_words long, weights binary"
     start = encoded.sparkSession.sparkContext.broadcast(weights)
-    copies = map_batches(encoded, _train_copy, schema, network, start, seen, rate)
-    blocks = sorted(map_batches(copies.repartition("block"), _average, schema).collect())
-    if not blocks:
+    train = partial(_train_copy, network=network, start=start, seen_before=seen, rate=rate)
+    share = encoded.where(F.col("shard").between(shards[0], shards[-1]))
+    copies, n_copies = map_groups(share, ["shard"], train, schema), len(shards)
+    while n_copies > _COPIES_PER_MEAN:
+        n_copies = -(-n_copies // _COPIES_PER_MEAN)
+        grouped = copies.withColumn("shard", F.col("shard") % n_copies)
+        copies = map_groups(grouped, ["shard"], _average, schema)
+    trained = copies.where("n_words > 0").toArrow()
+    start.destroy()
+    if not trained.num_rows:
         return weights, seen
-    means = [np.frombuffer(block.weights, np.float32) for block in blocks]
-    return np.concatenate(means), seen + blocks[0].n_words
+    (n_words,), (mean,) = _average(trained).values()
+    return np.frombuffer(mean, np.float32), seen + n_words
 
 
 def _train_copy(
-    batches: Batches, network: WindowNetwork, start: Broadcast, seen_before: int, rate: float
-) -> Iterator[dict]:
-    optimiser, random, seen = Adam(start.value, rate), np.random.default_rng(0), 0
-    for batch in sliced(batches, "tokens"):
-        tokens, bounds = from_binary(batch["tokens"], np.uint16)
-        neighbours = network.neighbours(tokens, bounds)
-        waiting = random.permutation(len(tokens))
-        while waiting.size:
-            # Steps take more words as training goes on, which lowers both their noise and cost.
-            step, waiting = np.split(waiting, [np.clip((seen_before + seen) // 128, 512, 8192)])
-            examples = neighbours.take(step, axis=0), tokens[step]
-            optimiser.step(network.gradient(optimiser.weights, *examples))
-            seen += len(step)
-    if seen:
-        size = len(optimiser.weights)
-        blocks = to_binary(optimiser.weights, np.r_[0:size:_WEIGHTS_PER_BLOCK, size])
-        yield {"block": np.arange(len(blocks)), "n_words": [seen] * len(blocks), "weights": blocks}
-
-
-def _average(batches: Batches) -> Iterator[dict]:
-    sums, totals = {}, {}
-    for batch in batches:
-        for block, n_words, weights in zip(*batch.to_pydict().values(), strict=True):
-            sums[block] = sums.get(block, 0) + np.frombuffer(
-                weights, np.float32
-            ) * np.float64(n_words)
-            totals[block] = totals.get(block, 0) + n_words
-    means = [(sums[block] / totals[block]).astype(np.float32).tobytes() for block in totals]
-    yield {"block": list(totals), "n_words": list(totals.values()), "weights": means}
+    shard: pa.Table, network: WindowNetwork, start: Broadcast, seen_before: int, rate: float
+) -> dict:
+    tokens, bounds = from_binary(shard.sort_by("key")["tokens"].combine_chunks(), np.uint16)
+    neighbours = network.neighbours(tokens, bounds)
+    order = np.random.default_rng(0).permutation(len(tokens))
+    optimiser, seen = Adam(start.value, rate), 0
+    while seen < len(tokens):
+        # Steps take more words as training goes on, which lowers both their noise and cost.
+        step = order[seen : seen + np.clip((seen_before + seen) // 256, 512, 8192)]
+        examples = neighbours.take(step, axis=0), tokens[step]
+        optimiser.step(network.gradient(optimiser.weights, *examples))
+        seen += len(step)
+    return {"n_words": [seen], "weights": [optimiser.weights.tobytes()]}
+
+
+def _average(copies: pa.Table) -> dict:
+    """Weighted by words. The copies are summed in a fixed order, so rounding is repeatable."""
+    copies = copies.sort_by("weights")
+    n_words = copies["n_words"].to_numpy()
+    weights, _ = from_binary(copies["weights"].combine_chunks(), np.float32)
+    mean = n_words / max(n_words.sum(), 1) @ weights.reshape(len(n_words), -1)
+    return {"n_words": [int(n_words.sum())], "weights": [mean.astype(np.float32).tobytes()]}
 
 
 def _score(batches: Batches, shared: Broadcast) -> Iterator[dict]:
     lexicon, network, weights = shared.value
     log_counts = np.log(np.r_[lexicon.common.to_numpy(), 1])
     # A shared token keeps one count for words that were never seen.
-    log_totals = np.log(np.maximum(lexicon.token_counts + (np.arange(N_TOKENS) >= OWN_TOKENS), 1))
+    is_shared = np.arange(network.n_tokens) >= lexicon.n_own
+    log_totals = np.log(np.maximum(lexicon.token_counts + is_shared, 1))
     for batch in sliced(batches):
         words = Words.of(batch["text"])
-        keys = _word_keys(words)
+        keys = word_keys(words, lexicon.n_shared)
         tokens, rank = lexicon.look_up(keys)
         of_tokens = network.log_probabilities(
             weights, network.neighbours(tokens, words.bounds), tokens

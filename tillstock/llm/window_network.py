@@ -1,8 +1,7 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
-Tokens are numbers below :data:`N_TOKENS`. The embeddings of the neighbours feed one ``tanh`` layer.
-The softmax over tokens is factored, exactly, into one over classes and one within the token's
-class.
+The embeddings of the neighbours feed one ``tanh`` layer. The softmax over tokens is factored,
+exactly, into one over classes and one within the token's class.
 """
 
 from dataclasses import dataclass
@@ -12,29 +11,39 @@ import numpy as np
 
 from tillstock.llm.ragged import bounds_of, owners
 
-N_CLASSES, CLASS_SIZE = 64, 32
-N_TOKENS = N_CLASSES * CLASS_SIZE
-BEYOND_TEXT = N_TOKENS
-
 _TOKENS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The shape of a network. Its weights are one flat vector, which is easy to average."""
+    """The shape of a network. Its weights are one flat vector, which is easy to average.
+
+    It sees ``radius`` tokens on either side, and tells ``n_classes * class_size`` tokens apart.
+    """
 
     radius: int = 2
-    embedding: int = 8
-    hidden: int = 15
+    embedding: int = 12
+    hidden: int = 16
+    n_classes: int = 64
+    class_size: int = 64
+
+    def __post_init__(self):
+        if self.n_tokens >= 1 << 16:
+            raise ValueError("tokens must fit in 16 bits")
+
+    @property
+    def n_tokens(self) -> int:
+        """Tokens are numbers below this one, which itself stands for what is beyond the text."""
+        return self.n_classes * self.class_size
 
     def _shapes(self) -> list[tuple[int, ...]]:
         """Embeddings, hidden weights and bias, and both outputs, whose last input is a constant."""
         return [
-            (N_TOKENS + 1, self.embedding),
+            (self.n_tokens + 1, self.embedding),
             (2 * self.radius * self.embedding, self.hidden),
             (self.hidden,),
-            (N_CLASSES, self.hidden + 1),
-            (N_CLASSES, CLASS_SIZE, self.hidden + 1),
+            (self.n_classes, self.hidden + 1),
+            (self.n_classes, self.class_size, self.hidden + 1),
         ]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
@@ -51,7 +60,7 @@ class WindowNetwork:
         random = np.random.default_rng(0)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
         mixing[:] = random.normal(0, len(mixing) ** -0.5, mixing.shape)
-        by_class = (counts + 1.0).reshape(N_CLASSES, CLASS_SIZE)
+        by_class = (counts + 1.0).reshape(self.n_classes, self.class_size)
         to_class[:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
         to_member[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return weights
@@ -59,7 +68,7 @@ class WindowNetwork:
     def neighbours(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token a row of those before and after it in its text, never the token itself."""
         at = np.arange(len(tokens)) + self.radius * (owners(bounds) + 1)
-        spaced = np.full(len(tokens) + self.radius * len(bounds), BEYOND_TEXT, np.uint16)
+        spaced = np.full(len(tokens) + self.radius * len(bounds), self.n_tokens, np.uint16)
         spaced[at] = tokens
         steps = [step for step in range(-self.radius, self.radius + 1) if step]
         return np.column_stack([spaced[at + step] for step in steps])
@@ -72,7 +81,7 @@ class WindowNetwork:
         for first in range(0, len(tokens), _TOKENS_AT_ONCE):
             rows = first + tokens[first : first + _TOKENS_AT_ONCE].argsort(kind="stable")
             *_, of_class, of_member = _forward(layers, neighbours[rows], tokens[rows])
-            (group, member), each = np.divmod(tokens[rows], CLASS_SIZE), np.arange(len(rows))
+            (group, member), each = np.divmod(tokens[rows], self.class_size), np.arange(len(rows))
             result[rows] = np.log(of_class[group, each]) + np.log(of_member[member, each])
         return result
 
@@ -87,12 +96,12 @@ class WindowNetwork:
         d_embeddings, d_mixing, d_bias, d_to_class, d_to_member = self._layers(gradient)
 
         inputs, hidden, class_error, member_error = _forward(layers, neighbours, tokens)
-        (group, member), each = np.divmod(tokens, CLASS_SIZE), np.arange(len(tokens))
+        (group, member), each = np.divmod(tokens, self.class_size), np.arange(len(tokens))
         class_error[group, each] -= 1
         member_error[member, each] -= 1
         d_to_class[:] = class_error @ hidden.T
         d_hidden = to_class.T @ class_error
-        for number, run in _class_runs(tokens):
+        for number, run in _class_runs(tokens, self.n_classes, self.class_size):
             d_to_member[number] = member_error[:, run] @ hidden[:, run].T
             d_hidden[:, run] += to_member[number].T @ member_error[:, run]
         d_hidden = d_hidden[:-1] * (1 - hidden[:-1] ** 2)
@@ -104,8 +113,8 @@ class WindowNetwork:
         return gradient / len(tokens)
 
 
-def _class_runs(sorted_tokens: np.ndarray) -> list[tuple[int, slice]]:
-    edges = sorted_tokens.searchsorted(np.arange(N_CLASSES + 1) * CLASS_SIZE).tolist()
+def _class_runs(sorted_tokens: np.ndarray, n_classes: int, size: int) -> list[tuple[int, slice]]:
+    edges = sorted_tokens.searchsorted(np.arange(n_classes + 1) * size).tolist()
     return [(number, slice(*run)) for number, run in enumerate(pairwise(edges)) if run[0] < run[1]]
 
 
@@ -115,8 +124,8 @@ def _forward(layers: list[np.ndarray], neighbours: np.ndarray, sorted_tokens: np
     inputs = embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
     hidden = np.ones((len(bias) + 1, len(inputs)), inputs.dtype)
     np.tanh(mixing.T @ inputs.T + bias[:, None], out=hidden[:-1])
-    within = np.empty((CLASS_SIZE, len(inputs)), inputs.dtype)
-    for number, run in _class_runs(sorted_tokens):
+    within = np.empty((to_member.shape[1], len(inputs)), inputs.dtype)
+    for number, run in _class_runs(sorted_tokens, *to_member.shape[:2]):
         np.matmul(to_member[number], hidden[:, run], out=within[:, run])
     return inputs, hidden, _softmax(to_class @ hidden), _softmax(within)
 
