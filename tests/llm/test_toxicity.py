@@ -1,15 +1,20 @@
 import random
-from itertools import pairwise, product
+import re
+from itertools import groupby, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import assert_rows
-from tillstock.llm import queries
-from tillstock.llm.crf import forward_backward
+from tillstock.llm import queries, toxicity
+from tillstock.llm.crf import forward_backward, word_features
+from tillstock.llm.storage import stored
+from tillstock.llm.toxic_tokens import FULL_WEIGHT
 from tillstock.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tillstock.llm.words import Words
 from tillstock.runtime.literals import literal_table
 
 
@@ -60,6 +65,43 @@ def test_spans_point_at_the_offending_words(spark, model):
     assert found == {1: ["BLORP", "znarfling"], 2: ["blorp"], 3: ["blorp"]}
 
 
+def by_enumeration(text, model):
+    """A text's score and spans, from the probability of every possible tagging."""
+    tagger, found = model.tagger, list(re.finditer(r"\w+", text))
+    weight_of = dict(zip(tagger.features, tagger.weights))
+    table, rows = word_features(Words.of(pa.array([text])))
+    emissions = [tagger.bias + sum(weight_of.get(it, 0) for it in table[row]) for row in rows]
+    taggings = np.array(list(product([0, 1], repeat=len(found))))
+    neighbours = (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1)
+    weights = np.exp(taggings @ emissions + tagger.coupling * neighbours)
+    marginals = weights @ taggings / weights.sum()
+
+    peak = marginals.max()
+    summary = [peak, np.log1p(marginals @ marginals), peak * np.log1p(len(found)), 1]
+    figures = [1 / (1 + np.exp(-model.pooling @ summary))]
+    for is_toxic, run in groupby(zip(found, marginals), lambda it: it[1] >= 0.5):
+        places, probabilities = zip(*run)
+        figures += [places[0].start(), places[-1].end(), max(probabilities)] if is_toxic else []
+    return figures
+
+
+def test_scores_and_spans_are_those_of_all_taggings(spark, model):
+    chance, choices = random.Random(3), ["blorp", "znarf7", "w1", "w20", "teapot", "é"]
+    texts = [" ".join(chance.choices(choices, k=1 + number % 10)) for number in range(40)]
+    for row in score_toxicity(documents(spark, enumerate(texts)), model).collect():
+        figures = [row.score, *(value for span in row.spans for value in span)]
+        assert figures == pytest.approx(by_enumeration(texts[row.doc_id], model))
+
+
+def test_every_labelled_text_takes_part_and_only_copies_share_their_weight(spark):
+    rows = [(n, f"{prose(n, 200)} {prose(-1, 12)}") for n in range(100, 200)]
+    rows += [(n, edited(prose(0, 200), n, 1)) for n in range(50)]
+    known = literal_table(spark, [(n, n < 50) for n, _ in rows], "doc_id long, toxic boolean")
+    sample = toxicity._sample(documents(spark, rows), known, stored, per_label=100)
+    totals = sample.groupBy("toxic").agg(F.count("*"), F.round(F.sum("weight") / FULL_WEIGHT))
+    assert_rows(totals, None, [(False, 100, 100), (True, 50, 1)])
+
+
 def test_the_end_of_a_long_text_is_read(spark, model):
     rows = [(1, f"{prose(1, 50_000)} {insulting(7)}"), (2, prose(1, 50_000))]
     assert_rows(drop_toxic(documents(spark, rows), model), "doc_id", [(2,)])

@@ -24,20 +24,21 @@ PASSAGE_WORDS = 16
 CUE_PRECISION = 0.8
 # A log-likelihood ratio that chance reaches about once among a hundred thousand features.
 CUE_EVIDENCE = 11.5
+# The weight of a document without copies. Whole weights add up alike in any order.
+FULL_WEIGHT = 1 << 20
 
-_JUDGED_FEATURES = 1 << 18
 _PLAIN, _MISLEADING, _TOXIC = range(3)
 
 
 def tagged_passages(examples: DataFrame, store: Store, per_kind: int) -> DataFrame:
-    """``text, tags``: short passages of a stored table of ``text, toxic``, with a tag per word.
+    """``text, tags``: short passages of stored ``text, toxic, weight``, with a tag per word.
 
-    There are at most ``per_kind`` each of passages with toxic words, passages of clean documents
-    that hold a cue all the same, and other passages of clean documents.
+    There are at most ``per_kind`` distinct ones each of passages with toxic words, passages of
+    clean documents that hold a cue all the same, and other passages of clean documents.
     """
     verdicts = examples.sparkSession.sparkContext.broadcast(_judge_features(examples, store))
     schema = "kind int, text string, tags array<boolean>"
-    passages = store(map_batches(examples, _cut_passages, schema, verdicts))
+    passages = store(map_batches(examples, _cut_passages, schema, verdicts).distinct())
     kinds = [
         passages.where(F.col("kind") == kind).orderBy(F.xxhash64("text"), "text").limit(per_kind)
         for kind in (_PLAIN, _MISLEADING, _TOXIC)
@@ -48,9 +49,8 @@ def tagged_passages(examples: DataFrame, store: Store, per_kind: int) -> DataFra
 def _judge_features(examples: DataFrame, store: Store) -> pd.Series:
     """True for cues and false for features that clean documents use freely, by feature hash."""
     partial = map_batches(examples, _count_features, "feature long, toxic long, clean long")
-    counts = store(
-        partial.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
+    sums = [(F.sum(label) / FULL_WEIGHT).alias(label) for label in ("toxic", "clean")]
+    counts = store(partial.groupBy("feature").agg(*sums))
     all_toxic, all_clean = counts.selectExpr("nvl(sum(toxic), 0)", "nvl(sum(clean), 0)").first()
     expected = (all_toxic + 1) / (all_toxic + all_clean + 2)
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -59,29 +59,24 @@ def _judge_features(examples: DataFrame, store: Store) -> pd.Series:
         clean * F.log((1 - precision) / (1 - expected))
     )
     is_cue = F.when((precision >= max(CUE_PRECISION, expected)) & (evidence >= CUE_EVIDENCE), True)
-    is_cue = is_cue.when((precision < CUE_PRECISION) & (clean > 1), False)
-    judged = (
-        counts.withColumn("is_cue", is_cue)
-        .where("is_cue is not null")
-        .orderBy(F.desc("is_cue"), F.desc(toxic + clean), "feature")
-        .limit(_JUDGED_FEATURES)
-        .toArrow()
-    )
+    is_cue = is_cue.when((precision < CUE_PRECISION) & (clean > 1.5), False)
+    judged = counts.select("feature", is_cue.alias("is_cue")).dropna().toArrow()
     return pd.Series(judged["is_cue"].to_numpy(), judged["feature"].to_numpy(), bool)
 
 
 def _count_features(batches: Batches) -> Iterator[dict]:
-    """Each feature counts once for each distinct word of a document that has it."""
+    """Each feature gets a document's weight once for each of its distinct words that has it."""
     for batch in sliced(batches):
         words = Words.of(batch["text"])
         table, rows = word_features(words)
         uses = pd.unique(owners(words.bounds) << 32 | rows)
         in_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[uses >> 32]
+        weight = batch["weight"].to_numpy()[uses >> 32]
         holder, _ = np.nonzero(table)
         column, features = pd.factorize(table[table != 0])
         counts = {"feature": features}
         for label, chosen in {"toxic": in_toxic, "clean": ~in_toxic}.items():
-            by_word = np.bincount(uses[chosen] & 0xFFFFFFFF, minlength=len(table))
+            by_word = np.bincount(uses[chosen] & 0xFFFFFFFF, weight[chosen], len(table))
             counts[label] = np.bincount(column, by_word[holder], len(features)).astype(np.int64)
         yield counts
 

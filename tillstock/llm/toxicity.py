@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from tillstock.llm.bag_minhash import shingle_hashes
 from tillstock.llm.crf import SpanTagger, minimise
-from tillstock.llm.documents import whole_text
+from tillstock.llm.documents import DOCUMENT, keyed_texts, whole_text
 from tillstock.llm.ragged import owners, reduce_runs, to_lists
 from tillstock.llm.storage import Store, workspace
-from tillstock.llm.toxic_tokens import tagged_passages
-from tillstock.llm.words import Words
+from tillstock.llm.toxic_tokens import FULL_WEIGHT, tagged_passages
+from tillstock.llm.words import Words, mix
 from tillstock.llm.workers import SLICE_BYTES, Batches, cuts, map_batches, ship_library, sliced
 
 THRESHOLD = 0.5
 
+_MINIMA = 7
 _JUDGEMENT = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 
 
@@ -37,9 +38,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` with ``doc_id`` and ``toxic`` (1 or 0); only texts are ever inputs.
 
-    The fit uses a sample chosen by hash: at most ``max_documents`` documents of either label, and
-    of them three times ``max_passages`` passages of 16 words. Null labels and ids are ignored, and
-    a document labelled both ways is toxic. With no toxic example, no text is found toxic.
+    The fit uses a sample chosen by hash: the documents of at most ``max_documents`` ids of either
+    label, and of them three times ``max_passages`` passages of 16 words. Every sampled document
+    takes part, but near copies share the weight of one. Null labels and ids are ignored, and a
+    document labelled both ways is toxic. With no toxic example, no text is found toxic.
     """
     spark = docs.sparkSession
     with workspace(spark, "toxicity") as store:
@@ -53,7 +55,7 @@ def train_toxicity(
 
         shared = spark.sparkContext.broadcast(tagger)
         summaries = map_batches(
-            examples, _summarise, "toxic boolean, summary array<double>", shared
+            examples, _summarise, "toxic boolean, weight long, summary array<double>", shared
         )
         population = dict(known.groupBy("toxic").count().collect())
         return ToxicityModel(tagger, _fit_pooling(sorted(summaries.collect()), population))
@@ -65,7 +67,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score is between 0 and 1. ``spans`` are the runs of words that are more likely toxic than
     not, as ``start, end`` in code points from 0, the end excluded, with their highest
     ``probability``. A null, empty or wordless text scores 0. Every row is scored on its own, so
-    repeated rows and null ids stay as they are.
+    repeated rows and null ids stay as they are. Other columns are ignored, whatever their names,
+    and no rows give no rows.
     """
     return docs.select("doc_id", _judgement(docs, model).alias("it")).select("doc_id", "it.*")
 
@@ -76,31 +79,32 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _sample(docs: DataFrame, known: DataFrame, store: Store, per_label: int) -> DataFrame:
-    """``text, toxic`` of the sample, thinned so that a much-copied text is not taken for many."""
-    toxic, clean = (
-        known.where(F.col("toxic") == label).orderBy(
-            F.xxhash64("doc_id"), "doc_id"
-        ).limit(per_label)
-        for label in (True, False)
-    )
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    chosen = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
-    schema = "doc_id long, text string, toxic boolean, lowest long, highest long"
-    examples = map_batches(chosen, _add_extreme_shingles, schema)
-    for key in (["doc_id"], ["toxic", "lowest"], ["toxic", "highest"]):
-        first = F.min(F.struct(*examples.columns)).alias("first")
-        examples = examples.groupBy(*key).agg(first).select("first.*")
-    return store(examples.select("text", "toxic"))
-
-
-def _add_extreme_shingles(batches: Batches) -> Iterator[dict]:
-    """Near copies nearly always agree in their lowest or their highest shingle hash."""
+    """``text, toxic, weight``, weighted so that a much-copied text is not taken for many.
+
+    Near copies agree in most of their min-hashes, and texts that only share a passage in few. So a
+    text's copies are the median number of texts that have one of its min-hashes.
+    """
+    by_hash = known.orderBy(F.xxhash64("doc_id"), "doc_id")
+    toxic, clean = (by_hash.where(label).limit(per_label) for label in ("toxic", "not toxic"))
+    ids = F.broadcast(toxic.union(clean))
+    chosen = keyed_texts(docs).join(ids, F.expr("document.doc_id = doc_id")).drop("doc_id")
+    schema = f"document {DOCUMENT}, text string, toxic boolean, minima array<long>"
+    examples = store(map_batches(chosen.distinct(), _add_min_hashes, schema))
+
+    minima = examples.select("document", "toxic", F.explode("minima").alias("minimum"))
+    holders = minima.join(minima.groupBy("toxic", "minimum").count(), ["toxic", "minimum"])
+    weight = F.ceil(FULL_WEIGHT / F.median("count")).alias("weight")
+    weighted = examples.join(holders.groupBy("document").agg(weight), "document")
+    return store(weighted.select("text", "toxic", "weight"))
+
+
+def _add_min_hashes(batches: Batches) -> Iterator[dict]:
     for batch in sliced(batches):
         shingles, bounds = shingle_hashes(Words.of(batch["text"]))
+        lanes = [reduce_runs(np.minimum, mix(shingles + lane), bounds) for lane in range(_MINIMA)]
         yield {
             **{name: batch[name] for name in batch.column_names},
-            "lowest": reduce_runs(np.minimum, shingles.view(np.int64), bounds),
-            "highest": reduce_runs(np.maximum, shingles.view(np.int64), bounds),
+            "minima": np.column_stack(lanes).view(np.int64).tolist(),
         }
 
 
@@ -115,7 +119,7 @@ def _summarise(batches: Batches, tagger: Broadcast) -> Iterator[dict]:
     for batch in sliced(batches):
         words = Words.of(batch["text"])
         summary = _summary(tagger.value.marginals(words), words.bounds)
-        yield {"toxic": batch["toxic"], "summary": summary.tolist()}
+        yield {"toxic": batch["toxic"], "weight": batch["weight"], "summary": summary.tolist()}
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -130,10 +134,11 @@ def _fit_pooling(examples: list, population: dict[bool, int]) -> np.ndarray:
     start = np.array([10.0, 0.0, 0.0, -5.0])
     toxic = np.array([example.toxic for example in examples], bool)
     summaries = np.array([example.summary for example in examples]).reshape(-1, len(start))
-    weight = np.zeros(len(toxic))
+    weight = np.array([example.weight for example in examples]) / FULL_WEIGHT
+    n_texts = weight.sum()
     for label, count in population.items():
         share = count / sum(population.values())
-        weight[toxic == label] = share * len(toxic) / max(np.sum(toxic == label), 1)
+        weight[toxic == label] *= share * n_texts / max(weight[toxic == label].sum(), 1)
 
     def loss(pooling: np.ndarray) -> tuple[float, np.ndarray]:
         logits, moved = summaries @ pooling, pooling - start
