@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import physical_plan
 from tests.support import assert_matches_sql, assert_rows
 from tillstock.llm import queries, sql
-from tillstock.llm.url_filter import build_index, judge_urls
+from tillstock.llm.url_filter import Shards, _longest_listed, build_index, judge_urls
 from tillstock.runtime.literals import literal_table
 
 
@@ -43,8 +43,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert "Exchange" not in physical_plan(judged)
 
 
-@pytest.mark.parametrize("digest_bits", [3, 64])
-def test_shards_and_colliding_digests_agree_with_trying_every_rule(spark, digest_bits):
+@pytest.mark.parametrize(("digest_bits", "room"), [(3, 10**6), (64, 10**6), (64, 1000)])
+def test_shards_collisions_and_joins_agree_with_trying_every_rule(spark, digest_bits, room):
     chance = random.Random(1)
 
     def place():
@@ -61,12 +61,25 @@ def test_shards_and_colliding_digests_agree_with_trying_every_rule(spark, digest
         expected.append((f"s://{host}{path}", best and "".join(best), rules.get(best, "block")))
 
     listed = rule_table(spark, [(*rule, verdict) for rule, verdict in rules.items()])
-    index = build_index(listed, rules_per_shard=20, digest_bits=digest_bits)
-    assert len(index.file_names) == 3
+    index = build_index(listed, rules_per_shard=20, digest_bits=digest_bits, max_shipped_bytes=room)
+    assert len(index.shards.file_names) == 3 if room > 1000 else index.shards is None
     judged = judge_urls(pages(spark, [row[0] for row in expected]), index, default="block")
     assert_rows(judged, "url rule verdict", expected)
 
 
+def test_only_the_lengths_of_a_listed_domain_that_fit_are_tried(spark, monkeypatch):
+    rules = [(f"h{n % 50}.test", "/" * n, "block") for n in range(150)]
+    index, asked, look_up = build_index(rule_table(spark, rules)), [], Shards.look_up
+
+    def recording(shards, keys, column):
+        asked.append(sorted(keys))
+        return look_up(shards, keys, column)
+
+    monkeypatch.setattr(Shards, "look_up", recording)
+    _longest_listed(["a.h1.test", "other.test"], ["/" * 60] * 2, index.shards, index.most_labels)
+    assert asked == [["/h1.test", "/other.test", "/test"], ["h1.test/", "h1.test" + "/" * 51]]
+
+
 def test_untidy_rules(spark):
     rules = [("A", None, "allow"), ("a", "", "block"), (None, "/", "block"), ("b", "c/", "block")]
     judged = judge_urls(

@@ -1,38 +1,70 @@
 """Allow and block lists for URLs, held as sorted digest arrays that executors memory-map.
 
-A list of hundreds of millions of rules costs a Python worker no heap, since all workers of a
-machine share its pages, and judging URLs needs no shuffle.
+A list of many millions of rules costs a Python worker no heap, since all workers of a machine share
+its pages, and judging URLs needs no shuffle. A URL's domains are looked up first. Each listed one
+tells the lengths of its rules' paths, and only those that fit the URL are then tried.
 """
 
+from bisect import bisect
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.llm.storage import workspace
+from tillstock.llm.storage import stored, workspace
 from tillstock.llm.words import lower_ascii
 from tillstock.llm.workers import ship_library
+from tillstock.operators.joins import join_on
 from tillstock.runtime import files
 from tillstock.runtime.scratch import scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# An entry's key is a rule, or this mark and a domain. No rule begins with the mark.
+_DOMAIN_MARK = "/"
+# The seed of Spark's xxhash64.
+_SPARK_SEED = 42
 
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The names of the index files, and the shapes of the rules in them."""
+    """The stored ``entries`` of a list, and its ``shards`` unless they are too large to ship."""
+
+    entries: DataFrame
+    most_labels: int
+    shards: "Shards | None"
+
+
+@dataclass(frozen=True)
+class Shards:
+    """The files that every machine has of an index, each with a sorted array of digests."""
 
     file_names: tuple[str, ...]
-    n_shards: int
+    count: int
     digest_bits: int
-    most_labels: int
-    path_lengths: tuple[int, ...]
+
+    def look_up(self, keys: list[str], column: str) -> dict[str, object]:
+        """The value in ``column`` for each of the keys that is listed."""
+        hashes = [xxhash.xxh64_intdigest(key.encode(), _SPARK_SEED) for key in keys]
+        digests = np.array(hashes, np.uint64).view(np.int64) >> 64 - self.digest_bits
+        order, texts, listed = (digests % self.count).argsort(), pa.array(keys, pa.string()), {}
+        homes, starts = np.unique(digests[order] % self.count, return_index=True)
+        mapped = _map_shards(self.file_names)
+        for home, run in zip(homes, pairwise([*starts, len(keys)]), strict=True):
+            if (shard := mapped.get(home)) is not None:
+                asked = order[slice(*run)]
+                places = _probe(shard, digests[asked], texts.take(asked))
+                found = shard.select(["key", column]).take(places[places >= 0])
+                listed.update(zip(*found.to_pydict().values(), strict=True))
+        return listed
 
 
 def host_of(url: Column) -> Column:
@@ -45,59 +77,69 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
-def _digest(rule: Column, bits: int) -> Column:
-    return F.shiftright(F.xxhash64(rule), 64 - bits)
-
-
 def build_index(
-    rules: DataFrame, rules_per_shard: int = 1 << 20, digest_bits: int = 64
+    rules: DataFrame,
+    rules_per_shard: int = 1 << 20,
+    digest_bits: int = 64,
+    max_shipped_bytes: int = 1 << 32,
 ) -> RuleIndex:
     """Index rows of ``host, path, verdict``, for the life of the application.
 
-    Executors sort and write the shards, and Spark hands the files to every machine. A null path is
-    empty and fits all paths. Rules that no URL could fit (without a host, with a ``/`` in it, or
-    with a path that starts otherwise) are left out. A rule listed with both verdicts blocks.
+    Executors sort and write the shards. Spark hands them to every machine if they measure at most
+    ``max_shipped_bytes``; a larger list is joined to the URLs instead, with the same result.
+
+    A null path is empty and fits all paths. Rules that no URL could fit (without a host, with a
+    ``/`` in it, or with a path that starts otherwise) are left out. A rule listed with both
+    verdicts blocks.
     """
     spark = rules.sparkSession
     usable = rules.select(
         lower_ascii(F.col("host")).alias("host"), F.expr("nvl(path, '') as path"), "verdict"
     ).where("host <> '' and not contains(host, '/') and left(path, 1) in ('', '/')")
-    folder = scratch_folder(spark, "url-rules")
     with workspace(spark, "url-rule-list") as store:
         usable = store(usable)
         shape = usable.agg(
             F.count("*").alias("n_rules"),
             F.expr(f"count_if(nvl(verdict, '') not in ('{ALLOW}', '{BLOCK}')) as n_unclear"),
             F.expr("nvl(max(size(split(host, '[.]'))), 1) as most_labels"),
-            F.expr("sort_array(collect_set(length(path))) as path_lengths"),
         ).first()
         if shape.n_unclear:
             raise ValueError(f"{shape.n_unclear} rules neither {ALLOW} nor {BLOCK}")
-        n_shards = shape.n_rules // rules_per_shard + 1
-        entries = (
-            usable.groupBy(F.concat("host", "path").alias("rule"))
-            .agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"))
-            .withColumn("digest", _digest(F.col("rule"), digest_bits))
-            .withColumn("shard", F.pmod("digest", F.lit(n_shards)))
+        of_rules = usable.groupBy(F.concat("host", "path").alias("key")).agg(
+            F.bool_or(F.col("verdict") == BLOCK).alias("blocks")
         )
-        ship_library(spark)
-        shards = entries.groupBy("shard").applyInArrow(_serialise_shard, "content binary")
-        # The text writer stores a value's bytes as they are, and commits like any other writer.
-        raw = shards.select(F.col("content").cast("string"))
-        raw.write.options(maxRecordsPerFile=1, compression="none").text(f"{folder}/shards")
-
-    names = [name for name, size in files.sizes(spark, f"{folder}/shards").items() if size]
-    for name in names:
-        system, location = files.locate(spark, f"{folder}/shards/{name}")
+        of_domains = usable.groupBy(F.concat(F.lit(_DOMAIN_MARK), "host").alias("key")).agg(
+            F.expr("sort_array(collect_set(length(path))) as lengths")
+        )
+        entries = stored(of_rules.unionByName(of_domains, allowMissingColumns=True))
+    n_shards = shape.n_rules // rules_per_shard + 1
+    shards = _ship_shards(entries, n_shards, digest_bits, max_shipped_bytes)
+    return RuleIndex(entries, shape.most_labels, shards)
+
+
+def _ship_shards(entries: DataFrame, count: int, bits: int, max_bytes: int) -> Shards | None:
+    spark = entries.sparkSession
+    ship_library(spark)
+    folder = f"{scratch_folder(spark, 'url-rules')}/shards"
+    digest = F.shiftright(F.xxhash64("key"), 64 - bits)
+    placed = entries.withColumns({"digest": digest, "shard": F.pmod(digest, F.lit(count))})
+    shards = placed.groupBy("shard").applyInArrow(_serialise_shard, "content binary")
+    # The text writer stores a value's bytes as they are, and commits like any other writer.
+    raw = shards.select(F.col("content").cast("string"))
+    raw.write.options(maxRecordsPerFile=1, compression="none").text(folder)
+
+    sizes = {name: size for name, size in files.sizes(spark, folder).items() if size}
+    if sum(sizes.values()) > max_bytes:
+        return None
+    for name in sizes:
+        system, location = files.locate(spark, f"{folder}/{name}")
         spark.sparkContext.addFile(system.makeQualified(location).toString())
-    return RuleIndex(
-        tuple(names), n_shards, digest_bits, shape.most_labels, tuple(shape.path_lengths)
-    )
+    return Shards(tuple(sizes), count, bits)
 
 
 def _serialise_shard(entries: pa.Table) -> pa.Table:
-    """One Arrow stream of digests in order, with their rules: it can be read without copying."""
-    ordered = entries.select(["digest", "rule", "blocks"]).sort_by("digest").combine_chunks()
+    """One Arrow stream of digests in order, with their entries: it can be read without copying."""
+    ordered = entries.drop_columns("shard").sort_by("digest").combine_chunks()
     ordered = ordered.replace_schema_metadata({"shard": str(entries["shard"][0])})
     content = pa.BufferOutputStream()
     with pa.ipc.new_stream(content, ordered.schema) as stream:
@@ -111,71 +153,85 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest
     rule wins, and of two equally long ones that with the longer host. Where none fits, ``rule`` is
     null and the verdict is ``default``. A URL that is null or lacks ``://`` has an empty host and
-    path. Each row is judged on its own, so repeated rows stay, and no rows give no rows.
+    path, and one of any length is read whole. Each row is judged on its own, so repeated rows stay,
+    and no rows give no rows.
     """
-    ship_library(pages.sparkSession)
-
-    @F.arrow_udf("rule string, blocks boolean")
-    def best_rule(candidates: pa.Array) -> pa.Array:
-        return _longest_listed(candidates, dict(map(_map_shard, index.file_names)), index.n_shards)
-
     parsed = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    found = parsed.withColumn("rule", best_rule(_candidates(F.col("host"), F.col("path"), index)))
+    found = _probed(parsed, index) if index.shards else _joined(parsed, index)
     blocks = F.col("rule")["blocks"]
     verdict = F.when(blocks, BLOCK).when(~blocks, ALLOW).otherwise(default)
-    return found.withColumns({"rule": F.col("rule")["rule"], "verdict": verdict})
-
+    return found.withColumns({"rule": F.col("rule")["key"], "verdict": verdict})
 
-def _candidates(host: Column, path: Column, index: RuleIndex) -> Column:
-    """Each rule of a listed shape that would fit the URL, with its digest; short hosts first."""
-    lengths = list(index.path_lengths) or [0]
 
-    def candidate(number: Column) -> Column:
-        n_labels = (number / len(lengths)).cast("int") + 1
-        domain = F.call_function("substring_index", host, F.lit("."), -n_labels)
-        rule = F.concat(domain, F.left(path, F.get(F.lit(lengths), number % len(lengths))))
-        return F.struct(rule.alias("rule"), _digest(rule, index.digest_bits).alias("digest"))
+def _probed(urls: DataFrame, index: RuleIndex) -> DataFrame:
+    ship_library(urls.sparkSession)
+    shards, most_labels = index.shards, index.most_labels
 
-    n_domains = F.least(F.size(F.split(host, "[.]")), F.lit(index.most_labels))
-    return F.transform(F.sequence(F.lit(0), n_domains * len(lengths) - 1), candidate)
+    @F.arrow_udf("key string, blocks boolean")
+    def best_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        return _longest_listed(hosts.to_pylist(), paths.to_pylist(), shards, most_labels)
 
-
-def _map_shard(file_name: str) -> tuple[int, pa.RecordBatch]:
-    stream = pa.ipc.open_stream(pa.memory_map(SparkFiles.get(file_name)))
-    return int(stream.schema.metadata[b"shard"]), stream.read_next_batch()
+    return urls.withColumn("rule", best_rule("host", "path"))
 
 
 def _longest_listed(
-    candidates: pa.ListArray, shards: dict[int, pa.RecordBatch], n_shards: int
+    hosts: list[str], paths: list[str], shards: Shards, most_labels: int
 ) -> pa.StructArray:
-    rules, digests = candidates.flatten().flatten()
-    digests = digests.to_numpy()
-    homes = digests % n_shards
-    listed, blocks = np.zeros((2, len(digests)), bool)
-    for number, shard in shards.items():
-        asked = np.flatnonzero(homes == number)
-        entries = _probe(shard, digests[asked], rules.take(asked))
-        found = entries >= 0
-        listed[asked[found]] = True
-        blocks[asked[found]] = shard["blocks"].take(entries[found]).to_numpy(zero_copy_only=False)
-
-    hits = np.flatnonzero(listed)
-    merit = pc.utf8_length(rules.take(hits)).to_numpy().astype(np.int64) << 32 | hits
-    best = np.full(len(candidates), -1)
-    np.maximum.at(best, pc.list_parent_indices(candidates).to_numpy()[hits], merit)
-    winners = pa.array(best & 0xFFFFFFFF, mask=best < 0)
-    return pa.StructArray.from_arrays(
-        [rules.take(winners), pa.array(blocks).take(winners)], ["rule", "blocks"]
+    domains = {host: _domains(host, most_labels) for host in set(hosts)}
+    marked = {_DOMAIN_MARK + domain for theirs in domains.values() for domain in theirs}
+    lengths = shards.look_up(list(marked), "lengths")
+    listed = {
+        host: [(it, lengths[_DOMAIN_MARK + it]) for it in theirs if _DOMAIN_MARK + it in lengths]
+        for host, theirs in domains.items()
+    }
+    candidates = [
+        [it + path[:n] for it, known in listed[host] for n in known[: bisect(known, len(path))]]
+        for host, path in zip(hosts, paths, strict=True)
+    ]
+    blocks = shards.look_up(list(set().union(*candidates)), "blocks")
+    best = [max(filter(blocks.__contains__, tried), key=len, default=None) for tried in candidates]
+    columns = pa.array(best, pa.string()), pa.array(map(blocks.get, best), pa.bool_())
+    return pa.StructArray.from_arrays(columns, ["key", "blocks"])
+
+
+def _domains(host: str, most_labels: int) -> list[str]:
+    """The host and the domains above it, longest first, as far as a rule could name them."""
+    labels = host.rsplit(".", most_labels)[-most_labels:]
+    return [".".join(labels[first:]) for first in range(len(labels))]
+
+
+def _joined(urls: DataFrame, index: RuleIndex) -> DataFrame:
+    """The same two lookups as joins, once for each distinct host and path."""
+    n_labels = f"least(size(split(host, '[.]')), {index.most_labels})"
+    domains = f"transform(sequence(1, {n_labels}), n -> substring_index(host, '.', -n))"
+    places = urls.select("host", "path").distinct().selectExpr("*", f"explode({domains}) as domain")
+    places = places.withColumn("key", F.concat(F.lit(_DOMAIN_MARK), "domain"))
+    candidates = (
+        join_on(places, index.entries.select("key", "lengths"), ["key"], "inner")
+        .selectExpr("*", "explode(filter(lengths, n -> n <= length(path))) as n")
+        .selectExpr("host", "path", "n", "domain || left(path, n) as key")
+    )
+    best = (
+        join_on(candidates, index.entries.select("key", "blocks"), ["key"], "inner")
+        .groupBy("host", "path")
+        .agg(F.expr("max_by(struct(key, blocks), struct(length(key), -n)) as rule"))
     )
+    return join_on(urls.drop("rule"), best, ["host", "path"], "left")
+
+
+@lru_cache(maxsize=4)
+def _map_shards(file_names: tuple[str, ...]) -> dict[int, pa.RecordBatch]:
+    streams = [pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))) for name in file_names]
+    return {int(it.schema.metadata[b"shard"]): it.read_next_batch() for it in streams}
 
 
-def _probe(shard: pa.RecordBatch, digests: np.ndarray, rules: pa.Array) -> np.ndarray:
-    """The place of each rule in the shard, or -1. Equal digests count only if the strings agree."""
-    keys = shard["digest"].to_numpy()
+def _probe(shard: pa.RecordBatch, digests: np.ndarray, keys: pa.Array) -> np.ndarray:
+    """The place of each key in the shard, or -1. Equal digests count only if the strings agree."""
+    listed = shard["digest"].to_numpy()
     places = np.full(len(digests), -1)
-    at, end = keys.searchsorted(digests, "left"), keys.searchsorted(digests, "right")
+    at, end = listed.searchsorted(digests, "left"), listed.searchsorted(digests, "right")
     while (pending := np.flatnonzero(at < end)).size:
-        same = pc.equal(shard["rule"].take(at[pending]), rules.take(pending))
+        same = pc.equal(shard["key"].take(at[pending]), keys.take(pending))
         confirmed = pending[same.to_numpy(zero_copy_only=False)]
         places[confirmed] = at[confirmed]
         at[pending] += 1
