@@ -1,10 +1,12 @@
 import re
+from collections import defaultdict
 from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import physical_plan
 from tests.support import assert_rows
+from tillstock.llm import queries
 from tillstock.llm.chat_format import (
     PART,
     PartVisitor,
@@ -108,10 +110,34 @@ def test_an_endless_conversation_is_formatted_in_segments(spark):
     assert_rows(transcript_digests(formatted), None, [(*digests(1, turns), length)])
 
 
+def test_unnumbered_and_tied_turns_are_cut_into_pieces_by_rank(spark):
+    turns = [(("user", "assistant")[n % 2], f"é{n % 3 and n}") for n in range(30_000)]
+    rows = [(key, number, *turn) for key, number in [(1, None), (2, 7)] for turn in turns]
+    formatted = format_conversations(plain_messages(spark, [*rows, (1, 0, "user", "first")]))
+    assert formatted.selectExpr("max(n_turns)", "count(*)").first() == (256, 2 * 118 + 1)
+    expected = [digests(1, [("user", "first"), *sorted(turns)]), digests(2, sorted(turns))]
+    assert_rows(transcript_digests(formatted).drop("formatted_chars"), None, expected)
+
+
+def test_a_message_of_very_many_parts(spark):
+    parts = [{"text": "é"}, {"type": "image"}] * 25_000
+    row = format_conversations(typed_messages(spark, ("assistant", parts))).first()
+    assert [it.offset for it in row.loss_spans] == list(range(17, 250_017, 10))
+    assert [it.offset for it in row.attachments] == list(range(19, 250_019, 10))
+
+
+def test_the_whole_table(spark, medium_dir):
+    rows, turns = queries.read_table(spark, medium_dir, "conversations"), defaultdict(list)
+    for row in rows.orderBy("turn").collect():
+        turns[row.conv_id].append((row.role, row.text or ""))
+    expected = [digests(*conversation) for conversation in turns.items()]
+    assert_rows(queries.conversation_digests(rows).drop("formatted_chars"), None, expected)
+
+
 def test_no_rows(spark):
     assert transcript_digests(format_conversations(plain_messages(spark, []))).isEmpty()
 
 
-def test_no_python_runs_on_the_executors(spark):
-    audit = transcript_digests(format_conversations(plain_messages(spark, [(1, 0, "user", "a")])))
-    assert not re.search("Python|Pandas|Arrow", physical_plan(audit))
+def test_no_python_runs_on_the_executors(spark, written_plans):
+    audit = queries.conversation_digests(plain_messages(spark, [(1, 0, "user", "a")] * 300))
+    assert not re.search("Python|Pandas|Arrow", "".join([*written_plans, physical_plan(audit)]))

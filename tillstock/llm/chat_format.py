@@ -9,9 +9,13 @@ characters ``&``, ``<`` and ``>`` become entities, so no text can pass for a mar
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstock.llm.storage import stored
+from tillstock.operators.joins import join_on
+from tillstock.operators.running import running_rank, with_running
+
 PART = (
     "struct<type: string, text: string, uri: string, "
     "width: int, height: int, seconds: double, pages: int>"
@@ -116,9 +120,11 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id, turn, role, parts``, where parts is an array of :data:`PART`.
 
-    Gives one row per conversation and ``segment``, a range of ``turns_per_segment`` turn numbers,
-    so that an endless conversation is spread over many tasks. Its transcript is the ``text`` of its
-    segments in order. Also returned, with offsets in UTF-8 bytes from the start of the segment:
+    Gives one row per conversation, ``segment`` and ``piece``, so that an endless conversation is
+    spread over many tasks. A segment is a range of ``turns_per_segment`` turn numbers. Where ties
+    or missing numbers put more turns than that in one, they are ranked and cut into pieces of that
+    size. The transcript is the ``text`` of those rows in order. Also returned, with offsets in
+    UTF-8 bytes from the start of the row's text:
 
     - ``loss_spans``: ``offset, length`` of each text part of ``trained_role``;
     - ``attachments``: ``offset, kind, uri, n_tokens``, in the order of their placeholders;
@@ -126,7 +132,8 @@ def format_conversations(
 
     A null role, text or list of parts is empty. Rows without a turn number come last, and ties are
     ordered by role and content. Repeated rows are repeated turns. Rows without ``conv_id`` are one
-    conversation. Other columns are ignored, and no rows give no rows.
+    conversation. Texts and lists of parts of any length stay whole, at a cost in proportion. Other
+    columns are ignored, and no rows give no rows.
     """
     turn = F.col("turn").cast("long")
     segment = F.coalesce(F.floor(turn / turns_per_segment), F.lit(2**63 - 1))
@@ -139,23 +146,26 @@ def format_conversations(
     trained = F.col("role").eqNullSafe(trained_role)
     masked = F.transform(fragments, lambda it: it.withField("loss", trained & (it.kind == "text")))
     entry = F.struct(turn.isNull(), turn, role, masked.alias("fragments"))
-
-    flat = (
-        messages.select("conv_id", segment.alias("segment"), entry.alias("entry"))
-        .groupBy("conv_id", "segment")
+    entries = messages.select("conv_id", segment.alias("segment"), entry.alias("entry"))
+
+    piece = ["conv_id", "segment", "piece"]
+    earlier = Window.partitionBy(*piece).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.zeroifnull(F.sum(F.octet_length("fragment.text")).over(earlier))
+    placed = (
+        _in_pieces(entries, turns_per_segment)
+        .groupBy(*piece)
         .agg(
             F.count("*").alias("n_turns"),
             F.expr("flatten(sort_array(collect_list(entry)).fragments) as fragments"),
         )
+        .select(*piece, "n_turns", F.posexplode("fragments").alias("place", "fragment"))
+        .withColumn("fragment", F.col("fragment").withField("offset", offset))
+        .groupBy(*piece, "n_turns")
+        .agg(F.expr("sort_array(collect_list(struct(place, fragment))).fragment as placed"))
     )
-    offsets = "aggregate(fragments, array(0L), (ends, it) -> {})".format(
-        "array_append(ends, element_at(ends, -1) + octet_length(it.text))"
-    )
-    placed = F.zip_with("fragments", F.expr(offsets), lambda it, at: it.withField("offset", at))
-    return flat.withColumn("placed", placed).selectExpr(
-        "conv_id",
-        "segment",
-        "concat_ws('', fragments.text) as text",
+    return placed.selectExpr(
+        *piece,
+        "concat_ws('', placed.text) as text",
         """transform(
             filter(placed, it -> it.loss),
             it -> named_struct('offset', it.offset, 'length', bigint(octet_length(it.text)))
@@ -167,10 +177,26 @@ def format_conversations(
             )
         ) as attachments""",
         "n_turns",
-        "aggregate(fragments, 0L, (total, it) -> total + it.n_tokens) as n_tokens",
+        "aggregate(placed, 0L, (total, it) -> total + it.n_tokens) as n_tokens",
     )
 
 
+def _in_pieces(entries: DataFrame, size: int) -> DataFrame:
+    """Add each entry's ``piece``. Only the entries of overfull segments are ranked."""
+    segment = ["conv_id", "segment"]
+    counts = entries.groupBy(*segment).count()
+    overfull = stored(counts.where(F.col("count") > size).drop("count"))
+    whole = entries.withColumn("piece", F.lit(0).cast("long"))
+    if overfull.isEmpty():
+        return whole
+    # The row number parts equal turns, so that even those are ranked in many tasks.
+    crowd = join_on(entries, overfull, segment, "left_semi")
+    crowd = stored(crowd.withColumn("row", F.monotonically_increasing_id()))
+    ranked = with_running(crowd, segment, ["entry", "row"], nth=running_rank())
+    cut = ranked.selectExpr(*entries.columns, f"(nth - 1) div {size} as piece")
+    return join_on(whole, overfull, segment, "left_anti").union(cut)
+
+
 def read_turns(transcript: Column) -> Column:
     """The ``role, text`` of each turn of a formatted text; placeholders stay in the text."""
 
@@ -206,7 +232,7 @@ def transcript_digests(formatted: DataFrame) -> DataFrame:
         F.size("turns").alias("n_turns"),
         F.length("text").alias("n_chars"),
         F.struct(
-            "segment", F.concat_ws("", lines).alias("turns"), trained.alias("loss")
+            "segment", "piece", F.concat_ws("", lines).alias("turns"), trained.alias("loss")
         ).alias("it"),
     )
     return (

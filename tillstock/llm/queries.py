@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.llm import (
+    chat_format,
     decontamination,
     exact_dedup,
     html_extraction,
@@ -53,6 +54,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(docs, tokenizer_file(TOKENIZER), CONTEXT_TOKENS)
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format rows of ``conv_id, turn, role, text``, and digest what reads back from the result."""
+    messages = turns.withColumn("parts", chat_format.text_parts(F.col("text")))
+    return chat_format.transcript_digests(chat_format.format_conversations(messages))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, the rule that fits them best, and the verdict."""
     rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
