@@ -1,4 +1,5 @@
 import re
+from hashlib import sha256
 
 import pytest
 
@@ -73,6 +74,13 @@ def test_empty_tables(spark):
     assert_rows(report, "n_words n_hit contaminated", [(12, 0, False)])
 
 
+def test_the_digest_of_the_items_sorts_them_as_text(spark, tmp_path):
+    documents(spark, [(1, ITEM), (2, "clean")]).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, [(9, ITEM), (10, ITEM)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = [(1, sha256(b"10,9").hexdigest()), (2, sha256().hexdigest())]
+    assert_rows(queries.benchmark_overlap(spark, str(tmp_path)), "doc_id items_sha256", expected)
+
+
 def test_the_whole_table(spark, small_dir):
     assert_matches_sql(
         queries.benchmark_overlap(spark, small_dir), small_dir, sql.BENCHMARK_OVERLAP
