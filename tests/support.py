@@ -9,12 +9,16 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
 from tillstock.runtime.literals import literal_table
 from tillstock.sources.schemas import SCHEMAS
 
+SPARK_FAILURE = (Py4JJavaError, PySparkException)
+
 _PARSERS = {
     DecimalType: lambda value: Decimal(str(value)),
     DateType: date.fromisoformat,
@@ -108,6 +112,32 @@ def data_files(folder: str) -> set[Path]:
     return {path for path in found if path.is_file() and ".standby" not in str(path)}
 
 
+def bytes_read_by(spark: SparkSession, action) -> int:
+    """How much an action reads from files.
+
+    Hadoop does not count vectored reads, so the same ranges are read plainly, without read-ahead.
+    """
+
+    def so_far() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    countable = {
+        "parquet.hadoop.vectored.io.enabled": "false",
+        "fs.file.impl.disable.cache": "true",
+        "io.file.buffer.size": "1024",
+    }
+    for key, value in countable.items():
+        spark.conf.set(key, value)
+    try:
+        before = so_far()
+        action()
+        return so_far() - before
+    finally:
+        for key in countable:
+            spark.conf.unset(key)
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as it was finally run."""
     frame.collect()

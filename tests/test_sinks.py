@@ -9,10 +9,9 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from tests.support import (
+    SPARK_FAILURE,
     assert_rows,
     assert_same,
     data_files,
@@ -32,7 +31,6 @@ from tillstock.sinks.partitioned import PartitionedTable, by_bucket, by_period
 from tillstock.sinks.serving import publish_export, publish_tables
 from tillstock.sinks.tables import write_table
 
-SPARK_FAILURE = (Py4JJavaError, PySparkException)
 JANUARY, FEBRUARY = date(2025, 1, 5), date(2025, 2, 5)
 KEY = ["day", "k"]
 
@@ -132,6 +130,8 @@ def test_any_text_survives_csv(spark, tmp_path_factory, rows):
     written = literal_table(spark, rows, "a string, b string, c string").coalesce(2)
     write_csv(written, path, bom=True)
     assert_same(read_csv(spark, path, written.schema), written)
+    layout = Layout({name: name for name in written.columns})
+    assert_same(read_csv_fact(spark, path, layout, "a string, b string, c string"), written)
     assert export_lines(path)[1:] == [[cell or "" for cell in row] for row in rows]
 
 
@@ -206,8 +206,8 @@ def test_a_served_report_has_its_types_and_is_repointed_when_published_again(spa
         export_report(report, dest, layouts.STOCK)
         assert_same(publish_export(spark, dest, serving).toDF(*report.columns), report)
         if len(rows) == 1:
-            spark.sql(f"comment on table {serving} is 'kept'")
-    assert spark.catalog.getTable(serving).description == "kept"
+            spark.sql(f"alter view {serving} set tblproperties ('audience' = 'buyers')")
+    assert spark.sql(f"show tblproperties {serving} ('audience')").first().value == "buyers"
 
 
 def test_the_profile_of_served_tables_is_that_of_the_reports(spark, messy_dir):

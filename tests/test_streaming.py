@@ -1,5 +1,6 @@
 """Each stream equals its batch SQL, whatever the batches, restarts and replays."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -141,6 +142,15 @@ def test_a_small_batch_after_a_large_history_writes_only_what_it_changes(
     assert LayeredTable.open(spark, f"{dest}/kept/table").read().count() == n_stored + 1
 
 
+def test_a_stock_stream_without_its_index_of_openings_rebuilds_it(spark, dest):
+    feed = Feed(spark, dest, partial(stream_stock_by_variant, dimension=None), "kardex")
+    feed.deliver(postings(spark, (1, "INCLUSÃO DE PRODUTO", None, 10, 0, None, None)))
+    shutil.rmtree(f"{dest}/kept/openings")
+    Path(dest, "kept/openings.json").unlink()
+    superseding = postings(spark, (2, "INCLUSÃO DE GRADE", "P-M", 10, 0, None, None))
+    assert listed(feed.deliver(superseding), "variant balance") == [("P-M", 10)]
+
+
 def test_new_rows_are_archived_without_opening_the_archive(spark, small_dir, dest):
     feed = Feed(spark, dest, stream_ledger_archive, "kardex")
     n_stored = feed.deliver(ParquetSource(spark, small_dir).read("kardex")).count()

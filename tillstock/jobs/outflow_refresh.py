@@ -13,19 +13,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.jobs.run_log import Run, RunLog
-from tillstock.operators.merge import upsert_counts
 from tillstock.reports.catalogue import read_dimension
 from tillstock.reports.outflow import (
+    DISTINCT_FIGURES,
     OUTFLOW_KEY,
     OUTFLOW_SCHEMA,
+    SUMMED_FIGURES,
+    money_figures,
     outflow_by_variant,
-    outflow_summary,
 )
 from tillstock.runtime.literals import no_rows
+from tillstock.runtime.scratch import released_scratch
 from tillstock.runtime.threads import run_together
 from tillstock.sinks import layouts
+from tillstock.sinks.buckets import Clustering
 from tillstock.sinks.csv import export_report, read_csv_fact
-from tillstock.sinks.partitioned import PartitionedTable, by_period
+from tillstock.sinks.partitioned import Change, PartitionedTable, by_period
+from tillstock.sinks.summaries import TableSummary
 from tillstock.sources import DecodedSource, Source
 from tillstock.sources.scans import scan_table
 from tillstock.sources.schemas import LEDGER
@@ -54,7 +58,14 @@ class OutflowStore:
     @property
     def table(self) -> PartitionedTable:
         """The outflow itself, with whatever columns its runs have given it."""
-        return PartitionedTable(self.spark, f"{self.dest}/outflow", by_period(self.grain))
+        path, by_key = f"{self.dest}/outflow", Clustering(OUTFLOW_KEY)
+        return PartitionedTable(self.spark, path, by_period(self.grain), clustering=by_key)
+
+    @property
+    def summary(self) -> TableSummary:
+        """The counts of the whole table, kept per partition."""
+        folder = f"{self.dest}/outflow_summary"
+        return TableSummary(self.table, folder, DISTINCT_FIGURES, SUMMED_FIGURES)
 
     @property
     def runs(self) -> RunLog:
@@ -85,24 +96,24 @@ class OutflowStore:
 
 
 def refresh_outflow(
-    source: Source,
-    store: OutflowStore,
-    now: datetime,
-    full: bool = False,
-    days: int | None = None,
-    export: bool = False,
+    source: Source, store: OutflowStore, now: datetime, full: bool = False, days: int | None = None
 ) -> Run:
-    """Load the outflow as :func:`load_outflow` does, export it if asked, and only then log it.
+    """Load the outflow as :func:`load_outflow` does, export and count it, and only then log it.
 
     A run that stops before it is logged leaves the mark where it was, and the next one simply
     covers its days again. A run without rows is logged only if it is incremental. The export is
-    the one step that reads the whole table, so the counts of the whole table come with it.
+    the one step that reads the whole table; its counts come from the partitions' summaries.
     """
+    began = time.monotonic()
     run = load_outflow(source, store, now, full, days)
-    if export and run.records_processed:
-        counts = outflow_summary(store.read()).select(*TABLE_FIGURES)
-        _, figures = run_together(store.spark, [store.export, counts.first])
-        run = replace(run, figures={**run.figures, **figures.asDict()})
+    if run.records_processed:
+        _, counts = run_together(store.spark, [store.export, store.summary.figures])
+        run = replace(
+            run,
+            total_records=counts.pop("row_count"),
+            duration_seconds=time.monotonic() - began,
+            figures={**run.figures, **counts},
+        )
     if run.records_processed or run.mode == INCREMENTAL:
         store.runs.append(run)
     log.info("outflow run finished: %s", run)
@@ -115,15 +126,14 @@ def load_outflow(
     """Compute and store the outflow for a run that starts at ``now``, without logging it.
 
     ``full`` replaces the table with the whole ledger, and ``days`` with that many days only.
-    With neither the run is incremental, unless the log, the table or a part of it is missing. An
-    incremental run opens only the partitions that it changes.
+    With neither the run is incremental, unless the log or the table is missing. An incremental run
+    opens only the partitions that it changes, and shuffles none of their rows.
     """
     if full and days:
         raise ValueError("a run loads either everything or the last days, not both")
     began = time.monotonic()
     source, table = DecodedSource.of(source), store.table
-    can_continue = not (full or days) and table.exists() and not table.lost_partitions()
-    mark = store.runs.last_start() if can_continue else None
+    mark = store.runs.last_start() if not (full or days) and table.exists() else None
     mode = INCREMENTAL if mark else DAYS if days else FULL
 
     _, catalogue = run_together(
@@ -134,23 +144,25 @@ def load_outflow(
         ],
     )
     ledger = scan_table(source, LEDGER, cutoff=mark and mark - OVERLAP, days=days, today=now)
-    outflow = outflow_by_variant(ledger, read_dimension(catalogue))
-
-    if mode == INCREMENTAL:
-        with table.staged(outflow) as change:
-            processed = change.row_count
-            figures = _figures(table.read(change.partitions), change.rows) if processed else {}
-            table.replace_keys(change, OUTFLOW_KEY, change.rows)
-    else:
-        processed = table.replace_unless_empty(outflow)
-        figures = _figures(table.read(()), table.read()) if processed else {}
-    stored = table.count() if processed else None
-    return Run(now, mode, processed, stored, time.monotonic() - began, figures)
-
-
-def _figures(stored: DataFrame, computed: DataFrame) -> dict:
-    """What the computed rows do to the stored keys, and their own totals."""
-    keys = upsert_counts(stored, computed, OUTFLOW_KEY).select(*KEY_FIGURES)
-    totals = outflow_summary(computed).select(*RUN_FIGURES)
-    keys, totals = run_together(computed.sparkSession, [keys.first, totals.first])
-    return keys.asDict() | totals.asDict()
+    with released_scratch(source.spark):
+        outflow = outflow_by_variant(ledger, read_dimension(catalogue))
+        with table.staged(outflow, *money_figures()) as change:
+            figures = _store(change, table, mode) if change.row_count else {}
+    return Run(now, mode, change.row_count, None, time.monotonic() - began, figures)
+
+
+def _store(change: Change, table: PartitionedTable, mode: str) -> dict:
+    """Store the computed rows, and tell what they did to the keys and what they total."""
+
+    def write() -> int:
+        if mode != INCREMENTAL:
+            table.replace_all(change)
+            return 0
+        table.verify()
+        already_stored = table.count_stored_keys(change, OUTFLOW_KEY)
+        table.replace_keys(change, OUTFLOW_KEY, change.rows)
+        return already_stored
+
+    keys = change.rows.select(*OUTFLOW_KEY).distinct()
+    updated, n_keys = run_together(table.spark, [write, keys.count])
+    return {"updated_keys": updated, "inserted_keys": n_keys - updated, **change.figures}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillstock.reports.outflow import outflow_movements
 from tillstock.reports.sales_lines import sales_line_fact
+from tillstock.runtime.scratch import released_scratch
 from tillstock.sinks.tables import store_table
 from tillstock.sources import DecodedSource, Source
 from tillstock.sources.schemas import LEDGER, ORDERS, PRODUCTS
@@ -13,6 +14,7 @@ def run_sales_line_fact(source: Source, dest: str) -> DataFrame:
     """Replace the table of sold lines, and return it."""
     source = DecodedSource.of(source)
     source.check(LEDGER, ORDERS, PRODUCTS)
-    outflows = outflow_movements(source.read(LEDGER))
-    fact = sales_line_fact(outflows, source.read(ORDERS), source.read(PRODUCTS))
-    return store_table(fact, f"{dest}/sales_line_fact")
+    with released_scratch(source.spark):
+        outflows = outflow_movements(source.read(LEDGER))
+        fact = sales_line_fact(outflows, source.read(ORDERS), source.read(PRODUCTS))
+        return store_table(fact, f"{dest}/sales_line_fact")

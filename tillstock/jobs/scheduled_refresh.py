@@ -17,14 +17,16 @@ from tillstock.reports.sellers import seller_ranking
 from tillstock.reports.stock import stock_by_variant
 from tillstock.runtime import files
 from tillstock.runtime.literals import literal_table
+from tillstock.runtime.scratch import released_scratch
 from tillstock.runtime.threads import run_together
-from tillstock.sinks.tables import write_table
+from tillstock.sinks import commits
+from tillstock.sinks.tables import replacing, write_measured
 from tillstock.sources import DecodedSource, Source
 from tillstock.sources.schemas import BRANDS, CASH, GROUPS, LEDGER, ORDERS, PRODUCTS, SUBGROUPS
 
 log = logging.getLogger(__name__)
 
-# Written into an output's folder last. Rewriting the output takes the old receipt with it.
+# Kept in an output's folder, so that one commit replaces both.
 _RECEIPT = "_completed.json"
 
 
@@ -88,16 +90,18 @@ def run_scheduled_refresh(source: Source, dest: str, run_id: str) -> DataFrame:
 
 def _complete(output: Output, source: Source, dest: str, run_id: str) -> dict:
     path = f"{dest}/current/{output.name}"
+    commits.Output(source.spark, path).recover()
     receipt = files.read_note(source.spark, f"{path}/{_RECEIPT}")
     if receipt and receipt["run_id"] == run_id:
         log.info("%s is already complete for run %s", output.name, run_id)
         return receipt
     control_total = to_cents(f"zeroifnull(sum({output.control_column}))").cast("string")
-    receipt = {"run_id": run_id} | write_table(
-        output.compute(source),
-        path,
-        F.expr("count(*) as row_count"),
-        control_total.alias("control_total"),
-    )
-    files.write_note(source.spark, f"{path}/{_RECEIPT}", receipt)
+    with released_scratch(source.spark), replacing(source.spark, path) as folder:
+        receipt = {"run_id": run_id} | write_measured(
+            output.compute(source),
+            folder,
+            F.expr("count(*) as row_count"),
+            control_total.alias("control_total"),
+        )
+        files.write_note(source.spark, f"{folder}/{_RECEIPT}", receipt)
     return receipt

@@ -17,7 +17,7 @@ from tillstock.sources.schemas import LEDGER, ORDERS, PRODUCTS
 def outflow_by_variant(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Load, store and export the whole outflow, and log the run."""
     store = OutflowStore(spark, output_folder(spark, dest))
-    refresh_outflow(Erp(spark, data_dir), store, datetime.now(), full=True, export=True)
+    refresh_outflow(Erp(spark, data_dir), store, datetime.now(), full=True)
     return store.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstock.functions.aggregates import first_known, total
 from tillstock.functions.numbers import (
+    COUNT,
     MONEY,
     PRICE,
     QUANTITY,
@@ -34,6 +35,15 @@ IS_SALE = f"kind = '{SALE}'"
 IS_RETURN = f"kind = '{RETURN}'"
 SELLS_GOODS = f"{IS_SALE} and quantity > 0"
 
+# The headline figures that count a column's values, and those that add up some SQL as a type.
+DISTINCT_FIGURES = {"variants": "variant", "days": "day", "users": "user_name"}
+SUMMED_FIGURES = {
+    "row_count": ("1", COUNT),
+    "units": ("quantity", QUANTITY),
+    "sale_rows": (f"int({IS_SALE})", COUNT),
+    "return_rows": (f"int({IS_RETURN})", COUNT),
+}
+
 CONCERNS_CANCELLATION = "(is_cancellation or is_withdrawal or is_return)"
 
 # What a row of the outflow takes from its first movement that has a value.
@@ -154,17 +164,17 @@ def net_total(column: str, data_type: str, name: str | None = None) -> Column:
     return total(f"if({IS_RETURN}, -{column}, {column})", data_type, name or column)
 
 
-def outflow_summary(outflow: DataFrame) -> DataFrame:
-    """One row of headline figures over an outflow report, with returns added to sales."""
-    return outflow.agg(
-        F.expr("count(*) as row_count"),
-        F.expr("count(distinct variant) as variants"),
-        F.expr("count(distinct day) as days"),
-        F.expr("count(distinct user_name) as users"),
-        total("quantity", QUANTITY, "units"),
-        F.expr(f"count_if({IS_SALE}) as sale_rows"),
-        F.expr(f"count_if({IS_RETURN}) as return_rows"),
+def money_figures() -> list[Column]:
+    """The money totals and mean ratios of outflow rows, with returns added to sales."""
+    return [
         *[total(amount, MONEY) for amount in ("revenue", "cost", "profit")],
         F.expr("avg(markup) as mean_markup"),
         F.expr("avg(margin_ratio) as mean_margin_ratio"),
-    )
+    ]
+
+
+def outflow_summary(outflow: DataFrame) -> DataFrame:
+    """One row of headline figures over an outflow report, with returns added to sales."""
+    row_count, *sums = [total(*summed, name) for name, summed in SUMMED_FIGURES.items()]
+    distinct = [F.count_distinct(column).alias(name) for name, column in DISTINCT_FIGURES.items()]
+    return outflow.agg(row_count, *distinct, *sums, *money_figures())

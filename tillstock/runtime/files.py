@@ -29,34 +29,56 @@ def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: entry.getLen() for name, entry in _visible_entries(spark, folder).items()}
 
 
+def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """When each of a folder's :func:`names` was last modified, in milliseconds."""
+    return {name: it.getModificationTime() for name, it in _visible_entries(spark, folder).items()}
+
+
+def all_names(spark: SparkSession, folder: str) -> list[str]:
+    """:func:`names`, with the hidden ones."""
+    return sorted(_entries(spark, folder))
+
+
+def is_visible(name: str) -> bool:
+    """Whether Spark reads a file or folder of that name."""
+    return not name.startswith(("_", "."))
+
+
 def _visible_entries(spark: SparkSession, folder: str) -> dict:
+    return {name: entry for name, entry in _entries(spark, folder).items() if is_visible(name)}
+
+
+def _entries(spark: SparkSession, folder: str) -> dict:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return {}
-    entries = {entry.getPath().getName(): entry for entry in system.listStatus(location)}
-    return {name: entry for name, entry in entries.items() if not name.startswith(("_", "."))}
+    return {entry.getPath().getName(): entry for entry in system.listStatus(location)}
 
 
-def stamps(spark: SparkSession, folder: str) -> dict[str, list[int]]:
-    """For each of a folder's :func:`names`, figures that change when anything below it does."""
-    system, _ = locate(spark, folder)
-    return {
-        name: [entry.getModificationTime(), system.getContentSummary(entry.getPath()).getLength()]
-        for name, entry in _visible_entries(spark, folder).items()
-    }
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a name that is not taken."""
+    """Give a file or folder a name that is not taken, in a folder that need not exist yet."""
     (system, location), (_, new_location) = locate(spark, path), locate(spark, new_path)
+    if not system.exists(parent := system.makeQualified(new_location).getParent()):
+        system.mkdirs(parent)
     if system.exists(new_location) or not system.rename(location, new_location):
         raise OSError(f"{path} could not be renamed to {new_path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings of a path name the same location."""
-    located = [locate(spark, path) for path in (first, second)]
-    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+    return qualified(spark, first) == qualified(spark, second)
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:

@@ -1,13 +1,15 @@
 """Intermediate results, kept as Parquet in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, cuts the lineage of iterative jobs and tells the planner
-its true size. Each one gets a new folder, which is removed when the application ends.
+its true size. Each one gets a new folder, which is removed when the job that needed it is done, or
+else when the application ends.
 """
 
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import count
 from pathlib import Path
 
@@ -15,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstock.runtime.files import locate
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a one-process session may go without."""
@@ -46,9 +50,25 @@ def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         _remove(spark, own_folder)
 
 
+@contextmanager
+def released_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that :func:`materialise` makes in it.
+
+    A job uses it around work whose result it stores. Actions that it runs together are included.
+    """
+    with passing_folder(spark, "job") as own_folder:
+        outer = _job_folder.set(own_folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
+
+
 def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch folder, and return the stored copy."""
     spark = rows.sparkSession
+    if folder is None and (job_folder := _job_folder.get()):
+        folder = f"{job_folder}/{uuid.uuid4().hex}"
     path = f"{folder or scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,8 @@ ACTIONS_AT_ONCE = 8
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run every action to its end, then return the results in order or raise the first error."""
     with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

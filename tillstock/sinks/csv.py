@@ -5,20 +5,32 @@ file to the next in order of file name. Null is an empty cell and empty text is
 """
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, FractionalType, StructField, StructType
-
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from tillstock.functions.dates import parse_day
 from tillstock.functions.text import guard_text, unguard_text
 from tillstock.runtime import files
 from tillstock.runtime.literals import no_rows
+from tillstock.sinks.commits import Output
+from tillstock.sinks.csv_records import read_records
 from tillstock.sinks.layouts import Layout, apply_layout, order_report
-from tillstock.sinks.tables import replace_output
+from tillstock.sinks.tables import replacing
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# A file that may hold quoted line breaks is read by one task, and should fit on one sheet.
+# A file should fit on one sheet, and in one task of readers that cannot split it.
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
@@ -32,6 +44,12 @@ _DIALECT = {
 # Beyond this many places Spark writes small decimals with an exponent, as in 0E-7.
 _PLAIN_PLACES = 6
 
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+
+# The columns that give the order of the records read.
+PLACE = ("file", "line")
+
 
 def write_csv(rows: DataFrame, path: str, decimals: int | None = None, bom: bool = False) -> None:
     """Replace the export at ``path``, optionally with fixed decimals and a byte order mark."""
@@ -40,7 +58,8 @@ def write_csv(rows: DataFrame, path: str, decimals: int | None = None, bom: bool
         headings = [BYTE_ORDER_MARK + headings[0], *headings[1:]]
     cells = rows.select([_cell(field, decimals) for field in rows.schema]).toDF(*headings)
     options = {"maxRecordsPerFile": ROWS_PER_FILE, "lineSep": "\n", **_DIALECT}
-    replace_output(cells, path, lambda writer, folder: writer.options(**options).csv(folder))
+    with replacing(rows.sparkSession, path) as folder:
+        cells.write.options(**options).csv(folder, "overwrite")
 
 
 def _cell(field: StructField, decimals: int | None) -> Column:
@@ -54,11 +73,18 @@ def _cell(field: StructField, decimals: int | None) -> Column:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """An export under its headings, as text or as ``schema``. Malformed content fails the read."""
+    reader = spark.read.options(multiLine=True, enforceSchema=False, **_strict_dialect())
+    return reader.csv(Output(spark, path).current(), schema=schema)
+
+
+def export_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is an export to read, even if the run that was replacing it was stopped."""
+    return files.exists(spark, Output(spark, path).current())
+
+
+def _strict_dialect() -> dict:
     # Spark reads "" as null too, unless null goes by a name that no cell holds.
-    reader = spark.read.options(
-        multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=uuid.uuid4().hex, **_DIALECT
-    )
-    return reader.csv(path, schema=schema)
+    return {"mode": "FAILFAST", "nullValue": uuid.uuid4().hex, **_DIALECT}
 
 
 def export_report(rows: DataFrame, path: str, layout: Layout) -> None:
@@ -71,17 +97,64 @@ def export_report(rows: DataFrame, path: str, layout: Layout) -> None:
 def read_csv_fact(spark: SparkSession, path: str, layout: Layout, schema: str) -> DataFrame:
     """Undo :func:`export_report`, for those columns of ``schema`` that the export has.
 
-    A missing export has no rows. A heading that the layout does not know is an error.
+    A missing export has no rows. See :func:`read_cells` and :func:`typed` for what is an error.
+    """
+    cells = read_cells(spark, path, layout, StructType.fromDDL(schema).names)
+    return typed(cells, layout, schema).drop(*PLACE)
+
+
+def read_cells(
+    spark: SparkSession, path: str, layout: Layout, columns: Collection[str]
+) -> DataFrame:
+    """The text in those ``columns`` that a CSV file or folder has, and each record's place.
+
+    Files of any size are read by many tasks. A heading that is not the label of one of the columns
+    is an error, and so is a record with stray quotes, invalid UTF-8 or the wrong number of cells.
     """
-    if not files.exists(spark, path):
-        return no_rows(spark, schema)
-    declared = StructType.fromDDL(schema)
-    fields = {layout.labels[field.name]: field for field in declared}
+    if not export_exists(spark, path):
+        return no_rows(spark, ", ".join(["file string, line bigint", *map(_as_text, columns)]))
+    named = {layout.labels[column]: column for column in columns}
     headings = read_csv(spark, path).columns
-    if not headings or not fields.keys() >= set(headings):
+    if not headings or not named.keys() >= set(headings):
         raise ValueError(f"the export at {path} has unexpected headings: {headings}")
-    typed = StructType([StructField(heading, fields[heading].dataType) for heading in headings])
-    present = [fields[heading].name for heading in headings]
-    unguarded = {column: unguard_text(column) for column in layout.guarded if column in present}
-    rows = read_csv(spark, path, typed).toDF(*present).withColumns(unguarded)
-    return rows.selectExpr(*[column for column in declared.names if column in present])
+
+    record, is_header = F.col("record"), F.col("line") == 1
+    is_sound = F.is_valid_utf8(record) & (~record.contains('"') | record.rlike(_RECORD))
+    checked = F.when(is_sound, record).otherwise(_fault("is not a valid record"))
+    schema = ", ".join(_as_text(named[heading]) for heading in headings)
+    cells = F.from_csv(checked, schema, _strict_dialect())
+    is_known = cells == F.struct(*[F.lit(heading).alias(named[heading]) for heading in headings])
+    is_data = F.when(~is_header, True).when(is_known, False).otherwise(_fault("has other headings"))
+    records = read_records(spark, Output(spark, path).current()).where(is_data)
+    return records.select(*PLACE, cells.alias("cells")).select(*PLACE, "cells.*")
+
+
+def typed(cells: DataFrame, layout: Layout, schema: str) -> DataFrame:
+    """:func:`read_cells` with the types of ``schema``, and without the guards of the layout.
+
+    A whole number may be written as ``1.0``. A cell that is not of its type fails the read.
+    """
+    fields = [field for field in StructType.fromDDL(schema) if field.name in cells.columns]
+    values = [
+        (unguard_text(it.name) if it.name in layout.guarded else _value(it)).alias(it.name)
+        for it in fields
+    ]
+    return cells.select(*values, *PLACE)
+
+
+def _value(field: StructField) -> Column:
+    text, kind = F.col(field.name), field.dataType
+    if isinstance(kind, StringType):
+        return text
+    number = F.regexp_replace(text, r"\.0+\z", "") if isinstance(kind, IntegralType) else text
+    value = parse_day(text) if isinstance(kind, DateType) else number.try_cast(kind)
+    fault = _fault(f"has a {field.name} that is no {kind.simpleString()}")
+    return F.when(text != "", F.coalesce(value, fault))
+
+
+def _as_text(column: str) -> str:
+    return f"`{column}` string"
+
+
+def _fault(what: str) -> Column:
+    return F.raise_error(F.format_string(f"%s:%d {what}", *PLACE))

@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstock.operators.joins import stack
+from tillstock.operators.joins import join_on, stack
 from tillstock.operators.merge import without_keys
 from tillstock.runtime import files
 from tillstock.runtime.literals import no_rows
+from tillstock.sinks.buckets import Clustering
+from tillstock.sinks.commits import Output, output_names
 from tillstock.sinks.partitioned import PartitionedTable, Partitioning
-from tillstock.sinks.tables import write_table
+from tillstock.sinks.skipping import Search
+from tillstock.sinks.tables import replacing, write_table
 
 COMPACT_EVERY = 16
 
@@ -35,32 +38,66 @@ class LayeredTable:
         shape = files.read_note(spark, f"{path}.json")
         if shape is None:
             raise FileNotFoundError(f"no stream has stored a table at {path}")
-        base = PartitionedTable(spark, path, Partitioning(**shape["partitioning"]), shape["schema"])
+        partitioning = Partitioning(**shape["partitioning"])
+        clustering = shape.get("clustering") and Clustering(**shape["clustering"])
+        base = PartitionedTable(spark, path, partitioning, shape["schema"], clustering)
         return cls(base, shape["keys"])
 
+    def exists(self) -> bool:
+        """Whether any batch has been merged into the table, even an empty one."""
+        return files.exists(self.base.spark, f"{self.base.path}.json")
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some."""
         stored, changes = self.base.read(partitions), self._changes()
         if partitions is not None:
             changes = changes.where(F.expr(self.base.partitioning.sql).isin(*partitions))
-        return without_keys(stored, changes, self.keys).unionByName(self._newest(changes))
+        return self._current(stored, changes)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted`` in the table's clustering columns.
+
+        For a few keys this reads a few pages, however large the table is. ``wanted`` is read more
+        than once, so it should be stored.
+        """
+        columns = self.base.clustering.columns
+        search = Search.of(wanted, columns, self.base.partitioning.sql)
+        near = self._current(self.base.read_around(search), self._changes().where(search.condition))
+        return join_on(near, wanted.select(*columns).distinct(), columns, "left_semi")
 
     def apply(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` all that is stored under their keys, and under those in ``cleared``."""
-        spark = self.base.spark
+        spark, clustering = self.base.spark, self.base.clustering
         layer = rows.withColumn("_is_row", F.lit(True))
         if cleared is not None:
             layer = stack(layer, cleared.select(*self.keys))
         layer = layer.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         if batch_id % self.compact_every:
-            write_table(layer, f"{self._recent}/{batch_id}")
+            self._store_layer(layer, batch_id)
             return
 
         with self.base.staged(layer.unionByName(self._changes(batch_id))) as change:
             self.base.replace_keys(change, self.keys, self._newest(change.rows))
         write_table(no_rows(spark, self._layer_schema), self._recent)
-        shape = {"schema": self.base.schema, "partitioning": vars(self.base.partitioning)}
-        files.write_note(spark, f"{self.base.path}.json", {**shape, "keys": self.keys})
+        shape = {
+            "schema": self.base.schema,
+            "partitioning": vars(self.base.partitioning),
+            "clustering": clustering and vars(clustering),
+            "keys": self.keys,
+        }
+        if files.read_note(spark, f"{self.base.path}.json") is None:
+            files.write_note(spark, f"{self.base.path}.json", shape)
+
+    def _store_layer(self, layer: DataFrame, batch_id: int) -> None:
+        writer, clustering = layer.write, self.base.clustering
+        if clustering and clustering.for_lookups:
+            ordered = layer.sortWithinPartitions(*clustering.columns)
+            writer = ordered.write.options(**clustering.file_options)
+        with replacing(self.base.spark, f"{self._recent}/{batch_id}") as folder:
+            writer.parquet(folder, "overwrite")
+
+    def _current(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return without_keys(stored, changes, self.keys).unionByName(self._newest(changes))
 
     @property
     def _recent(self) -> str:
@@ -72,9 +109,11 @@ class LayeredTable:
 
     def _changes(self, before: int | None = None) -> DataFrame:
         spark = self.base.spark
-        batches = [int(name) for name in files.names(spark, self._recent) if name.isdigit()]
+        batches = [int(name) for name in output_names(spark, self._recent) if name.isdigit()]
         folders = [
-            f"{self._recent}/{batch}" for batch in batches if before is None or batch < before
+            Output(spark, f"{self._recent}/{batch}").current()
+            for batch in batches
+            if before is None or batch < before
         ]
         if not folders:
             return no_rows(spark, self._layer_schema)

@@ -1,19 +1,22 @@
 """Parquet tables divided into partitions, so that an update rewrites only what it touches."""
 
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+import time
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstock.operators.joins import stack
+from tillstock.operators.joins import join_on, stack
 from tillstock.operators.merge import without_keys
 from tillstock.runtime import files
 from tillstock.runtime.literals import no_rows, schema_of
 from tillstock.runtime.scratch import materialise_measured, passing_folder
-from tillstock.runtime.threads import run_together
+from tillstock.sinks.buckets import BUCKET, Clustering
+from tillstock.sinks.commits import Output
+from tillstock.sinks.skipping import Search
 
 # The number of the period that holds a day, such as 2025, 202503 or 20250314.
 GRAINS = {
@@ -22,11 +25,11 @@ GRAINS = {
     "day": "year({day}) * 10000 + month({day}) * 100 + day({day})",
 }
 
-# Each partition's columns and number of rows, which hold for as long as its files are unchanged.
-_CONTENTS = "_contents.json"
+# What is known of each partition. It only saves work, and holds while the partition is unchanged.
+_CONTENTS = "_partitions.json"
 
-# Lists the partitions that are being rewritten, so that it shows if one of them is lost.
-_REWRITING = "_rewriting.json"
+# An upsert keeps the stored buckets while they give a task at most this many times a full one.
+_BUCKET_SLACK = 8
 
 
 @dataclass(frozen=True)
@@ -56,81 +59,97 @@ def by_bucket(column: str, buckets: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class Change:
-    """Rows on their way into a table, and the partitions that they fall into."""
+    """Stored rows on their way into a table, with what was measured while storing them."""
 
     rows: DataFrame
+    n_bytes: int
+    row_count: int
     partitions: Collection[int]
-    row_count: int | None = None
+    has_null_keys: bool
+    figures: Mapping[str, object]
+
+
+@dataclass
+class _Partition:
+    folder: str
+    modified: int
+    n_bytes: int | None = None
+    rows: int | None = None
+    columns: list | None = None
+    clustered_by: list = field(default_factory=list)
+    n_buckets: int | None = None
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table kept with Spark's dynamic partition overwrite, by one writer at a time.
+    """A Parquet table with one writer at a time.
 
-    Partitions are swapped only once all new files are complete, so a write that fails leaves
-    the table as it was. Without a ``schema`` the table has every column found in any file.
+    All partitions of an update change in one commit; see :mod:`tillstock.sinks.commits`. Without a
+    ``schema`` the table has every column found in any file. With ``clustering``, partitions are
+    sorted buckets: an upsert by those columns shuffles only the new rows, and :meth:`read_around`
+    skips most of the data. The number of buckets follows the partitions' size.
     """
 
     spark: SparkSession
     path: str
     partitioning: Partitioning
     schema: str | None = None
+    clustering: Clustering | None = None
 
     def exists(self) -> bool:
         """Whether anything is stored, readable or not."""
-        return bool(files.names(self.spark, self.path))
+        return bool(self._output.current_parts())
 
-    def lost_partitions(self) -> set[int]:
-        """The partitions missing because an application died in the instant of swapping them."""
-        rewriting = files.read_note(self.spark, f"{self.path}/{_REWRITING}")
-        return set(rewriting["partitions"]) - self._stored_partitions() if rewriting else set()
+    def versions(self) -> dict[int, int]:
+        """For each partition, a number that changes whenever the partition is written."""
+        return {number: partition.modified for number, partition in self._listing().items()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of some. With a schema, no table means no rows."""
-        schema, stored = self.schema or self._stored_schema(), self._stored_partitions()
-        chosen = sorted(stored if partitions is None else stored.intersection(partitions))
-        if not chosen:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder, chosen))
+        listing = self._listing()
+        return self._scan(listing, listing.keys() if partitions is None else partitions)
+
+    def read_around(self, search: Search) -> DataFrame:
+        """The rows that a search is for, and perhaps some that lie near them."""
+        listing, alike = self._listing(), defaultdict(list)
+        is_narrow = search.named and self.clustering and self.clustering.for_lookups
+        for number in listing.keys() & search.partitions:
+            alike[self._buckets_in(listing[number]) if is_narrow else None].append(number)
+        scans = [self._scan(listing, alike.pop(None, ())).where(search.condition)]
+        for n_buckets, numbers in alike.items():
+            pattern, condition = search.in_buckets(numbers, n_buckets)
+            reader = self.spark.read.schema(f"{self._schema(listing)}, {BUCKET} int")
+            rows = reader.parquet(*[listing[it].folder for it in numbers], pathGlobFilter=pattern)
+            scans.append(rows.where(condition).drop(BUCKET))
+        return stack(*scans)
+
+    def verify(self) -> None:
+        """Fail if a partition is damaged. Opens only those whose size is not as it was written."""
+        listing = self._listing(weighed=True)
+        self._count_rows(listing, [number for number, it in listing.items() if it.n_bytes is None])
 
     def count(self) -> int:
         """The number of rows. Opens only changed partitions, and fails on a damaged one."""
-        contents = self._contents()
-        uncounted = [name for name, known in contents.items() if "rows" not in known]
-        if uncounted:
-            column = self.partitioning.name
-            reader = self.spark.read.schema(f"_nothing int, {column} int").option(
-                "basePath", self.path
-            )
-            footers = reader.parquet(*[f"{self.path}/{name}" for name in uncounted])
-            counts = {
-                f"{column}={number}": rows
-                for number, rows in footers.groupBy(column).count().collect()
-            }
-            for name in uncounted:
-                contents[name]["rows"] = counts.get(name, 0)
-            files.write_note(self.spark, f"{self.path}/{_CONTENTS}", contents)
-        return sum(known["rows"] for known in contents.values())
+        listing = self._listing(weighed=True)
+        self._count_rows(listing, [number for number, it in listing.items() if it.rows is None])
+        return sum(partition.rows for partition in listing.values())
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows, and return their number."""
-        self._intact_partitions()
-        row_count = self._write(self._gathered(rows), "append")["row_count"]
-        if not row_count:
+        """Add rows in files of their own, and return their number."""
+        self._output.recover()
+        self._listing()
+        observation = Observation()
+        counted = self._gathered(rows).observe(observation, F.expr("count(*) as row_count"))
+        counted.write.parquet(self.path, "append", self.partitioning.name)
+        if not (row_count := observation.get["row_count"]):
             self._add_columns(like=rows)
         return row_count
 
     def replace_unless_empty(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table if there are any, and return their number."""
-        before, lost = self._stored_partitions(), self.lost_partitions()
-        if before:
-            self._note_rewriting(before | lost)
-        written = self._write(self._gathered(rows), "overwrite")
-        if written["row_count"]:
-            self._empty(before.difference(written["partitions"]), like=rows)
-        if before or lost:
-            self._note_rewriting(() if written["row_count"] else lost)
-        return written["row_count"]
+        with self.staged(rows) as change:
+            self.replace_all(change)
+        return change.row_count
 
     def upsert(self, new: DataFrame, keys: Sequence[str]) -> int:
         """Store ``new`` in place of the rows that share a key with it; return its row count."""
@@ -139,108 +158,206 @@ class PartitionedTable:
         return change.row_count
 
     @contextmanager
-    def staged(self, rows: DataFrame) -> Iterator[Change]:
+    def staged(self, rows: DataFrame, *figures: Column) -> Iterator[Change]:
         """``rows`` computed once, as a :class:`Change` that lasts for the ``with`` block."""
+        census = {
+            "row_count": "count(*)",
+            "partitions": f"collect_set({self.partitioning.sql})",
+            "has_null_keys": f"bool_or({self._has_null_key}) is true",
+        }
+        measures = [F.expr(sql).alias(name) for name, sql in census.items()]
         with passing_folder(self.spark, "change") as folder:
-            stored, census = materialise_measured(rows, *self._census(), folder=folder)
-            yield Change(stored, **census)
+            stored, found = materialise_measured(rows, *measures, *figures, folder=folder)
+            counted = {name: found.pop(name) for name in census}
+            yield Change(stored, files.total_bytes(self.spark, folder), **counted, figures=found)
+
+    def replace_all(self, change: Change) -> None:
+        """Make a change the whole table, unless it has no rows."""
+        if change.row_count:
+            self._commit(self._listing(), change.rows, self._fitting_buckets(change, {}))
 
     def replace_keys(self, change: Change, keys: Sequence[str], rows: DataFrame) -> None:
         """Make ``rows`` all that is stored under the keys found in ``change``."""
         if self.partitioning.column not in keys:
             raise ValueError(f"the key must include {self.partitioning.column}, which places a row")
-        touched = self._intact_partitions().intersection(change.partitions)
-        if not change.partitions:
+        self._output.recover()
+        listing = self._listing()
+        touched = {number: listing[number] for number in listing.keys() & set(change.partitions)}
+        if n_buckets := self._usable_buckets(change, touched, keys):
+            with self._read_buckets(listing, touched, n_buckets) as stored:
+                kept = self._join_in_buckets(stored, change, n_buckets, "left_anti")
+                merged = stack(kept, rows.repartition(n_buckets, *self.clustering.columns))
+                self._commit(touched, merged, n_buckets, in_buckets=True)
+        elif change.partitions:
+            if touched:
+                rows = stack(without_keys(self._scan(listing, touched), change.rows, keys), rows)
+            self._commit(touched, rows, self._fitting_buckets(change, touched))
+        if not (change.partitions and self.exists()):
             self._add_columns(like=rows)
-        elif not touched:
-            self._write(self._gathered(rows), "overwrite")
-        else:
-            kept = without_keys(self.read(touched), change.rows, keys)
-            self._rewrite(touched, kept, rows)
-
-    def _rewrite(self, partitions: set[int], kept: DataFrame, added: DataFrame) -> None:
-        self._note_rewriting(partitions)
-        written = self._write(self._gathered(stack(kept, added)), "overwrite")
-        self._empty(partitions.difference(written["partitions"]), like=kept)
-        self._note_rewriting(())
-
-    def _folder(self, partition: int) -> str:
-        return f"{self.path}/{self.partitioning.name}={partition}"
-
-    def _stored_partitions(self) -> set[int]:
-        """The partitions that exist. Anything else at the path is refused, not written over."""
-        prefix = f"{self.partitioning.name}="
-        names = files.names(self.spark, self.path)
-        if not all(name.startswith(prefix) for name in names):
-            raise ValueError(f"{self.path} is not a table partitioned as {prefix}...")
-        return {int(name.removeprefix(prefix)) for name in names}
-
-    def _contents(self) -> dict[str, dict]:
-        """What is known of each partition's folder; of one changed since, only its new stamp."""
-        noted = files.read_note(self.spark, f"{self.path}/{_CONTENTS}") or {}
-        return {
-            name: noted[name] if noted.get(name, {}).get("stamp") == stamp else {"stamp": stamp}
-            for name, stamp in files.stamps(self.spark, self.path).items()
-        }
 
-    def _stored_schema(self) -> str:
-        """Every column of any partition. Only the files of unknown partitions are opened."""
-        contents = self._contents()
-        columns = dict(column for known in contents.values() for column in known.get("columns", ()))
-        unknown = [f"{self.path}/{name}" for name in contents if "columns" not in contents[name]]
-        if unknown or not contents:
+    def count_stored_keys(self, change: Change, keys: Sequence[str]) -> int:
+        """How many of the distinct keys in ``change`` the table has already."""
+        listing = self._listing()
+        touched = {number: listing[number] for number in listing.keys() & set(change.partitions)}
+        if not touched:
+            return 0
+        if n_buckets := self._usable_buckets(change, touched, keys):
+            with self._read_buckets(listing, touched, n_buckets) as stored:
+                known = stored.select(*keys).distinct()
+                return self._join_in_buckets(known, change, n_buckets, "left_semi").count()
+        known = self._scan(listing, touched).select(*keys)
+        return known.intersect(change.rows.select(*keys)).count()
+
+    @property
+    def _output(self) -> Output:
+        return Output(self.spark, self.path)
+
+    @property
+    def _prefix(self) -> str:
+        return f"{self.partitioning.name}="
+
+    @property
+    def _has_null_key(self) -> str:
+        columns = self.clustering.columns if self.clustering else ()
+        return " or ".join(["false", *[f"{column} is null" for column in columns]])
+
+    def _listing(self, weighed: bool = False) -> dict[int, _Partition]:
+        """The partitions that exist. Anything else at the path is refused, not written over.
+
+        This lists one folder. If ``weighed``, it also compares each partition's size with the note.
+        """
+        parts = self._output.current_parts()
+        if not all(name.startswith(self._prefix) for name in parts):
+            raise ValueError(f"{self.path} is not a table partitioned as {self._prefix}...")
+        noted, listing = files.read_note(self.spark, f"{self.path}/{_CONTENTS}") or {}, {}
+        for name, (folder, modified) in parts.items():
+            known = noted.get(name, {})
+            holds = known.get("modified") == modified
+            if holds and weighed:
+                holds = known["n_bytes"] == files.total_bytes(self.spark, folder)
+            # Where folders have no time of their own, nothing is ever taken for unchanged.
+            facts = known if holds else {"modified": modified or time.time_ns()}
+            listing[int(name.removeprefix(self._prefix))] = _Partition(**facts | {"folder": folder})
+        return listing
+
+    def _note(self, listing: Mapping[int, _Partition]) -> None:
+        note = {f"{self._prefix}{number}": asdict(known) for number, known in listing.items()}
+        files.write_note(self.spark, f"{self.path}/{_CONTENTS}", note)
+
+    def _schema(self, listing: Mapping[int, _Partition]) -> str:
+        """The declared columns, or those of all partitions; only unknown ones are opened."""
+        if self.schema:
+            return self.schema
+        columns = dict(column for _, it in sorted(listing.items()) for column in it.columns or ())
+        unknown = [it.folder for it in listing.values() if it.columns is None]
+        if unknown or not listing:
             reader = self.spark.read.option("mergeSchema", True)
             columns.update(reader.parquet(*unknown or [self.path]).dtypes)
         return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
-    def _note_columns(self, partitions: Collection[int], rows: DataFrame) -> None:
-        contents = self._contents()
-        for partition in partitions:
-            contents[f"{self.partitioning.name}={partition}"]["columns"] = rows.dtypes
-        files.write_note(self.spark, f"{self.path}/{_CONTENTS}", contents)
-
-    def _intact_partitions(self) -> set[int]:
-        if lost := self.lost_partitions():
-            raise RuntimeError(f"{self.path} lost partitions {sorted(lost)} and must be rebuilt")
-        return self._stored_partitions()
-
-    def _note_rewriting(self, partitions: Collection[int]) -> None:
-        note = {"partitions": sorted(partitions)} if partitions else {}
-        files.write_note(self.spark, f"{self.path}/{_REWRITING}", note)
+    def _scan(self, listing: Mapping[int, _Partition], numbers: Collection[int]) -> DataFrame:
+        folders = [listing[number].folder for number in sorted(listing.keys() & set(numbers))]
+        if not folders:
+            return no_rows(self.spark, self._schema(listing))
+        return self.spark.read.schema(self._schema(listing)).parquet(*folders)
 
-    def _census(self) -> list[Column]:
-        return [
-            F.expr("count(*) as row_count"),
-            F.expr(f"collect_set({self.partitioning.sql}) as partitions"),
-        ]
+    def _count_rows(self, listing: Mapping[int, _Partition], numbers: Collection[int]) -> None:
+        if numbers:
+            footers = self.spark.read.schema("_nothing int").parquet(
+                *[listing[number].folder for number in numbers]
+            )
+            home = F.regexp_extract("_metadata.file_path", "=(-?[0-9]+)/[^/]*$", 1).cast("int")
+            counts = dict(footers.groupBy(home).count().collect())
+            for number in numbers:
+                listing[number].rows = counts.get(number, 0)
+                listing[number].n_bytes = files.total_bytes(self.spark, listing[number].folder)
+            self._note(listing)
+
+    def _buckets_in(self, partition: _Partition) -> int | None:
+        is_ours = self.clustering and partition.clustered_by == self.clustering.signature
+        return partition.n_buckets if is_ours else None
+
+    def _usable_buckets(
+        self, change: Change, touched: Mapping[int, _Partition], keys: Sequence[str]
+    ) -> int | None:
+        """The number of buckets by ``keys`` that the partitions have, unless it is outgrown."""
+        counts = {self._buckets_in(partition) for partition in touched.values()}
+        if len(counts) != 1 or None in counts or set(keys) != set(self.clustering.columns):
+            return None
+        (n_buckets,) = counts
+        n_bytes = change.n_bytes + sum(partition.n_bytes for partition in touched.values())
+        fits = n_bytes <= _BUCKET_SLACK * n_buckets * self.clustering.bucket_bytes
+        return n_buckets if fits else None
+
+    def _fitting_buckets(self, change: Change, touched: Mapping[int, _Partition]) -> int | None:
+        """The number of buckets for the largest partition that a change will leave."""
+        if not self.clustering:
+            return None
+        cores = self.spark.sparkContext.defaultParallelism
+        sizes = Counter({n: files.total_bytes(self.spark, it.folder) for n, it in touched.items()})
+        if self.clustering.buckets_for(sizes.total() + change.n_bytes, cores) == 1:
+            return 1
+        for number, rows in change.rows.groupBy(F.expr(self.partitioning.sql)).count().collect():
+            sizes[number] += change.n_bytes * rows / change.row_count
+        return self.clustering.buckets_for(max(sizes.values()), cores)
+
+    def _read_buckets(
+        self, listing: Mapping[int, _Partition], touched: Mapping[int, _Partition], n_buckets: int
+    ) -> AbstractContextManager[DataFrame]:
+        folders = {number: partition.folder for number, partition in touched.items()}
+        schema, column = self._schema(listing), self.partitioning.name
+        return self.clustering.read(self.spark, schema, column, folders, n_buckets)
+
+    def _join_in_buckets(
+        self, stored: DataFrame, change: Change, n_buckets: int, how: str
+    ) -> DataFrame:
+        """A semi or anti join for which the keys of the change go to the stored buckets.
+
+        Buckets serve only plain equality, so the few keys that hold a null are joined apart.
+        """
+        keys, has_null = list(self.clustering.columns), F.expr(self._has_null_key)
+        arriving = change.rows.select(keys)
+        dealt = arriving.where(~has_null).repartition(n_buckets, *keys).hint("merge")
+        if not change.has_null_keys:
+            return stored.join(dealt, keys, how).select(stored.columns)
+        apart = join_on(stored.where(has_null), arriving.where(has_null).distinct(), keys, how)
+        return apart.unionByName(stored.where(~has_null).join(dealt, keys, how))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         return self.partitioning.place(rows).hint("rebalance", self.partitioning.name)
 
-    def _write(self, placed: DataFrame, mode: str) -> dict:
-        observation = Observation()
-        writer = placed.observe(observation, *self._census()).write.mode(mode)
-        writer = writer.partitionBy(self.partitioning.name)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        written = observation.get
-        if self.schema is None and mode == "overwrite" and written["partitions"]:
-            self._note_columns(written["partitions"], placed.drop(self.partitioning.name))
-        return written
-
-    def _empty(self, partitions: Collection[int], like: DataFrame) -> None:
-        """Dynamic overwrite passes over a partition that gets no rows, so each is written alone."""
-        if partitions:
-            nothing = no_rows(self.spark, schema_of(like))
-            writes = [
-                partial(nothing.write.parquet, self._folder(p), "overwrite") for p in partitions
-            ]
-            run_together(self.spark, writes)
-            self._note_columns(partitions, nothing)
+    def _commit(
+        self,
+        replaced: Collection[int],
+        rows: DataFrame,
+        n_buckets: int | None,
+        in_buckets: bool = False,
+    ) -> None:
+        """Put the partitions of ``rows`` in place; those ``replaced`` that get no rows go."""
+        column, standby = self.partitioning.name, self._output.prepare(self._prefix)
+        if n_buckets is None:
+            writer = self._gathered(rows).write.option("partitionOverwriteMode", "static")
+            writer.parquet(standby, "overwrite", column)
+        else:
+            placed = self.partitioning.place(rows)
+            placed = placed if in_buckets else self.clustering.gather(placed, column, n_buckets)
+            self.clustering.write(placed, standby, column, n_buckets)
+        written = files.names(self.spark, standby)
+        self._output.commit_parts(written, {f"{self._prefix}{n}" for n in replaced} - set(written))
+
+        listing = self._listing()
+        for name in written:
+            partition = listing[int(name.removeprefix(self._prefix))]
+            partition.n_bytes = files.total_bytes(self.spark, partition.folder)
+            partition.columns, partition.n_buckets = rows.dtypes, n_buckets
+            partition.clustered_by = self.clustering.signature if n_buckets else []
+        self._note(listing)
 
     def _add_columns(self, like: DataFrame) -> None:
         """Have columns that came without any row appear in a table that declares no schema."""
         if self.schema is None:
             known = self.read().columns if self.exists() else []
             if not set(like.columns).issubset(known):
-                no_rows(self.spark, schema_of(like)).write.mode("append").parquet(self._folder(0))
+                folder = f"{self.path}/{self._prefix}0"
+                no_rows(self.spark, schema_of(like)).write.parquet(folder, "append")

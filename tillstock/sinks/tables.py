@@ -1,56 +1,41 @@
-"""Outputs that are written whole, and that a failed run leaves as they were."""
+"""Outputs that are written whole. A run that fails or is stopped leaves one whole version."""
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillstock.runtime import files
+from tillstock.sinks.commits import Output
 
 
-def require_output_or_nothing(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier Spark output."""
-    if not files.exists(spark, f"{path}/_SUCCESS"):
-        foreign = [name for name in files.names(spark, path) if not name.startswith("part-")]
-        if foreign:
-            raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an output")
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to overwrite, which becomes the output at ``path`` if the block ends well."""
+    output = Output(spark, path)
+    yield output.prepare()
+    output.commit()
 
 
-def replace_output(
-    rows: DataFrame, path: str, save: Callable[[DataFrameWriter, str], None]
-) -> None:
-    """Have ``save`` write ``rows`` beside ``path``, and put them in its place once complete.
-
-    The new and the earlier output change places, so the earlier one stays at hand in the hidden
-    standby folder until the next run writes there.
-    """
-    spark, path = rows.sparkSession, path.rstrip("/")
-    parent, slash, name = path.rpartition("/")
-    standby = f"{parent}{slash}.{name}.standby"
-    for folder in (path, standby):
-        require_output_or_nothing(spark, folder)
-    save(rows.write.mode("overwrite"), standby)
-
-    moves = [(standby, path)]
-    if files.exists(spark, path):
-        aside = f"{standby}-{uuid.uuid4().hex}"
-        moves = [(path, aside), *moves, (aside, standby)]
-    for old, new in moves:
-        files.rename(spark, old, new)
-    spark.catalog.refreshByPath(path)
+def write_measured(rows: DataFrame, folder: str, *measures: Column) -> dict:
+    """Overwrite a folder that no one reads, taking named aggregates in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *measures) if measures else rows
+    observed.write.parquet(folder, "overwrite")
+    return observation.get if measures else {}
 
 
 def write_table(rows: DataFrame, path: str, *measures: Column) -> dict:
     """Make ``rows`` the whole table at ``path``, taking named aggregates in the same pass."""
-    if not measures:
-        replace_output(rows, path, DataFrameWriter.parquet)
-        return {}
-    observation = Observation()
-    replace_output(rows.observe(observation, *measures), path, DataFrameWriter.parquet)
-    return observation.get
+    with replacing(rows.sparkSession, path) as folder:
+        return write_measured(rows, folder, *measures)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole table at ``path`` and return what is stored there."""
     write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``, even if the run that was replacing it has been stopped."""
+    return spark.read.parquet(Output(spark, path).current())

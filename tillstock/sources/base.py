@@ -62,6 +62,25 @@ class Source(ABC):
         rows = self._read_declared(table, start, end)
         return filter_period(rows, DAY_COLUMNS.get(table), start, end)
 
+    def read_by_day(
+        self,
+        table: str,
+        keys: Sequence[str],
+        amounts: Sequence[str],
+        start: Day = None,
+        end: Day = None,
+    ) -> DataFrame:
+        """A fact table for a reader that only adds up ``amounts`` by day and ``keys``.
+
+        A source that can add them up itself gives one row for many, with their number as
+        ``n_rows`` and the day in place of the time. Any other gives what :meth:`read` does.
+        """
+        return self.read(table, start, end)
+
+    def is_kept_in(self, folder: str) -> bool:
+        """Whether tables written to ``folder`` would replace those of this source."""
+        return False
+
     def read_if_present(self, table: str) -> DataFrame | None:
         """:meth:`read`, or None for a missing table."""
         return self.read(table) if self.has(table) else None

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.runtime import files
+from tillstock.sinks.commits import Output, output_names
 from tillstock.sources.base import Day, Source
 from tillstock.sources.schemas import SCHEMAS
 
@@ -21,14 +22,20 @@ class ParquetSource(Source):
         return f"{self.folder}/{table}{_SUFFIX}"
 
     def table_names(self) -> list[str]:
-        entries = files.names(self.spark, self.folder)
+        entries = output_names(self.spark, self.folder)
         return sorted(name.removesuffix(_SUFFIX) for name in entries if name.endswith(_SUFFIX))
 
     def has(self, table: str) -> bool:
-        return files.exists(self.spark, self.path_of(table))
+        return files.exists(self.spark, self._current(table))
+
+    def is_kept_in(self, folder: str) -> bool:
+        return files.same_place(self.spark, self.folder, folder)
 
     def read_stored(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path_of(table))
+        return self.spark.read.parquet(self._current(table))
 
     def _read_declared(self, table: str, start: Day, end: Day) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path_of(table))
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._current(table))
+
+    def _current(self, table: str) -> str:
+        return Output(self.spark, self.path_of(table)).current()

@@ -3,21 +3,21 @@
 A cancellation can void a movement of any age, and with it a group's first values, so sums are
 not enough state. The movements themselves are kept by period, and an index by order number tells
 which orders are cancelled and which groups hold their movements. A batch recomputes just the groups
-that it adds to or voids a part of, and opens only the periods and order ranges of those.
+that it adds to or voids a part of, and looks up just their movements and orders.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillstock.operators.joins import join_on, stack
 from tillstock.reports import outflow
 from tillstock.reports.ledger import postings
 from tillstock.reports.outflow import OUTFLOW_KEY
 from tillstock.runtime.literals import schema_of
-from tillstock.runtime.scratch import materialise, materialise_measured, passing_folder
+from tillstock.runtime.scratch import materialise, released_scratch
 from tillstock.runtime.threads import run_together
+from tillstock.sinks.buckets import Clustering
 from tillstock.sinks.layered import COMPACT_EVERY, LayeredTable
 from tillstock.sinks.partitioned import PartitionedTable, Partitioning, by_period
 from tillstock.streaming.feeds import LiveTable, start
@@ -32,6 +32,8 @@ _INDEX_SCHEMA = (
     "order_number bigint, variant string, day date, user_name string, kind string, "
     "cancelled_in bigint"
 )
+# Most of a batch is of one day, so with the day first its groups lie together.
+_GROUP = ("day", "variant", "user_name", "kind")
 
 
 def stream_outflow(
@@ -44,8 +46,9 @@ def stream_outflow(
 ) -> LiveTable:
     """Keep the :class:`LayeredTable` at ``folder/table`` equal to the outflow report so far."""
 
-    def kept(name: str, partitioning: Partitioning, schema: str, keys: tuple) -> LayeredTable:
-        base = PartitionedTable(ledger.sparkSession, f"{folder}/{name}", partitioning, schema)
+    def kept(name: str, by: Partitioning, schema: str, keys: tuple, order: tuple) -> LayeredTable:
+        clustering = Clustering(order, for_lookups=name != "table")
+        base = PartitionedTable(ledger.sparkSession, f"{folder}/{name}", by, schema, clustering)
         return LayeredTable(base, keys, compact_every)
 
     columns = [*outflow.MOVEMENT_COLUMNS, *outflow.FIRST_VALUES, *outflow.RULE_COLUMNS]
@@ -54,9 +57,9 @@ def stream_outflow(
     movements = _movements(rows)
     report = outflow.value_outflow(movements, dimension)
     keeper = _OutflowKeeper(
-        kept("movements", by_period(grain), schema_of(movements), ("day", "seq")),
-        kept("orders", _BY_ORDER, _INDEX_SCHEMA, _INDEX_KEY),
-        kept("table", by_period(grain), schema_of(report), OUTFLOW_KEY),
+        kept("movements", by_period(grain), schema_of(movements), ("day", "seq"), _GROUP),
+        kept("orders", _BY_ORDER, _INDEX_SCHEMA, _INDEX_KEY, ("order_number",)),
+        kept("table", by_period(grain), schema_of(report), OUTFLOW_KEY, OUTFLOW_KEY),
         dimension,
     )
     query = start(rows.writeStream.foreachBatch(keeper.apply), folder, every)
@@ -71,10 +74,6 @@ def _movements(rows: DataFrame) -> DataFrame:
     ).dropna(subset=OUTFLOW_KEY)
 
 
-def _order_ranges(condition: str) -> Column:
-    return F.expr(f"collect_set(if({condition}, {_BY_ORDER.sql}, null)) as ranges")
-
-
 @dataclass(frozen=True)
 class _OutflowKeeper:
     movements: LayeredTable
@@ -84,45 +83,32 @@ class _OutflowKeeper:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with a batch. Applying it again changes nothing."""
-        with (
-            passing_folder(batch.sparkSession, "outflow-batch") as folder,
-            self.table.base.staged(self._record(batch, batch_id, folder)) as touched,
-        ):
-            nearby = self.movements.read(touched.partitions)
-            affected, found = materialise_measured(
-                join_on(nearby, touched.rows, OUTFLOW_KEY, "left_semi"),
-                _order_ranges("is_voidable"),
-                folder=f"{folder}/affected",
-            )
-            cancelled = self.orders.read(found["ranges"]).where("cancelled_in is not null")
+        with released_scratch(batch.sparkSession):
+            touched = materialise(self._record(materialise(batch), batch_id))
+            affected = materialise(self.movements.look_up(touched))
+            orders = self.orders.look_up(affected.where("is_voidable"))
+            cancelled = orders.where("cancelled_in is not null")
             voids = cancelled.selectExpr("order_number", "true as is_voidable")
             standing = join_on(affected, voids, voids.columns, "left_anti")
-            self.table.apply(
-                batch_id, outflow.value_outflow(standing, self.dimension), touched.rows
-            )
+            self.table.apply(batch_id, outflow.value_outflow(standing, self.dimension), touched)
 
-    def _record(self, batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    def _record(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's movements and cancellations, and give the keys that they touch."""
-        rows, found = materialise_measured(batch, _order_ranges("is_cancellation"), folder=folder)
-        earlier = self.orders.read(found["ranges"]).where(f"cancelled_in < {batch_id}")
-        cancelled = materialise(
-            outflow.exclude_cancelled(
-                outflow.cancelled_numbers(rows), earlier.select("order_number")
-            ),
-            f"{folder}/cancelled",
-        )
+        cancelled = outflow.cancelled_numbers(rows)
+        earlier = self.orders.look_up(cancelled).where(f"cancelled_in < {batch_id}")
+        cancelled = outflow.exclude_cancelled(cancelled, earlier.select("order_number"))
+        cancelled = materialise(cancelled)
         movements = _movements(rows)
         entries = stack(
             movements.where("is_voidable").select(*_INDEX_KEY).distinct(),
             cancelled.selectExpr("order_number", f"bigint({batch_id}) as cancelled_in"),
         )
         run_together(
-            batch.sparkSession,
+            rows.sparkSession,
             [
                 lambda: self.movements.apply(batch_id, movements),
                 lambda: self.orders.apply(batch_id, entries),
             ],
         )
-        indexed = self.orders.read(found["ranges"]).where("cancelled_in is null")
-        voided = join_on(indexed, cancelled, ["order_number"], "left_semi")
+        voided = self.orders.look_up(cancelled).where("cancelled_in is null")
         return stack(movements, voided).select(*OUTFLOW_KEY).distinct()

@@ -1,23 +1,29 @@
 """The stock table fed by arriving ledger files.
 
 Movements are summed in Spark's state store into the same parts as in the batch report. A variant
-is put together again when one of its parts changes or is superseded.
+is put together again when one of its parts changes or is superseded. A batch looks up just those
+variants' parts, and an index by product tells it which openings there are and which are superseded.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillstock.operators.joins import join_on
+from tillstock.operators.joins import stack
 from tillstock.reports import stock
-from tillstock.reports.stock import OPENING_KEY, PART_KEY, superseded_by
+from tillstock.reports.stock import PART_KEY, superseded_by
 from tillstock.runtime.literals import schema_of
-from tillstock.runtime.scratch import materialise, materialise_measured, passing_folder
+from tillstock.runtime.scratch import materialise, released_scratch
+from tillstock.runtime.threads import run_together
+from tillstock.sinks.buckets import Clustering
 from tillstock.sinks.layered import COMPACT_EVERY, LayeredTable
 from tillstock.sinks.partitioned import PartitionedTable, by_bucket
 from tillstock.streaming.feeds import LiveTable, start
 
+# A row of the index is a variant that holds an opening of the product, or else, without a variant,
+# says that the product's openings are superseded.
+_INDEX_KEY = ("posted_under", "variant")
+
 
 def stream_stock_by_variant(
     ledger: DataFrame,
@@ -29,19 +35,28 @@ def stream_stock_by_variant(
 ) -> LiveTable:
     """Keep the :class:`LayeredTable` at ``folder/table`` equal to the stock report so far.
 
-    A batch writes only the variants that it changes. The number of ``buckets`` is fixed for a
-    folder.
+    A batch reads and writes only the variants that it changes. The number of ``buckets`` is fixed
+    for a folder.
     """
 
     def kept(name: str, like: DataFrame, keys: tuple[str, ...]) -> LayeredTable:
-        bucketed, schema = by_bucket("variant", buckets), schema_of(like)
-        base = PartitionedTable(ledger.sparkSession, f"{folder}/{name}", bucketed, schema)
+        base = PartitionedTable(
+            ledger.sparkSession,
+            f"{folder}/{name}",
+            by_bucket(keys[0], buckets),
+            schema_of(like),
+            Clustering(keys[:1], for_lookups=name != "table"),
+        )
         return LayeredTable(base, keys, compact_every)
 
     summed = stock.stock_parts(ledger).where("variant is not null")
     parts = kept("parts", summed, PART_KEY)
-    table = kept("table", _assemble(parts.read(()), parts.read(()), dimension), ("variant",))
-    keeper = _StockKeeper(parts, table, dimension)
+    nothing = parts.read(())
+    openings = kept("openings", _index_entries(nothing), _INDEX_KEY)
+    table = kept("table", _assemble(nothing, superseded_by(nothing), dimension), ("variant",))
+    if parts.exists() and not openings.exists():
+        openings.apply(0, _index_entries(parts.read()))
+    keeper = _StockKeeper(parts, openings, table, dimension)
     writer = summed.writeStream.outputMode("update").foreachBatch(keeper.apply)
     return LiveTable(start(writer, folder, every), table.read)
 
@@ -49,26 +64,35 @@ def stream_stock_by_variant(
 @dataclass(frozen=True)
 class _StockKeeper:
     parts: LayeredTable
+    openings: LayeredTable
     table: LayeredTable
     dimension: DataFrame | None
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the parts' new values and redo their variants. A replay changes nothing."""
-        with passing_folder(batch.sparkSession, "stock-batch") as folder:
-            supersedes = F.expr("bool_or(opens_variant) as supersedes")
-            changed, found = materialise_measured(batch, supersedes, folder=f"{folder}/changed")
-            self.parts.apply(batch_id, changed)
+        with released_scratch(batch.sparkSession):
+            changed = materialise(batch)
+            run_together(
+                batch.sparkSession,
+                [
+                    lambda: self.parts.apply(batch_id, changed),
+                    lambda: self.openings.apply(batch_id, _index_entries(changed)),
+                ],
+            )
+            fallen = self.openings.look_up(superseded_by(changed)).where("variant is not null")
+            touched = materialise(stack(changed, fallen).select("variant").distinct())
+            theirs = materialise(self.parts.look_up(touched))
+            indexed = self.openings.look_up(theirs.where("can_be_superseded"))
+            marks = indexed.where("variant is null")
+            superseded = marks.selectExpr("posted_under", "true as can_be_superseded")
+            self.table.apply(batch_id, _assemble(theirs, superseded, self.dimension), touched)
+
 
-            all_parts, touched = self.parts.read(), changed.select("variant")
-            if found["supersedes"]:
-                openings = all_parts.where("can_be_superseded")
-                fallen = join_on(openings, superseded_by(changed), OPENING_KEY, "left_semi")
-                touched = materialise(touched.union(fallen.select("variant")), f"{folder}/touched")
-            theirs = materialise(join_on(all_parts, touched, ["variant"], "left_semi"), folder)
-            self.table.apply(batch_id, _assemble(theirs, all_parts, self.dimension), touched)
+def _index_entries(parts: DataFrame) -> DataFrame:
+    return stack(parts.where("can_be_superseded"), superseded_by(parts)).select(*_INDEX_KEY)
 
 
-def _assemble(parts: DataFrame, all_parts: DataFrame, dimension: DataFrame | None) -> DataFrame:
+def _assemble(parts: DataFrame, superseded: DataFrame, dimension: DataFrame | None) -> DataFrame:
     """The stock report of the variants whose parts are given."""
-    balances = stock.stock_balance(parts, superseded_by(all_parts))
+    balances = stock.stock_balance(parts, superseded)
     return stock.value_stock(stock.drop_empty_placeholders(balances), dimension)
