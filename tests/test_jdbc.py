@@ -2,17 +2,19 @@
 
 import uuid
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same, listed
+from tests.support import assert_rows, assert_same, executed_plan, listed
 from tillstock.jobs.dumps import DumpError, extract_database
+from tillstock.jobs.period_report import run_period_report
 from tillstock.jobs.stock_report import run_stock_report
-from tillstock.reports.sales import daily_detail, sales_measures
+from tillstock.reports.sales import ORDER_INPUTS, daily_detail, sales_measures
 from tillstock.reports.stock import stock_by_variant
-from tillstock.sources import DecodedSource, JdbcSource, ParquetSource
-from tillstock.sources.scans import scan_table
+from tillstock.sources import DecodedSource, JdbcSource, ParquetSource, decoded
+from tillstock.sources.scans import preview_table, scan_query, scan_table
 
 TABLES = ["grupos", "kardex", "movcaixa", "pedidos"]
 
@@ -30,6 +32,17 @@ def url(spark, files):
     for table in TABLES:
         rows = files.read(table)
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(address, table)
+    # Spark stores texts as large objects, by which Derby cannot group. The orders get short ones.
+    connection = spark._jvm.java.sql.DriverManager.getConnection(address)
+    for column in ORDER_INPUTS[0]:
+        for statement in [
+            "alter table pedidos add column short varchar(200)",
+            f"update pedidos set short = cast({column} as varchar(200))",
+            f"alter table pedidos drop column {column}",
+            f"rename column pedidos.short to {column}",
+        ]:
+            connection.createStatement().execute(statement)
+    connection.close()
     return address
 
 
@@ -72,6 +85,58 @@ def test_sql_can_run_inside_the_database(spark, url, files):
     assert listed(counted, "total") == [(files.read("kardex").count(),)]
 
 
+def test_a_prepared_prefix_goes_before_the_statement(spark, url):
+    # Derby has no common table expressions, so the prefix here is the first half of a union.
+    both = JdbcSource(spark, url).query("select 2 n from sysibm.sysdummy1", "values 1 union all ")
+    assert both.count() == 2
+
+
+def test_one_stray_key_leaves_the_connections_their_shares(spark, url):
+    address = f"jdbc:derby:memory:stray{uuid.uuid4().hex};create=true"
+    spark.range(2001).selectExpr("if(id = 0, 9e17, id)::bigint as N").write.jdbc(address, "t")
+    rows = JdbcSource(spark, address, connections=8).read("t")
+    spark.sql("select 900000000000000001 as N").write.jdbc(address, "t", "append")
+    shares = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(shares), sum(shares)) == (8, 2001)
+    assert max(shares) < 1.3 * 2001 / 8
+
+
+def test_the_database_groups_for_a_callers_sql(spark, url, files, monkeypatch):
+    sql = """
+        with lines as (
+            select pseq_item, count(*) n, sum(valor_final) net from pedidos where pseq_item > 1
+            group by 1
+        )
+        select * from lines order by pseq_item desc
+    """
+    fetching = Mock(wraps=decoded.materialise)
+    monkeypatch.setattr(decoded, "materialise", fetching)
+    answer = scan_query(JdbcSource(spark, url), sql)
+    fetched, _ = fetching.call_args.args
+    assert "PushedAggregates: [COUNT(*), SUM(VALOR_FINAL)]" in executed_plan(fetched)
+    assert listed(answer) == listed(scan_query(files, sql))
+
+
+def test_sql_that_needs_the_rows_gets_them_over_all_connections(spark, url, files):
+    database, sql = JdbcSource(spark, url, connections=3), "select reverse(historico) from {}"
+    rows = database.answer(["kardex"], lambda tables: spark.sql(sql.format("{kardex}"), **tables))
+    assert rows.select(F.spark_partition_id()).distinct().count() == 3
+    assert_same(*[scan_query(source, sql.format("kardex")) for source in (database, files)])
+
+
+def test_the_sales_report_fetches_sums_where_the_database_can_group(spark, url, files, tmp_path):
+    database, period = JdbcSource(spark, url), (date(2024, 3, 10), date(2025, 3, 9))
+    fetched = database.read_by_day("pedidos", *ORDER_INPUTS, *period)
+    n_fetched, n_orders = fetched.agg(F.count("*"), F.sum("n_rows")).first()
+    assert n_fetched < n_orders == files.read("pedidos", *period).count()
+    ours, expected = (
+        run_period_report(source, f"{tmp_path}/{name}", *period, export=False)
+        for name, source in [("database", database), ("files", files)]
+    )
+    for section in expected:
+        assert_same(ours[section], expected[section])
+
+
 class FussyDatabase(JdbcSource):
     """Fails on the ledger, with a made-up message, unless the charset is the right one."""
 
@@ -83,7 +148,12 @@ class FussyDatabase(JdbcSource):
         return self
 
     def _open(self, table, ranges):
-        rows = super()._open(table, ranges)
+        return self._fussy(table, super()._open(table, ranges))
+
+    def _catalog_table(self, table):
+        return self._fussy(table, super()._catalog_table(table))
+
+    def _fussy(self, table, rows):
         fits = table != "kardex" or self.charset == "ISO8859_1"
         return rows if fits else rows.where(F.raise_error(self.message).isNull())
 
@@ -101,6 +171,13 @@ def test_a_report_falls_back_through_the_connection_charsets(spark, url, files,
     assert source.charsets["kardex"] == "ISO8859_1"
 
 
+def test_sql_and_previews_fall_back_through_the_connection_charsets(spark, url, files):
+    source, sql = DecodedSource(FussyDatabase(spark, url)), "select max(historico) from kardex"
+    assert_same(scan_query(source, sql), scan_query(files, sql))
+    assert source.charsets == {"kardex": "ISO8859_1"}
+    assert len(preview_table(FussyDatabase(spark, url), "kardex").collect()) == 5
+
+
 def test_other_failures_are_not_taken_for_charset_trouble(spark, url, dest):
     database = FussyDatabase(spark, url)
     database.message = "no permission for table"

@@ -41,7 +41,7 @@ def run_period_report(
     """Replace the report's tables, bring both sales histories up to date and return the tables.
 
     Both dates are optional and inclusive. Orders and cash entries are read once, into a summary
-    by day and seller from which everything else is computed.
+    by day and seller from which everything else is computed. A database groups them itself.
     """
     start, end = (None if day is None else as_date(day) for day in (start, end))
     if start and end and start > end:
@@ -51,7 +51,8 @@ def run_period_report(
     spark = source.spark
 
     with passing_folder(spark, "measures") as folder:
-        orders, cash = (source.read(table, start, end) for table in (ORDERS, CASH))
+        orders = source.read_by_day(ORDERS, *sales.ORDER_INPUTS, start, end)
+        cash = source.read_by_day(CASH, *sales.CASH_INPUTS, start, end)
         measures = sales.sales_measures(orders, cash)
         summary = materialise(sales.sum_measures(measures, "day", "seller"), folder)
         tables = {name: compute(summary) for name, (compute, _) in SECTIONS.items()}

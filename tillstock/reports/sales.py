@@ -34,6 +34,13 @@ MEASURES = {
     "credit": MONEY,
 }
 
+# All that the measures need of orders and of cash entries, besides the day: keys, and amounts.
+ORDER_INPUTS = (
+    ("situacao", "nome_vendedor"),
+    ("valor_final", "vl_bruto", "desconto_total", "outras_despesas", "quant_transp", "pseq_item"),
+)
+CASH_INPUTS = ("documento",), ("valor_aprazo",)
+
 DETAIL_COLUMNS = (
     "day weekday net items orders avg_item avg_order discount surcharge gross returns credit"
 ).split()
@@ -57,12 +64,13 @@ def classify_orders(orders: DataFrame) -> DataFrame:
 
 
 def order_measures(orders: DataFrame, surcharge_status: str = words.SALES_ORDER) -> DataFrame:
-    """What each order adds to the report.
+    """What each order adds to the report, or each sum of ``n_rows`` like orders.
 
     Discounts and surcharges count whatever the status. The surcharge shown against returns is,
     by the report's convention, that of the orders with ``surcharge_status``.
     """
     items = f"if(status = '{words.PICKED_SALE}', quant_transp, pseq_item)"
+    count = "n_rows" if "n_rows" in orders.columns else "1"
     carries_surcharge = F.col("status") == surcharge_status
     return (
         classify_orders(orders)
@@ -70,13 +78,13 @@ def order_measures(orders: DataFrame, surcharge_status: str = words.SALES_ORDER)
         .selectExpr(
             "day",
             "seller",
-            "1 as headers",
-            "if(is_sale, 1, 0) as orders",
+            f"{count} as headers",
+            f"if(is_sale, {count}, 0) as orders",
             "if(is_sale, valor_final, null) as net",
             f"if(is_sale, {items}, null) as items",
             "desconto_total as discount",
             "outras_despesas as surcharge",
-            "if(is_return, 1, 0) as return_orders",
+            f"if(is_return, {count}, 0) as return_orders",
             "if(is_return, valor_final, null) as returns",
             "if(is_return, vl_bruto, null) as return_gross",
             "if(is_return, desconto_total, null) as return_discount",

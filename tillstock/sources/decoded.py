@@ -3,6 +3,7 @@
 import logging
 import threading
 from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from tillstock.functions.charsets import charsets_to_try, decode_as, is_valid_in
-from tillstock.runtime.scratch import materialise
-from tillstock.sources.base import Day, FrameSource, Source
+from tillstock.runtime.scratch import materialise, scratch_folder
+from tillstock.sources.base import Day, FrameSource, Source, SourceError
 from tillstock.sources.jdbc import JdbcSource
 from tillstock.sources.schemas import SCHEMAS
 
@@ -49,6 +50,75 @@ class DecodedSource(Source):
     def read_stored(self, table: str) -> DataFrame:
         return self._source.read_stored(table)
 
+    def is_kept_in(self, folder: str) -> bool:
+        return self._source.is_kept_in(folder)
+
+    def read_by_day(
+        self,
+        table: str,
+        keys: Sequence[str],
+        amounts: Sequence[str],
+        start: Day = None,
+        end: Day = None,
+    ) -> DataFrame:
+        if not self._decodes_on_connection([table]):
+            return self.read(table, start, end)
+        return self._fetch([table], lambda it: it.read_by_day(table, keys, amounts, start, end))
+
+    def answer(
+        self, tables: Sequence[str], compute: Callable[[dict[str, DataFrame]], DataFrame]
+    ) -> DataFrame:
+        """What ``compute`` makes of the named tables, decoded.
+
+        A database is not copied for this. It is asked, see :meth:`JdbcSource.answer`, over the
+        first connection charset in which the whole answer can be read.
+        """
+        if not self._decodes_on_connection(tables):
+            return compute({table: self.read(table) for table in tables})
+        return self._fetch_in_order(tables, lambda database: database.answer(tables, compute))
+
+    def query(self, sql: str, prepare: str | None = None) -> DataFrame:
+        """:meth:`JdbcSource.query`, over the first connection charset that reads the answer."""
+        if not isinstance(self._source, JdbcSource):
+            raise SourceError("only a database can run SQL of its own")
+        return self._fetch_in_order((), lambda database: database.query(sql, prepare))
+
+    def _decodes_on_connection(self, tables: Sequence[str]) -> bool:
+        return isinstance(self._source, JdbcSource) and not any(map(self._text_as_bytes, tables))
+
+    def _text_as_bytes(self, table: str) -> set[str]:
+        declared = StructType.fromDDL(SCHEMAS[table]) if table in SCHEMAS else ()
+        as_bytes = {f.name.lower() for f in self.stored_schema(table) if f.dataType == BinaryType()}
+        return as_bytes.intersection(f.name for f in declared if f.dataType == StringType())
+
+    def _fetch(self, tables: Sequence[str], read: Callable[[JdbcSource], DataFrame]) -> DataFrame:
+        """A copy that lasts as long as the application, since a source may serve many jobs."""
+        rows, charset = self._source.in_first_charset(
+            self._candidates,
+            lambda database: materialise(read(database), scratch_folder(self.spark, "fetched")),
+        )
+        for table in tables:
+            self._report(table, charset)
+        return rows
+
+    def _fetch_in_order(
+        self, tables: Sequence[str], read: Callable[[JdbcSource], DataFrame]
+    ) -> DataFrame:
+        """A copy of an answer, whose rows may be ordered and whose columns may have any names."""
+        names = []
+
+        def numbered(database: JdbcSource) -> DataFrame:
+            rows = read(database)
+            names[:] = rows.columns
+            plain = rows.toDF(*[f"c{number}" for number in range(len(names))])
+            return plain.withColumn("place", F.monotonically_increasing_id())
+
+        return self._fetch(tables, numbered).orderBy("place").drop("place").toDF(*names)
+
+    def _report(self, table: str, charset: str) -> None:
+        log.info("table %s is read as %s", table, charset)
+        self.charsets[table] = charset
+
     def _inspect(self, table: str) -> StructType:
         return self._source.stored_schema(table)
 
@@ -63,9 +133,7 @@ class DecodedSource(Source):
         return self._tables[table, start, end]
 
     def _decode(self, table: str, start: Day, end: Day) -> DataFrame:
-        as_bytes = {f.name.lower() for f in self.stored_schema(table) if f.dataType == BinaryType()}
-        texts = [f.name for f in StructType.fromDDL(SCHEMAS[table]) if f.dataType == StringType()]
-        if encoded := as_bytes.intersection(texts):
+        if encoded := self._text_as_bytes(table):
             stored = self.read_stored(table)
             fits = [
                 F.bool_and(reduce(and_, [is_valid_in(column, charset) for column in encoded]))
@@ -74,13 +142,8 @@ class DecodedSource(Source):
             valid = zip(self._candidates, stored.agg(*fits).first(), strict=True)
             charset = next(charset for charset, fit in valid if fit is not False)
             decoded = stored.withColumns({column: decode_as(column, charset) for column in encoded})
-            rows = FrameSource(self.spark, {table: decoded}).read(table)
-        elif isinstance(self._source, JdbcSource):
-            rows, charset = self._source.in_first_charset(
-                self._candidates, lambda database: materialise(database.read(table, start, end))
-            )
-        else:
-            return self._source.read(table, start, end)
-        log.info("table %s is read as %s", table, charset)
-        self.charsets[table] = charset
-        return rows
+            self._report(table, charset)
+            return FrameSource(self.spark, {table: decoded}).read(table)
+        if isinstance(self._source, JdbcSource):
+            return self._fetch([table], lambda database: database.read(table, start, end))
+        return self._source.read(table, start, end)

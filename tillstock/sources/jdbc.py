@@ -4,16 +4,26 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime, timedelta
+from datetime import timedelta
 from functools import cached_property
-from itertools import pairwise
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+)
 
 from tillstock.sources.base import Day, Source
+from tillstock.sources.key_ranges import equal_ranges
 from tillstock.sources.schemas import (
     CASH,
     DAY_COLUMNS,
@@ -43,6 +53,10 @@ _CHARSET_TROUBLE = re.compile(
     re.IGNORECASE,
 )
 
+# A scan in a physical plan, and the marks of one whose rows the database reduces.
+_SCAN = re.compile(r"Scan .*JDBC.*")
+_REDUCED = re.compile("PushedAggregates|PushedLimit|PushedTopN")
+
 log = logging.getLogger(__name__)
 
 
@@ -91,9 +105,56 @@ class JdbcSource(Source):
     def table_names(self) -> list[str]:
         return list(self._user_tables)
 
-    def query(self, sql: str) -> DataFrame:
-        """The result of SQL that the database itself runs, over one connection."""
-        return _lower_case(self.spark.read.format("jdbc").load(query=sql, **self._options))
+    def query(self, sql: str, prepare: str | None = None) -> DataFrame:
+        """The result of SQL in the database's own dialect, which it runs over one connection.
+
+        Spark makes a subquery of ``sql``. A ``with`` clause that the database does not accept there
+        can be given as ``prepare``, which goes before the whole statement.
+        """
+        options = {**self._options, **({"prepareQuery": prepare} if prepare else {})}
+        return _lower_case(self.spark.read.format("jdbc").load(query=sql, **options))
+
+    def answer(
+        self, tables: Sequence[str], compute: Callable[[dict[str, DataFrame]], DataFrame]
+    ) -> DataFrame:
+        """What ``compute`` makes of the named tables, with the database doing what it can.
+
+        If Spark can hand it the grouping or the limit of every scan, only their results are
+        fetched. Otherwise the rows themselves are needed, and come over all connections.
+        """
+        pushed = compute({table: self._catalog_table(table) for table in tables})
+        scans = _SCAN.findall(pushed._jdf.queryExecution().sparkPlan().toString())
+        if all(map(_REDUCED.search, scans)):
+            return pushed
+        return compute({table: self.read(table) for table in tables})
+
+    def read_by_day(
+        self,
+        table: str,
+        keys: Sequence[str],
+        amounts: Sequence[str],
+        start: Day = None,
+        end: Day = None,
+    ) -> DataFrame:
+        """In plain SQL, since Spark pushes no grouping to a database that it has no dialect of."""
+        self._check_table(table)
+        dated_by = DAY_COLUMNS[table]
+        day, sums = f"cast({dated_by} as date)", [f"sum({name}) {name}" for name in amounts]
+        try:
+            grouped = self.query(
+                f"select {', '.join([f'{day} {dated_by}', *keys, *sums])}, count(*) n_rows "
+                f"from {table} where {self._within(table, start, end)} "
+                f"group by {', '.join([day, *keys])}"
+            )
+        except (Py4JJavaError, PySparkException) as refusal:
+            log.warning("the database cannot group %s, so its rows are read: %s", table, refusal)
+            return self.read(table, start, end)
+        types = {
+            field.name: field.dataType
+            for field in StructType.fromDDL(SCHEMAS[table])
+            if not isinstance(field.dataType, IntegralType)
+        }
+        return grouped.select([F.col(it).cast(types.get(it, "bigint")) for it in grouped.columns])
 
     def read_stored(self, table: str) -> DataFrame:
         return self._open(table, self._ranges(table))
@@ -108,42 +169,34 @@ class JdbcSource(Source):
     def _split_column(self, table: str) -> str | None:
         if table in self._split_columns:
             return self._split_columns[table]
-        ordered = (NumericType, DateType, TimestampNTZType)
+        ordered = (IntegralType, DecimalType, DateType, TimestampNTZType)
         return next(
             (f.name for f in self.stored_schema(table) if isinstance(f.dataType, ordered)), None
         )
 
-    def _ranges(self, table: str, start: Day = None, end: Day = None) -> list[str] | None:
-        """One condition per connection. Together they take every row once, nulls included.
-
-        They are cut so as to share out evenly the rows within the given days.
-        """
-        column = self._split_column(table)
-        if column is None or self._connections < 2:
-            return None
-        within = ["1 = 1"]
+    def _within(self, table: str, start: Day, end: Day) -> str:
+        """The database's condition for the rows of the given days."""
+        conditions = ["1 = 1"]
         for relation, day in ((">=", start), ("<", end and end + timedelta(days=1))):
             if day:
                 dated_by = self.stored_schema(table)[DAY_COLUMNS[table]]
                 midnight = "" if isinstance(dated_by.dataType, DateType) else " 00:00:00"
-                within.append(f"{dated_by.name} {relation} '{day}{midnight}'")
-        extremes = f"min({column}) lo, max({column}) hi"
-        low, high = self.query(
-            f"select {extremes} from {table} where {' and '.join(within)}"
-        ).first()
-        if low == high:
+                conditions.append(f"{dated_by.name} {relation} '{day}{midnight}'")
+        return " and ".join(conditions)
+
+    def _ranges(self, table: str, start: Day = None, end: Day = None) -> list[str] | None:
+        """One condition per connection, which share out evenly the rows within the given days."""
+        column = self._split_column(table)
+        if column is None or self._connections < 2:
             return None
-        steps = range(1, self._connections)
-        cuts = [_literal(low + (high - low) * step // self._connections) for step in steps]
-        return [
-            f"({column} < {cuts[0]} or {column} is null)",
-            *[f"{column} >= {lower} and {column} < {upper}" for lower, upper in pairwise(cuts)],
-            f"{column} >= {cuts[-1]}",
-        ]
+        within = self._within(table, start, end)
+        return equal_ranges(
+            lambda sql: self.query(sql).collect(), table, column, within, self._connections
+        )
 
     @cached_property
-    def _user_tables(self) -> list[str]:
-        """The database's own tables, without views and system tables, from its metadata."""
+    def _catalog(self) -> str:
+        """The database's name as a Spark catalog, which keeps its settings once it is loaded."""
         catalog = f"erp_{uuid.uuid4().hex}"
         prefix = f"spark.sql.catalog.{catalog}"
         settings = {f"{prefix}.{key}": value for key, value in self._options.items()}
@@ -151,17 +204,29 @@ class JdbcSource(Source):
         try:
             for key, value in settings.items():
                 self.spark.conf.set(key, value)
-            listed = self.spark.sql(f"show tables in {catalog}").collect()
+            self.spark.sql(f"show namespaces in {catalog}")
         finally:
             for key in settings:
                 self.spark.conf.unset(key)
-        return sorted({row.tableName.strip().lower() for row in listed})
+        return catalog
+
+    @cached_property
+    def _user_tables(self) -> dict[str, str]:
+        """The database's own tables, without views and system tables, and how it spells them."""
+        listed = self.spark.sql(f"show tables in {self._catalog}").collect()
+        names = sorted((row.tableName.strip() for row in listed), key=str.lower)
+        return {name.lower(): name for name in names}
+
+    def _catalog_table(self, table: str) -> DataFrame:
+        rows = _lower_case(self.spark.table(f"{self._catalog}.`{self._user_tables[table]}`"))
+        if table not in SCHEMAS:
+            return rows
+        self._check_table(table)
+        return _as_declared(rows, table)
 
     def _read_declared(self, table: str, start: Day, end: Day) -> DataFrame:
-        declared = StructType.fromDDL(SCHEMAS[table])
-        return self._open(table, self._ranges(table, start, end)).select(
-            [F.col(field.name).cast(field.dataType) for field in declared]
-        )
+        rows = self._open(table, self._ranges(table, start, end))
+        return _as_declared(rows, table)
 
     def _can_read_as(self, stored: DataType, declared: DataType) -> bool:
         """Databases differ in how they keep numbers and days, so these are converted."""
@@ -174,7 +239,6 @@ def _lower_case(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[column.lower() for column in rows.columns])
 
 
-def _literal(value: object) -> str:
-    if isinstance(value, datetime):
-        return f"'{value.isoformat(' ', 'seconds')}'"
-    return f"'{value}'" if isinstance(value, date) else str(value)
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+    declared = StructType.fromDDL(SCHEMAS[table])
+    return rows.select([F.col(field.name).cast(field.dataType) for field in declared])
