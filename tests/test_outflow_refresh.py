@@ -1,22 +1,30 @@
 """Full, last-days and incremental loads of the outflow."""
 
-import shutil
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.support import assert_rows, assert_same, data_files, export_lines, listed
+from tests.support import (
+    SPARK_FAILURE,
+    assert_rows,
+    assert_same,
+    data_files,
+    export_lines,
+    listed,
+    unreadable,
+)
 from tillstock.jobs.history_migration import adopt_csv_history
 from tillstock.jobs.outflow_refresh import OutflowStore, load_outflow, refresh_outflow
 from tillstock.jobs.period_report import run_period_report
 from tillstock.jobs.sales_facts import daily_sales_table
-from tillstock.reports.outflow import OUTFLOW_KEY, outflow_by_variant
+from tillstock.reports.outflow import outflow_by_variant
 from tillstock.reports.reconciliation import incremental_drift
-from tillstock.sinks.partitioned import PartitionedTable
+from tillstock.runtime import files
 
 FIRST, SECOND, THIRD = datetime(2025, 1, 8, 1), datetime(2025, 1, 10, 8), datetime(2025, 1, 11, 8)
 LOGGED = "started_at mode records_processed total_records"
@@ -82,21 +90,24 @@ def test_a_run_that_stops_before_it_is_logged_is_covered_by_the_next(shop, store
     assert (recovered.records_processed, recovered.total_records) == (3, 5)
 
 
-@pytest.mark.parametrize("full", [False, True])
-def test_a_partition_lost_in_the_swap_is_noticed_and_reloaded(shop, store, monkeypatch, full):
-    def die_while_swapping(table, *_):
-        shutil.rmtree(f"{table.path}/in_day=20250107")
-        raise SystemExit
+@pytest.mark.parametrize(("full", "n_rows"), [(False, 5), (True, 4)])
+def test_a_partition_lost_in_the_swap_is_restored(shop, store, monkeypatch, full, n_rows):
+    seventh, rename = f"{store.table.path}/in_day=20250107", files.rename
+
+    def die_while_swapping(spark, path, new_path):
+        rename(spark, path, new_path)
+        if path == seventh:
+            raise SystemExit
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(PartitionedTable, "_write", die_while_swapping)
+        patch.setattr(files, "rename", die_while_swapping)
         refresh_outflow(shop, store, SECOND, full)
-    with pytest.raises(RuntimeError, match="20250107"):
-        store.table.upsert(store.read(), OUTFLOW_KEY)
+    assert not Path(seventh).exists()
+    assert store.read().count() == n_rows
 
-    assert refresh_outflow(shop, store, SECOND).mode == "full"
-    assert refresh_outflow(shop, store, THIRD).mode == "incremental"
-    assert store.read().count() == 4
+    recovered = refresh_outflow(shop, store, SECOND)
+    assert (recovered.mode, recovered.total_records) == ("incremental", n_rows)
+    assert Path(seventh).exists()
 
 
 def test_a_table_without_a_log_is_loaded_in_full(spark, shop, dest):
@@ -117,7 +128,7 @@ def test_an_unreadable_table_is_not_written_over(shop, store):
 
 
 def test_the_export_reads_back_as_the_table(shop, store):
-    refresh_outflow(shop, store, SECOND, export=True)
+    refresh_outflow(shop, store, SECOND)
     assert export_lines(store.export_folder)[0][:3] == ["LOJA", "DATA_MOVIMENTO", "HORA_MOVIMENTO"]
     assert_same(store.read_export(), store.read())
     keys = [(line[5], line[1], line[3], line[-1]) for line in export_lines(store.export_folder)[1:]]
@@ -125,13 +136,72 @@ def test_the_export_reads_back_as_the_table(shop, store):
 
 
 def test_a_run_logs_its_keys_its_own_totals_and_the_tables_counts(shop, store):
-    refresh_outflow(shop, store, SECOND, export=True)
+    refresh_outflow(shop, store, SECOND)
     runs = store.runs.read().orderBy("started_at")
     own = "updated_keys inserted_keys revenue cost profit"
     assert listed(runs, own) == [(0, 4, 119, 56, 63), (2, 1, 17, 8, 9)]
     assert listed(runs, "variants days users units sale_rows return_rows")[1] == (2, 3, 2, 11, 4, 1)
 
 
+def test_only_the_export_reads_the_days_that_a_run_does_not_touch(shop, store, monkeypatch):
+    monkeypatch.setattr(OutflowStore, "export", lambda store: None)
+    with unreadable(data_files(f"{store.table.path}/in_day=20250106")):
+        run = refresh_outflow(shop, store, SECOND)
+    assert (run.total_records, run.figures["users"], run.figures["days"]) == (5, 2, 3)
+
+
+def test_histories_written_by_pandas_are_continued(spark, shop, tmp_path, dest):
+    # Made-up histories. One missing store makes pandas write the others with a fraction.
+    outflow = pd.DataFrame(
+        {
+            "LOJA": [1, None, 2],
+            "DATA_MOVIMENTO": "2024-05-01",
+            "NOME_USUARIO": ["NA", None, "u1"],
+            "COD_GRADE": ["007", ' a,"b"\n\\', "007"],
+            "TAMANHO": [f"'{size}" for size in (None, float("nan"), "'02")],
+            "QTD_SAIDA": [1e-05, 0.1 + 0.2, 3],
+            "TIPO_MOV": "VENDA",
+        }
+    )
+    sellers = pd.DataFrame(
+        [("2024-05-01", "Ana", 1), (None, None, "junk"), ("2024-05-01", "Ana", 2.005)]
+        + [("2025-01-14", "Bia", 3), ("2025-01-14", "bia", 4)],
+        columns=["Data", "Vendedor", "Venda Líquida"],
+    )
+    days = pd.DataFrame({"Data": ["2024-05-01"] * 2, "Qtde. Pedidos (C)": [1.0, 2.0]})
+    paths = {it: str(tmp_path / it) for it in ("daily_sales_csv", "outflow_csv", "seller_csv")}
+    days.to_csv(paths["daily_sales_csv"], index=False, encoding="utf-8-sig", float_format="%.2f")
+    store = OutflowStore(spark, dest)
+
+    def adopt(outflow, sellers):
+        outflow.to_csv(paths["outflow_csv"], index=False)
+        sellers.to_csv(paths["seller_csv"], index=False, encoding="utf-8-sig")
+        return adopt_csv_history(store, last_start=datetime(2025, 1, 9, 12), **paths)
+
+    with pytest.raises(SPARK_FAILURE, match="store that is no bigint"):
+        adopt(outflow.assign(LOJA=1.5), sellers)
+    with pytest.raises(ValueError, match="lacks Vendedor"):
+        adopt(outflow, sellers.drop(columns="Vendedor"))
+    assert not Path(dest).exists()
+
+    assert adopt(outflow, sellers) == {"daily_sales": 1, "seller_daily": 4, "outflow": 3}
+    assert refresh_outflow(shop, store, SECOND).total_records == 4
+    assert listed(store.read().orderBy("quantity"), "store user_name variant size quantity") == [
+        (1, "NA", "007", None, 0),
+        (None, None, ' a,"b"\n\\', None, 0.3),
+        (2, "u1", "007", "02", 3),
+        (1, "u1", "C_UNICO", None, 4),
+    ]
+    run_period_report(shop, dest, start="2025-01-14")
+    assert_rows(daily_sales_table(spark, dest).read(), "orders", [(2,), (1,)])
+    assert export_lines(f"{dest}/exports/seller_daily_fact")[1:] == [
+        ["2024-05-01", "Ana", "2.00"],
+        ["2025-01-14", "Bia", "500.00"],
+        ["2025-01-14", "bia", "4.00"],
+        ["", "", "0.00"],
+    ]
+
+
 def test_adopted_histories_are_continued_and_not_recomputed(spark, shop, tmp_path, dest):
     # Made-up files, as another program would have written them.
     sales, outflow = tmp_path / "sales.csv", tmp_path / "outflow.csv"
@@ -141,7 +211,7 @@ def test_adopted_histories_are_continued_and_not_recomputed(spark, shop, tmp_pat
     header = "DATA_MOVIMENTO,NOME_USUARIO,COD_GRADE,TAMANHO,QTD_SAIDA,TIPO_MOV\n"
     outflow.write_text(f"{header}2025-01-06,u1,A-P,'02,many,VENDA\n")
     store = OutflowStore(spark, dest)
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(SPARK_FAILURE, match="outflow.csv:2 has a quantity that is no decimal"):
         adopt_csv_history(store, str(sales), str(outflow), datetime(2025, 1, 9, 12))
     assert not Path(dest).exists()
 

@@ -150,3 +150,12 @@ def test_a_passing_folder_is_gone_after_its_block(spark):
     with scratch.passing_folder(spark, "trial") as folder:
         assert scratch.materialise(spark.range(3), folder).count() == 3
     assert not Path(folder.removeprefix("file:")).exists()
+
+
+@pytest.mark.parametrize(
+    "name", ["outflow_by_variant", "stock_by_variant", "sales_line_fact", "ledger_repair"]
+)
+def test_a_job_leaves_no_scratch_table(spark, small_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(scratch, "scratch_root", lambda _: f"{tmp_path}/scratch")
+    assert not all_plans()[name](spark, small_dir, f"{tmp_path}/dest").isEmpty()
+    assert not list((tmp_path / "scratch").iterdir())

@@ -10,7 +10,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.jobs import dumps
+from tillstock.jobs.dashboard import refresh_and_publish
 from tillstock.jobs.history_migration import adopt_csv_history
+from tillstock.jobs.ledger_repair import run_ledger_repair
 from tillstock.jobs.ledger_validation import run_ledger_validation
 from tillstock.jobs.outflow_refresh import OutflowStore, refresh_outflow
 from tillstock.jobs.period_report import run_period_report
@@ -18,7 +20,6 @@ from tillstock.jobs.sales_lines import run_sales_line_fact
 from tillstock.jobs.scheduled_refresh import run_scheduled_refresh
 from tillstock.jobs.stock_report import run_stock_report
 from tillstock.jobs.valuation_report import run_valuation_report
-from tillstock.operators.filters import preview_rows
 from tillstock.plans.index import all_plans
 from tillstock.reports.catalogue import read_dimension
 from tillstock.reports.outflow import outflow_by_variant
@@ -29,7 +30,7 @@ from tillstock.sinks.serving import publish_export
 from tillstock.sources import DecodedSource, JdbcSource, ParquetSource, Source, SourceError
 from tillstock.sources.inventory import column_listing, table_inventory
 from tillstock.sources.jdbc import SPLIT_COLUMNS
-from tillstock.sources.scans import scan_query
+from tillstock.sources.scans import preview_table, scan_query
 from tillstock.sources.schemas import CASH, LEDGER, ORDERS, SCHEMAS
 from tillstock.streaming import archive, cancellations, outflow, sales, stock
 from tillstock.streaming.feeds import arriving
@@ -70,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.show, truncate=False)
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+def _source(spark: SparkSession, args: argparse.Namespace) -> DecodedSource:
     return DecodedSource(_stored_source(spark, args), args.charset)
 
 
@@ -97,10 +98,18 @@ def _stock(spark, args):
 
 
 def _outflow(spark, args):
-    """Bring the stored outflow up to date."""
+    """Bring the stored outflow and its export up to date."""
     store = OutflowStore(spark, args.dest, args.grain)
     now = args.now or datetime.now()
-    refresh_outflow(_source(spark, args), store, now, args.full, args.days, args.export)
+    refresh_outflow(_source(spark, args), store, now, args.full, args.days)
+
+
+def _dashboard(spark, args):
+    """Refresh the outflow, rebuild the stock report and publish both."""
+    store = OutflowStore(spark, args.dest, args.grain)
+    now = args.now or datetime.now()
+    for table in refresh_and_publish(_source(spark, args), store, now, args.database):
+        print(table)
 
 
 def _lines(spark, args):
@@ -109,9 +118,12 @@ def _lines(spark, args):
 
 
 def _adopt(spark, args):
-    """Start the daily sales and outflow tables from existing CSV histories."""
+    """Start the sales, seller and outflow tables from existing CSV histories."""
+    if args.outflow and not args.last_start:
+        raise SystemExit("tillstock adopt: --outflow needs --last-start")
     store = OutflowStore(spark, args.dest, args.grain)
-    for name, rows in adopt_csv_history(store, args.sales, args.outflow, args.last_start).items():
+    adopted = adopt_csv_history(store, args.sales, args.outflow, args.last_start, args.sellers)
+    for name, rows in adopted.items():
         print(f"{name}\t{rows}")
 
 
@@ -137,6 +149,11 @@ def _validate(spark, args):
     return quarantine.selectExpr("explode(problems) as problem").groupBy("problem").count()
 
 
+def _repair(spark, args):
+    """Write a ledger without double postings, mistyped product codes or missing days."""
+    return run_ledger_repair(_source(spark, args), args.dest).groupBy("repair").count()
+
+
 def _dump(spark, args):
     """Copy the named tables, those that a search matches, or all."""
     source = _stored_source(spark, args)
@@ -155,12 +172,14 @@ def _tables(spark, args):
 
 def _preview(spark, args):
     """Show a few rows of a table."""
-    return preview_rows(_stored_source(spark, args).read(args.table), args.rows)
+    return preview_table(_source(spark, args), args.table, args.rows)
 
 
 def _sql(spark, args):
-    """Run Spark SQL over the source's tables."""
-    return scan_query(_stored_source(spark, args), args.text)
+    """Run Spark SQL over the source's tables, or have a database run its own SQL."""
+    if args.native:
+        return _source(spark, args).query(args.text, args.prepare)
+    return scan_query(_source(spark, args), args.text)
 
 
 def _query(spark, args):
@@ -231,6 +250,8 @@ def _parser() -> argparse.ArgumentParser:
     answers.add_argument("--show", type=int, default=20, help="rows to print without --output")
     grained = argparse.ArgumentParser(add_help=False)
     grained.add_argument("--grain", choices=GRAINS, default="month", help="period per partition")
+    timed = argparse.ArgumentParser(add_help=False)
+    timed.add_argument("--now", type=datetime.fromisoformat, help="the run's start, in ERP time")
 
     def command(handler: Handler, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = handler.__name__.lstrip("_"), handler.__doc__
@@ -246,23 +267,26 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_stock, reads, keeps)
 
-    load = command(_outflow, reads, keeps, grained)
+    load = command(_outflow, reads, keeps, grained, timed)
     mode = load.add_mutually_exclusive_group()
     mode.add_argument("--full", action="store_true", help="reload the whole ledger")
     mode.add_argument("--days", type=int, help="replace the table with this many last days")
-    load.add_argument("--now", type=datetime.fromisoformat, help="the run's start, in ERP time")
-    load.add_argument("--export", action="store_true", help="also export and count the whole table")
+
+    dashboard = command(_dashboard, reads, keeps, grained, timed)
+    dashboard.add_argument("--database", help="where to publish, if not the current database")
 
     adopt = command(_adopt, keeps, grained)
-    adopt.add_argument("--sales", required=True, help="the CSV history of daily sales")
-    adopt.add_argument("--outflow", required=True, help="the CSV history of the outflow")
-    adopt.add_argument("--last-start", required=True, type=datetime.fromisoformat)
+    adopt.add_argument("--sales", help="the CSV history of daily sales")
+    adopt.add_argument("--sellers", help="the CSV history of sales by day and seller")
+    adopt.add_argument("--outflow", help="the CSV history of the outflow")
+    adopt.add_argument("--last-start", type=datetime.fromisoformat, help="of its last run")
 
     command(_lines, reads, keeps)
     command(_drift, reads, keeps, grained, answers)
     command(_valuation, reads, keeps)
     command(_refresh, reads, keeps).add_argument("--run-id", required=True, help="such as a date")
     command(_validate, reads, keeps)
+    command(_repair, reads, keeps)
 
     dump = command(_dump, reads, keeps, stores)
     choice = dump.add_mutually_exclusive_group()
@@ -276,7 +300,10 @@ def _parser() -> argparse.ArgumentParser:
     preview.add_argument("table")
     preview.add_argument("--rows", type=int)
 
-    command(_sql, reads, answers).add_argument("text")
+    sql = command(_sql, reads, answers)
+    sql.add_argument("text")
+    sql.add_argument("--native", action="store_true", help="the text is in the database's dialect")
+    sql.add_argument("--prepare", help="with --native, a WITH clause to put before the statement")
 
     query = command(_query, answers)
     query.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")

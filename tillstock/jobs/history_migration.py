@@ -1,49 +1,105 @@
 """Taking over CSV histories from before this library, so that its jobs continue them."""
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from tillstock.jobs.outflow_refresh import OutflowStore
 from tillstock.jobs.run_log import Run
-from tillstock.jobs.sales_facts import DAILY_SCHEMA, daily_sales_table
-from tillstock.operators.merge import without_keys
+from tillstock.jobs.sales_facts import (
+    DAILY_SCHEMA,
+    SELLER_KEY,
+    daily_sales_table,
+    seller_daily_table,
+)
+from tillstock.operators.merge import keep_last, without_keys
 from tillstock.reports.outflow import OUTFLOW_KEY, OUTFLOW_SCHEMA
-from tillstock.runtime import files
-from tillstock.runtime.scratch import materialise, passing_folder
+from tillstock.reports.sellers import clean_seller_sheet
+from tillstock.runtime.literals import no_rows
+from tillstock.runtime.scratch import materialise, released_scratch
 from tillstock.runtime.threads import run_together
 from tillstock.sinks import layouts
-from tillstock.sinks.csv import read_csv_fact
+from tillstock.sinks.csv import PLACE, export_exists, read_cells, typed
 
 ADOPTED = "adopted"
 
+# How a missing size reads in a file that pandas wrote after putting the apostrophe before it.
+_MISSING_SIZES = ("'None", "'nan")
+
 
 def adopt_csv_history(
-    store: OutflowStore, daily_sales_csv: str, outflow_csv: str, last_start: datetime
+    store: OutflowStore,
+    daily_sales_csv: str | None = None,
+    outflow_csv: str | None = None,
+    last_start: datetime | None = None,
+    seller_csv: str | None = None,
 ) -> dict[str, int]:
-    """Store both files as the tables that the sales and outflow jobs update; returns their rows.
+    """Store the files as the tables that the sales and outflow jobs update; returns their rows.
 
-    ``last_start`` is when the files' last run began, and the next outflow run takes its cutoff from
-    it. A missing file is no history, so without an outflow the next run loads everything. Both
-    files are read in full before anything is stored. Days that are stored already stay, and a
-    destination whose outflow has run is refused. An adoption that was cut short can be repeated.
+    ``last_start`` is when the outflow file's last run began, and the next run takes its cutoff from
+    it. A missing file is no history, so without an outflow the next run loads everything. All files
+    are read in full before anything is stored. Days that are stored already stay, and an outflow is
+    refused where one has run. An adoption that was cut short can be repeated.
     """
-    spark = store.spark
-    if store.runs.last_start() is not None:
-        raise FileExistsError(f"{store.dest} already has outflow runs of its own")
-    histories = {
-        "daily_sales": read_csv_fact(spark, daily_sales_csv, layouts.DAILY_SALES, DAILY_SCHEMA),
-        "outflow": read_csv_fact(spark, outflow_csv, layouts.OUTFLOW, OUTFLOW_SCHEMA),
-    }
-    for (name, rows), key in zip(histories.items(), [["day"], OUTFLOW_KEY], strict=True):
-        if missing := set(key).difference(rows.columns):
-            raise ValueError(f"the {name} history lacks {', '.join(sorted(missing))}")
-
-    with passing_folder(spark, "adoption") as folder:
-        reads = [partial(materialise, rows, f"{folder}/{name}") for name, rows in histories.items()]
-        days, outflow = run_together(spark, reads)
-        daily = daily_sales_table(spark, store.dest)
-        adopted = {"daily_sales": daily.upsert(without_keys(days, daily.read(), ["day"]), ["day"])}
-        if files.exists(spark, outflow_csv):
-            rows = adopted["outflow"] = store.table.upsert(outflow, OUTFLOW_KEY)
+    spark, readers = store.spark, {}
+    if daily_sales_csv:
+        readers["daily_sales"] = partial(_daily_history, spark, daily_sales_csv)
+    if seller_csv:
+        readers["seller_daily"] = partial(_seller_history, spark, seller_csv)
+    if outflow_csv and export_exists(spark, outflow_csv):
+        if last_start is None:
+            raise ValueError("an outflow history needs the start of its last run")
+        if store.runs.last_start() is not None:
+            raise FileExistsError(f"{store.dest} already has outflow runs of its own")
+        readers["outflow"] = partial(_outflow_history, spark, outflow_csv)
+
+    with released_scratch(spark):
+        histories = dict(zip(readers, run_together(spark, readers.values()), strict=True))
+        adopted = {}
+        for name, table, key in [
+            ("daily_sales", daily_sales_table(spark, store.dest), ["day"]),
+            ("seller_daily", seller_daily_table(spark, store.dest), SELLER_KEY),
+        ]:
+            if name in histories:
+                adopted[name] = table.upsert(without_keys(histories[name], table.read(), key), key)
+        if "outflow" in histories:
+            rows = adopted["outflow"] = store.table.upsert(histories["outflow"], OUTFLOW_KEY)
             store.runs.append(Run(last_start, ADOPTED, rows, rows, 0.0))
     return adopted
+
+
+def _daily_history(spark: SparkSession, path: str) -> DataFrame:
+    """One row per day, the last in the file, with nulls for the columns that the file lacks."""
+    cells = _cells(spark, path, layouts.DAILY_SALES, ["day"])
+    last = keep_last(typed(cells, layouts.DAILY_SALES, DAILY_SCHEMA), ["day"], PLACE)
+    return materialise(no_rows(spark, DAILY_SCHEMA).unionByName(last, allowMissingColumns=True))
+
+
+def _seller_history(spark: SparkSession, path: str) -> DataFrame:
+    """This file is also edited by hand, so its cells are cleaned and not refused."""
+    sheet = _cells(spark, path, layouts.SELLER_DAILY, layouts.SELLER_DAILY.labels).select(
+        F.struct(*PLACE).alias("linha"),
+        F.col("day").alias("data_texto"),
+        F.col("seller").alias("vendedor"),
+        F.col("net_sales").alias("valor_texto"),
+    )
+    return materialise(keep_last(clean_seller_sheet(sheet), SELLER_KEY, ["line_number"]))
+
+
+def _outflow_history(spark: SparkSession, path: str) -> DataFrame:
+    cells = _cells(spark, path, layouts.OUTFLOW, OUTFLOW_KEY)
+    if "size" in cells.columns:
+        cells = cells.replace(_MISSING_SIZES, None, "size")
+    return materialise(typed(cells, layouts.OUTFLOW, OUTFLOW_SCHEMA).drop(*PLACE))
+
+
+def _cells(
+    spark: SparkSession, path: str, layout: layouts.Layout, required: Collection[str]
+) -> DataFrame:
+    cells = read_cells(spark, path, layout, layout.labels)
+    if missing := [layout.labels[column] for column in required if column not in cells.columns]:
+        raise ValueError(f"the history at {path} lacks {', '.join(missing)}")
+    return cells

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.jobs import dumps
+from tillstock.jobs.dashboard import OUTFLOW_TABLE, STOCK_TABLE
 from tillstock.operators import decoding, filters
 from tillstock.operators.joins import stack
 from tillstock.operators.profile import column_profile
@@ -142,7 +143,7 @@ def serving_table_profile(spark: SparkSession, data_dir: str, dest: str | None =
         return column_profile(served).selectExpr(f"'{table}' as table_name", "*")
 
     publications = [
-        partial(serve, "saida_grade", erp.outflow(), layouts.OUTFLOW),
-        partial(serve, "estoque_grade", erp.stock(), layouts.STOCK),
+        partial(serve, OUTFLOW_TABLE, erp.outflow(), layouts.OUTFLOW),
+        partial(serve, STOCK_TABLE, erp.stock(), layouts.STOCK),
     ]
     return stack(*run_together(spark, publications))

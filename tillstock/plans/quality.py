@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstock.jobs.ledger_repair import run_ledger_repair
 from tillstock.jobs.ledger_validation import run_ledger_validation
 from tillstock.plans.erp import Erp, output_folder
 from tillstock.reports import audit, quality
@@ -19,6 +20,11 @@ def ledger_validation(spark: SparkSession, data_dir: str, dest: str | None = Non
     return quarantine.selectExpr("seq", "explode(problems) as problem")
 
 
+def ledger_repair(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Write a ledger without double postings, mistyped codes or missing days; list each change."""
+    return run_ledger_repair(Erp(spark, data_dir), output_folder(spark, dest))
+
+
 def late_posting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each store's ledger rows arrive, for sizing the overlap of incremental loads."""
     return quality.late_posting_profile(Erp(spark, data_dir).read(LEDGER))
