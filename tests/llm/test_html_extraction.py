@@ -22,10 +22,10 @@ LAYOUTS = {
         <form><label>{blurb}</label><button>Go</button></form><footer><p>{blurb}</p></footer>""",
     "named": """<form id=page><div class="wrap has-sidebar"><div id=topNav>{menu}</div>
         <div class=cookie-notice><p>{blurb}</p></div><div class=post><h1>{title}</h1>{opening}
-        <div class="ad slot">{blurb}</div>{rest}</div><div id=comments><h3>{site}</h3>{remarks}</div>
-        <div class=sidebar><p>{remark}</p></div></div></form>""",
-    "sections": """<div role=navigation>{menu}</div><div><h1>{title}</h1><section>{opening}</section>
-        <section>{rest}</section></div><div style="display: none"><p>{remark}</p></div>""",
+        <div class="ad slot">{blurb}</div>{rest}</div><div id=comments><h3>{site}</h3>{remarks}
+        </div><div class=sidebar><p>{remark}</p></div></div></form>""",
+    "sections": """<div role=navigation>{menu}</div><div><h1>{title}</h1><section>{opening}
+        </section><section>{rest}</section></div><div style="display: none"><p>{remark}</p></div>""",
     "nameless": """<div class=a><div class=b>{site}</div>{menu}</div><div class=c><div class=d>
         <h1>{title}</h1><div class=e>{opening}{menu}{rest}</div></div><div class=f>{remarks}</div>
         </div><div class=g><p>{blurb}</p>{menu}</div><div class=h>{site}</div>""",

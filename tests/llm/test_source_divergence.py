@@ -39,7 +39,7 @@ def term_by_term(rows, min_documents, top_terms):
             for peer, theirs in peers.items()
             if peer != source
         }
-        terms = {term: p - whole[term] for term, p in own.items() if count[term] and p > whole[term]}
+        terms = {it: p - whole[it] for it, p in own.items() if count[it] and p > whole[it]}
         for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
             ranked = sorted(values.items(), key=lambda it: (-it[1], it[0].encode()))[:limit]
             for rank, (item, value) in enumerate(ranked, 1):
