@@ -134,6 +134,12 @@ def test_the_whole_table(spark, medium_dir):
     assert_rows(queries.conversation_digests(rows).drop("formatted_chars"), None, expected)
 
 
+def test_formatting_shuffles_the_text_once(spark, small_dir):
+    rows = queries.read_table(spark, small_dir, "conversations")
+    formatted = format_conversations(rows.withColumn("parts", text_parts(F.col("text"))))
+    assert physical_plan(formatted).count("Exchange") == 1
+
+
 def test_no_rows(spark):
     assert transcript_digests(format_conversations(plain_messages(spark, []))).isEmpty()
 

@@ -148,23 +148,24 @@ def format_conversations(
     entry = F.struct(turn.isNull(), turn, role, masked.alias("fragments"))
     entries = messages.select("conv_id", segment.alias("segment"), entry.alias("entry"))
 
-    piece = ["conv_id", "segment", "piece"]
-    earlier = Window.partitionBy(*piece).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    # As one column, the key is seen to be the same in all three steps, which share one shuffle.
+    key = F.struct("conv_id", "segment", "piece").alias("key")
+    earlier = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.zeroifnull(F.sum(F.octet_length("fragment.text")).over(earlier))
     placed = (
         _in_pieces(entries, turns_per_segment)
-        .groupBy(*piece)
+        .groupBy(key)
         .agg(
             F.count("*").alias("n_turns"),
             F.expr("flatten(sort_array(collect_list(entry)).fragments) as fragments"),
         )
-        .select(*piece, "n_turns", F.posexplode("fragments").alias("place", "fragment"))
+        .select("key", "n_turns", F.posexplode("fragments").alias("place", "fragment"))
         .withColumn("fragment", F.col("fragment").withField("offset", offset))
-        .groupBy(*piece, "n_turns")
+        .groupBy("key", "n_turns")
         .agg(F.expr("sort_array(collect_list(struct(place, fragment))).fragment as placed"))
     )
     return placed.selectExpr(
-        *piece,
+        "key.*",
         "concat_ws('', placed.text) as text",
         """transform(
             filter(placed, it -> it.loss),
