@@ -66,13 +66,14 @@ def drop_documents(docs: DataFrame, dropped: DataFrame, once: bool = False) -> D
     return keyed.join(unwanted, key, "left_anti").drop(key)
 
 
-def describe_groups(documents: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The result of a deduplication: ``doc_id, keep_id, group_size, kept, document``.
+def describe_groups(documents: DataFrame, grouped: DataFrame, *carried: str) -> DataFrame:
+    """The result of a deduplication: ``doc_id, keep_id, group_size, kept, document, rows``.
 
-    ``documents`` lists each ``document`` with the number of ``rows`` that hold it. ``grouped``
-    gives the ``keeper`` of a ``document``; one that it leaves out is its own keeper.
+    ``documents`` lists each ``document`` with the number of ``rows`` that hold it, and any
+    ``carried`` columns. ``grouped`` gives the ``keeper`` of a ``document``; one that it leaves out
+    is its own keeper.
     """
-    members = documents.select("document", "rows").join(grouped, "document", "left")
+    members = documents.select("document", "rows", *carried).join(grouped, "document", "left")
     members = members.withColumn("keeper", F.coalesce("keeper", "document"))
     sizes = members.groupBy("keeper").agg(F.sum("rows").alias("group_size"))
     return join_on(members, sizes, ["keeper"], "inner").selectExpr(
@@ -81,4 +82,6 @@ def describe_groups(documents: DataFrame, grouped: DataFrame) -> DataFrame:
         "group_size",
         "document = keeper as kept",
         "document",
+        "rows",
+        *carried,
     )

@@ -24,6 +24,7 @@ from tillstock.llm.documents import (
 )
 from tillstock.llm.ragged import bounds_of, from_binary, owners, ranks, to_binary
 from tillstock.llm.storage import Store, stored, workspace
+from tillstock.llm.words import lower_ascii
 from tillstock.llm.workers import Batches, map_batches, sliced
 from tillstock.operators.joins import join_on
 from tillstock.runtime.literals import no_rows
@@ -33,25 +34,30 @@ PRIMES = (2**31 - 1, 2**31 - 19)
 CHUNK_BYTES = 1 << 16
 
 _CHUNKS = f"document {DOCUMENT}, n_bytes long, offset long, chunk binary"
-_SHARES = f"{_CHUNKS}, shares array<long>"
+_SHARES = f"{_CHUNKS}, shares array<long>, text_sha256 string"
 
 
 def exact_duplicates(
-    docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: Sequence[int] = PRIMES
+    docs: DataFrame,
+    chunk_bytes: int = CHUNK_BYTES,
+    primes: Sequence[int] = PRIMES,
+    digests: bool = False,
 ) -> DataFrame:
-    """``doc_id, keep_id, group_size, kept, document`` for every document.
+    """``doc_id, keep_id, group_size, kept, document, rows, text_sha256`` for every document.
 
     Texts are equal when identical after lower-casing A-Z; null and empty texts are equal too. Of
     equal texts the one with the largest id is kept, and a null id only if there is no other.
     Repeated rows give one row but each count in ``group_size``; see :mod:`tillstock.llm.documents`.
+    The SHA-256 of the normalised text decides nothing, and is null unless ``digests`` asks for it.
     """
     if not 0 < chunk_bytes <= 1 << 24:
         raise ValueError("chunks must hold between 1 byte and 16 MiB")
     spark = docs.sparkSession
     with workspace(spark, "exact-dedup") as store:
-        prints = store(fingerprints(docs, store, chunk_bytes, primes))
+        prints = store(fingerprints(docs, store, chunk_bytes, primes, digests))
         shared = prints.groupBy("fingerprint").count().where("count > 1").drop("count")
-        suspects = store(join_on(prints.drop("rows"), shared, ["fingerprint"], "left_semi"))
+        suspects = prints.select("document", "fingerprint")
+        suspects = store(join_on(suspects, shared, ["fingerprint"], "left_semi"))
         texts = with_texts(suspects.select("document"), docs)
         chunks = store(map_batches(texts, _cut, _CHUNKS, chunk_bytes).drop("n_bytes").distinct())
 
@@ -61,7 +67,7 @@ def exact_duplicates(
             compared = store(_compare_with_keepers(suspects, chunks))
             groups.append(compared.where("same").select("document", "keeper"))
             suspects = compared.where("not same").select("document", "fingerprint")
-        return stored(describe_groups(prints, reduce(DataFrame.union, groups)))
+        return stored(describe_groups(prints, reduce(DataFrame.union, groups), "text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -70,21 +76,27 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(
-    docs: DataFrame, store: Store, chunk_bytes: int = CHUNK_BYTES, primes: Sequence[int] = PRIMES
+    docs: DataFrame,
+    store: Store,
+    chunk_bytes: int = CHUNK_BYTES,
+    primes: Sequence[int] = PRIMES,
+    digests: bool = False,
 ) -> DataFrame:
-    """``document, rows, fingerprint``; the fingerprint does not depend on the size of the chunks.
+    """``document, text_sha256, rows, fingerprint``, whatever the size of the chunks.
 
     A text's first chunk is hashed where it is read. Only further chunks are dealt out to other
     tasks, so ordinary documents are never shuffled.
     """
-    first_pass = store(map_batches(keyed_texts(docs), _hash_heads, _SHARES, chunk_bytes, primes))
+    digest = F.when(F.lit(digests), F.sha2(lower_ascii(F.col("text")), 256))
+    texts = keyed_texts(docs).withColumn("text_sha256", digest)
+    first_pass = store(map_batches(texts, _hash_heads, _SHARES, chunk_bytes, primes))
     tails = first_pass.where("offset > 0").drop("shares").hint("rebalance")
     hashed = first_pass.where("offset = 0").union(
         map_batches(tails, _hash_chunks, _SHARES, chunk_bytes, primes)
     )
     rows = "count_if(offset = 0)"
     sums = [f"sum(shares[{lane}]) div {rows} % {prime}" for lane, prime in enumerate(primes)]
-    return hashed.groupBy("document").agg(
+    return hashed.groupBy("document", "text_sha256").agg(
         F.expr(f"{rows} as rows"), F.expr(f"struct(max(n_bytes), {', '.join(sums)}) as fingerprint")
     )
 
@@ -114,7 +126,7 @@ def _cut(batches: Batches, chunk_bytes: int) -> Iterator[dict]:
         n_chunks = np.maximum(-(-n_bytes // chunk_bytes), 1)
         row, offset = owners(bounds_of(n_chunks)), ranks(n_chunks) * chunk_bytes
         yield {
-            "document": batch["document"].take(row),
+            **{name: batch[name].take(row) for name in batch.column_names if name != "text"},
             "n_bytes": n_bytes[row],
             "offset": offset,
             "chunk": to_binary(data, np.r_[bounds[row] + offset, len(data)]),
@@ -138,7 +150,7 @@ def _hash_chunks(batches: Batches, chunk_bytes: int, primes: Sequence[int]) -> I
     for batch in sliced(batches, "chunk"):
         placed = zip(batch["chunk"].to_pylist(), batch["offset"].to_pylist(), strict=True)
         yield {
-            **{name: batch[name] for name in ("document", "n_bytes", "offset")},
+            **{name: batch[name] for name in batch.column_names},
             "chunk": pa.nulls(batch.num_rows, pa.binary()),
             "shares": [_share(chunk, offset, powers, primes) for chunk, offset in placed],
         }

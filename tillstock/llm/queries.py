@@ -3,9 +3,6 @@
 ``data_dir`` holds ``<table>.parquet`` for ``documents``, ``labels``, ``benchmark`` and ``pages``.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +20,6 @@ from tillstock.llm import (
     toxicity,
     url_filter,
 )
-from tillstock.llm.documents import keyed_texts
 from tillstock.llm.token_counts import count_tokens
 from tillstock.llm.tokenizer import tokenizer_file
 from tillstock.runtime.literals import literal_table
@@ -117,15 +113,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the copy that stays, with a digest of the normalised text."""
-
-    @F.arrow_udf("string")
-    def digest(texts: pa.Array) -> pa.Array:
-        encoded = texts.cast(pa.large_binary())
-        return pa.array([hashlib.sha256(text.as_py().lower()).hexdigest() for text in encoded])
-
     docs = read_table(spark, data_dir, "documents")
-    digests = keyed_texts(docs).select("document", digest("text").alias("text_sha256")).distinct()
-    return exact_dedup.exact_duplicates(docs).join(digests, "document").drop("document")
+    return exact_dedup.exact_duplicates(docs, digests=True).drop("document", "rows")
 
 
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
