@@ -43,3 +43,9 @@ def test_the_run_packs_most_documents_and_no_two_copies(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
     texts = [row.text for row in docs.join(packed, "doc_id").collect()]
     assert docs.count() / 2 < len(texts) == len(set(texts))
+
+
+def test_the_run_on_empty_tables(spark, small_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -3,8 +3,9 @@
 A table of documents has an integer ``doc_id`` and a string ``text``. These rules hold throughout:
 
 - A null text is an empty text, and texts of any length are read whole.
-- A document is a distinct pair of id and text. Rows that repeat both are one document. Rows that
-  share an id, or have none, but differ in text are separate documents.
+- A document is a distinct pair of id and text. Rows that share an id, or have none, but differ in
+  text are separate documents. Rows that repeat both are one document to the operators that compare
+  documents. Toxicity, packing, the source audit and the search take every row as it comes.
 - Documents are ordered by id, a null id first, and then by a hash of the text.
 - Other columns are never read, so they may have any name. Filters hand them through unchanged.
 - An empty table gives an empty result with the usual columns.
@@ -13,6 +14,7 @@ A table of documents has an integer ``doc_id`` and a string ``text``. These rule
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstock.llm.storage import stored
 from tillstock.operators.joins import join_on
 
 DOCUMENT = "struct<doc_id: bigint, text_key: bigint>"
@@ -51,19 +53,35 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).join(F.broadcast(sieve), passes, "left_semi").join(wanted, "document")
 
 
-def drop_documents(docs: DataFrame, dropped: DataFrame, once: bool = False) -> DataFrame:
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``document`` is not in ``dropped``.
 
-    With ``once``, a document that several rows repeat keeps only one of them.
+    The keys are stored first. Spark then knows their size, and shuffles no text if they are few.
     """
+    key = _free_name(docs)
+    unwanted = stored(dropped.select(F.col("document").alias(key)))
+    return docs.withColumn(key, document_key()).join(unwanted, key, "left_anti").drop(key)
+
+
+def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each document that :func:`describe_groups` calls kept.
+
+    Only the documents that several rows repeat are gathered, to choose one of their rows.
+    """
+    key = _free_name(docs)
+    single = drop_documents(docs, groups.where("not kept or rows > 1"))
+    repeated = groups.where("kept and rows > 1").select(F.col("document").alias(key))
+    if repeated.isEmpty():
+        return single
+    theirs = docs.withColumn(key, document_key()).join(stored(repeated), key, "left_semi")
+    return single.union(theirs.dropDuplicates([key]).drop(key))
+
+
+def _free_name(docs: DataFrame) -> str:
     key = "_document"
     while key in {name.lower() for name in docs.columns}:
         key += "_"
-    keyed = docs.withColumn(key, document_key())
-    if once:
-        keyed = keyed.dropDuplicates([key])
-    unwanted = dropped.select(F.col("document").alias(key))
-    return keyed.join(unwanted, key, "left_anti").drop(key)
+    return key
 
 
 def describe_groups(documents: DataFrame, grouped: DataFrame, *carried: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillstock.llm.documents import (
     DOCUMENT,
     describe_groups,
-    drop_documents,
+    keep_one_of_each,
     keyed_texts,
     with_texts,
 )
@@ -72,7 +72,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each group of :func:`exact_duplicates`."""
-    return drop_documents(docs, exact_duplicates(docs).where("not kept"), once=True)
+    return keep_one_of_each(docs, exact_duplicates(docs))
 
 
 def fingerprints(

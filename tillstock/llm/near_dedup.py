@@ -12,7 +12,7 @@ from tillstock.llm.bag_minhash import SHINGLE_WORDS, Bags, shingle_hashes, signa
 from tillstock.llm.documents import (
     DOCUMENT,
     describe_groups,
-    drop_documents,
+    keep_one_of_each,
     keyed_texts,
     with_texts,
 )
@@ -37,7 +37,7 @@ def near_duplicates(
     band_slots: int = 5,
     block_items: int = tiles.BLOCK_ITEMS,
 ) -> DataFrame:
-    """``doc_id, keep_id, group_size, kept, document`` for every document.
+    """``doc_id, keep_id, group_size, kept, document, rows`` for every document.
 
     Two documents are linked if their bags of word shingles have a weighted Jaccard similarity of
     ``threshold`` or more. A group is all documents joined by links, and the first of them is kept.
@@ -73,7 +73,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row of ``docs``, with all its columns, for each group of :func:`near_duplicates`."""
-    return drop_documents(docs, near_duplicates(docs, threshold).where("not kept"), once=True)
+    return keep_one_of_each(docs, near_duplicates(docs, threshold))
 
 
 def _shared_buckets(bags: DataFrame) -> DataFrame:
