@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same, bytes_read_by, data_files, settings, unreadable
 from tillstock.operators.joins import join_on
-from tillstock.operators.merge import upsert, upsert_counts
+from tillstock.operators.merge import upsert, upsert_counts, without_keys
 from tillstock.sinks.buckets import Clustering
 from tillstock.sinks.layered import LayeredTable
 from tillstock.sinks.partitioned import PartitionedTable, by_period
@@ -100,6 +100,22 @@ def test_a_lookup_finds_what_a_join_with_the_whole_table_finds(spark, dest):
         assert_same(table.look_up(wanted), join_on(table.read(), wanted, KEY, "left_semi"))
 
 
+def test_slight_changes_are_merged_with_each_other_until_they_are_worth_a_rewrite(spark, dest):
+    old, few, many = (facts(spark, range(*ids)) for ids in [(0, 20_000), (50, 90), (70, 9000)])
+    table, gone = replace(for_lookups(spark, dest, old), compact_every=2), facts(spark, range(60))
+    with unreadable(data_files(dest)):
+        table.apply(1, few.limit(0), cleared=gone)
+        for _ in range(2):
+            table.apply(2, few)
+    expected = upsert(without_keys(old, gone, KEY), few, KEY)
+    assert_same(table.read(), expected)
+
+    table.apply(3, few)
+    table.apply(4, many)
+    assert_same(table.base.read(), upsert(expected, many, KEY))
+    assert not data_files(f"{dest}_recent")
+
+
 def test_a_lookup_opens_only_the_bucket_of_its_key(spark, dest):
     table = for_lookups(spark, dest, facts(spark, range(20_000)), bucket_bytes=50_000)
     wanted = facts(spark, range(3, 4))

@@ -131,6 +131,7 @@ def test_a_small_batch_after_a_large_history_writes_only_what_it_changes(
     feed = Feed(spark, dest, partial(start, dimension=None), "kardex")
     n_stored = feed.deliver(ParquetSource(spark, small_dir).read("kardex")).count()
     history = data_files(f"{dest}/kept")
+    assert len({path.parent for path in history}) == len(history)
     # Neither stream may open the stored report, nor the outflow's movements of other months.
     closed = {path for path in history if "/table/" in str(path) or "in_month=2024" in str(path)}
     with unreadable(closed):

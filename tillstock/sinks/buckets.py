@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstock.runtime import files
 
-# The column in which files for lookups repeat their bucket's number.
+# The column in which files for lookups repeat their bucket's number, counted across partitions.
 BUCKET = "_bucket"
 
 _SMALLEST_BUCKET_BYTES = 2 << 20
@@ -32,6 +32,16 @@ _FINE_PAGES = {
 }
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Rows with the same value together, for a write that gives each value few files.
+
+    Rebalancing also splits a large group, but it is ignored where adaptive execution is off, as it
+    is in the batches of a stateful stream.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", column) if is_adaptive else rows.repartition(column)
+
+
 @dataclass(frozen=True)
 class Clustering:
     """The ``columns`` whose hash chooses a row's bucket, and by which buckets are sorted.
@@ -59,12 +69,12 @@ class Clustering:
         return 1 << math.ceil(math.log2(max(partition_bytes / size, 1)))
 
     def gather(self, placed: DataFrame, partition: str, n_buckets: int) -> DataFrame:
-        """Bring the rows of each bucket together; one that a hot key swells is split again."""
-        return self._numbered(placed, n_buckets).hint("rebalance", partition, BUCKET).drop(BUCKET)
+        """Bring the rows of each bucket together."""
+        return gathered_by(self._numbered(placed, partition, n_buckets), BUCKET).drop(BUCKET)
 
     def write(self, placed: DataFrame, folder: str, partition: str, n_buckets: int) -> None:
         """Overwrite ``folder``. Each task makes one file for each bucket that it has rows of."""
-        rows = self._numbered(placed, n_buckets) if self.for_lookups else placed
+        rows = self._numbered(placed, partition, n_buckets) if self.for_lookups else placed
         writer = rows.write.partitionBy(partition).bucketBy(n_buckets, *self.columns)
         # The catalog would take a relative path as relative to its database.
         path = files.qualified(placed.sparkSession, folder)
@@ -98,8 +108,9 @@ class Clustering:
             spark.sql(f"alter table {name} add {added}", **places)
             yield spark.table(name).drop(partition)
 
-    def _numbered(self, rows: DataFrame, n_buckets: int) -> DataFrame:
-        return rows.withColumn(BUCKET, F.pmod(F.hash(*self.columns), F.lit(n_buckets)))
+    def _numbered(self, rows: DataFrame, partition: str, n_buckets: int) -> DataFrame:
+        within = F.pmod(F.hash(*self.columns), F.lit(n_buckets))
+        return rows.withColumn(BUCKET, F.col(partition).cast("bigint") * n_buckets + within)
 
 
 @contextmanager

@@ -14,18 +14,22 @@ from tillstock.sinks.buckets import Clustering
 from tillstock.sinks.commits import Output, output_names
 from tillstock.sinks.partitioned import PartitionedTable, Partitioning
 from tillstock.sinks.skipping import Search
-from tillstock.sinks.tables import replacing, write_table
+from tillstock.sinks.tables import replacing
 
 COMPACT_EVERY = 16
 
+# Partitions are rewritten only for changes that are worth it: at most this many times their size.
+_REWRITE_FACTOR = 16
+
 
 @dataclass(frozen=True)
 class LayeredTable:
     """A partitioned table, and beside it the changes of recent batches, the newest winning.
 
     Every ``compact_every`` batches, the first included, the changes are merged into the partitions
-    that they touch. So with 1 the partitioned table is always complete on its own. A batch that is
-    applied again changes nothing.
+    that they touch. While those are much larger than the changes, the changes are only merged with
+    each other, so the cost of a batch never follows the size of the table. With 1 they always go to
+    the partitions, which are then complete on their own. A batch applied again changes nothing.
     """
 
     base: PartitionedTable
@@ -73,12 +77,19 @@ class LayeredTable:
             layer = stack(layer, cleared.select(*self.keys))
         layer = layer.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         if batch_id % self.compact_every:
-            self._store_layer(layer, batch_id)
+            self._store_layer(layer, f"{self._recent}/{batch_id}")
             return
 
         with self.base.staged(layer.unionByName(self._changes(batch_id))) as change:
+            is_slight = self.base.size(change.partitions) > _REWRITE_FACTOR * change.n_bytes
+            if is_slight and self.compact_every > 1 and self.exists():
+                self._store_layer(self._latest(change.rows), self._recent)
+                return
             self.base.replace_keys(change, self.keys, self._newest(change.rows))
-        write_table(no_rows(spark, self._layer_schema), self._recent)
+        with replacing(spark, self._recent) as folder:
+            # Partitioned, a table without rows has no files for later batches to open.
+            writer = no_rows(spark, self._layer_schema).write.partitionBy("_batch")
+            writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
         shape = {
             "schema": self.base.schema,
             "partitioning": vars(self.base.partitioning),
@@ -88,12 +99,12 @@ class LayeredTable:
         if files.read_note(spark, f"{self.base.path}.json") is None:
             files.write_note(spark, f"{self.base.path}.json", shape)
 
-    def _store_layer(self, layer: DataFrame, batch_id: int) -> None:
+    def _store_layer(self, layer: DataFrame, path: str) -> None:
         writer, clustering = layer.write, self.base.clustering
         if clustering and clustering.for_lookups:
             ordered = layer.sortWithinPartitions(*clustering.columns)
             writer = ordered.write.options(**clustering.file_options)
-        with replacing(self.base.spark, f"{self._recent}/{batch_id}") as folder:
+        with replacing(self.base.spark, path) as folder:
             writer.parquet(folder, "overwrite")
 
     def _current(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -108,19 +119,19 @@ class LayeredTable:
         return f"{self.base.schema}, _is_row boolean, _batch bigint"
 
     def _changes(self, before: int | None = None) -> DataFrame:
+        """The files of merged changes, and beside them one folder for each later batch."""
         spark = self.base.spark
-        batches = [int(name) for name in output_names(spark, self._recent) if name.isdigit()]
-        folders = [
-            Output(spark, f"{self._recent}/{batch}").current()
-            for batch in batches
-            if before is None or batch < before
-        ]
-        if not folders:
+        recent = Output(spark, self._recent).current()
+        paths = [Output(spark, f"{recent}/{it}").current() for it in output_names(spark, recent)]
+        if not paths:
             return no_rows(spark, self._layer_schema)
-        return spark.read.schema(self._layer_schema).parquet(*folders)
+        changes = spark.read.schema(self._layer_schema).parquet(*paths)
+        return changes if before is None else changes.where(F.col("_batch") < before)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        """The rows of each key's latest batch. A key's window holds a few rows per batch."""
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        """What each key's latest batch says of it. A key's window holds a few rows per batch."""
         latest = F.max("_batch").over(Window.partitionBy(*self.keys))
-        current = changes.withColumn("_latest", latest).where("_is_row and _batch = _latest")
-        return current.drop("_is_row", "_batch", "_latest")
+        return changes.withColumn("_latest", latest).where("_batch = _latest").drop("_latest")
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return self._latest(changes).where("_is_row").drop("_is_row", "_batch")

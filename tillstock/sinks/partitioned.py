@@ -14,7 +14,7 @@ from tillstock.operators.merge import without_keys
 from tillstock.runtime import files
 from tillstock.runtime.literals import no_rows, schema_of
 from tillstock.runtime.scratch import materialise_measured, passing_folder
-from tillstock.sinks.buckets import BUCKET, Clustering
+from tillstock.sinks.buckets import BUCKET, Clustering, gathered_by
 from tillstock.sinks.commits import Output
 from tillstock.sinks.skipping import Search
 
@@ -104,6 +104,12 @@ class PartitionedTable:
         """For each partition, a number that changes whenever the partition is written."""
         return {number: partition.modified for number, partition in self._listing().items()}
 
+    def size(self, partitions: Collection[int]) -> int:
+        """The bytes stored in some partitions."""
+        listing = self._listing()
+        stored = [listing[number] for number in listing.keys() & set(partitions)]
+        return sum(it.n_bytes or files.total_bytes(self.spark, it.folder) for it in stored)
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of some. With a schema, no table means no rows."""
         listing = self._listing()
@@ -118,7 +124,7 @@ class PartitionedTable:
         scans = [self._scan(listing, alike.pop(None, ())).where(search.condition)]
         for n_buckets, numbers in alike.items():
             pattern, condition = search.in_buckets(numbers, n_buckets)
-            reader = self.spark.read.schema(f"{self._schema(listing)}, {BUCKET} int")
+            reader = self.spark.read.schema(f"{self._schema(listing)}, {BUCKET} bigint")
             rows = reader.parquet(*[listing[it].folder for it in numbers], pathGlobFilter=pattern)
             scans.append(rows.where(condition).drop(BUCKET))
         return stack(*scans)
@@ -324,8 +330,7 @@ class PartitionedTable:
         return apart.unionByName(stored.where(~has_null).join(dealt, keys, how))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        return self.partitioning.place(rows).hint("rebalance", self.partitioning.name)
+        return gathered_by(self.partitioning.place(rows), self.partitioning.name)
 
     def _commit(
         self,

@@ -16,9 +16,6 @@ from tillstock.sinks.buckets import BUCKET
 # So many keys are named one by one in a scan's filter. More are described by their range.
 NAMED_KEYS = 256
 
-# Parquet judges a page by each value of a list this long, but by the range of any longer one.
-_LONGEST_LIST = 10
-
 
 @dataclass(frozen=True)
 class Search:
@@ -50,22 +47,23 @@ class Search:
 
         Each bucket has some page whose range covers a key, so the condition ties keys to buckets.
         """
-        keys = {(code % n_buckets, *rest) for home, code, *rest in self.named if home in partitions}
-        numbers = ",".join({f"{bucket:05}" for bucket, *_ in keys})
+        keys = {
+            (partition * n_buckets + code % n_buckets, *values)
+            for partition, code, *values in self.named
+            if partition in partitions
+        }
+        numbers = ",".join({f"{bucket % n_buckets:05}" for bucket, *_ in keys})
         return f"*_{{{numbers}}}.*", _is_among([BUCKET, *self.leading], keys)
 
 
 def _is_among(columns: Sequence[str], keys: Collection[Sequence]) -> Column:
+    """Written as equalities, since Parquet judges a page by just the range of a long IN list."""
     first, *others = columns
-    if others:
-        rests = defaultdict(list)
-        for value, *rest in keys:
-            rests[value].append(rest)
-        return _any([F.col(first).eqNullSafe(it) & _is_among(others, rests[it]) for it in rests])
-    values = sorted(value for (value,) in keys if value is not None)
-    starts = range(0, len(values), _LONGEST_LIST)
-    lists = [F.col(first).isin(values[start : start + _LONGEST_LIST]) for start in starts]
-    return _any(lists if len(values) == len(keys) else [*lists, F.col(first).isNull()])
+    rests = defaultdict(list)
+    for value, *rest in keys:
+        rests[value].append(rest)
+    equal = {value: F.col(first).eqNullSafe(value) for value in rests}
+    return _any([equal[it] & _is_among(others, rests[it]) if others else equal[it] for it in rests])
 
 
 def _any(conditions: Sequence[Column]) -> Column:
