@@ -1,6 +1,8 @@
 """Running numpy code inside Spark tasks, on batches of bounded size."""
 
+import ctypes
 import io
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -58,10 +60,18 @@ def map_batches(
             batch = pa.RecordBatch.from_pydict(columns, arrow_schema)
             if batch.num_rows:
                 yield batch
+        _release_memory()
 
     return rows.mapInArrow(typed, struct)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], dict], schema: str
 ) -> DataFrame:
