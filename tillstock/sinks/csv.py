@@ -5,7 +5,7 @@ file to the next in order of file name. Null is an empty cell and empty text is
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,9 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A file should fit on one sheet, and in one task of readers that cannot split it.
 ROWS_PER_FILE = 1_000_000
 
+# The largest file that is left to one task.
+WHOLE_FILE_BYTES = 512 << 20
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -103,6 +106,29 @@ def read_csv_fact(spark: SparkSession, path: str, layout: Layout, schema: str) -
     return typed(cells, layout, schema).drop(*PLACE)
 
 
+def read_typed(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """A CSV file or folder under its headings, which ``types`` maps in order to their types.
+
+    Files of up to ``whole_file_bytes`` are read directly, each by one task. If any is larger, many
+    tasks share it, at the cost of a scratch copy. Either way, cells are read as in :func:`typed`.
+    """
+    numbered = Layout({f"cell_{number}": heading for number, heading in enumerate(types)})
+    sizes = files.sizes(spark, Output(spark, path).current())
+    if any(size > whole_file_bytes for size in sizes.values()):
+        cells = read_cells(spark, path, numbered, numbered.labels)
+    else:
+        as_text = StructType([StructField(heading, StringType()) for heading in types])
+        place = {"file": F.input_file_name(), "line": F.lit(None)}
+        cells = read_csv(spark, path, as_text).toDF(*numbered.labels).withColumns(place)
+    schema = ", ".join(f"{name} {types[heading]}" for name, heading in numbered.labels.items())
+    return typed(cells, numbered, schema).drop(*PLACE).toDF(*types)
+
+
 def read_cells(
     spark: SparkSession, path: str, layout: Layout, columns: Collection[str]
 ) -> DataFrame:
@@ -157,4 +183,5 @@ def _as_text(column: str) -> str:
 
 
 def _fault(what: str) -> Column:
-    return F.raise_error(F.format_string(f"%s:%d {what}", *PLACE))
+    place = F.concat_ws(":", *[F.col(column).cast("string") for column in PLACE])
+    return F.raise_error(F.concat(place, F.lit(f" {what}")))
