@@ -2,11 +2,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tillstock.llm.documents import keyed_texts
 from tillstock.llm.word_counts import count_words
-from tillstock.llm.words import Words
+from tillstock.llm.words import Words, words_above_cut
 
 
 def test_every_word_is_counted_in_one_row(spark):
@@ -19,3 +20,16 @@ def test_every_word_is_counted_in_one_row(spark):
 
 def test_texts_without_words_give_no_counts(spark):
     assert count_words(keyed_texts(documents(spark, ODD_ROWS[:4]))).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("limit", "n_kept"), [(0, 0), (1, 1), (3, 1), (4, 4), (5, 5), (7, 5), (8, 8), (100, 8)]
+)
+def test_the_cut_keeps_the_most_frequent_words_and_divides_no_tie(spark, limit, n_kept):
+    rows = list(enumerate([2**63 - 1, 900, 900, 900, 2, 1, 1, 1]))
+    counts = spark.createDataFrame(rows, "word long, occurrences long")
+    assert words_above_cut(counts, limit).to_dict() == dict(rows[:n_kept])
+
+
+def test_no_counts_leave_no_word_above_the_cut(spark):
+    assert words_above_cut(spark.range(0).selectExpr("id as word", "id as occurrences"), 5).empty

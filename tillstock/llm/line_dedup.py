@@ -16,7 +16,7 @@ from tillstock.llm.documents import DOCUMENT, keyed_texts, with_texts
 from tillstock.llm.ragged import bounds_of, owners, to_binary, to_lists
 from tillstock.llm.storage import Store, stored, workspace
 from tillstock.llm.word_counts import count_words
-from tillstock.llm.words import SET_DIGEST, Words, common_words, set_digests
+from tillstock.llm.words import SET_DIGEST, Words, set_digests, words_above_cut
 from tillstock.llm.workers import Batches, map_batches, sliced
 
 THRESHOLD = 0.8
@@ -70,14 +70,15 @@ def repeated_lines(
     Lines end at newlines and are ordered by document, then by number. Two match if their sets of
     words have a Jaccard similarity of ``threshold`` or more. A line without words matches none.
 
-    Words are ordered by their count in the whole corpus. Executors get the counts of the
+    Words are ordered by their count in the whole corpus. Executors get the counts of at most the
     ``ranked_words`` most frequent, and all others tie for rarest. Like the two block sizes, that
     affects the amount of work and never the result.
     """
     spark, exactly = docs.sparkSession, tiles.exact_threshold(threshold)
     with workspace(spark, "line-dedup") as store:
         texts = keyed_texts(docs)
-        counts = spark.sparkContext.broadcast(common_words(store(count_words(texts)), ranked_words))
+        frequent = words_above_cut(store(count_words(texts)), ranked_words)
+        counts = spark.sparkContext.broadcast(frequent)
         lines = store(_mark_copies(map_batches(texts, _outline_lines, _LINES, counts, exactly)))
 
         # Of the lines with the same words only the first takes part in the join.

@@ -20,7 +20,7 @@ from tillstock.llm.cells import BUNDLES, by_cell, cells_for, map_cells
 from tillstock.llm.ragged import bounds_of, from_binary, owners, ranks, reduce_runs, to_binary
 from tillstock.llm.storage import Store
 from tillstock.llm.tiles import cross_tiles
-from tillstock.llm.words import common_words
+from tillstock.llm.words import words_above_cut
 from tillstock.llm.workers import Batches, cuts, map_batches
 
 BLOCK_POSTINGS = 4096
@@ -73,7 +73,7 @@ def plausible_postings(
     )
     lengths = store(tallied.groupBy("word").agg((F.sum("n") * one_in).alias("occurrences")))
     n_cells = cells_for(lengths.agg(F.sum("occurrences")).first()[0] or 0)
-    crowded = common_words(lengths.where(F.col("occurrences") > block_postings), _SPLIT_TOKENS)
+    crowded = words_above_cut(lengths.where(F.col("occurrences") > block_postings), _SPLIT_TOKENS)
     blocks = outlines.sparkSession.sparkContext.broadcast(-(-crowded // block_postings))
 
     def filtered(rows: DataFrame, postings_of: Callable[[Batches], Batches]) -> DataFrame:

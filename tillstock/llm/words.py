@@ -6,6 +6,7 @@ Inside tasks a word is known by a 64-bit hash, which is unique for words of up t
 
 import string
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,9 @@ _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint6
 
 SET_DIGEST = "struct<high: bigint, low: bigint>"
 
+# With this many levels to a doubling, 64-bit counts fall on at most 1,009 levels.
+_LEVELS_PER_DOUBLING = 16
+
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
@@ -126,5 +130,22 @@ def most_frequent(counts: DataFrame, key: str, limit: int) -> DataFrame:
 
 def common_words(counts: DataFrame, limit: int) -> pd.Series:
     """The occurrences of the :func:`most_frequent` words, indexed by word."""
-    common = most_frequent(counts, "word", limit).toArrow()
-    return pd.Series(common["occurrences"].to_numpy(), common["word"].to_numpy().view(np.uint64))
+    return _by_word(most_frequent(counts, "word", limit))
+
+
+def words_above_cut(counts: DataFrame, limit: int) -> pd.Series:
+    """The occurrences of at most ``limit`` words, each more frequent than any that is left out.
+
+    The cut is read from a histogram of the stored counts, so no task has to rank the vocabulary.
+    The words come in no order, and those on one level of the histogram stay or go together.
+    """
+    level = F.floor(F.log2("occurrences") * _LEVELS_PER_DOUBLING)
+    histogram = dict(sorted(counts.groupBy(level).count().collect(), reverse=True))
+    from_the_top = zip(histogram, accumulate(histogram.values()), strict=True)
+    cut = next((lowest for lowest, n_words in from_the_top if n_words > limit), -1)
+    return _by_word(counts.where(level > cut))
+
+
+def _by_word(bounded: DataFrame) -> pd.Series:
+    rows = bounded.toArrow()
+    return pd.Series(rows["occurrences"].to_numpy(), rows["word"].to_numpy().view(np.uint64))
