@@ -7,11 +7,12 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
 from tillstock.runtime.literals import literal_table
@@ -144,6 +145,19 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_written_by(method: str):
+    """The physical plans of the frames that a method of the writer stores in one block."""
+    plans, write = [], getattr(DataFrameWriter, method)
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, method, recording):
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, **values: object):
     """Session settings for one block, named without ``spark.sql.`` and with ``_`` for dots."""
