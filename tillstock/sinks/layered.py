@@ -62,12 +62,14 @@ class LayeredTable:
         """The current rows that agree with a row of ``wanted`` in the table's clustering columns.
 
         For a few keys this reads a few pages, however large the table is. ``wanted`` is read more
-        than once, so it should be stored.
+        than once, so it should be stored. Only the rows found are weighed for the newest version.
         """
-        columns = self.base.clustering.columns
+        columns, changes = self.base.clustering.columns, self._changes()
         search = Search.of(wanted, columns, self.base.partitioning.sql)
-        near = self._current(self.base.read_around(search), self._changes().where(search.condition))
-        return join_on(near, wanted.select(*columns).distinct(), columns, "left_semi")
+        oldest = self.base.read_around(search).selectExpr("*", "true as _is_row", "-1L as _batch")
+        near = oldest.unionByName(changes.where(search.condition))
+        found = join_on(near, wanted.select(*columns).distinct(), columns, "left_semi")
+        return self._newest(found) if changes.inputFiles() else found.drop("_is_row", "_batch")
 
     def apply(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` all that is stored under their keys, and under those in ``cleared``."""

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillstock.operators.joins import join_on, stack
+from tillstock.operators.joins import stack
 from tillstock.reports import outflow
 from tillstock.reports.ledger import postings
 from tillstock.reports.outflow import OUTFLOW_KEY
@@ -86,10 +86,12 @@ class _OutflowKeeper:
         with released_scratch(batch.sparkSession):
             touched = materialise(self._record(materialise(batch), batch_id))
             affected = materialise(self.movements.look_up(touched))
-            orders = self.orders.look_up(affected.where("is_voidable"))
-            cancelled = orders.where("cancelled_in is not null")
-            voids = cancelled.selectExpr("order_number", "true as is_voidable")
-            standing = join_on(affected, voids, voids.columns, "left_anti")
+            voidable = affected.where("is_voidable")
+            cancelled = self.orders.look_up(voidable).where("cancelled_in is not null")
+            voids = materialise(cancelled.select("order_number"))
+            standing = stack(
+                affected.where("not is_voidable"), outflow.exclude_cancelled(voidable, voids)
+            )
             self.table.apply(batch_id, outflow.value_outflow(standing, self.dimension), touched)
 
     def _record(self, rows: DataFrame, batch_id: int) -> DataFrame:
