@@ -19,6 +19,7 @@ from tillstock.reports.outflow import (
     OUTFLOW_KEY,
     OUTFLOW_SCHEMA,
     SUMMED_FIGURES,
+    count_keys,
     money_figures,
     outflow_by_variant,
 )
@@ -145,13 +146,13 @@ def load_outflow(
     )
     ledger = scan_table(source, LEDGER, cutoff=mark and mark - OVERLAP, days=days, today=now)
     with released_scratch(source.spark):
-        outflow = outflow_by_variant(ledger, read_dimension(catalogue))
-        with table.staged(outflow, *money_figures()) as change:
-            figures = _store(change, table, mode) if change.row_count else {}
+        dimension = read_dimension(catalogue)
+        with table.staged(outflow_by_variant(ledger, dimension), *money_figures()) as change:
+            figures = _store(change, dimension, table, mode) if change.row_count else {}
     return Run(now, mode, change.row_count, None, time.monotonic() - began, figures)
 
 
-def _store(change: Change, table: PartitionedTable, mode: str) -> dict:
+def _store(change: Change, dimension: DataFrame | None, table: PartitionedTable, mode: str) -> dict:
     """Store the computed rows, and tell what they did to the keys and what they total."""
 
     def write() -> int:
@@ -163,6 +164,5 @@ def _store(change: Change, table: PartitionedTable, mode: str) -> dict:
         table.replace_keys(change, OUTFLOW_KEY, change.rows)
         return already_stored
 
-    keys = change.rows.select(*OUTFLOW_KEY).distinct()
-    updated, n_keys = run_together(table.spark, [write, keys.count])
+    updated, n_keys = run_together(table.spark, [write, lambda: count_keys(change.rows, dimension)])
     return {"updated_keys": updated, "inserted_keys": n_keys - updated, **change.figures}

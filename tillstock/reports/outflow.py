@@ -168,6 +168,17 @@ def outflow_by_variant(
     return value_outflow(outflow_movements(ledger, columns), dimension)
 
 
+def count_keys(outflow: DataFrame, dimension: DataFrame | None) -> int:
+    """The distinct keys of a report that was made with ``dimension``, without shuffling them.
+
+    A key has one product, and one row for each catalogue row of that product.
+    """
+    products = outflow.groupBy("product").agg(F.expr("count(*) as n_rows"))
+    repeated = enrich_with_product(products, dimension)
+    keys = repeated.groupBy("product").agg(F.expr("max(n_rows) div count(*) as n_keys"))
+    return keys.agg(total("n_keys", COUNT)).first().n_keys
+
+
 def net_total(column: str, data_type: str, name: str | None = None) -> Column:
     """The sum of a column over sales, minus its sum over returns."""
     return total(f"if({IS_RETURN}, -{column}, {column})", data_type, name or column)
