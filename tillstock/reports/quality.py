@@ -102,7 +102,8 @@ def duplicate_postings(ledger: DataFrame) -> DataFrame:
     content = [column for column in ledger.columns if column not in ("seq", "gravado_em")]
     short = ", ".join(column for column in content if column not in ("descricao", "historico"))
     hashed = ledger.selectExpr("seq", *content, f"xxhash64({short}) as digest")
-    repeated = hashed.groupBy("digest").count().where("count > 1").drop("count")
+    # Once stored, the repeated hashes are seen to be few, and the ledger's rows are not shuffled.
+    repeated = materialise(hashed.groupBy("digest").count().where("count > 1").drop("count"))
     numbered = with_running(
         materialise(join_on(hashed, repeated, ["digest"], "left_semi")),
         keys=["digest", *content],
