@@ -7,6 +7,8 @@ table drifts from a full load over time; ``incremental_drift`` tells by how much
 
 import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -87,9 +89,9 @@ class OutflowStore:
         """The stored outflow; no rows before the first run that finds any."""
         return self.table.read() if self.table.exists() else no_rows(self.spark, OUTFLOW_SCHEMA)
 
-    def export(self) -> None:
-        """Replace the CSV export with the stored outflow."""
-        export_report(self.read(), self.export_folder, layouts.OUTFLOW)
+    def export(self, copy: DataFrame | None = None) -> None:
+        """Replace the CSV export with the stored outflow, read from a ``copy`` if there is one."""
+        export_report(self.read() if copy is None else copy, self.export_folder, layouts.OUTFLOW)
 
     def read_export(self) -> DataFrame:
         """The CSV export with the table's names and types; no rows if there is none."""
@@ -106,15 +108,17 @@ def refresh_outflow(
     the one step that reads the whole table; its counts come from the partitions' summaries.
     """
     began = time.monotonic()
-    run = load_outflow(source, store, now, full, days)
-    if run.records_processed:
-        _, counts = run_together(store.spark, [store.export, store.summary.figures])
-        run = replace(
-            run,
-            total_records=counts.pop("row_count"),
-            duration_seconds=time.monotonic() - began,
-            figures={**run.figures, **counts},
-        )
+    with _loaded(source, store, now, full, days) as (run, computed):
+        if run.records_processed:
+            # Rows that replaced the table still lie by product, which makes them cheaper to sort.
+            export = store.export if run.mode == INCREMENTAL else lambda: store.export(computed)
+            _, counts = run_together(store.spark, [export, store.summary.figures])
+            run = replace(
+                run,
+                total_records=counts.pop("row_count"),
+                duration_seconds=time.monotonic() - began,
+                figures={**run.figures, **counts},
+            )
     if run.records_processed or run.mode == INCREMENTAL:
         store.runs.append(run)
     log.info("outflow run finished: %s", run)
@@ -130,6 +134,15 @@ def load_outflow(
     With neither the run is incremental, unless the log or the table is missing. An incremental run
     opens only the partitions that it changes, and shuffles none of their rows.
     """
+    with _loaded(source, store, now, full, days) as (run, _):
+        return run
+
+
+@contextmanager
+def _loaded(
+    source: Source, store: OutflowStore, now: datetime, full: bool, days: int | None
+) -> Iterator[tuple[Run, DataFrame]]:
+    """A run whose rows are stored, and a copy of those rows that lasts for the ``with`` block."""
     if full and days:
         raise ValueError("a run loads either everything or the last days, not both")
     began = time.monotonic()
@@ -149,7 +162,8 @@ def load_outflow(
         dimension = read_dimension(catalogue)
         with table.staged(outflow_by_variant(ledger, dimension), *money_figures()) as change:
             figures = _store(change, dimension, table, mode) if change.row_count else {}
-    return Run(now, mode, change.row_count, None, time.monotonic() - began, figures)
+            run = Run(now, mode, change.row_count, None, time.monotonic() - began, figures)
+            yield run, change.rows
 
 
 def _store(change: Change, dimension: DataFrame | None, table: PartitionedTable, mode: str) -> dict:
