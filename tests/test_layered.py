@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows, executed_plan, settings
+from tests.support import assert_rows, executed_plan, plans_written_by, settings
 from tillstock.sinks.buckets import Clustering
 from tillstock.sinks.layered import LayeredTable
 from tillstock.sinks.partitioned import PartitionedTable, by_bucket
@@ -28,3 +28,10 @@ def test_a_lookup_joins_the_stored_rows_once(spark, table):
         above, _, below = executed_plan(found).partition("Window")
     assert "Join" not in above and "LeftSemi" in below and "LeftAnti" not in below
     assert_rows(found, "k v", [(0, "old"), (2, "newer"), (3, "newest")])
+
+
+def test_a_batch_on_its_own_is_merged_without_a_window(spark, table):
+    with plans_written_by("saveAsTable") as plans:
+        table.apply(0, rows(spark, 0, 2, "only"), cleared=rows(spark, 0, 3))
+    assert "Window" not in plans[0]
+    assert_rows(table.read(), "k v", [(0, "only"), (1, "only")])

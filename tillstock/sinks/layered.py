@@ -82,12 +82,15 @@ class LayeredTable:
             self._store_layer(layer, f"{self._recent}/{batch_id}")
             return
 
-        with self.base.staged(layer.unionByName(self._changes(batch_id))) as change:
+        earlier = self._changes(batch_id)
+        with self.base.staged(layer.unionByName(earlier)) as change:
+            # A batch on its own is the latest for all its keys, and needs no shuffle to tell.
+            latest = self._latest(change.rows) if earlier.inputFiles() else change.rows
             is_slight = self.base.size(change.partitions) > _REWRITE_FACTOR * change.n_bytes
             if is_slight and self.compact_every > 1 and self.exists():
-                self._store_layer(self._latest(change.rows), self._recent)
+                self._store_layer(latest, self._recent)
                 return
-            self.base.replace_keys(change, self.keys, self._newest(change.rows))
+            self.base.replace_keys(change, self.keys, _rows_in(latest))
         with replacing(spark, self._recent) as folder:
             # Partitioned, a table without rows has no files for later batches to open.
             writer = no_rows(spark, self._layer_schema).write.partitionBy("_batch")
@@ -136,4 +139,8 @@ class LayeredTable:
         return changes.withColumn("_latest", latest).where("_batch = _latest").drop("_latest")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        return self._latest(changes).where("_is_row").drop("_is_row", "_batch")
+        return _rows_in(self._latest(changes))
+
+
+def _rows_in(changes: DataFrame) -> DataFrame:
+    return changes.where("_is_row").drop("_is_row", "_batch")
