@@ -80,26 +80,32 @@ def stock_parts(ledger: DataFrame, attributes: Collection[str] = ATTRIBUTES) ->
     A variant has one part per product code that it was posted under, with that product's opening
     entries apart because they may be superseded. A part holds its total, and its first and last
     ``attributes`` with their place in the ledger. Postings that do not count for stock make up one
-    part without a variant, so that the audit needs no pass of its own.
+    part without a variant or attributes, so that the audit needs no pass of its own.
+
+    Each task sorts its split of the ledger, so the rows are made narrow first: the product once,
+    one quantity, and the flags in one number.
     """
-    keys = {"variant": "variant", "posted_under": "product", "can_be_superseded": CAN_BE_SUPERSEDED}
-    counted = {name: F.expr(f"if({COUNTS_FOR_STOCK}, {sql}, null)") for name, sql in keys.items()}
-    firsts = [column for column in FIRST_VALUES if column in attributes]
+    firsts = {c: "posted_under" if c == "product" else c for c in FIRST_VALUES if c in attributes}
     lasts = [column for column in LAST_VALUES if column in attributes]
+    keys = {"variant": "variant", "posted_under": "product", "can_be_superseded": CAN_BE_SUPERSEDED}
+    values = {column: column for column in [*firsts.values(), *lasts]} | keys
+    counted = [f"if({COUNTS_FOR_STOCK}, {sql}, null) as {name}" for name, sql in values.items()]
+    flags = "int(opens_variant) + 2 * int(is_stock_count) + 4 * int(lacks_variant) as flags"
     return (
         postings(ledger)
-        .withColumns(counted)
+        .selectExpr("seq", "day", f"{DELTA} as delta", flags, *counted)
         .groupBy(*PART_KEY)
         .agg(
-            total(DELTA, QUANTITY, "delta"),
+            total("delta", QUANTITY),
             F.expr("max(day) as day"),
-            F.expr("bool_or(opens_variant) as opens_variant"),
+            F.expr("bool_or((flags & 1) > 0) as opens_variant"),
             F.expr("count(*) as postings"),
-            F.expr("count_if(is_stock_count) as stock_counts"),
-            F.expr("count_if(lacks_variant) as filled_keys"),
-            *map(first_known, firsts),
+            # count_if would add its condition to the sorted rows as another column.
+            F.expr("count(if((flags & 2) > 0, 1, null)) as stock_counts"),
+            F.expr("count(if((flags & 4) > 0, 1, null)) as filled_keys"),
+            *[first_known(column, name) for name, column in firsts.items()],
             *map(last_known, lasts),
-            *[F.expr(f"min(nvl2({column}, seq, null)) as {column}_seq") for column in firsts],
+            *[F.expr(f"min(nvl2({c}, seq, null)) as {name}_seq") for name, c in firsts.items()],
             *[F.expr(f"max(nvl2({column}, seq, null)) as {column}_seq") for column in lasts],
         )
     )
