@@ -1,7 +1,8 @@
 """Validation and decoding of bytes in the database's four charsets.
 
 Spark decodes neither Windows-1252 nor code page 850 by default. Both map one byte to one
-character, so bytes are read as ISO-8859-1 and the characters that differ are translated.
+character, so bytes are read as ISO-8859-1 and the characters that differ are translated. That is
+slow, so only the values that hold such a character go through it.
 """
 
 from pyspark.sql import Column
@@ -25,6 +26,12 @@ def _characters(charset: str) -> dict[str, str]:
     return {chr(byte): bytes([byte]).decode(_CODECS[charset], "ignore") for byte in range(256)}
 
 
+def is_ascii(column: str) -> Column:
+    """Whether text or bytes are plain ASCII, on which all the charsets agree."""
+    text = F.col(column).cast("string")
+    return F.is_valid_utf8(text) & (F.length(text) == F.octet_length(text))
+
+
 def is_valid_in(column: str, charset: str) -> Column:
     """Whether binary values can be decoded with ``charset``. Null always can."""
     if charset not in _CODECS:
@@ -32,8 +39,8 @@ def is_valid_in(column: str, charset: str) -> Column:
     unassigned = [ord(byte) for byte, character in _characters(charset).items() if not character]
     if not unassigned:
         return F.lit(True)
-    pattern = "".join(rf"\x{byte:02x}" for byte in unassigned)
-    return F.expr(f"(decode(`{column}`, 'ISO-8859-1') rlike r'[{pattern}]') is not true")
+    has_any = " or ".join(f"contains(`{column}`, x'{byte:02x}')" for byte in unassigned)
+    return F.expr(f"({has_any}) is not true")
 
 
 def decode_as(column: str, charset: str) -> Column:
@@ -42,4 +49,8 @@ def decode_as(column: str, charset: str) -> Column:
         return F.col(column).cast("string")
     text = F.decode(column, "ISO-8859-1")
     changed = {old: new for old, new in _characters(charset).items() if new not in ("", old)}
-    return F.translate(text, "".join(changed), "".join(changed.values())) if changed else text
+    if changed:
+        pattern = "".join(rf"\x{ord(old):02x}" for old in changed)
+        translated = F.translate(text, "".join(changed), "".join(changed.values()))
+        text = F.when(text.rlike(f"[{pattern}]"), translated).otherwise(text)
+    return F.when(is_ascii(column), F.col(column).cast("string")).otherwise(text)
