@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     assert_rows,
     erp_table,
+    executed_plan,
     plans_written_by,
     settings,
 )
@@ -20,3 +21,13 @@ def test_only_postings_with_a_repeated_hash_are_shuffled(spark, dest):
     (selection,) = [plan for plan in plans if "LeftSemi" in plan]
     assert "Exchange hashpartitioning" not in selection
     assert_rows(copies, "seq original_seq copy_number", [(50_000, 0, 2), (50_001, 1, 2)])
+
+
+def test_a_popular_code_is_reduced_before_it_is_shuffled(spark):
+    codes = [("bag",)] * 50 + [("typo",), ("typo",), (None,)]
+    ledger = erp_table(spark, "kardex", "codigo_produto", *codes)
+    products = erp_table(spark, "produtos", "referencia", ("bag",), ("bag",), ("idle",), (None,))
+    unknown = quality.unknown_products(ledger, products)
+    plan = executed_plan(unknown)
+    assert "Join" not in plan and "HashAggregate" in plan.rpartition("Exchange")[2]
+    assert_rows(unknown, None, [("typo",)])

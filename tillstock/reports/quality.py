@@ -35,10 +35,19 @@ _MISREADINGS = {
 
 
 def unknown_products(ledger: DataFrame, products: DataFrame) -> DataFrame:
-    """The distinct product codes in the ledger that the catalogue does not have."""
-    used = ledger.select("codigo_produto").dropna().distinct()
-    known = products.selectExpr("referencia as codigo_produto").distinct()
-    return used.join(known, "codigo_produto", "left_anti")
+    """The distinct product codes in the ledger that the catalogue does not have.
+
+    Grouping, unlike an anti join, always reduces a popular code's rows before they are shuffled.
+    """
+    known = products.selectExpr("referencia as codigo_produto", "true as is_known")
+    return (
+        stack(ledger.select("codigo_produto"), known)
+        .where("codigo_produto is not null")
+        .groupBy("codigo_produto")
+        .agg(F.expr("count(is_known) as definitions"))
+        .where("definitions = 0")
+        .drop("definitions")
+    )
 
 
 def flag_problems(ledger: DataFrame, unknown: DataFrame) -> DataFrame:
