@@ -30,7 +30,7 @@ from tillstock.runtime.scratch import released_scratch
 from tillstock.runtime.threads import run_together
 from tillstock.sinks import layouts
 from tillstock.sinks.buckets import Clustering
-from tillstock.sinks.csv import export_report, read_csv_fact
+from tillstock.sinks.csv import export_sorted_files, read_csv_fact
 from tillstock.sinks.partitioned import Change, PartitionedTable, by_period
 from tillstock.sinks.summaries import TableSummary
 from tillstock.sources import DecodedSource, Source
@@ -91,7 +91,8 @@ class OutflowStore:
 
     def export(self, copy: DataFrame | None = None) -> None:
         """Replace the CSV export with the stored outflow, read from a ``copy`` if there is one."""
-        export_report(self.read() if copy is None else copy, self.export_folder, layouts.OUTFLOW)
+        stored = self.read() if copy is None else copy
+        export_sorted_files(stored, self.export_folder, layouts.OUTFLOW)
 
     def read_export(self) -> DataFrame:
         """The CSV export with the table's names and types; no rows if there is none."""
@@ -110,7 +111,7 @@ def refresh_outflow(
     began = time.monotonic()
     with _loaded(source, store, now, full, days) as (run, computed):
         if run.records_processed:
-            # Rows that replaced the table still lie by product, which makes them cheaper to sort.
+            # Rows that replaced the table lie in fewer files than it, so they are cheaper to read.
             export = store.export if run.mode == INCREMENTAL else lambda: store.export(computed)
             _, counts = run_together(store.spark, [export, store.summary.figures])
             run = replace(

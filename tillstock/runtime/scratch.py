@@ -7,7 +7,7 @@ else when the application ends.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from itertools import count
@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstock.runtime.files import locate
 
+# Options of the Parquet writer for large tables of repetitive text.
+COMPACT = {"compression": "zstd"}
+
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
@@ -64,22 +67,27 @@ def released_scratch(spark: SparkSession) -> Iterator[None]:
             _job_folder.reset(outer)
 
 
-def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialise(
+    rows: DataFrame, folder: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``rows`` once, into a scratch folder, and return the stored copy."""
     spark = rows.sparkSession
     if folder is None and (job_folder := _job_folder.get()):
         folder = f"{job_folder}/{uuid.uuid4().hex}"
     path = f"{folder or scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialise_measured(
-    rows: DataFrame, *measures: Column, folder: str | None = None
+    rows: DataFrame,
+    *measures: Column,
+    folder: str | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> tuple[DataFrame, dict]:
     """:func:`materialise`, taking named aggregates of the rows in the same pass."""
     observation = Observation()
-    return materialise(rows.observe(observation, *measures), folder), observation.get
+    return materialise(rows.observe(observation, *measures), folder, options), observation.get
 
 
 def iterate(

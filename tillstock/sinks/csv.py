@@ -6,6 +6,7 @@ file to the next in order of file name. Null is an empty cell and empty text is
 
 import uuid
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tillstock.functions.dates import parse_day
 from tillstock.functions.text import guard_text, unguard_text
 from tillstock.runtime import files
 from tillstock.runtime.literals import no_rows
+from tillstock.runtime.slices import key_ranges, side_by_side
 from tillstock.sinks.commits import Output
 from tillstock.sinks.csv_records import read_records
 from tillstock.sinks.layouts import Layout, apply_layout, order_report
@@ -97,6 +99,17 @@ def export_report(rows: DataFrame, path: str, layout: Layout) -> None:
     write_csv(shown, path, layout.decimals, layout.bom)
 
 
+def export_sorted_files(stored: DataFrame, path: str, layout: Layout) -> None:
+    """:func:`export_report` without a shuffle, for Parquet that lies in long runs of rising keys.
+
+    The layout must sort upward. Rows that lie otherwise give the same export, but more slowly.
+    """
+    if ranges := key_ranges(stored, layout.order_by):
+        stored = side_by_side(ranges).sortWithinPartitions(*map(F.asc_nulls_last, layout.order_by))
+        layout = replace(layout, order_by=())
+    export_report(stored, path, layout)
+
+
 def read_csv_fact(spark: SparkSession, path: str, layout: Layout, schema: str) -> DataFrame:
     """Undo :func:`export_report`, for those columns of ``schema`` that the export has.
 
