@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.runtime import files
+from tillstock.runtime.slices import SORTED_FILES, side_by_side, slice_rows
 
 # The column in which files for lookups repeat their bucket's number, counted across partitions.
 BUCKET = "_bucket"
 
 _SMALLEST_BUCKET_BYTES = 2 << 20
 
+# A partition that more tasks than this would each have to read is shuffled instead.
+_MOST_READERS = 8
+
 # A reader picks row groups and then pages by their minimum and maximum, so both are small and their
 # indexes lean. A dictionary would have to be read whole for any one page.
 _FINE_PAGES = {
@@ -61,7 +65,7 @@ class Clustering:
     @property
     def file_options(self) -> dict[str, str]:
         """The options of the Parquet writer."""
-        return _FINE_PAGES if self.for_lookups else {}
+        return _FINE_PAGES if self.for_lookups else SORTED_FILES
 
     def buckets_for(self, partition_bytes: float, cores: int) -> int:
         """A power of two that keeps buckets in bounds and, short of tiny files, the cores busy."""
@@ -72,6 +76,22 @@ class Clustering:
         """Bring the rows of each bucket together."""
         return gathered_by(self._numbered(placed, partition, n_buckets), BUCKET).drop(BUCKET)
 
+    def gather_stored(self, placed: DataFrame, partition: str, n_buckets: int) -> DataFrame | None:
+        """:meth:`gather` without a shuffle, from files sorted by ``partition``, which is dropped.
+
+        Each task reads one partition and keeps some of its buckets. None where that does not pay.
+        """
+        counts = dict(placed.groupBy(partition).count().collect())
+        size = slice_rows(placed, sum(counts.values()), fewest_tasks=len(counts))
+        if not size or max(counts.values()) > _MOST_READERS * size:
+            return None
+        bucket, pieces = F.pmod(F.hash(*self.columns), F.lit(n_buckets)), []
+        for number, n_rows in counts.items():
+            rows = placed.where(F.col(partition) == number)
+            readers = min(math.ceil(n_rows / size), n_buckets)
+            pieces += [rows.where(bucket % readers == nth).coalesce(1) for nth in range(readers)]
+        return side_by_side(pieces).drop(partition)
+
     def write(self, placed: DataFrame, folder: str, partition: str, n_buckets: int) -> None:
         """Overwrite ``folder``. Each task makes one file for each bucket that it has rows of."""
         rows = self._numbered(placed, partition, n_buckets) if self.for_lookups else placed

@@ -13,7 +13,8 @@ from tillstock.operators.joins import join_on, stack
 from tillstock.operators.merge import without_keys
 from tillstock.runtime import files
 from tillstock.runtime.literals import no_rows, schema_of
-from tillstock.runtime.scratch import materialise_measured, passing_folder
+from tillstock.runtime.scratch import materialise, materialise_measured, passing_folder
+from tillstock.runtime.slices import BOUNDED_FILES, SORTED_FILES, file_by_file, slice_rows
 from tillstock.sinks.buckets import BUCKET, Clustering, gathered_by
 from tillstock.sinks.commits import Output
 from tillstock.sinks.skipping import Search
@@ -59,7 +60,10 @@ def by_bucket(column: str, buckets: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class Change:
-    """Stored rows on their way into a table, with what was measured while storing them."""
+    """Stored rows on their way into a table, with what was measured while storing them.
+
+    If their files are sorted by partition and key, ``placed`` has them with the partition column.
+    """
 
     rows: DataFrame
     n_bytes: int
@@ -67,6 +71,7 @@ class Change:
     partitions: Collection[int]
     has_null_keys: bool
     figures: Mapping[str, object]
+    placed: DataFrame | None = None
 
 
 @dataclass
@@ -165,22 +170,34 @@ class PartitionedTable:
 
     @contextmanager
     def staged(self, rows: DataFrame, *figures: Column) -> Iterator[Change]:
-        """``rows`` computed once, as a :class:`Change` that lasts for the ``with`` block."""
+        """``rows`` computed once, as a :class:`Change` that lasts for the ``with`` block.
+
+        Many rows for a clustered table are also sorted, and then reach their buckets unshuffled.
+        """
         census = {
             "row_count": "count(*)",
             "partitions": f"collect_set({self.partitioning.sql})",
             "has_null_keys": f"bool_or({self._has_null_key}) is true",
         }
         measures = [F.expr(sql).alias(name) for name, sql in census.items()]
+        sorts = self.clustering and not self.clustering.for_lookups
         with passing_folder(self.spark, "change") as folder:
-            stored, found = materialise_measured(rows, *measures, *figures, folder=folder)
+            stored, found = materialise_measured(
+                rows, *measures, *figures, folder=folder, options=BOUNDED_FILES if sorts else None
+            )
             counted = {name: found.pop(name) for name in census}
-            yield Change(stored, files.total_bytes(self.spark, folder), **counted, figures=found)
+            n_bytes, placed = files.total_bytes(self.spark, folder), None
+            if sorts and slice_rows(stored, counted["row_count"]):
+                order = [self.partitioning.name, *self.clustering.columns]
+                pieces = self.partitioning.place(file_by_file(stored)).sortWithinPartitions(*order)
+                placed = materialise(pieces, f"{folder}/sorted", SORTED_FILES)
+                stored = placed.drop(self.partitioning.name)
+            yield Change(stored, n_bytes, **counted, figures=found, placed=placed)
 
     def replace_all(self, change: Change) -> None:
         """Make a change the whole table, unless it has no rows."""
         if change.row_count:
-            self._commit(self._listing(), change.rows, self._fitting_buckets(change, {}))
+            self._commit_change(self._listing(), change)
 
     def replace_keys(self, change: Change, keys: Sequence[str], rows: DataFrame) -> None:
         """Make ``rows`` all that is stored under the keys found in ``change``."""
@@ -192,8 +209,10 @@ class PartitionedTable:
         if n_buckets := self._usable_buckets(change, touched, keys):
             with self._read_buckets(listing, touched, n_buckets) as stored:
                 kept = self._join_in_buckets(stored, change, n_buckets, "left_anti")
-                merged = stack(kept, rows.repartition(n_buckets, *self.clustering.columns))
-                self._commit(touched, merged, n_buckets, in_buckets=True)
+                new = self._in_buckets(change, n_buckets) if rows is change.rows else None
+                if new is None:
+                    new = rows.repartition(n_buckets, *self.clustering.columns)
+                self._commit(touched, stack(kept, new), n_buckets, in_buckets=True)
         elif change.partitions:
             if touched:
                 rows = stack(without_keys(self._scan(listing, touched), change.rows, keys), rows)
@@ -332,6 +351,20 @@ class PartitionedTable:
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return gathered_by(self.partitioning.place(rows), self.partitioning.name)
 
+    def _commit_change(self, replaced: Collection[int], change: Change) -> None:
+        """:meth:`_commit` for partitions that are to hold the rows of ``change`` alone."""
+        n_buckets = self._fitting_buckets(change, {})
+        if (gathered := self._in_buckets(change, n_buckets)) is None:
+            self._commit(replaced, change.rows, n_buckets)
+        else:
+            self._commit(replaced, gathered, n_buckets, in_buckets=True)
+
+    def _in_buckets(self, change: Change, n_buckets: int | None) -> DataFrame | None:
+        """The rows of a change with each bucket in one task, if that takes no shuffle."""
+        if change.placed is None:
+            return None
+        return self.clustering.gather_stored(change.placed, self.partitioning.name, n_buckets)
+
     def _commit(
         self,
         replaced: Collection[int],
