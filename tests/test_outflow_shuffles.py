@@ -34,3 +34,9 @@ def test_movements_travel_once_in_key_order_and_a_popular_variant_is_split(spark
         assert "Exchange" not in after and "Sort [" in before and "Aggregate" not in before
         assert totals.select(F.spark_partition_id()).distinct().count() == 8
     assert tuple(totals.agg(F.count("*"), F.sum("quantity")).first()) == (1000, 19_998)
+
+
+def test_the_postings_that_can_be_cancelled_are_stored_compactly(spark):
+    movements = outflow.outflow_movements(withdrawals(spark))
+    compact = [name for name in movements.inputFiles() if name.endswith(".zstd.parquet")]
+    assert compact and spark.read.parquet(*compact).count() == 20_002

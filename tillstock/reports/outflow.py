@@ -18,7 +18,7 @@ from tillstock.functions.numbers import (
 from tillstock.operators.joins import join_on
 from tillstock.reports.catalogue import enrich_with_product, price_or_zero
 from tillstock.reports.ledger import postings
-from tillstock.runtime.scratch import materialise
+from tillstock.runtime.scratch import COMPACT, materialise
 from tillstock.vocabulary import RETURN, SALE
 
 OUTFLOW_KEY = ("variant", "day", "user_name", "kind")
@@ -97,7 +97,7 @@ def outflow_movements(ledger: DataFrame, columns: Sequence[str] = MOVEMENT_COLUM
     that while they are few the join shuffles nothing.
     """
     rows = postings(ledger).selectExpr(*dict.fromkeys([*columns, *RULE_COLUMNS]))
-    concerned = materialise(rows.where(CONCERNS_CANCELLATION))
+    concerned = materialise(rows.where(CONCERNS_CANCELLATION), options=COMPACT)
     cancelled = materialise(cancelled_numbers(concerned))
     standing = exclude_cancelled(voidable_movements(concerned), cancelled)
     return till_sales(rows).unionByName(standing)
