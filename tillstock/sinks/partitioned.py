@@ -213,6 +213,8 @@ class PartitionedTable:
                 if new is None:
                     new = rows.repartition(n_buckets, *self.clustering.columns)
                 self._commit(touched, stack(kept, new), n_buckets, in_buckets=True)
+        elif change.partitions and not touched and rows is change.rows:
+            self._commit_change((), change)
         elif change.partitions:
             if touched:
                 rows = stack(without_keys(self._scan(listing, touched), change.rows, keys), rows)
