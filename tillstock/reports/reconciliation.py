@@ -9,6 +9,7 @@ from tillstock.operators.joins import stack
 from tillstock.reports.catalogue import enrich_with_product, first_registered, named_products
 from tillstock.reports.outflow import IS_RETURN, IS_SALE, OUTFLOW_KEY
 from tillstock.reports.sales import classify_orders
+from tillstock.runtime.slices import key_ranges, side_by_side, sorted_copy
 
 # Differences up to this size, in units or in money, count as agreement.
 TOLERANCE = "0.01"
@@ -94,6 +95,7 @@ def incremental_drift(stored: DataFrame, full: DataFrame) -> DataFrame:
     """Keys whose quantity in an incrementally kept outflow is not that of a full load.
 
     ``stale`` keys are only stored, ``missed`` ones only in the full load, the rest ``changed``.
+    Both sides are stored sorted and compared range by range, which spares them a shuffle.
     """
     both = stack(
         stored.selectExpr(*OUTFLOW_KEY, "quantity as stored"),
@@ -103,9 +105,15 @@ def incremental_drift(stored: DataFrame, full: DataFrame) -> DataFrame:
         case when full_quantity is null then 'stale'
              when stored_quantity is null then 'missed'
              when stored_quantity <> full_quantity then 'changed' end"""
-    return (
-        both.groupBy(*OUTFLOW_KEY)
-        .agg(F.expr("max(stored) as stored_quantity"), F.expr("max(loaded) as full_quantity"))
-        .withColumn("drift", F.expr(drift))
-        .where("drift is not null")
-    )
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*OUTFLOW_KEY)
+            .agg(F.expr("max(stored) as stored_quantity"), F.expr("max(loaded) as full_quantity"))
+            .withColumn("drift", F.expr(drift))
+            .where("drift is not null")
+        )
+
+    both = sorted_copy(both, OUTFLOW_KEY)
+    ranges = key_ranges(both, OUTFLOW_KEY)
+    return side_by_side(list(map(compared, ranges))) if ranges else compared(both)
