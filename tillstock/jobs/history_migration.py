@@ -19,7 +19,7 @@ from tillstock.operators.merge import keep_last, without_keys
 from tillstock.reports.outflow import OUTFLOW_KEY, OUTFLOW_SCHEMA
 from tillstock.reports.sellers import clean_seller_sheet
 from tillstock.runtime.literals import no_rows
-from tillstock.runtime.scratch import materialise, released_scratch
+from tillstock.runtime.scratch import COMPACT, materialise, released_scratch
 from tillstock.runtime.threads import run_together
 from tillstock.sinks import layouts
 from tillstock.sinks.csv import PLACE, export_exists, read_cells, typed
@@ -93,7 +93,7 @@ def _outflow_history(spark: SparkSession, path: str) -> DataFrame:
     cells = _cells(spark, path, layouts.OUTFLOW, OUTFLOW_KEY)
     if "size" in cells.columns:
         cells = cells.replace(_MISSING_SIZES, None, "size")
-    return materialise(typed(cells, layouts.OUTFLOW, OUTFLOW_SCHEMA).drop(*PLACE))
+    return materialise(typed(cells, layouts.OUTFLOW, OUTFLOW_SCHEMA).drop(*PLACE), options=COMPACT)
 
 
 def _cells(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstock.operators.running import running_rank, with_running
-from tillstock.runtime.scratch import materialise, materialise_measured
+from tillstock.runtime.scratch import COMPACT, materialise, materialise_measured
 
 # A record of more lines than this is taken for the work of a stray quote.
 MOST_LINES = 100_000
@@ -39,6 +39,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
             """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 as is_odd""",
         ),
         F.expr("bool_or(is_odd) as any_odd"),
+        options=COMPACT,
     )
     so_far = Window.partitionBy("file").orderBy("split")
     splits = (
