@@ -14,9 +14,11 @@ from tillstock.operators import decoding, filters
 from tillstock.operators.joins import stack
 from tillstock.operators.profile import column_profile
 from tillstock.plans.erp import YEAR_END, Erp, output_folder
+from tillstock.runtime.scratch import released_scratch
+from tillstock.runtime.slices import sorted_copy
 from tillstock.runtime.threads import run_together
 from tillstock.sinks import layouts
-from tillstock.sinks.csv import export_report
+from tillstock.sinks.csv import export_sorted_files
 from tillstock.sinks.serving import publish_export
 from tillstock.sources import inventory, scans, schemas
 from tillstock.vocabulary import RETURN_STATUS, SALE_STATUSES
@@ -138,7 +140,9 @@ def serving_table_profile(spark: SparkSession, data_dir: str, dest: str | None =
     spark.sql(f"create database {database} location {{home}}", home=f"{folder}/{database}")
 
     def serve(table: str, report: DataFrame, layout: layouts.Layout) -> DataFrame:
-        export_report(report, f"{folder}/exports/{table}", layout)
+        with released_scratch(spark):
+            in_order = sorted_copy(report, layout.order_by)
+            export_sorted_files(in_order, f"{folder}/exports/{table}", layout)
         served = publish_export(spark, f"{folder}/exports/{table}", f"{database}.{table}")
         return column_profile(served).selectExpr(f"'{table}' as table_name", "*")
 
