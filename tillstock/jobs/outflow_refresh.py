@@ -27,6 +27,7 @@ from tillstock.reports.outflow import (
 )
 from tillstock.runtime.literals import no_rows
 from tillstock.runtime.scratch import released_scratch
+from tillstock.runtime.slices import is_large
 from tillstock.runtime.threads import run_together
 from tillstock.sinks import layouts
 from tillstock.sinks.buckets import Clustering
@@ -161,7 +162,8 @@ def _loaded(
     ledger = scan_table(source, LEDGER, cutoff=mark and mark - OVERLAP, days=days, today=now)
     with released_scratch(source.spark):
         dimension = read_dimension(catalogue)
-        with table.staged(outflow_by_variant(ledger, dimension), *money_figures()) as change:
+        report = outflow_by_variant(ledger, dimension)
+        with table.staged(report, *money_figures(), is_bounded=is_large(ledger)) as change:
             figures = _store(change, dimension, table, mode) if change.row_count else {}
             run = Run(now, mode, change.row_count, None, time.monotonic() - began, figures)
             yield run, change.rows

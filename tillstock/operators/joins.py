@@ -1,11 +1,18 @@
 """The join used wherever a key may be null or hot."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstock.runtime.scratch import COMPACT, materialise
+from tillstock.runtime.slices import each_file, side_by_side
+
+_FILE = "wanted_by_file"
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on equal keys, in which null matches null.
@@ -22,6 +29,27 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def join_by_file(stored: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`join_on` of a whole Parquet table, in one task for each of its files.
+
+    The table's rows stay where they are, however large ``lookup`` is. Only each file's distinct
+    keys are shuffled, and the rows that they find are stored apart for that file's task.
+    """
+    pieces = each_file(stored)
+    wanted = [it.select(*keys, F.lit(nth).alias(_FILE)).distinct() for nth, it in enumerate(pieces)]
+    found = join_on(side_by_side(wanted), lookup, keys, "inner")
+    dealt = materialise(found.repartition(_FILE), options=COMPACT, partition_by=_FILE)
+    paths = defaultdict(list)
+    for uri in dealt.inputFiles():
+        paths[uri.split("/")[-2]].append(unquote(uri))
+    reader, joined = stored.sparkSession.read.schema(found.drop(_FILE).schema), []
+    for nth, piece in enumerate(pieces):
+        share = reader.parquet(*paths[f"{_FILE}={nth}"]).coalesce(1)
+        # Two single partitions join without a shuffle. The hint keeps the shares off the driver.
+        joined.append(join_on(piece, share.hint("shuffle_hash"), keys, "left"))
+    return side_by_side(joined)
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables under the union of their columns, with nulls where one is absent.
 

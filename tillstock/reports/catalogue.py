@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstock.functions.numbers import PRICE, ratio, round_double
 from tillstock.functions.text import code_text
-from tillstock.operators.joins import join_on
+from tillstock.operators.joins import join_by_file, join_on
+from tillstock.runtime.slices import file_by_file
 from tillstock.sources import Source
 from tillstock.sources.schemas import CATALOGUE
 from tillstock.vocabulary import BATCH_PREFIX, CARRIED_STOCK, PURCHASED
@@ -70,6 +71,13 @@ def enrich_with_product(fact: DataFrame, dimension: DataFrame | None) -> DataFra
     return join_on(fact, dimension.where("product is not null"), ["product"], "left")
 
 
+def enrich_by_file(stored: DataFrame, dimension: DataFrame | None) -> DataFrame:
+    """:func:`enrich_with_product` for a whole Parquet table, unshuffled and in a task per file."""
+    if dimension is None:
+        return file_by_file(stored)
+    return join_by_file(stored, dimension.where("product is not null"), ["product"])
+
+
 def first_registered(products: DataFrame, *columns: str) -> DataFrame:
     """One row per non-null ``product``, with the values of its row with the lowest ``code``."""
     return (

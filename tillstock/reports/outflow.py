@@ -16,9 +16,10 @@ from tillstock.functions.numbers import (
     to_cents,
 )
 from tillstock.operators.joins import join_on
-from tillstock.reports.catalogue import enrich_with_product, price_or_zero
+from tillstock.reports.catalogue import enrich_by_file, enrich_with_product, price_or_zero
 from tillstock.reports.ledger import postings
 from tillstock.runtime.scratch import COMPACT, materialise
+from tillstock.runtime.slices import is_large, summarise_ranges
 from tillstock.vocabulary import RETURN, SALE
 
 OUTFLOW_KEY = ("variant", "day", "user_name", "kind")
@@ -34,6 +35,7 @@ OUTFLOW_COLUMNS = [field.split()[0] for field in OUTFLOW_SCHEMA.split(", ")]
 IS_SALE = f"kind = '{SALE}'"
 IS_RETURN = f"kind = '{RETURN}'"
 SELLS_GOODS = f"{IS_SALE} and quantity > 0"
+HAS_KEY = "day is not null and user_name is not null"
 
 # The headline figures that count a column's values, and those that add up some SQL as a type.
 DISTINCT_FIGURES = {"variants": "variant", "days": "day", "users": "user_name"}
@@ -125,12 +127,14 @@ def outflow_totals(movements: DataFrame) -> DataFrame:
     sorted and in ranges of the key instead: a variant's repeated texts then lie together and
     compress well, here and in later shuffles, and a popular variant still spans many tasks.
     """
+    in_order = movements.where(HAS_KEY).sortWithinPartitions(*OUTFLOW_KEY)
+    return _summed(in_order.repartitionByRange(*OUTFLOW_KEY))
+
+
+def _summed(movements: DataFrame) -> DataFrame:
     attributes = [column for column in FIRST_VALUES if column in movements.columns]
     return (
-        movements.where("day is not null and user_name is not null")
-        .sortWithinPartitions(*OUTFLOW_KEY)
-        .repartitionByRange(*OUTFLOW_KEY)
-        .groupBy(*OUTFLOW_KEY)
+        movements.groupBy(*OUTFLOW_KEY)
         .agg(total("quantity", QUANTITY), *map(first_known, attributes))
         .withColumnRenamed("time_of_day", "first_time")
     )
@@ -156,16 +160,27 @@ def add_profitability(outflow: DataFrame) -> DataFrame:
 
 def value_outflow(movements: DataFrame, dimension: DataFrame | None) -> DataFrame:
     """Movements summed per key, then priced from the catalogue, in report layout."""
-    valued = add_profitability(enrich_with_product(outflow_totals(movements), dimension))
+    return _valued(enrich_with_product(outflow_totals(movements), dimension))
+
+
+def _valued(enriched: DataFrame) -> DataFrame:
+    valued = add_profitability(enriched)
     return valued.selectExpr(*[column for column in OUTFLOW_COLUMNS if column in valued.columns])
 
 
 def outflow_by_variant(
     ledger: DataFrame, dimension: DataFrame | None = None, attributes: Sequence[str] = FIRST_VALUES
 ) -> DataFrame:
-    """The outflow report, with the ledger's ``attributes`` and those that the dimension has."""
-    columns = ["seq", "variant", "day", "user_name", *attributes]
-    return value_outflow(outflow_movements(ledger, columns), dimension)
+    """The outflow report, with the ledger's ``attributes`` and those that the dimension has.
+
+    The movements of a large ledger are summed from sorted files and priced where the sums lie, so
+    neither is shuffled. That report comes in tasks of bounded size.
+    """
+    movements = outflow_movements(ledger, ["seq", "variant", "day", "user_name", *attributes])
+    if not is_large(ledger):
+        return value_outflow(movements, dimension)
+    totals = summarise_ranges(movements.where(HAS_KEY), OUTFLOW_KEY, _summed)
+    return _valued(enrich_by_file(totals, dimension))
 
 
 def count_keys(outflow: DataFrame, dimension: DataFrame | None) -> int:

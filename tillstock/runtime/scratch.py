@@ -68,14 +68,17 @@ def released_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def materialise(
-    rows: DataFrame, folder: str | None = None, options: Mapping[str, str] | None = None
+    rows: DataFrame,
+    folder: str | None = None,
+    options: Mapping[str, str] | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Compute ``rows`` once, into a scratch folder, and return the stored copy."""
     spark = rows.sparkSession
     if folder is None and (job_folder := _job_folder.get()):
         folder = f"{job_folder}/{uuid.uuid4().hex}"
     path = f"{folder or scratch_folder(spark, 'table')}/rows"
-    rows.write.options(**options or {}).parquet(path)
+    rows.write.options(**options or {}).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

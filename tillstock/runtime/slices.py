@@ -6,13 +6,18 @@ own range from where it lies.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.runtime.scratch import COMPACT, materialise
+from tillstock.runtime import files
+from tillstock.runtime.scratch import COMPACT, materialise, passing_folder
+
+# Up to this many stored bytes, a shuffle costs less than the extra steps that avoid it.
+LARGE_BYTES = 32 << 20
 
 # What one task sorts. Splits are sized in stored bytes, which say little about that.
 ROWS_PER_TASK = 1_000_000
@@ -26,6 +31,28 @@ BOUNDED_FILES = {**COMPACT, "maxRecordsPerFile": str(ROWS_PER_TASK)}
 SORTED_FILES = {**COMPACT, "parquet.page.row.count.limit": "4096"}
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether the files that ``rows`` come from hold more than :data:`LARGE_BYTES`."""
+    sizes = (files.total_bytes(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    return any(so_far > LARGE_BYTES for so_far in accumulate(sizes))
+
+
+def summarise_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    folder: str | None = None,
+) -> DataFrame:
+    """Store what ``summarise`` makes of each range of ``keys``. Equal keys share a range.
+
+    Where :func:`key_ranges` gives none, ``summarise`` gets all rows at once and shuffles them.
+    """
+    with passing_folder(rows.sparkSession, "sorted") as own_folder:
+        stored = materialise(rows.sortWithinPartitions(*keys), own_folder, SORTED_FILES)
+        summaries = [summarise(piece) for piece in key_ranges(stored, keys) or [stored]]
+        return materialise(side_by_side(summaries), folder, BOUNDED_FILES)
+
+
 def sorted_copy(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Compute ``rows`` once, into scratch files that are each sorted."""
     pieces = file_by_file(materialise(rows, options=BOUNDED_FILES))
@@ -34,9 +61,13 @@ def sorted_copy(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def file_by_file(stored: DataFrame) -> DataFrame:
     """A whole Parquet table with one partition for each of its files."""
+    return side_by_side(each_file(stored))
+
+
+def each_file(stored: DataFrame) -> list[DataFrame]:
+    """The files of a whole Parquet table, as tables of one partition. Without any, the table."""
     reader = stored.sparkSession.read.schema(stored.schema)
-    pieces = [reader.parquet(unquote(uri)).coalesce(1) for uri in stored.inputFiles()]
-    return side_by_side(pieces or [stored])
+    return [reader.parquet(unquote(uri)).coalesce(1) for uri in stored.inputFiles()] or [stored]
 
 
 def slice_rows(stored: DataFrame, n_rows: int, fewest_tasks: int = 1) -> int | None:
@@ -67,9 +98,9 @@ def key_ranges(stored: DataFrame, keys: Sequence[str]) -> list[DataFrame] | None
 def side_by_side(pieces: Sequence[DataFrame]) -> DataFrame:
     """The partitions of like tables in turn, each still a task of its own."""
     # Spark fuses a union of single partitions into one, unless some input is partitioned otherwise.
-    nothing = pieces[0].sparkSession.range(2, numPartitions=2).where("id < 0")
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in pieces[0].schema]
-    return _union([*pieces, nothing.select(columns)])
+    # A scan of no files is, and unlike constants it stays in the plan under a later filter.
+    nothing = pieces[0].sparkSession.read.schema(pieces[0].schema).parquet()
+    return _union([*pieces, nothing])
 
 
 def _union(pieces: Sequence[DataFrame]) -> DataFrame:

@@ -169,10 +169,13 @@ class PartitionedTable:
         return change.row_count
 
     @contextmanager
-    def staged(self, rows: DataFrame, *figures: Column) -> Iterator[Change]:
+    def staged(
+        self, rows: DataFrame, *figures: Column, is_bounded: bool = False
+    ) -> Iterator[Change]:
         """``rows`` computed once, as a :class:`Change` that lasts for the ``with`` block.
 
         Many rows for a clustered table are also sorted, and then reach their buckets unshuffled.
+        That takes a second copy, unless each task of ``rows`` ``is_bounded`` and can sort its own.
         """
         census = {
             "row_count": "count(*)",
@@ -181,16 +184,21 @@ class PartitionedTable:
         }
         measures = [F.expr(sql).alias(name) for name, sql in census.items()]
         sorts = self.clustering and not self.clustering.for_lookups
+        options = BOUNDED_FILES if sorts else None
+        if sorts and is_bounded:
+            rows, options = self._sorted(rows), SORTED_FILES
         with passing_folder(self.spark, "change") as folder:
             stored, found = materialise_measured(
-                rows, *measures, *figures, folder=folder, options=BOUNDED_FILES if sorts else None
+                rows, *measures, *figures, folder=folder, options=options
             )
             counted = {name: found.pop(name) for name in census}
             n_bytes, placed = files.total_bytes(self.spark, folder), None
-            if sorts and slice_rows(stored, counted["row_count"]):
-                order = [self.partitioning.name, *self.clustering.columns]
-                pieces = self.partitioning.place(file_by_file(stored)).sortWithinPartitions(*order)
+            if sorts and is_bounded:
+                placed = stored
+            elif sorts and slice_rows(stored, counted["row_count"]):
+                pieces = self._sorted(file_by_file(stored))
                 placed = materialise(pieces, f"{folder}/sorted", SORTED_FILES)
+            if placed is not None:
                 stored = placed.drop(self.partitioning.name)
             yield Change(stored, n_bytes, **counted, figures=found, placed=placed)
 
@@ -350,6 +358,10 @@ class PartitionedTable:
         apart = join_on(stored.where(has_null), arriving.where(has_null).distinct(), keys, how)
         return apart.unionByName(stored.where(~has_null).join(dealt, keys, how))
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        order = [self.partitioning.name, *self.clustering.columns]
+        return self.partitioning.place(rows).sortWithinPartitions(*order)
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return gathered_by(self.partitioning.place(rows), self.partitioning.name)
 
