@@ -19,7 +19,7 @@ from tillstock.operators.joins import join_on
 from tillstock.reports.catalogue import enrich_by_file, enrich_with_product, price_or_zero
 from tillstock.reports.ledger import postings
 from tillstock.runtime.scratch import COMPACT, materialise
-from tillstock.runtime.slices import is_large, summarise_ranges
+from tillstock.runtime.slices import in_shares, is_large, summarise_ranges
 from tillstock.vocabulary import RETURN, SALE
 
 OUTFLOW_KEY = ("variant", "day", "user_name", "kind")
@@ -179,7 +179,8 @@ def outflow_by_variant(
     movements = outflow_movements(ledger, ["seq", "variant", "day", "user_name", *attributes])
     if not is_large(ledger):
         return value_outflow(movements, dimension)
-    totals = summarise_ranges(movements.where(HAS_KEY), OUTFLOW_KEY, _summed)
+    keyed = in_shares(movements.where(HAS_KEY), "variant", ledger)
+    totals = summarise_ranges(keyed, OUTFLOW_KEY, _summed)
     return _valued(enrich_by_file(totals, dimension))
 
 

@@ -12,7 +12,7 @@ from tillstock.operators.joins import join_on
 from tillstock.reports.catalogue import enrich_with_product, price_or_zero
 from tillstock.reports.ledger import postings
 from tillstock.runtime.scratch import materialise
-from tillstock.runtime.slices import is_large, summarise_ranges
+from tillstock.runtime.slices import in_shares, is_large, summarise_ranges
 from tillstock.vocabulary import PLACEHOLDER
 
 STOCK_COLUMNS = (
@@ -101,7 +101,8 @@ def stored_parts(
     """
     if not is_large(ledger):
         return materialise(stock_parts(ledger, attributes), folder)
-    rows, summed = _narrow_postings(ledger, attributes), partial(_summed, attributes=attributes)
+    rows = _narrow_postings(in_shares(ledger, "codigo_produto", ledger), attributes)
+    summed = partial(_summed, attributes=attributes)
     return summarise_ranges(rows, ("variant", "seq"), summed, folder)
 
 

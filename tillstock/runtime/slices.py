@@ -37,6 +37,20 @@ def is_large(rows: DataFrame) -> bool:
     return any(so_far > LARGE_BYTES for so_far in accumulate(sizes))
 
 
+def in_shares(rows: DataFrame, column: str, scanned: DataFrame) -> DataFrame:
+    """``rows`` in tasks of about :data:`ROWS_PER_TASK`, given the ``scanned`` table they come from.
+
+    A split that holds more is read by several tasks, each of which keeps a share of the values of
+    ``column``. Equal values stay together, so that they still compress once they are sorted.
+    """
+    splits = scanned.groupBy(F.spark_partition_id()).count()
+    n_shares = math.ceil((splits.agg(F.max("count")).first()[0] or 0) / ROWS_PER_TASK)
+    if n_shares <= 1:
+        return rows
+    share = F.pmod(F.xxhash64(column), F.lit(n_shares))
+    return side_by_side([rows.where(share == nth) for nth in range(n_shares)])
+
+
 def summarise_ranges(
     rows: DataFrame,
     keys: Sequence[str],
@@ -45,7 +59,8 @@ def summarise_ranges(
 ) -> DataFrame:
     """Store what ``summarise`` makes of each range of ``keys``. Equal keys share a range.
 
-    Where :func:`key_ranges` gives none, ``summarise`` gets all rows at once and shuffles them.
+    Each task of ``rows`` sorts its own; see :func:`in_shares`. Where :func:`key_ranges` gives no
+    ranges, ``summarise`` gets all rows at once and shuffles them.
     """
     with passing_folder(rows.sparkSession, "sorted") as own_folder:
         stored = materialise(rows.sortWithinPartitions(*keys), own_folder, SORTED_FILES)
