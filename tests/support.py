@@ -139,6 +139,23 @@ def bytes_read_by(spark: SparkSession, action) -> int:
             spark.conf.unset(key)
 
 
+def rows_read_by(spark: SparkSession, action) -> int:
+    """How many rows the tasks of an action read from files, scratch files included."""
+    context = spark.sparkContext._jsc.sc()
+    store = context.statusStore()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = store.jobsList(None)
+        return max(map(int, jobs.head().stageIds().mkString(" ").split())) + 1
+
+    spark.range(1).collect()
+    first = next_stage()
+    action()
+    spark.range(1).collect()
+    return sum(store.lastStageAttempt(it).inputRecords() for it in range(first, next_stage() - 1))
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as it was finally run."""
     frame.collect()

Stop rereading each batch of the outflow stream

Symptom: stream_outflow read over 20 rows for each ledger row, and shuffled its movements several times.
Evidence: Every rule scanned the whole copy of a batch, each lookup made two passes over its keys, and a batch's movements were stored only to be fetched back through a join and a window.
Fix: Keep the batch in files by reason, look up earlier movements before recording it, and tell from a lookup's first rows whether its keys are few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2923 -> 2388 s, shuffle 13.87 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 13.86 -> 8.41 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 12798 -> 10482 s, shuffle 85.70 -> 53.91 GB, spill 0.98 -> 1.65 GB, read 88.88 -> 51.95 GB, longest task 64 -> 57 s, peak JVM execution memory of a task 1443 -> 1376 MB; with hot keys, at 1 GB of input CPU 2872 -> 2340 s, shuffle 13.02 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 13.48 -> 8.17 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,7 +7,7 @@ else when the application ends.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from itertools import count
@@ -71,7 +71,7 @@ def materialise(
     rows: DataFrame,
     folder: str | None = None,
     options: Mapping[str, str] | None = None,
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] | None = None,
 ) -> DataFrame:
     """Compute ``rows`` once, into a scratch folder, and return the stored copy."""
     spark = rows.sparkSession

@@ -16,6 +16,9 @@ from tillstock.sinks.buckets import BUCKET
 # So many keys are named one by one in a scan's filter. More are described by their range.
 NAMED_KEYS = 256
 
+# So many of the wanted rows mostly tell whether their keys are few, without a pass over all.
+_FIRST_ROWS = 8 * NAMED_KEYS
+
 
 @dataclass(frozen=True)
 class Search:
@@ -35,7 +38,10 @@ class Search:
         leading, first = columns[:2], F.col(columns[0])
         hashed = f"hash({', '.join(columns)})"
         keys = wanted.selectExpr(f"{partition_sql} as _partition", hashed, *leading)
-        named = keys.distinct().take(NAMED_KEYS + 1)
+        first_rows = keys.take(_FIRST_ROWS)
+        named = set(first_rows)
+        if len(first_rows) == _FIRST_ROWS and len(named) <= NAMED_KEYS:
+            named = keys.distinct().take(NAMED_KEYS + 1)
         if len(named) <= NAMED_KEYS:
             condition = _is_among(leading, {key[2:] for key in named})
             return cls({key[0] for key in named}, condition, leading, named)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillstock.operators.joins import stack
+from tillstock.operators.joins import join_on, stack
 from tillstock.reports import outflow
 from tillstock.reports.ledger import postings
 from tillstock.reports.outflow import OUTFLOW_KEY
@@ -34,6 +34,8 @@ _INDEX_SCHEMA = (
 )
 # Most of a batch is of one day, so with the day first its groups lie together.
 _GROUP = ("day", "variant", "user_name", "kind")
+# The flags that tell till sales, voidable movements and cancellations apart.
+_REASONS = ("is_till_sale", "is_return", "is_cancellation")
 
 
 def stream_outflow(
@@ -74,6 +76,13 @@ def _movements(rows: DataFrame) -> DataFrame:
     ).dropna(subset=OUTFLOW_KEY)
 
 
+def _stored_by_reason(batch: DataFrame) -> DataFrame:
+    """A copy of a batch from which each rule reads only the postings that it applies to."""
+    # With a writer open for each combination, nothing is sorted. The session is the stream's own.
+    batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2 ** len(_REASONS) + 1)
+    return materialise(batch, partition_by=_REASONS)
+
+
 @dataclass(frozen=True)
 class _OutflowKeeper:
     movements: LayeredTable
@@ -84,33 +93,57 @@ class _OutflowKeeper:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with a batch. Applying it again changes nothing."""
         with released_scratch(batch.sparkSession):
-            touched = materialise(self._record(materialise(batch), batch_id))
-            affected = materialise(self.movements.look_up(touched))
-            voidable = affected.where("is_voidable")
-            cancelled = self.orders.look_up(voidable).where("cancelled_in is not null")
-            voids = materialise(cancelled.select("order_number"))
+            rows = _stored_by_reason(batch)
+            arriving, cancelled = _movements(rows), self._newly_cancelled(rows, batch_id)
+            touched, affected, voids = None, arriving, cancelled
+            # Lookups come before the batch is recorded, or they would fetch all its rows back.
+            if self.movements.exists():
+                touched = self._touched_groups(arriving, cancelled)
+                affected = stack(self._earlier_movements(touched, arriving), arriving)
+                voids = self._voiding_orders(affected.where("is_voidable"), cancelled)
+            self._record(arriving, cancelled, batch_id)
             standing = stack(
-                affected.where("not is_voidable"), outflow.exclude_cancelled(voidable, voids)
+                affected.where("not is_voidable"),
+                outflow.exclude_cancelled(affected.where("is_voidable"), voids),
             )
             self.table.apply(batch_id, outflow.value_outflow(standing, self.dimension), touched)
 
-    def _record(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's movements and cancellations, and give the keys that they touch."""
+    def _newly_cancelled(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The order numbers that this batch is the first to cancel."""
         cancelled = outflow.cancelled_numbers(rows)
-        earlier = self.orders.look_up(cancelled).where(f"cancelled_in < {batch_id}")
-        cancelled = outflow.exclude_cancelled(cancelled, earlier.select("order_number"))
-        cancelled = materialise(cancelled)
-        movements = _movements(rows)
+        earlier = self._cancellations_of(cancelled).where(f"cancelled_in < {batch_id}")
+        return materialise(outflow.exclude_cancelled(cancelled, earlier.select("order_number")))
+
+    def _touched_groups(self, arriving: DataFrame, cancelled: DataFrame) -> DataFrame:
+        """The keys of the groups that a batch adds to or voids a part of."""
+        voided = self.orders.look_up(cancelled).where("cancelled_in is null")
+        return materialise(stack(arriving, voided).select(*OUTFLOW_KEY).distinct())
+
+    def _earlier_movements(self, touched: DataFrame, arriving: DataFrame) -> DataFrame:
+        """The stored movements of some groups, without those that are arriving again."""
+        stored, keys = self.movements.look_up(touched), self.movements.keys
+        # Two columns of a large batch look small to the planner, which would broadcast them.
+        return materialise(join_on(stored, arriving.select(*keys).hint("merge"), keys, "left_anti"))
+
+    def _voiding_orders(self, voidable: DataFrame, cancelled: DataFrame) -> DataFrame:
+        """The numbers just ``cancelled``, and those of ``voidable`` that were cancelled before."""
+        both = stack(self._cancellations_of(voidable), cancelled)
+        return materialise(both.select("order_number"))
+
+    def _cancellations_of(self, orders: DataFrame) -> DataFrame:
+        # Only cancellations lack a kind. As part of the index's key, it is filtered in the scan.
+        return self.orders.look_up(orders).where("kind is null")
+
+    def _record(self, movements: DataFrame, cancelled: DataFrame, batch_id: int) -> None:
+        """Store a batch's movements and cancellations."""
         entries = stack(
             movements.where("is_voidable").select(*_INDEX_KEY).distinct(),
             cancelled.selectExpr("order_number", f"bigint({batch_id}) as cancelled_in"),
         )
         run_together(
-            rows.sparkSession,
+            movements.sparkSession,
             [
                 lambda: self.movements.apply(batch_id, movements),
                 lambda: self.orders.apply(batch_id, entries),
             ],
         )
-        voided = self.orders.look_up(cancelled).where("cancelled_in is null")
-        return stack(movements, voided).select(*OUTFLOW_KEY).distinct()
