@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,10 +91,10 @@ class OutflowStore:
         """The stored outflow; no rows before the first run that finds any."""
         return self.table.read() if self.table.exists() else no_rows(self.spark, OUTFLOW_SCHEMA)
 
-    def export(self, copy: DataFrame | None = None) -> None:
-        """Replace the CSV export with the stored outflow, read from a ``copy`` if there is one."""
+    def export(self, copy: DataFrame | None = None, n_rows: int | None = None) -> None:
+        """Replace the CSV export with the stored outflow, or with a ``copy`` of its ``n_rows``."""
         stored = self.read() if copy is None else copy
-        export_sorted_files(stored, self.export_folder, layouts.OUTFLOW)
+        export_sorted_files(stored, self.export_folder, layouts.OUTFLOW, n_rows)
 
     def read_export(self) -> DataFrame:
         """The CSV export with the table's names and types; no rows if there is none."""
@@ -113,7 +114,8 @@ def refresh_outflow(
     with _loaded(source, store, now, full, days) as (run, computed):
         if run.records_processed:
             # Rows that replaced the table lie in fewer files than it, so they are cheaper to read.
-            export = store.export if run.mode == INCREMENTAL else lambda: store.export(computed)
+            export_computed = partial(store.export, computed, run.records_processed)
+            export = store.export if run.mode == INCREMENTAL else export_computed
             _, counts = run_together(store.spark, [export, store.summary.figures])
             run = replace(
                 run,

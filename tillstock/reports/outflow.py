@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstock.functions.aggregates import first_known, total
@@ -19,7 +19,7 @@ from tillstock.operators.joins import join_on
 from tillstock.reports.catalogue import enrich_by_file, enrich_with_product, price_or_zero
 from tillstock.reports.ledger import postings
 from tillstock.runtime.scratch import COMPACT, materialise
-from tillstock.runtime.slices import in_shares, is_large, summarise_ranges
+from tillstock.runtime.slices import in_shares, is_large, observe_splits, summarise_ranges
 from tillstock.vocabulary import RETURN, SALE
 
 OUTFLOW_KEY = ("variant", "day", "user_name", "kind")
@@ -91,18 +91,24 @@ def exclude_cancelled(movements: DataFrame, cancelled: DataFrame) -> DataFrame:
     return join_on(movements, cancelled, ["order_number"], "left_anti")
 
 
-def outflow_movements(ledger: DataFrame, columns: Sequence[str] = MOVEMENT_COLUMNS) -> DataFrame:
+def outflow_movements(
+    ledger: DataFrame, columns: Sequence[str] = MOVEMENT_COLUMNS, splits: Observation | None = None
+) -> DataFrame:
     """Every effective sale and return: ``kind``, ``quantity`` and the given ``columns``.
 
     One pass stores the few postings that cancel or can be cancelled. Till sales, most of the
     ledger, come from a second pass and bypass the join. The cancelled numbers are stored too, so
-    that while they are few the join shuffles nothing.
+    that while they are few the join shuffles nothing. The first pass can measure the ``splits``.
     """
-    rows = postings(ledger).selectExpr(*dict.fromkeys([*columns, *RULE_COLUMNS]))
-    concerned = materialise(rows.where(CONCERNS_CANCELLATION), options=COMPACT)
+
+    def rows_of(scanned: DataFrame) -> DataFrame:
+        return postings(scanned).selectExpr(*dict.fromkeys([*columns, *RULE_COLUMNS]))
+
+    first_pass = rows_of(ledger if splits is None else observe_splits(ledger, splits))
+    concerned = materialise(first_pass.where(CONCERNS_CANCELLATION), options=COMPACT)
     cancelled = materialise(cancelled_numbers(concerned))
     standing = exclude_cancelled(voidable_movements(concerned), cancelled)
-    return till_sales(rows).unionByName(standing)
+    return till_sales(rows_of(ledger)).unionByName(standing)
 
 
 def cancelled_orders(ledger: DataFrame) -> DataFrame:
@@ -176,10 +182,12 @@ def outflow_by_variant(
     The movements of a large ledger are summed from sorted files and priced where the sums lie, so
     neither is shuffled. That report comes in tasks of bounded size.
     """
-    movements = outflow_movements(ledger, ["seq", "variant", "day", "user_name", *attributes])
+    columns = ["seq", "variant", "day", "user_name", *attributes]
     if not is_large(ledger):
-        return value_outflow(movements, dimension)
-    keyed = in_shares(movements.where(HAS_KEY), "variant", ledger)
+        return value_outflow(outflow_movements(ledger, columns), dimension)
+    splits = Observation()
+    movements = outflow_movements(ledger, columns, splits)
+    keyed = in_shares(movements.where(HAS_KEY), "variant", splits)
     totals = summarise_ranges(keyed, OUTFLOW_KEY, _summed)
     return _valued(enrich_by_file(totals, dimension))
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstock.runtime import files
@@ -37,14 +37,25 @@ def is_large(rows: DataFrame) -> bool:
     return any(so_far > LARGE_BYTES for so_far in accumulate(sizes))
 
 
-def in_shares(rows: DataFrame, column: str, scanned: DataFrame) -> DataFrame:
+def observe_splits(scanned: DataFrame, splits: Observation) -> DataFrame:
+    """``scanned`` for one pass that also tells ``splits`` what :func:`in_shares` needs to know."""
+    # Spark's ids leave each task 2^33 numbers, which its rows take in turn.
+    rows_so_far = F.monotonically_increasing_id() % 2**33 + 1
+    return scanned.observe(splits, F.max(rows_so_far).alias("most_rows"))
+
+
+def in_shares(rows: DataFrame, column: str, scanned: DataFrame | Observation) -> DataFrame:
     """``rows`` in tasks of about :data:`ROWS_PER_TASK`, given the ``scanned`` table they come from.
 
     A split that holds more is read by several tasks, each of which keeps a share of the values of
     ``column``. Equal values stay together, so that they still compress once they are sorted.
+    What :func:`observe_splits` has found can stand in for the table, which is then not counted.
     """
-    splits = scanned.groupBy(F.spark_partition_id()).count()
-    n_shares = math.ceil((splits.agg(F.max("count")).first()[0] or 0) / ROWS_PER_TASK)
+    if isinstance(scanned, Observation):
+        most_rows = scanned.get["most_rows"]
+    else:
+        most_rows = scanned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    n_shares = math.ceil((most_rows or 0) / ROWS_PER_TASK)
     if n_shares <= 1:
         return rows
     share = F.pmod(F.xxhash64(column), F.lit(n_shares))
@@ -97,13 +108,16 @@ def slice_rows(stored: DataFrame, n_rows: int, fewest_tasks: int = 1) -> int | N
     return size if pays else None
 
 
-def key_ranges(stored: DataFrame, keys: Sequence[str]) -> list[DataFrame] | None:
+def key_ranges(
+    stored: DataFrame, keys: Sequence[str], n_rows: int | None = None
+) -> list[DataFrame] | None:
     """Files sorted by ``keys`` as rising ranges of one partition each, with nulls last.
 
     A sample places the bounds, so it decides only how even the ranges are. Bounds are whole keys,
     and can divide a popular value of the first column. None where :func:`slice_rows` gives None.
+    The rows are counted unless ``n_rows`` is given.
     """
-    n_rows = stored.count()
+    n_rows = stored.count() if n_rows is None else n_rows
     if not (size := slice_rows(stored, n_rows)):
         return None
     n_ranges = math.ceil(n_rows / size)

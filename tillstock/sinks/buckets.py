@@ -76,12 +76,14 @@ class Clustering:
         """Bring the rows of each bucket together."""
         return gathered_by(self._numbered(placed, partition, n_buckets), BUCKET).drop(BUCKET)
 
-    def gather_stored(self, placed: DataFrame, partition: str, n_buckets: int) -> DataFrame | None:
+    def gather_stored(
+        self, placed: DataFrame, partition: str, counts: Mapping[int, int], n_buckets: int
+    ) -> DataFrame | None:
         """:meth:`gather` without a shuffle, from files sorted by ``partition``, which is dropped.
 
         Each task reads one partition and keeps some of its buckets. None where that does not pay.
+        ``counts`` has every partition, with about its number of rows.
         """
-        counts = dict(placed.groupBy(partition).count().collect())
         size = slice_rows(placed, sum(counts.values()), fewest_tasks=len(counts))
         if not size or max(counts.values()) > _MOST_READERS * size:
             return None

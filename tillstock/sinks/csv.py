@@ -99,12 +99,15 @@ def export_report(rows: DataFrame, path: str, layout: Layout) -> None:
     write_csv(shown, path, layout.decimals, layout.bom)
 
 
-def export_sorted_files(stored: DataFrame, path: str, layout: Layout) -> None:
+def export_sorted_files(
+    stored: DataFrame, path: str, layout: Layout, n_rows: int | None = None
+) -> None:
     """:func:`export_report` without a shuffle, for Parquet that lies in long runs of rising keys.
 
     The layout must sort upward. Rows that lie otherwise give the same export, but more slowly.
+    They are counted unless ``n_rows`` is given.
     """
-    if ranges := key_ranges(stored, layout.order_by):
+    if ranges := key_ranges(stored, layout.order_by, n_rows):
         stored = side_by_side(ranges).sortWithinPartitions(*map(F.asc_nulls_last, layout.order_by))
         layout = replace(layout, order_by=())
     export_report(stored, path, layout)

@@ -32,6 +32,9 @@ _CONTENTS = "_partitions.json"
 # An upsert keeps the stored buckets while they give a task at most this many times a full one.
 _BUCKET_SLACK = 8
 
+# A change's rows are counted for this many partitions. The counts only size buckets and tasks.
+_COUNTED_PARTITIONS = 100_000
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -62,13 +65,14 @@ def by_bucket(column: str, buckets: int) -> Partitioning:
 class Change:
     """Stored rows on their way into a table, with what was measured while storing them.
 
+    ``partitions`` has each partition that they go to, with about its number of rows.
     If their files are sorted by partition and key, ``placed`` has them with the partition column.
     """
 
     rows: DataFrame
     n_bytes: int
     row_count: int
-    partitions: Collection[int]
+    partitions: Mapping[int, int]
     has_null_keys: bool
     figures: Mapping[str, object]
     placed: DataFrame | None = None
@@ -177,9 +181,11 @@ class PartitionedTable:
         Many rows for a clustered table are also sorted, and then reach their buckets unshuffled.
         That takes a second copy, unless each task of ``rows`` ``is_bounded`` and can sort its own.
         """
+        partition = self.partitioning.sql
         census = {
             "row_count": "count(*)",
-            "partitions": f"collect_set({self.partitioning.sql})",
+            "partitions": f"collect_set({partition})",
+            "sizes": f"approx_top_k({partition}, {_COUNTED_PARTITIONS}, {_COUNTED_PARTITIONS})",
             "has_null_keys": f"bool_or({self._has_null_key}) is true",
         }
         measures = [F.expr(sql).alias(name) for name, sql in census.items()]
@@ -192,6 +198,8 @@ class PartitionedTable:
                 rows, *measures, *figures, folder=folder, options=options
             )
             counted = {name: found.pop(name) for name in census}
+            sizes = dict(counted.pop("sizes"))
+            counted["partitions"] = {it: sizes.get(it, 1) for it in counted["partitions"]}
             n_bytes, placed = files.total_bytes(self.spark, folder), None
             if sorts and is_bounded:
                 placed = stored
@@ -332,7 +340,7 @@ class PartitionedTable:
         sizes = Counter({n: files.total_bytes(self.spark, it.folder) for n, it in touched.items()})
         if self.clustering.buckets_for(sizes.total() + change.n_bytes, cores) == 1:
             return 1
-        for number, rows in change.rows.groupBy(F.expr(self.partitioning.sql)).count().collect():
+        for number, rows in change.partitions.items():
             sizes[number] += change.n_bytes * rows / change.row_count
         return self.clustering.buckets_for(max(sizes.values()), cores)
 
@@ -377,7 +385,8 @@ class PartitionedTable:
         """The rows of a change with each bucket in one task, if that takes no shuffle."""
         if change.placed is None:
             return None
-        return self.clustering.gather_stored(change.placed, self.partitioning.name, n_buckets)
+        column = self.partitioning.name
+        return self.clustering.gather_stored(change.placed, column, change.partitions, n_buckets)
 
     def _commit(
         self,
