@@ -1,6 +1,7 @@
 """Comparing two large outflows."""
 
-from tests.support import assert_rows, executed_plan
+from tests.support import assert_rows, executed_plan, plans_written_by, settings
+from tillstock.jobs.outflow_refresh import OutflowStore
 from tillstock.reports.reconciliation import incremental_drift
 
 
@@ -20,3 +21,25 @@ def test_large_outflows_are_compared_without_a_shuffle(spark):
     assert "Exchange" not in executed_plan(drift)
     expected = [("0", 0, None, "stale"), ("777", 0, 1, "changed"), ("30000", None, 0, "missed")]
     assert_rows(drift, "user_name stored_quantity full_quantity drift", expected)
+
+
+def test_the_stored_table_is_compared_where_it_lies(spark, dest):
+    store = OutflowStore(spark, dest)
+    store.table.replace_unless_empty(outflow(spark, 0, 30_000, "0"))
+    with settings(spark, maxMetadataStringLength=2000), plans_written_by("parquet") as plans:
+        drift = incremental_drift(store.read(), outflow(spark, 1, 30_000, "0"))
+    assert plans and not any(store.table.path in plan for plan in plans)
+    assert "Exchange" not in executed_plan(drift)
+    assert_rows(drift, "user_name drift", [("0", "stale")])
+
+
+def test_null_keys_repeats_and_empty_sides(spark, dest):
+    def nameless(start: int, end: int, quantity: str):
+        return outflow(spark, start, end, quantity).replace(["bag", "0", "1"], None)
+
+    store, full = OutflowStore(spark, dest), nameless(0, 30_000, "int(id < 2)")
+    assert incremental_drift(store.read(), full.limit(0)).isEmpty()
+    assert incremental_drift(store.read(), full).where("drift = 'missed'").count() == 29_999
+    store.table.replace_unless_empty(nameless(0, 30_000, "0").union(nameless(0, 9, "0")))
+    expected = [(None, None, "changed")]
+    assert_rows(incremental_drift(store.read(), full), "variant user_name drift", expected)

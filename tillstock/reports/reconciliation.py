@@ -1,6 +1,6 @@
 """Places where two records of the same thing disagree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstock.functions.aggregates import total
@@ -95,11 +95,14 @@ def incremental_drift(stored: DataFrame, full: DataFrame) -> DataFrame:
     """Keys whose quantity in an incrementally kept outflow is not that of a full load.
 
     ``stale`` keys are only stored, ``missed`` ones only in the full load, the rest ``changed``.
-    Both sides are stored sorted and compared range by range, which spares them a shuffle.
+    The sides are compared range by range from sorted files, which spares them a shuffle. An outflow
+    table is kept in such files, so ``stored`` is read where it lies; rows that lie otherwise give
+    the same result, but more slowly. Only ``full`` is copied, and is counted on the way.
     """
+    loaded, copied = full.selectExpr(*OUTFLOW_KEY, "quantity as loaded"), Observation()
     both = stack(
         stored.selectExpr(*OUTFLOW_KEY, "quantity as stored"),
-        full.selectExpr(*OUTFLOW_KEY, "quantity as loaded"),
+        sorted_copy(loaded.observe(copied, F.expr("count(*) as n_rows")), OUTFLOW_KEY),
     )
     drift = """
         case when full_quantity is null then 'stale'
@@ -114,6 +117,5 @@ def incremental_drift(stored: DataFrame, full: DataFrame) -> DataFrame:
             .where("drift is not null")
         )
 
-    both = sorted_copy(both, OUTFLOW_KEY)
-    ranges = key_ranges(both, OUTFLOW_KEY)
+    ranges = key_ranges(both, OUTFLOW_KEY, stored.count() + copied.get["n_rows"])
     return side_by_side(list(map(compared, ranges))) if ranges else compared(both)
